@@ -30,9 +30,9 @@ def add_amounts(first: Column, second: Column) -> Column:
     return F.zeroifnull(first.cast(TOTAL_TYPE)) + F.zeroifnull(second.cast(TOTAL_TYPE))
 
 
-def mean_amount(total: Column, count: Column) -> Column:
-    """Unrounded mean from a decimal total; null without values."""
-    return F.try_divide(total.cast("double"), count)
+def mean_amount(column: str) -> Column:
+    """Aggregate: the unrounded mean of a column's non-null values, from their exact sum."""
+    return F.try_divide(exact_sum(column).cast("double"), F.count(column))
 
 
 def rounded(amount: Column) -> Column:

@@ -1 +1,8 @@
-"""Learners: Spark ML forests and k-means, and the boosting and isolation forest that it lacks."""
+"""Learners: Spark ML forests and k-means, and the boosting losses and isolation forest that it lacks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

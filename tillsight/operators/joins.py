@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join rows, among which a key may be hot, to a table that has each key once.
+    """Join rows, among which a key may be hot, to a table that has few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle. A table that was just deduplicated or aggregated by the key would be joined in place,
@@ -31,3 +31,9 @@ def null_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Append the columns of frames that have at most one row each to the rows of ``first``."""
+    rows = {f"_row{index}": other.select(F.struct(*other.columns)).scalar() for index, other in enumerate(others)}
+    return first.withColumns(rows).select(*first.columns, *(f"{name}.*" for name in rows))

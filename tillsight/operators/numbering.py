@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import shuffle_partitions
 from tillsight.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's position in its low bits and the partition above them.
@@ -37,8 +38,7 @@ def with_surrogate_key(rows: DataFrame, name: str, natural_key: Sequence[str], a
     Rows are numbered in the order of their key's hash. The numbers thus depend on the set of keys
     alone, so a retried task or a second evaluation hands out the same ones.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = min((partitions * SLICES_PER_PARTITION).bit_length(), MAX_SLICE_BITS)
+    slice_bits = min((shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION).bit_length(), MAX_SLICE_BITS)
     key_hash = F.xxhash64(*natural_key)
     sliced = rows.withColumn("_slice", F.shiftright(key_hash, 64 - slice_bits))
     position = F.row_number().over(Window.partitionBy("_slice").orderBy(key_hash, *natural_key))

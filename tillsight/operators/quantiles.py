@@ -89,7 +89,7 @@ def exact_quantiles(
 
     measured = _measure(values, [_Bracket(column) for column in range(len(named))], listing=False)
     positions = {
-        bracket.column: [Fraction(str(share)) * (row.total - 1) for share in shares]
+        bracket.column: [Fraction(share).limit_denominator() * (row.total - 1) for share in shares]
         for bracket, row in measured.items()
     }
     searches = {

@@ -25,7 +25,6 @@ def order_totals(lines: DataFrame, *by: str) -> DataFrame:
         exact_sum("price").alias("sales"),
         exact_sum("freight_value").alias("freight"),
         F.count("*").alias("items"),
-        F.count("price").alias("priced_items"),
         F.count("freight_value").alias("freighted_items"),
     )
 

@@ -114,7 +114,7 @@ def build_star_schema(spark: SparkSession, source: str, run: Run) -> DataFrame:
     return run.write("build_star_schema", union_all(map(size, star.PRIMARY_KEYS)))
 
 
-def _star_zone(spark: SparkSession, source: str, run: Run) -> Store:
+def star_schema(spark: SparkSession, source: str, run: Run) -> Store:
     """The written star schema: the source if it is one, or else the one built from it in this run."""
     if holds_star_schema(spark, source):
         return Store(spark, source)
@@ -138,7 +138,7 @@ def _check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 @stage
 def validate_warehouse(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Check primary and foreign keys of the written star schema. Examples of bad keys are stored beside it."""
-    star_zone = _star_zone(spark, source, run)
+    star_zone = star_schema(spark, source, run)
     tables = dict(zip(CHECKED_TABLES, map_concurrently(spark, star_zone.read, CHECKED_TABLES)))
     foreign = run.write("warehouse_foreign_keys", _check_foreign_keys(tables)).drop("sample_bad_keys")
     primary = union_all(quality.check_primary_key(tables[name], name, star.PRIMARY_KEYS[name]) for name in tables)
@@ -152,6 +152,6 @@ def load_warehouse(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Put the star tables into the catalog, replacing older ones, and list what their namespace holds."""
     namespace = spark.conf.get(NAMESPACE_SETTING, DEFAULT_NAMESPACE)
     location = files.absolute(spark, run.path("catalog"))
-    catalog.register_tables(_star_zone(spark, source, run), list(star.PRIMARY_KEYS), namespace, location)
+    catalog.register_tables(star_schema(spark, source, run), list(star.PRIMARY_KEYS), namespace, location)
     sizes = (_size(name, spark.table(f"{namespace}.{name}")) for name in catalog.list_tables(spark, namespace))
     return run.write("load_warehouse", union_all(sizes))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.session import enable_skew_splitting
+from tillsight.session import enable_skew_splitting, map_concurrently
 from tillsight.sources import files
 from tillsight.sources.scratch import unused_path
 from tillsight.sources.store import Store
@@ -54,6 +54,10 @@ class Run(Store):
             self.finished_in[name] = self.attempt
             return result
 
+    def all(self, source: str, *stages: Callable[..., DataFrame]) -> list[DataFrame]:
+        """Run stages side by side and return their results. Stages that they share are built once."""
+        return map_concurrently(self.spark, lambda job: job(self.spark, source, self), stages)
+
     def _record(self, name: str, finished: bool) -> None:
         record = {"input_id": self._input_id, "attempt": self.attempt, "finished": finished}
         files.write_text(self.spark, self.path(PROGRESS_FOLDER, name), json.dumps(record))

@@ -28,6 +28,11 @@ def enable_skew_splitting(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session uses for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to all items at once, so that their Spark jobs share the executors.
 
