@@ -9,7 +9,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import date_from_key
+from tillsight.functions.dates import date_from_key, utc_date
 from tillsight.operators import sales, star
 from tillsight.operators.cleaning import clean_by_key
 from tillsight.operators.joins import null_unknown
@@ -102,10 +102,13 @@ class StarWarehouse(Warehouse):
     customers = property(lambda self: self._table("dim_customer"))
     products = property(lambda self: self._table("dim_product"))
     sellers = property(lambda self: self._table("dim_seller"))
-    orders = property(lambda self: self._table("dim_order"))
     payments = property(lambda self: self._table("fact_payments"))
     reviews = property(lambda self: self._table("fact_reviews"))
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._table("dim_order").withColumn("order_date", utc_date("order_purchase_timestamp"))
+
     @cached_property
     def items(self) -> DataFrame:
         return self.lines.drop(*sales.ORDER_CONTEXT)
