@@ -27,6 +27,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """A non-null value moved into a range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def exceeds(value: Column, limit: Column | float) -> Column:
     """Whether a value is above a limit by more than rounding noise; false if either is null."""
     return F.coalesce(value - limit > TOLERANCE, F.lit(False))

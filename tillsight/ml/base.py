@@ -6,12 +6,14 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.categories import level_number, one_hot
+from tillsight.functions.money import mean_amount
 from tillsight.functions.numbers import finite_or_zero
 from tillsight.sources import files
 from tillsight.sources.literals import small_table
@@ -71,7 +73,7 @@ class Model(ABC):
         """The error reduction achieved by the splits on each of the feature names."""
 
     @abstractmethod
-    def store_state(self, folder: str) -> dict:
+    def store_state(self, spark: SparkSession, folder: str) -> dict:
         """Write any bulky parts into the folder and return the rest as plain values."""
 
     @classmethod
@@ -81,7 +83,8 @@ class Model(ABC):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model so that ``load_model`` restores it."""
-        manifest = {"kind": type(self).__name__, "features": asdict(self.features), "state": self.store_state(folder)}
+        state = self.store_state(spark, folder)
+        manifest = {"kind": type(self).__name__, "features": asdict(self.features), "state": state}
         files.write_text(spark, files.join(folder, MANIFEST), json.dumps(manifest))
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -107,7 +110,7 @@ class UntrainedModel(Model):
     def gains(self) -> Sequence[float]:
         return [0.0] * len(self.features.names)
 
-    def store_state(self, folder: str) -> dict:
+    def store_state(self, spark: SparkSession, folder: str) -> dict:
         return {}
 
     @classmethod
@@ -123,6 +126,20 @@ class Learner(ABC):
         """Learn from all the rows."""
 
 
+class LabelRange(NamedTuple):
+    """The number of training rows, and the mean and extremes of their numeric label."""
+
+    rows: int
+    mean: float
+    lowest: float
+    highest: float
+
+
+def measure_label(rows: DataFrame, label: str) -> LabelRange:
+    """Measure a numeric label. The mean comes from an exact sum, so row order does not affect it."""
+    return LabelRange(*rows.agg(F.count("*"), mean_amount(label), F.min(label), F.max(label)).first())
+
+
 def count_classes(rows: DataFrame, label: str) -> dict[int, int]:
     """The number of rows of each class, in class order."""
     return dict(sorted(rows.groupBy(label).count().collect()))

@@ -1,16 +1,23 @@
-"""Random forests on Spark ML."""
+"""Random forests on Spark ML.
+
+Spark ML ships all the trees of a forest to every task, again for each group of nodes that it splits. For
+hundreds of deep trees that takes far longer than the splitting. A large forest is therefore fitted as
+several groves with different seeds, side by side and each on all rows. Their weighted mean is the forest.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import clamp
 from tillsight.ml.base import (
     SEED,
     Features,
@@ -20,37 +27,65 @@ from tillsight.ml.base import (
     UntrainedModel,
     class_targets,
     count_classes,
+    measure_label,
     with_most_likely_class,
 )
 from tillsight.ml.layout import fixed_layout
+from tillsight.session import map_concurrently
 from tillsight.sources import files
 
+MIN_GROVE_TREES = 25
+GROVE_NODES = 25_000
+
+Grove = RandomForestRegressionModel | RandomForestClassificationModel
+
 
 @dataclass
 class ForestModel(Model):
-    """A fitted forest. ``classes`` is empty for a regression."""
+    """A fitted forest whose mean vote is added to ``offset``. ``classes`` is empty for a regression.
+
+    ``limits`` are the extremes of the training labels, past which rounding must not carry a result.
+    """
 
     features: Features
-    forest: RandomForestRegressionModel | RandomForestClassificationModel
+    groves: Sequence[Grove]
     classes: Sequence[int] = ()
+    offset: float = 0.0
+    limits: Sequence[float] = (0.0, 1.0)
+
+    def _shares(self) -> list[float]:
+        sizes = [grove.getNumTrees for grove in self.groves]
+        return [size / sum(sizes) for size in sizes]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = self.forest.transform(rows.withColumn("features", self.features.vector()))
+        votes = [f"_vote{index}" for index in range(len(self.groves))]
+        vote = vector_to_array(F.col("probability")) if self.classes else F.array("prediction")
+        scored = rows.withColumn("features", self.features.vector())
+        for name, grove in zip(votes, self.groves):
+            scored = grove.transform(scored).select(*scored.columns, vote.alias(name))
+
+        def mean(output: int) -> Column:
+            weighted = sum(F.col(name)[output] * share for name, share in zip(votes, self._shares()))
+            return clamp(weighted + self.offset, *self.limits)
+
         if self.classes:
-            scored = with_most_likely_class(scored, self.classes, vector_to_array(F.col("probability")))
-        return scored.drop("features", "rawPrediction")
+            scored = with_most_likely_class(scored, self.classes, F.array(*map(mean, range(len(self.classes)))))
+        else:
+            scored = scored.withColumn("prediction", mean(0))
+        return scored.drop("features", *votes)
 
     def gains(self) -> Sequence[float]:
-        return self.forest.featureImportances.toArray()
+        return sum(grove.featureImportances.toArray() * share for grove, share in zip(self.groves, self._shares()))
 
-    def store_state(self, folder: str) -> dict:
-        self.forest.write().overwrite().save(files.join(folder, "forest"))
-        return {"classes": list(self.classes)}
+    def store_state(self, spark: SparkSession, folder: str) -> dict:
+        groves = {f"grove-{index}": grove for index, grove in enumerate(self.groves)}
+        map_concurrently(spark, lambda name: groves[name].write().overwrite().save(files.join(folder, name)), groves)
+        return {"groves": list(groves), "classes": self.classes, "offset": self.offset, "limits": self.limits}
 
     @classmethod
     def restore(cls, features: Features, state: dict, folder: str) -> ForestModel:
         kind = RandomForestClassificationModel if state["classes"] else RandomForestRegressionModel
-        return cls(features, kind.load(files.join(folder, "forest")), state["classes"])
+        return cls(features, **state | {"groves": [kind.load(files.join(folder, name)) for name in state["groves"]]})
 
 
 @dataclass(frozen=True)
@@ -60,26 +95,43 @@ class _Forest(Learner):
     min_leaf_rows: int
     seed: int = SEED
 
-    def _settings(self) -> dict:
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "seed": self.seed,
-        }
+    def _fit_groves(
+        self,
+        estimator: RandomForestRegressor | RandomForestClassifier,
+        rows: DataFrame,
+        problem: Problem,
+        row_count: int,
+        targets: Sequence[Column],
+    ) -> list[Grove]:
+        nodes = self.trees * min(2 ** (self.max_depth + 1), 2 * row_count / self.min_leaf_rows)
+        groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
+        examples = rows.select(*problem.key, problem.features.vector().alias("features"), *targets)
+        with fixed_layout(examples, problem.key, row_count) as cached:
+
+            def fit(index: int) -> Grove:
+                grove = estimator.copy().setParams(
+                    numTrees=len(range(index, self.trees, groves)),
+                    maxDepth=self.max_depth,
+                    minInstancesPerNode=self.min_leaf_rows,
+                    # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
+                    seed=self.seed + index * 10_000_000,
+                )
+                return grove.fit(cached)
+
+            return map_concurrently(rows.sparkSession, fit, range(groves))
 
 
 class ForestRegressor(_Forest):
     """A random forest that predicts a number."""
 
     def fit(self, rows: DataFrame, problem: Problem) -> Model:
-        row_count = rows.count()
-        if not row_count:
+        label = measure_label(rows, problem.label)
+        if not label.rows:
             return UntrainedModel(problem.features)
-        label = F.col(problem.label).alias("label")
-        examples = rows.select(*problem.key, problem.features.vector().alias("features"), label)
-        with fixed_layout(examples, problem.key, row_count) as cached:
-            return ForestModel(problem.features, RandomForestRegressor(**self._settings()).fit(cached))
+        # A tree whose bootstrap draws none of a few rows votes 0. On centred labels, that is the mean.
+        targets = [(F.col(problem.label) - label.mean).alias("label")]
+        groves = self._fit_groves(RandomForestRegressor(), rows, problem, label.rows, targets)
+        return ForestModel(problem.features, groves, offset=label.mean, limits=(label.lowest, label.highest))
 
 
 class ForestClassifier(_Forest):
@@ -89,8 +141,6 @@ class ForestClassifier(_Forest):
         counts = count_classes(rows, problem.label)
         if not counts:
             return UntrainedModel(problem.features)
-        targets = class_targets(problem.label, counts)
-        examples = rows.select(*problem.key, problem.features.vector().alias("features"), *targets)
-        with fixed_layout(examples, problem.key, sum(counts.values())) as cached:
-            forest = RandomForestClassifier(weightCol="weight", **self._settings()).fit(cached)
-        return ForestModel(problem.features, forest, list(counts))
+        estimator = RandomForestClassifier(weightCol="weight")
+        groves = self._fit_groves(estimator, rows, problem, sum(counts.values()), class_targets(problem.label, counts))
+        return ForestModel(problem.features, groves, list(counts))

@@ -70,10 +70,6 @@ def _narrow(bracket: _Bracket, rank: int, measured: Row, listing: bool) -> _Brac
     return _Bracket(bracket.column, low, high, 4 * measured.inside / STEPS + 1)
 
 
-def _interpolate(lower: float, upper: float, position: Fraction) -> float:
-    return lower if lower == upper else lower + (upper - lower) * float(position % 1)
-
-
 def exact_quantiles(
     frame: DataFrame, columns: Sequence[str] | Mapping[str, Column], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -107,12 +103,14 @@ def exact_quantiles(
             listing = all(bracket.size <= LISTING_LIMIT for bracket in searches.values())
             measured = _measure(values, sorted(set(searches.values())), listing)
 
-    def quantiles(column: int) -> list[float | None]:
-        if column not in positions:
-            return [None] * len(shares)
-        return [_interpolate(found[column, math.floor(at)], found[column, math.ceil(at)], at) for at in positions[column]]
+    def interpolate(column: int, position: Fraction) -> float:
+        lower, upper = found[column, math.floor(position)], found[column, math.ceil(position)]
+        return lower if lower == upper else lower + (upper - lower) * float(position % 1)
 
-    return {name: quantiles(column) for column, name in enumerate(named)}
+    return {
+        name: [interpolate(column, at) for at in positions[column]] if column in positions else [None] * len(shares)
+        for column, name in enumerate(named)
+    }
 
 
 def exact_medians(frame: DataFrame, columns: Sequence[str] | Mapping[str, Column]) -> dict[str, float | None]:
