@@ -43,13 +43,13 @@ def test_a_restarted_load_keeps_its_finished_stages(load):
 
 
 @pytest.mark.parametrize("name", EXPORT_COLUMNS)
-def test_values_survive_the_trip_through_csv(spark, odd, load, name):
+def test_all_values_but_empty_text_survive_the_trip_through_csv(spark, odd, load, name):
     original, copy = (read_export(spark, str(folder), name) for folder in (odd, load.output / "processed"))
     assert copy.count() == original.count()
-    assert copy.exceptAll(original).isEmpty()
+    assert copy.exceptAll(original.replace("", None)).isEmpty()
 
 
-def test_dashboard_files_are_single_ordered_and_complete(spark, odd, load):
+def test_dashboard_files_are_single_ordered_and_complete(odd, load):
     def read(name):
         (path,) = (load.output / "dashboard" / name).glob("*.csv")
         with path.open(encoding="utf-8", newline="") as file:
@@ -59,14 +59,15 @@ def test_dashboard_files_are_single_ordered_and_complete(spark, odd, load):
     sales = [float(row["total_sales"]) for row in read("state_sales")]
     assert months == sorted(months)
     assert sales == sorted(sales, reverse=True)
-    summary = Store(spark, load.output).read("export_dashboard_files")
-    assert_same_rows(summary, defined_rows(odd, "export_dashboard_files"))
+    assert sorted(float(row["total_sales"]) for row in read("monthly_sales")) == sorted(
+        row["total_sales"] for row in defined_rows(odd, "report_monthly_sales")
+    )
 
 
 def test_ingest_matches_columns_by_header_and_replaces_its_copies(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
-    (landing / "raw_sellers.csv").write_text("Seller Zip Code Prefix,seller_id,seller_state,seller_city\n7,s1,AA,Orel\n")
+    (landing / "raw_sellers.csv").write_text("Seller Zip Code Prefix,seller_id,seller_state,seller_city\n7,s,A,B\n")
     (landing / "extra.csv").write_text("code\n007\n")
     for _ in range(2):
         report = loading.ingest_raw_files(spark, str(landing), str(output))

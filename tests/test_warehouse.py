@@ -43,8 +43,8 @@ def without_keys(rows):
 
 @pytest.mark.parametrize("name", DEFINED_BY)
 def test_star_table_holds_the_defined_rows(star_rows, odd, name):
-    actual = without_keys(star_rows[name])
-    assert_same_rows(actual, [{field: row[field] for field in actual[0]} for row in defined_rows(odd, DEFINED_BY[name])])
+    actual, defined = without_keys(star_rows[name]), defined_rows(odd, DEFINED_BY[name])
+    assert_same_rows(actual, [{field: row[field] for field in actual[0]} for row in defined])
 
 
 def test_review_fact_keeps_repeated_rows(star_rows, odd):
@@ -131,7 +131,7 @@ def test_column_names_are_standardised_and_missing_columns_refused(spark, tmp_pa
 
 
 def test_upsert_keeps_keys_and_ignores_an_interrupted_version(spark, tmp_path):
-    old = [("same", None, "placed"), ("moved", "c1", "placed"), ("cleared", "c2", "placed"), ("omitted", "c3", "placed")]
+    old = [("same", None, "placed"), ("moved", "c1", "placed"), ("cleared", "c2", "placed"), ("omitted",)]
     new = [old[0], ("moved", "c1", "delivered"), ("cleared", None, "placed"), ("fresh",), ("fresh",), ("later",)]
     older, newer = (write_market(tmp_path / name, {"raw_orders": rows}) for name, rows in (("old", old), ("new", new)))
     dimension = VersionedTable(spark, tmp_path / "dim_order")

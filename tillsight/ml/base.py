@@ -149,8 +149,9 @@ def class_targets(label: str, counts: Mapping[int, int]) -> list[Column]:
     """A row's class position as ``label``, and the ``weight`` that gives every class the same total."""
     position = F.array_position(F.lit(list(counts)), F.col(label)).cast("int") - 1
     weights = [sum(counts.values()) / (len(counts) * count) for count in counts.values()]
-    # Spark ML reads the number of classes from here, and insists on two even if only one occurs.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(counts), 2)}}
+    # Spark ML reads the number of classes from here. It refuses one, and its forests for exactly two hold on
+    # to the session, which tasks cannot always serialise. A class without rows changes no result.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(counts), 3)}}
     return [position.cast("double").alias("label", metadata=nominal), F.lit(weights)[position].alias("weight")]
 
 

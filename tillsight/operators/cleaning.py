@@ -35,13 +35,13 @@ def delivery_days() -> Column:
     return days_between("order_purchase_timestamp", "order_delivered_customer_date")
 
 
-def with_parsed_values(export: DataFrame, name: str) -> DataFrame:
+def _with_parsed_values(export: DataFrame, name: str) -> DataFrame:
     """Read an export's times and numbers. Unreadable values become null and their rows stay."""
     parsers = PARSERS.get(name)
     return export.withColumns({column: parse(column) for column, parse in parsers.items()}) if parsers else export
 
 
-def with_derived_columns(parsed: DataFrame, name: str) -> DataFrame:
+def _with_derived_columns(parsed: DataFrame, name: str) -> DataFrame:
     """Give orders their purchase calendar and delivery duration. Other exports have no derived columns."""
     if name != "raw_orders":
         return parsed
@@ -57,10 +57,16 @@ def with_derived_columns(parsed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def unreadable_cells(name: str) -> Column:
-    """How many cells of a raw row hold text that parsing turns into null."""
+def count_unreadable_cells(export: DataFrame, name: str) -> int:
+    """How many cells of the distinct rows hold text that parsing turns into null."""
     lost = (F.col(column).isNotNull() & parse(column).isNull() for column, parse in PARSERS[name].items())
-    return sum((cell.cast("int") for cell in lost), F.lit(0))
+    counted = export.withColumn("_cells", sum((cell.cast("int") for cell in lost), F.lit(0)))
+    return counted.where(F.col("_cells") > 0).distinct().agg(F.zeroifnull(F.sum("_cells"))).first()[0]
+
+
+def clean(export: DataFrame, name: str) -> DataFrame:
+    """An export with typed values, in which rows that were equal in every column occur once."""
+    return _with_derived_columns(_with_parsed_values(export.distinct(), name), name)
 
 
 def clean_by_key(export: DataFrame, name: str) -> DataFrame:
@@ -71,4 +77,4 @@ def clean_by_key(export: DataFrame, name: str) -> DataFrame:
     """
     if name not in EXPORT_KEYS:
         return export
-    return with_derived_columns(with_parsed_values(export, name).dropDuplicates(EXPORT_KEYS[name]), name)
+    return _with_derived_columns(_with_parsed_values(export, name).dropDuplicates(EXPORT_KEYS[name]), name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, quality, star
@@ -85,11 +85,9 @@ def clean_raw_tables(spark: SparkSession, source: str, run: Run) -> DataFrame:
     clean_zone = run.zone(CLEAN_ZONE)
 
     def clean(name: str) -> tuple[str, int, int, int, int]:
-        export, losses = read_export(spark, source, name), Observation()
-        kept = export.distinct().observe(losses, F.sum(cleaning.unreadable_cells(name)).alias("cells"))
-        written = clean_zone.write(name, cleaning.with_derived_columns(cleaning.with_parsed_values(kept, name), name))
-        rows_in, rows_out = export.count(), written.count()
-        return name, rows_in, rows_out, rows_in - rows_out, losses.get["cells"] if rows_out else 0
+        export = read_export(spark, source, name)
+        rows_in, rows_out = export.count(), clean_zone.write(name, cleaning.clean(export, name)).count()
+        return name, rows_in, rows_out, rows_in - rows_out, cleaning.count_unreadable_cells(export, name)
 
     columns = "table_name string, rows_in bigint, rows_out bigint, duplicates_removed bigint, values_nulled bigint"
     return run.write("clean_raw_tables", small_table(spark, map_concurrently(spark, clean, cleaning.PARSERS), columns))

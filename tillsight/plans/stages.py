@@ -9,6 +9,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,3 +88,8 @@ def stage(job: Callable[[SparkSession, str, Run], DataFrame]) -> Callable[..., D
 
     run_stage.__signature__ = inspect.signature(run_stage, follow_wrapped=False)
     return run_stage
+
+
+def stages_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
+    """The stages that a module defines, in order."""
+    return [job for job in vars(module).values() if hasattr(job, "__wrapped__") and job.__module__ == module.__name__]

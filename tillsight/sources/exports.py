@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillsight.errors import DataQualityError
+from tillsight.errors import DataQualityError, MissingInputError
 from tillsight.functions.dates import as_utc
+from tillsight.sources import files
 from tillsight.sources.schemas import EXPORT_COLUMNS, export_schema, standard_name
 from tillsight.sources.store import table_path
 
 
+@lru_cache
+def _file_schema(spark: SparkSession, file: files.Entry) -> StructType:
+    """Reading a footer costs a Spark job, so it is done once for each size and time of a file."""
+    return spark.read.parquet(file.path).schema
+
+
 def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export with the column names and types that its files have."""
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    first_file = next(files.walk(spark, path), None)
+    if first_file is None:
+        raise MissingInputError(f"No export at {path}")
+    return spark.read.schema(_file_schema(spark, first_file)).parquet(path)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:

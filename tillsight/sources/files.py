@@ -47,18 +47,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """What a folder holds, by name, without the hidden files that Spark skips. Empty if it is absent."""
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What a folder holds, without the hidden files that Spark skips. A file lists itself."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    found = []
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        path = status.getPath().toString()
+        name = path.rpartition("/")[2]
         if not name.startswith(("_", ".")):
-            path = join(folder, name)
-            found.append(Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+            yield Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime())
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
@@ -72,10 +68,7 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest that changes whenever a file below the folder is added, removed or rewritten."""
-    digest = hashlib.sha256()
-    for entry in walk(spark, folder):
-        digest.update(repr(entry).encode())
-    return digest.hexdigest()
+    return hashlib.sha256(repr(sorted(walk(spark, folder))).encode()).hexdigest()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
