@@ -7,8 +7,8 @@ import pyarrow as pa
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """A column of lists of the given length as a matrix with one row per list."""
-    return lists.flatten().to_numpy().reshape(-1, width)
+    """A column of lists of the given length as a matrix with one row per list. Nulls become NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

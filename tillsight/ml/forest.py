@@ -8,8 +8,9 @@ several groves with different seeds, side by side and each on all rows. Their we
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -34,8 +35,29 @@ from tillsight.ml.layout import fixed_layout
 from tillsight.session import map_concurrently
 from tillsight.sources import files
 
-MIN_GROVE_TREES = 25
+# A forest is cut into groves of about so many nodes, but of no fewer trees than this.
 GROVE_NODES = 25_000
+MIN_GROVE_TREES = 25
+# Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
+SEED_SPACING = 10_000_000
+
+
+# A new PySpark model wraps each of its trees, at some eighty JVM calls a tree. Nothing here needs them.
+class _RegressionGrove(RandomForestRegressionModel):
+    trees = None
+
+
+class _ClassificationGrove(RandomForestClassificationModel):
+    trees = None
+
+
+class _GroveRegressor(RandomForestRegressor):
+    _create_model = _RegressionGrove
+
+
+class _GroveClassifier(RandomForestClassifier):
+    _create_model = _ClassificationGrove
+
 
 Grove = RandomForestRegressionModel | RandomForestClassificationModel
 
@@ -97,7 +119,7 @@ class _Forest(Learner):
 
     def _fit_groves(
         self,
-        estimator: RandomForestRegressor | RandomForestClassifier,
+        estimator: Callable[..., RandomForestRegressor | RandomForestClassifier],
         rows: DataFrame,
         problem: Problem,
         row_count: int,
@@ -106,19 +128,18 @@ class _Forest(Learner):
         nodes = self.trees * min(2 ** (self.max_depth + 1), 2 * row_count / self.min_leaf_rows)
         groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
         examples = rows.select(*problem.key, problem.features.vector().alias("features"), *targets)
-        with fixed_layout(examples, problem.key, row_count) as cached:
+        examples = fixed_layout(examples, problem.key, row_count)
 
-            def fit(index: int) -> Grove:
-                grove = estimator.copy().setParams(
-                    numTrees=len(range(index, self.trees, groves)),
-                    maxDepth=self.max_depth,
-                    minInstancesPerNode=self.min_leaf_rows,
-                    # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
-                    seed=self.seed + index * 10_000_000,
-                )
-                return grove.fit(cached)
+        def fit(index: int) -> Grove:
+            grove = estimator(
+                numTrees=len(range(index, self.trees, groves)),
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                seed=self.seed + index * SEED_SPACING,
+            )
+            return grove.fit(examples)
 
-            return map_concurrently(rows.sparkSession, fit, range(groves))
+        return map_concurrently(rows.sparkSession, fit, range(groves))
 
 
 class ForestRegressor(_Forest):
@@ -130,7 +151,7 @@ class ForestRegressor(_Forest):
             return UntrainedModel(problem.features)
         # A tree whose bootstrap draws none of a few rows votes 0. On centred labels, that is the mean.
         targets = [(F.col(problem.label) - label.mean).alias("label")]
-        groves = self._fit_groves(RandomForestRegressor(), rows, problem, label.rows, targets)
+        groves = self._fit_groves(_GroveRegressor, rows, problem, label.rows, targets)
         return ForestModel(problem.features, groves, offset=label.mean, limits=(label.lowest, label.highest))
 
 
@@ -141,6 +162,6 @@ class ForestClassifier(_Forest):
         counts = count_classes(rows, problem.label)
         if not counts:
             return UntrainedModel(problem.features)
-        estimator = RandomForestClassifier(weightCol="weight")
+        estimator = partial(_GroveClassifier, weightCol="weight", rawPredictionCol="")
         groves = self._fit_groves(estimator, rows, problem, sum(counts.values()), class_targets(problem.label, counts))
         return ForestModel(problem.features, groves, list(counts))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.scratch import checkpointed
+
 MIN_TASK_ROWS = 2_000
+ML_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
 
@@ -32,18 +34,12 @@ def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
-@contextmanager
-def fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> Iterator[DataFrame]:
-    """Cache rows in partitions and an order that depend only on their keys and number.
+def fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Checkpoint rows, without their key, in partitions and an order that depend only on the keys.
 
     Spark ML seeds its sampling per partition, so this makes its models independent of input files,
     cluster size and retried tasks. Tasks grow with the square root of the rows, because each of them
     adds a full set of statistics to every iteration's shuffle.
     """
-    tasks = max(1, math.isqrt(row_count // 10_000), math.ceil(row_count / MAX_TASK_ROWS))
-    cached = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    tasks = max(1, math.isqrt(row_count // ML_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
+    return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key).drop(*key))

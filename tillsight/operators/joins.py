@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Stack frames like ``union_all``, with each frame's name in a new first column."""
+    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Append the columns of frames that have at most one row each to the rows of ``first``."""
     rows = {f"_row{index}": other.select(F.struct(*other.columns)).scalar() for index, other in enumerate(others)}

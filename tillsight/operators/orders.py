@@ -12,7 +12,7 @@ from tillsight.functions.money import add_amounts, exact_sum, mean_amount
 from tillsight.functions.numbers import ratio_if_positive
 from tillsight.operators.joins import lookup
 from tillsight.operators.preprocessing import fill_with_median
-from tillsight.operators.star import CATEGORY, UNKNOWN
+from tillsight.operators.star import CATEGORY, or_unknown
 from tillsight.sources.scratch import materialize
 
 BASKET_TOTALS = ["item_count", "unique_products", "unique_sellers", "total_price", "total_freight", "total_order_value"]
@@ -74,11 +74,6 @@ def _first_by_position(column: str) -> Column:
     return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("order_item_id")))
 
 
-def _filled(orders: DataFrame, features: Sequence[str], categories: list[str]) -> DataFrame:
-    gaps = [feature for feature in features if feature not in NEVER_MISSING]
-    return fill_with_median(materialize(orders), gaps).fillna(UNKNOWN, categories)
-
-
 def item_features(
     items: DataFrame,
     orders: DataFrame,
@@ -139,7 +134,13 @@ def payment_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def delivery_dataset(
+def fill_gaps(orders: DataFrame, features: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Replace missing features by their median over all the orders, and missing categories by a label."""
+    gaps = [feature for feature in features if feature not in NEVER_MISSING]
+    return fill_with_median(materialize(orders), gaps).withColumns({name: or_unknown(name) for name in categories})
+
+
+def delivered_orders(
     items: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
@@ -147,7 +148,7 @@ def delivery_dataset(
     sellers: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """Features, duration and lateness of the orders that arrived, whatever their status, with gaps filled."""
+    """Features, duration and lateness of the orders that arrived, whatever their status."""
     times = {
         "delivered_date": F.col("order_delivered_customer_date"),
         "estimated_delivery_date": F.col("order_estimated_delivery_date"),
@@ -155,7 +156,7 @@ def delivery_dataset(
     arrived = orders.where(F.col("delivery_days") >= 0).withColumns(times)
     features = item_features(items, arrived, customers, products, sellers, [*times, "delivery_days"])
     is_late = F.when(F.col("delivered_date") > F.col("estimated_delivery_date"), 1).otherwise(0)
-    dataset = features.join(payment_features(payments), "order_id", "left").select(
+    return features.join(payment_features(payments), "order_id", "left").select(
         "order_id",
         "customer_id",
         "purchase_timestamp",
@@ -165,24 +166,26 @@ def delivery_dataset(
         "delivery_days",
         is_late.alias("late_delivery_flag"),
     )
-    return _filled(dataset, DELIVERY_FEATURES, DELIVERY_CATEGORIES)
 
 
-def review_dataset(features: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def reviewed_orders(features: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Extend ``item_features`` with payments and the order's most frequent score, the lowest on a tie.
 
-    Nothing that becomes known after the purchase is a feature. Orders whose score is off the scale take
-    part in the medians that fill gaps, and are dropped afterwards.
+    Nothing that becomes known after the purchase is a feature.
     """
     scored = reviews.where(F.col("review_score").isNotNull())
     scores = scored.groupBy("order_id").agg(F.mode("review_score", deterministic=True).alias("review_score"))
-    dataset = (
+    return (
         features.join(scores, "order_id")
         .join(payment_features(payments), "order_id", "left")
         .withColumn("payment_to_order_ratio", ratio_if_positive("total_payment_value", "total_order_value"))
         .select("order_id", "customer_id", "purchase_timestamp", *REVIEW_CATEGORIES, *REVIEW_FEATURES, "review_score")
     )
-    return _filled(dataset, REVIEW_FEATURES, REVIEW_CATEGORIES).where(F.col("review_score").isin(REVIEW_SCORES))
+
+
+def on_the_scale(reviewed: DataFrame) -> DataFrame:
+    """The reviewed orders whose score is one that customers can give."""
+    return reviewed.where(F.col("review_score").isin(REVIEW_SCORES))
 
 
 def anomaly_dataset(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -51,6 +51,13 @@ def _shares(rows: DataFrame, column: str, count_name: str, share_name: str) -> D
     return counts.withColumn(share_name, rounded_percentage(F.col(count_name), total))
 
 
+def _estimate_distinct(column: str) -> Column:
+    # Ids are hashed first, because the sketch would skip an empty text.
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+    # Only a merged sketch estimates from its registers alone, regardless of the order of the rows.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def sales_summary(totals: DataFrame) -> DataFrame:
     """One row with sales, freight, lines, orders and the average order value."""
     return _sales_by(totals)
@@ -87,15 +94,9 @@ def monthly_order_kpis(totals: DataFrame) -> DataFrame:
 
 def approximate_monthly_kpis(lines: DataFrame) -> DataFrame:
     """Lines per month with sketched counts of distinct orders, customers, products and sellers."""
-    estimates = {
-        f"approx_{entity}s": F.hll_sketch_estimate(
-            # Ids are hashed first, because the sketch would skip an empty text.
-            F.hll_sketch_agg(F.when(F.isnotnull(f"{entity}_id"), F.xxhash64(f"{entity}_id")), SKETCH_BITS)
-        )
-        for entity in ("order", "customer", "product", "seller")
-    }
-    measures = [F.count("*").alias("total_items"), *(estimate.alias(name) for name, estimate in estimates.items())]
-    return _by_month(lines, *measures).select("year", "month", "total_items", *estimates)
+    ids = {f"approx_{entity}s": f"{entity}_id" for entity in ("order", "customer", "product", "seller")}
+    estimates = (_estimate_distinct(column).alias(name) for name, column in ids.items())
+    return _by_month(lines, F.count("*").alias("total_items"), *estimates).select("year", "month", "total_items", *ids)
 
 
 def yearly_growth(totals: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def top_cities(totals: DataFrame, customers: DataFrame, count: int = TOP_COUNT)
 
 def state_sales(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, freight, orders, lines and the average order value per customer state."""
-    return _sales_by_customer(totals, customers, state="customer_state")
+    return _sales_by_customer(totals, customers, state="customer_state").orderBy(F.desc("total_sales"))
 
 
 def repeat_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -198,11 +199,12 @@ def repeat_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.round(F.sum("sales"), 2).alias("sales"))
     )
     kind = F.when(F.col("orders") == 1, "One-time Customer").otherwise("Repeat Customer")
-    return persons.groupBy(kind.alias("customer_type")).agg(
+    kinds = persons.groupBy(kind.alias("customer_type")).agg(
         F.count("*").alias("total_customers"),
         rounded(F.sum("sales")).alias("total_sales"),
         rounded_ratio(F.sum("sales"), F.count("sales")).alias("average_customer_sales"),
     )
+    return kinds.orderBy(F.desc("total_sales"))
 
 
 def _payment_measures() -> list[Column]:
@@ -213,9 +215,14 @@ def _payment_measures() -> list[Column]:
     ]
 
 
+def _by_payment_type(payments: DataFrame, *measures: Column) -> DataFrame:
+    return payments.groupBy("payment_type").agg(*measures).orderBy(F.desc("total_payment_value"))
+
+
 def payment_types(payments: DataFrame) -> DataFrame:
     """Volume, value and instalments per payment type."""
-    return payments.groupBy("payment_type").agg(
+    return _by_payment_type(
+        payments,
         F.count("*").alias("total_transactions"),
         *_payment_measures(),
         F.max("payment_installments").alias("max_installments"),
@@ -224,7 +231,8 @@ def payment_types(payments: DataFrame) -> DataFrame:
 
 def payment_orders(payments: DataFrame) -> DataFrame:
     """Distinct orders against payment records per payment type."""
-    return payments.groupBy("payment_type").agg(
+    return _by_payment_type(
+        payments,
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_payment_records"),
         *_payment_measures(),
@@ -244,12 +252,12 @@ def delivery_performance(orders: DataFrame) -> DataFrame:
 
 def order_status(orders: DataFrame) -> DataFrame:
     """Number and share of orders per status."""
-    return _shares(orders, "order_status", "total_orders", "percentage_of_orders")
+    return _shares(orders, "order_status", "total_orders", "percentage_of_orders").orderBy(F.desc("total_orders"))
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:
     """Number and share of reviews per score."""
-    return _shares(reviews, "review_score", "total_reviews", "percentage_of_reviews")
+    return _shares(reviews, "review_score", "total_reviews", "percentage_of_reviews").orderBy("review_score")
 
 
 def customer_satisfaction(reviews: DataFrame) -> DataFrame:

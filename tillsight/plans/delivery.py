@@ -10,7 +10,8 @@ from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.forest import ForestClassifier, ForestRegressor
 from tillsight.ml.storage import load_model
 from tillsight.operators import delivery, metrics, orders, quality, statistics
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import union_named
+from tillsight.operators.orders import DELIVERY_CATEGORIES, DELIVERY_FEATURES
 from tillsight.operators.quantiles import exact_median
 from tillsight.plans.modeling import MODEL_FOLDER, Split, fit_and_store, read_split, write_split
 from tillsight.plans.stages import Run, stage
@@ -40,7 +41,8 @@ def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per delivered order with its features, duration and late flag. A summary is stored beside it."""
     warehouse = open_warehouse(spark, source)
     tables = warehouse.items, warehouse.orders, warehouse.customers, warehouse.products, warehouse.sellers
-    dataset = run.write("delivery_dataset", orders.delivery_dataset(*tables, warehouse.payments))
+    delivered = orders.delivered_orders(*tables, warehouse.payments)
+    dataset = run.write("delivery_dataset", orders.fill_gaps(delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES))
     summary = statistics.dataset_summary(
         dataset,
         F.avg(DURATION).alias("mean_delivery_days"),
@@ -55,13 +57,13 @@ def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
 def delivery_train_test(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The delivery dataset split by time, with customer states encoded from the training orders."""
     dataset = delivery_dataset(spark, source, run)
-    return write_split(run, "delivery", dataset, orders.DELIVERY_CATEGORIES, [DURATION, IS_LATE])
+    return write_split(run, "delivery", dataset, DELIVERY_CATEGORIES, [DURATION, IS_LATE])
 
 
 def delivery_split(spark: SparkSession, source: str, run: Run) -> Split:
     """The stored training and test orders of the delivery models."""
     delivery_train_test(spark, source, run)
-    return read_split(run, "delivery", orders.DELIVERY_FEATURES)
+    return read_split(run, "delivery", DELIVERY_FEATURES)
 
 
 @stage
@@ -139,6 +141,17 @@ def late_delivery_boosting(spark: SparkSession, source: str, run: Run) -> DataFr
     return _classify_lateness(run, "late_delivery_boosting", LATE_BOOSTING, delivery_split(spark, source, run))
 
 
+@stage
+def late_delivery_results(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """The test results of both late-delivery classifiers, one row per model and threshold."""
+    run.all(source, late_delivery_forest, late_delivery_boosting)
+    results = {
+        "random_forest": run.read("late_delivery_forest_metrics"),
+        "gradient_boosting": run.read("late_delivery_boosting_metrics"),
+    }
+    return run.write("late_delivery_results", union_named(results, "model"))
+
+
 @stage
 def late_delivery_threshold_tuning(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Each classifier's threshold of best F1, found on the latest training orders so that tests stay unseen."""
@@ -147,6 +160,7 @@ def late_delivery_threshold_tuning(spark: SparkSession, source: str, run: Run) -
     def tune(name: str) -> DataFrame:
         model = LATE_CLASSIFIERS[name].fit(split.core, split.problem(IS_LATE))
         predictions = run.write(f"late_validation_{name}", delivery.late_predictions(model.predict(split.validation)))
-        return delivery.best_threshold(predictions).select(F.lit(name).alias("model"), "*")
+        return delivery.best_threshold(predictions)
 
-    return run.write("late_delivery_threshold_tuning", union_all(map_concurrently(spark, tune, LATE_CLASSIFIERS)))
+    tuned = dict(zip(LATE_CLASSIFIERS, map_concurrently(spark, tune, LATE_CLASSIFIERS)))
+    return run.write("late_delivery_threshold_tuning", union_named(tuned, "model"))

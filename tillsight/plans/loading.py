@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, quality, star
-from tillsight.operators.joins import union_all
+from tillsight.operators.joins import union_all, union_named
 from tillsight.operators.quality import Relationship
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
@@ -140,9 +140,7 @@ def validate_warehouse(spark: SparkSession, source: str, run: Run) -> DataFrame:
     tables = dict(zip(CHECKED_TABLES, map_concurrently(spark, star_zone.read, CHECKED_TABLES)))
     foreign = run.write("warehouse_foreign_keys", _check_foreign_keys(tables)).drop("sample_bad_keys")
     primary = union_all(quality.check_primary_key(tables[name], name, star.PRIMARY_KEYS[name]) for name in tables)
-    kinds = {"foreign_key": foreign, "primary_key": primary}
-    checks = (rows.select(F.lit(kind).alias("check_type"), "*") for kind, rows in kinds.items())
-    return run.write("validate_warehouse", union_all(checks))
+    return run.write("validate_warehouse", union_named({"foreign_key": foreign, "primary_key": primary}, "check_type"))
 
 
 @stage

@@ -39,7 +39,10 @@ class Split(NamedTuple):
 
 
 def write_split(run: Run, name: str, dataset: DataFrame, categories: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """Store a dataset as ``<name>_train`` and ``<name>_test`` with a summary, and return who went where."""
+    """Store a dataset as ``<name>_train`` and ``<name>_test``, and return which order went where.
+
+    Beside them go a summary per split, and the counts of the last label, which must be a class.
+    """
     split = preprocessing.split_and_encode(dataset, categories)
     encoded = [column + preprocessing.ONE_HOT_SUFFIX for column in categories]
     label_means = (F.avg(label).alias(f"mean_{label}") for label in labels)
@@ -47,6 +50,7 @@ def write_split(run: Run, name: str, dataset: DataFrame, categories: Sequence[st
         f"{name}_train": split.where(F.col("split") == "train"),
         f"{name}_test": split.where(F.col("split") == "test"),
         f"{name}_split_summary": statistics.dataset_summary(split.drop(*encoded), *label_means, by=["split"]),
+        f"{name}_split_labels": preprocessing.label_summary(split, labels[-1]),
         f"{name}_train_test": split.select("order_id", "purchase_timestamp", "split", "stage", *encoded, *labels),
     }
     return run.write_all(tables)[f"{name}_train_test"]

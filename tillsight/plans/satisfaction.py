@@ -9,8 +9,9 @@ from tillsight.ml.base import Learner
 from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.forest import ForestClassifier
 from tillsight.operators import metrics, orders, preprocessing, quality, satisfaction, statistics
-from tillsight.operators.joins import side_by_side, union_all
-from tillsight.plans.delivery import IS_LATE, delivery_train_test
+from tillsight.operators.joins import side_by_side, union_named
+from tillsight.operators.orders import REVIEW_CATEGORIES, REVIEW_FEATURES
+from tillsight.plans.delivery import delivery_train_test
 from tillsight.plans.modeling import Split, fit_and_store, read_split, write_split
 from tillsight.plans.order_features import order_item_features
 from tillsight.plans.stages import Run, stage
@@ -34,8 +35,10 @@ CANDIDATES = {
 def review_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per reviewed order with its features and one score. Summaries are stored beside it."""
     warehouse = open_warehouse(spark, source)
-    features = order_item_features(spark, source)
-    dataset = run.write("review_dataset", orders.review_dataset(features, warehouse.payments, warehouse.reviews))
+    reviewed = orders.reviewed_orders(order_item_features(spark, source), warehouse.payments, warehouse.reviews)
+    # Orders whose score is off the scale still take part in the medians.
+    filled = orders.fill_gaps(reviewed, REVIEW_FEATURES, REVIEW_CATEGORIES)
+    dataset = run.write("review_dataset", orders.on_the_scale(filled))
     quality.require_unique(dataset, "order_id")
     run.write_all(
         {
@@ -49,24 +52,21 @@ def review_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
 @stage
 def review_train_test(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The review dataset split by time, with its four categories encoded from the training orders."""
-    return write_split(run, "review", review_dataset(spark, source, run), orders.REVIEW_CATEGORIES, [SCORE])
+    return write_split(run, "review", review_dataset(spark, source, run), REVIEW_CATEGORIES, [SCORE])
 
 
 def review_split(spark: SparkSession, source: str, run: Run) -> Split:
     """The stored training and test orders of the review models."""
     review_train_test(spark, source, run)
-    return read_split(run, "review", orders.REVIEW_FEATURES)
+    return read_split(run, "review", REVIEW_FEATURES)
 
 
 @stage
 def train_test_label_summary(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Label balance, period and balanced class weights of the delivery and the review split."""
-    splits = run.all(source, delivery_train_test, review_train_test)
-    summaries = (
-        preprocessing.label_summary(split, label).select(F.lit(name).alias("dataset"), "*")
-        for split, name, label in zip(splits, ("delivery", "review"), (IS_LATE, SCORE))
-    )
-    return run.write("train_test_label_summary", union_all(summaries))
+    run.all(source, delivery_train_test, review_train_test)
+    summaries = {name: run.read(f"{name}_split_labels") for name in ("delivery", "review")}
+    return run.write("train_test_label_summary", union_named(summaries, "dataset"))
 
 
 def _rate(run: Run, name: str, predictions: DataFrame, family: str) -> DataFrame:

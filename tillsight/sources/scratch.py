@@ -30,6 +30,14 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"tillsight-{label}-{uuid.uuid4().hex}")
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep its partitions and row order, in a checkpoint in the shared folder."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a scratch table that lasts until the application ends.
 

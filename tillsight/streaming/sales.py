@@ -12,7 +12,6 @@ from tillsight.operators.cleaning import clean_by_key
 from tillsight.operators.numbering import with_surrogate_key
 from tillsight.sources import files
 from tillsight.sources.literals import small_table
-from tillsight.sources.scratch import materialize
 from tillsight.sources.versions import VersionedTable
 from tillsight.streaming.batches import cached, process_available
 from tillsight.streaming.ledger import MONTH, UNDATED, Ledger, with_month
@@ -22,8 +21,7 @@ RUNNING_TOTALS = f"{MONTH} int, sales decimal(38,9), freight decimal(38,9), item
 
 
 def _order_context(warehouse: Warehouse) -> DataFrame:
-    """What lines need from their orders, cleaned once for all batches."""
-    return materialize(warehouse.orders.select("order_id", *sales.ORDER_CONTEXT))
+    return warehouse.orders.select("order_id", *sales.ORDER_CONTEXT)
 
 
 def _lines(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -33,13 +31,13 @@ def _lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
     """Add the new lines of a stream of raw order items to the sales fact in ``folder``, and return the fact.
 
-    Each line is stored once, whenever its copies arrive and wherever the load is stopped. A batch's
-    keys continue after the highest stored one and never change.
+    Each line is stored once, whenever its copies arrive and wherever the load is stopped. Keys count
+    the lines in the order of their batches and never change.
     """
-    orders = _order_context(warehouse)
+    orders = warehouse.reusable(warehouse.with_known_ids(_order_context(warehouse), "customer_id"))
 
     def facts(lines: DataFrame) -> DataFrame:
-        checked = warehouse.with_known_ids(lines, *star.LINE_IDS)
+        checked = warehouse.with_known_ids(lines, "product_id", "seller_id")
         return checked.select("sales_key", *star.LINE_KEY, *star.LINE_IDS, *star.sales_measures(), MONTH)
 
     schema = facts(_lines(items, orders).withColumn("sales_key", F.lit(None).cast("bigint"))).schema
@@ -64,7 +62,17 @@ def _additions(ledger: Ledger, batch_id: int) -> DataFrame:
     return totals.select(MONTH, "sales", "freight", "items").unionByName(new_orders, allowMissingColumns=True)
 
 
-def _monthly_report(running: DataFrame) -> DataFrame:
+def _monthly_totals(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, files.join(folder, "monthly_totals"))
+
+
+def _running_totals(months: VersionedTable) -> DataFrame:
+    return months.latest() if months.versions() else small_table(months.spark, [], RUNNING_TOTALS)
+
+
+def read_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report as of the last batch that ``load_monthly_sales`` finished, even while it runs."""
+    running = _running_totals(_monthly_totals(spark, folder))
     first_day = F.make_date((F.col(MONTH) / 100).cast("int"), F.col(MONTH) % 100, F.lit(1))
     amounts = (rounded(total).alias(name) for name, total in sales.amount_totals().items())
     months = running.groupBy(*(column.alias(name) for name, column in month_columns(first_day).items()))
@@ -77,26 +85,23 @@ def load_monthly_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> D
     After each batch, a new version of the totals is the previous one plus the batch's unseen lines. Totals
     are stored as exact decimals and rounded only for the report.
     """
-    spark, orders = items.sparkSession, _order_context(warehouse)
+    spark, orders = items.sparkSession, warehouse.reusable(_order_context(warehouse))
 
     def dated_lines(batch: DataFrame) -> DataFrame:
         lines = _lines(batch, orders).where(F.col(MONTH) != UNDATED)
         return lines.select(*star.LINE_KEY, "price", "freight_value", MONTH)
 
     ledger = Ledger(spark, files.join(folder, "lines"), dated_lines(items).schema)
-    months = VersionedTable(spark, files.join(folder, "monthly_totals"))
-
-    def running_totals() -> DataFrame:
-        return months.latest() if months.versions() else small_table(spark, [], RUNNING_TOTALS)
+    months = _monthly_totals(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if not ledger.has(batch_id):
             with cached(dated_lines(batch)) as lines:
                 ledger.add(batch_id, ledger.unseen(lines, star.LINE_KEY, batch_id))
         if not months.has(batch_id):
-            parts = running_totals().unionByName(_additions(ledger, batch_id))
+            parts = _running_totals(months).unionByName(_additions(ledger, batch_id))
             sums = (F.sum(name).alias(name) for name in parts.drop(MONTH).columns)
             months.write(batch_id, parts.groupBy(MONTH).agg(*sums))
 
     process_available(items, folder, load)
-    return _monthly_report(running_totals())
+    return read_monthly_sales(spark, folder)

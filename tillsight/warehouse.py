@@ -16,6 +16,7 @@ from tillsight.operators.joins import null_unknown
 from tillsight.session import enable_skew_splitting
 from tillsight.sources import files
 from tillsight.sources.exports import read_export
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store, table_path
 
 
@@ -42,6 +43,10 @@ class Warehouse(ABC):
     def with_known_ids(self, rows: DataFrame, *ids: str) -> DataFrame:
         """Set the given customer, product or seller id columns to null where the id is unknown."""
 
+    @abstractmethod
+    def reusable(self, view: DataFrame) -> DataFrame:
+        """A selection from these tables in a form that is cheap to read many times."""
+
     @abstractmethod
     def star_table(self, name: str) -> DataFrame:
         """One of the eight star tables, with its surrogate keys."""
@@ -79,6 +84,9 @@ class ExportWarehouse(Warehouse):
             rows = null_unknown(rows, self._export(exports[natural_id]), natural_id)
         return rows
 
+    def reusable(self, view: DataFrame) -> DataFrame:
+        return materialize(view)
+
     def star_table(self, name: str) -> DataFrame:
         builders = {
             "dim_customer": lambda: star.dim_customer(self.customers),
@@ -125,6 +133,9 @@ class StarWarehouse(Warehouse):
     def with_known_ids(self, rows: DataFrame, *ids: str) -> DataFrame:
         return rows
 
+    def reusable(self, view: DataFrame) -> DataFrame:
+        return view
+
     def star_table(self, name: str) -> DataFrame:
         return self._table(name)
 
