@@ -26,9 +26,12 @@ def values():
     }
 
 
-@pytest.mark.parametrize("listing_limit", [quantiles.LISTING_LIMIT, 3])
-def test_exact_quantiles_after_one_or_many_narrowing_passes(spark, monkeypatch, values, listing_limit):
-    monkeypatch.setattr(quantiles, "LISTING_LIMIT", listing_limit)
+@pytest.mark.parametrize(
+    "settings", [{}, {"LISTING_LIMIT": 3}, {"SKETCH_ACCURACY": 30}], ids=["two passes", "many passes", "poor sketches"]
+)
+def test_exact_quantiles_of_many_values(spark, monkeypatch, values, settings):
+    for name, setting in settings.items():
+        monkeypatch.setattr(quantiles, name, setting)
     found = quantiles.exact_quantiles(spark.createDataFrame(pa.table(values)), list(values), SHARES)
     assert found == {name: pytest.approx(np.quantile(cells, SHARES), rel=1e-9) for name, cells in values.items()}
 

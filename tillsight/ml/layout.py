@@ -28,10 +28,11 @@ def sample_about(rows: DataFrame, key: Sequence[str], wanted: int, row_count: in
 
 
 def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Repartition for work that is heavy per row: use all cores, but keep tasks neither tiny nor huge."""
+    """Share a small table among the cores for work that is heavy per row. A large one's scan already is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count // MIN_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
-    return rows.repartition(tasks, *key)
+    if row_count >= cores * MAX_TASK_ROWS:
+        return rows
+    return rows.repartition(max(1, min(cores, row_count // MIN_TASK_ROWS)), *key)
 
 
 def fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:

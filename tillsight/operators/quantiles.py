@@ -7,7 +7,7 @@ here give the same linearly interpolated results while every task holds a bounde
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -26,48 +26,58 @@ LISTING_LIMIT = 20_000
 
 
 class _Bracket(NamedTuple):
-    """A range of one column's values, with an upper bound on how many lie strictly inside."""
+    """A range of one column's values with about ``size`` of them strictly inside.
+
+    A sketch expects the wanted value between ``low`` and ``high``. Counting has proved that it lies
+    between ``floor`` and ``ceiling``.
+    """
 
     column: int
     low: float = -math.inf
     high: float = math.inf
     size: float = math.inf
+    floor: float = -math.inf
+    ceiling: float = math.inf
 
 
-def _measure(values: DataFrame, brackets: Collection[_Bracket], listing: bool) -> dict[_Bracket, Row]:
-    """Count the values around each bracket in one pass, and list or sketch those inside it."""
+def _measure(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Row]:
+    """Count the values around each bracket in one pass, and list those inside it or, if many, sketch them."""
     ranges = [(index, bracket.column, bracket.low, bracket.high) for index, bracket in enumerate(brackets)]
     table = small_table(values.sparkSession, ranges, "bracket int, column int, low double, high double")
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = F.when((value > low) & (value < high), value)
-    if listing:
+    if listed := all(bracket.size <= LISTING_LIMIT for bracket in brackets):
         marks = F.sort_array(F.collect_list(inside))
     else:
         shares = F.expr(f"array({', '.join(f'{step / STEPS}D' for step in range(STEPS + 1))})")
         marks = F.percentile_approx(inside, shares, SKETCH_ACCURACY)
     measured = values.join(F.broadcast(table), "column").groupBy("bracket").agg(
+        F.count_if(value < low).alias("below"),
         F.count_if(value <= low).alias("up_to_low"),
         F.count(inside).alias("inside"),
-        F.count("*").alias("total"),
+        F.count_if(value <= high).alias("up_to_high"),
+        F.lit(listed).alias("listed"),
         marks.alias("marks"),
     )
-    by_index = dict(enumerate(brackets))
-    return {by_index[row.bracket]: row for row in measured.collect()}
+    return {brackets[row.bracket]: row for row in measured.collect()}
 
 
-def _narrow(bracket: _Bracket, rank: int, measured: Row, listing: bool) -> _Bracket:
-    """The part of a bracket that holds the value of the given rank, counted from 0."""
+def _narrow(bracket: _Bracket, rank: int, measured: Row) -> float | _Bracket:
+    """The value of the given rank, counted from 0, if the counts prove it; or else where to look next."""
+    column, low, high, _, floor, ceiling = bracket
+    if rank < measured.below:
+        return _Bracket(column, floor, low)
+    if rank >= measured.up_to_high:
+        return _Bracket(column, high, ceiling)
     position = rank - measured.up_to_low
     if position < 0:
-        return _Bracket(bracket.column, bracket.low, bracket.low, 0)
+        return low
     if position >= measured.inside:
-        return _Bracket(bracket.column, bracket.high, bracket.high, 0)
-    if listing:
-        return _Bracket(bracket.column, measured.marks[position], measured.marks[position], 0)
-    step = (position + 1) * STEPS // measured.inside
-    low = measured.marks[step - 1] if step >= 1 else bracket.low
-    high = measured.marks[step + 2] if step + 2 <= STEPS else bracket.high
-    return _Bracket(bracket.column, low, high, 4 * measured.inside / STEPS + 1)
+        return high
+    if measured.listed:
+        return measured.marks[position]
+    marks, step = [low, *measured.marks, high, high], (position + 1) * STEPS // measured.inside
+    return _Bracket(column, marks[step], marks[step + 3], 4 * measured.inside / STEPS + 1, low, high)
 
 
 def exact_quantiles(
@@ -83,10 +93,10 @@ def exact_quantiles(
     row_values = F.array(*(column.cast("double") for column in named.values()))
     values = frame.select(F.posexplode(row_values).alias("column", "value")).dropna()
 
-    measured = _measure(values, [_Bracket(column) for column in range(len(named))], listing=False)
+    measured = _measure(values, [_Bracket(column) for column in range(len(named))])
     positions = {
-        bracket.column: [Fraction(share).limit_denominator() * (row.total - 1) for share in shares]
-        for bracket, row in measured.items()
+        bracket.column: [Fraction(share).limit_denominator() * (whole.up_to_high - 1) for share in shares]
+        for bracket, whole in measured.items()
     }
     searches = {
         (column, rank): _Bracket(column)
@@ -94,14 +104,13 @@ def exact_quantiles(
         for position in wanted
         for rank in (math.floor(position), math.ceil(position))
     }
-    found, listing = {}, False
+    found = {}
     while searches:
-        searches = {key: _narrow(bracket, key[1], measured[bracket], listing) for key, bracket in searches.items()}
-        found |= {key: bracket.low for key, bracket in searches.items() if bracket.low == bracket.high}
-        searches = {key: bracket for key, bracket in searches.items() if key not in found}
+        for (column, rank), bracket in searches.items():
+            found[column, rank] = _narrow(bracket, rank, measured[bracket])
+        searches = {wanted: result for wanted, result in found.items() if isinstance(result, _Bracket)}
         if searches:
-            listing = all(bracket.size <= LISTING_LIMIT for bracket in searches.values())
-            measured = _measure(values, sorted(set(searches.values())), listing)
+            measured = _measure(values, sorted(set(searches.values())))
 
     def interpolate(column: int, position: Fraction) -> float:
         lower, upper = found[column, math.floor(position)], found[column, math.ceil(position)]
