@@ -26,12 +26,9 @@ def values():
     }
 
 
-@pytest.mark.parametrize(
-    "settings", [{}, {"LISTING_LIMIT": 3}, {"SKETCH_ACCURACY": 30}], ids=["two passes", "many passes", "poor sketches"]
-)
-def test_exact_quantiles_of_many_values(spark, monkeypatch, values, settings):
-    for name, setting in settings.items():
-        monkeypatch.setattr(quantiles, name, setting)
+@pytest.mark.parametrize("listing_limit", [quantiles.LISTING_LIMIT, 3])
+def test_exact_quantiles_after_one_or_many_narrowing_passes(spark, monkeypatch, values, listing_limit):
+    monkeypatch.setattr(quantiles, "LISTING_LIMIT", listing_limit)
     found = quantiles.exact_quantiles(spark.createDataFrame(pa.table(values)), list(values), SHARES)
     assert found == {name: pytest.approx(np.quantile(cells, SHARES), rel=1e-9) for name, cells in values.items()}
 
@@ -43,6 +40,11 @@ def test_exact_quantiles_of_few_values(table, count):
     assert found["square"] == pytest.approx(np.quantile(squares, SHARES))
 
 
+def test_a_sketch_that_misses_costs_passes_but_not_exactness(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 20)
+    assert quantiles.exact_quantiles(spark.range(0, 101, 1, 2), ["id"], [0.13, 0.5, 0.96]) == {"id": [13, 50, 96]}
+
+
 def test_null_and_nan_are_skipped_but_infinities_count(table):
     rows = [(value, None) for value in (None, math.nan, -math.inf, 1.0, 4.0, math.inf, math.inf)]
     found = quantiles.exact_quantiles(table(rows, "some double, none double"), ["some", "none"], [0, 0.5, 1])

@@ -12,35 +12,35 @@ from tillsight.operators import timeseries
 
 
 @pytest.fixture
-def judge(table):
-    def verdicts(*sales):
+def verdicts(table):
+    def on_months(*sales):
         months = [(datetime.date(2023, month, 1), amount) for month, amount in enumerate(sales, start=1)]
         return records(timeseries.sales_anomalies(table(months, "date date, total_sales double")).orderBy("date"))
 
-    return verdicts
+    return on_months
 
 
-def test_a_change_of_exactly_eighty_percent_is_named_but_not_flagged(judge):
-    months = judge(100.1, 180.18, 36.036)
+def test_a_change_of_exactly_eighty_percent_is_named_but_not_flagged(verdicts):
+    months = verdicts(100.1, 180.18, 36.036)
     assert [month["anomaly_type"] for month in months] == ["Normal", "Extreme Sales Increase", "Extreme Sales Drop"]
     assert not any(month["is_anomaly"] for month in months)
 
 
-def test_a_change_from_zero_is_infinite(judge):
-    months = judge(0.0, 0.0, 5.0, None, 0.0, -5.0)
+def test_a_change_from_zero_is_infinite(verdicts):
+    months = verdicts(0.0, 0.0, 5.0, None, 0.0, -5.0)
     assert [month["sales_change_pct"] for month in months] == [None, None, math.inf, -100, -math.inf]
     assert [month["anomaly_mom"] for month in months] == [False, False, True, True, True]
 
 
-def test_an_outlier_without_a_jump_is_statistical(judge):
-    *usual, last = judge(100.0, 101.0, 99.0, 100.0, 102.0, 98.0, 100.0, 150.0)
+def test_an_outlier_without_a_jump_is_statistical(verdicts):
+    *usual, last = verdicts(100.0, 101.0, 99.0, 100.0, 102.0, 98.0, 100.0, 150.0)
     assert (last["anomaly_zscore"], last["anomaly_iqr"], last["anomaly_type"]) == (True, True, "Statistical Anomaly")
     assert {month["anomaly_type"] for month in usual} == {"Normal"}
 
 
 @pytest.mark.parametrize("sales", [[0.1], [0.1, 0.1, 0.1]])
-def test_a_constant_series_has_no_z_score(judge, sales):
-    assert {(month["z_score"], month["is_anomaly"]) for month in judge(*sales)} == {(None, False)}
+def test_a_constant_series_has_no_z_score(verdicts, sales):
+    assert {(month["z_score"], month["is_anomaly"]) for month in verdicts(*sales)} == {(None, False)}
 
 
 def test_missing_months_span_a_turn_of_the_year(table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.ml.base import Learner
 from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.forest import ForestClassifier
-from tillsight.operators import metrics, orders, preprocessing, quality, satisfaction, statistics
+from tillsight.operators import metrics, orders, quality, satisfaction, statistics
 from tillsight.operators.joins import side_by_side, union_named
 from tillsight.operators.orders import REVIEW_CATEGORIES, REVIEW_FEATURES
 from tillsight.plans.delivery import delivery_train_test
