@@ -6,6 +6,7 @@ import csv
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, column, defined_rows, keyed, only, records
 from tillsight.errors import MissingInputError
@@ -76,6 +77,14 @@ def test_ingest_matches_columns_by_header_and_replaces_its_copies(spark, tmp_pat
     assert column(Store(spark, output / "processed").read("extra"), "code") == ["007"]
 
 
+def test_files_of_one_data_set_must_agree_on_the_column_order(spark, tmp_path):
+    (tmp_path / "raw_sellers").mkdir()
+    (tmp_path / "raw_sellers" / "first.csv").write_text("seller_id,seller_city\ns1,Orel\n")
+    (tmp_path / "raw_sellers" / "second.csv").write_text("seller_city,seller_id\nOrel,s2\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        loading.ingest_raw_files(spark, str(tmp_path))
+
+
 def test_a_landing_folder_without_csv_files_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("nothing to load")
     with pytest.raises(MissingInputError):

@@ -27,6 +27,14 @@ def test_standard_scores_use_the_population_deviation(table):
     assert (column(scaled, "varying_scaled"), column(scaled, "constant_scaled")) == ([-1, 1], [0, 0])
 
 
+def test_a_constant_stays_constant_when_tasks_merge_their_moments(spark):
+    frame = spark.range(0, 49 * 7, 1, 7).selectExpr("id", "0.1D AS tenth", "1 AS one")
+    scaled = preprocessing.with_standard_scores(frame, ["tenth", "one"])
+    assert set(column(scaled, "tenth_scaled") + column(scaled, "one_scaled")) == {0}
+    correlations = sorted(statistics.correlations(frame, ["id", "tenth", "one"]).collect())
+    assert correlations == [("id", pytest.approx(1), None, None), ("one", *[None] * 3), ("tenth", *[None] * 3)]
+
+
 def test_robust_scores_keep_the_rare_value_of_a_nearly_constant_column(table):
     frame = table([(0, 1), (2, 1), (4, 1), (6, 1), (40, 9)], "wide int, narrow int")
     scores = preprocessing.robust_scores(statistics.describe(frame, ["wide", "narrow"]))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.markets import export_table, odd_market, write_market
 from tests.support import assert_same_rows, column, defined_rows, keyed, records, run_all
 from tillsight.errors import DataQualityError, MissingInputError
-from tillsight.operators.star import PRIMARY_KEYS, REVIEW_COLUMNS, SALES_DIMENSIONS
+from tillsight.operators.reports import approximate_monthly_kpis
+from tillsight.operators.star import LINE_IDS, PRIMARY_KEYS, REVIEW_COLUMNS, SALES_DIMENSIONS
 from tillsight.plans import loading, reports, tables
 from tillsight.sources.store import Store, table_path
 from tillsight.sources.versions import VersionedTable
@@ -119,6 +120,16 @@ def test_estimated_monthly_counts_are_close(spark, sample):
             assert row[f"approx_{entity}"] == pytest.approx(truth[entity], rel=0.05, abs=2)
 
 
+def test_estimates_of_large_counts_do_not_depend_on_the_order_of_the_rows(spark):
+    def estimate(numbers):
+        ids = dict.fromkeys(["order_id", *LINE_IDS], F.col("id").cast("string"))
+        lines = numbers.withColumns(ids | {"order_date": F.lit("2023-01-01").cast("date")})
+        return approximate_monthly_kpis(lines).first().approx_orders
+
+    rising, falling = estimate(spark.range(0, 90_000, 1, 1)), estimate(spark.range(89_999, -1, -1, 1))
+    assert rising == falling == pytest.approx(90_000, rel=0.05)
+
+
 def test_column_names_are_standardised_and_missing_columns_refused(spark, tmp_path):
     sellers = export_table("raw_sellers", [("s1", 1, "Orel", "AA")])
     untidy = sellers.rename_columns([" Seller ID ", "SELLER_ZIP_CODE_PREFIX", "seller city", "seller_state"])

@@ -37,6 +37,11 @@ def exceeds(value: Column, limit: Column | float) -> Column:
     return F.coalesce(value - limit > TOLERANCE, F.lit(False))
 
 
+def varies(value: Column) -> Column:
+    """Aggregate: whether any values differ. Merged across tasks, the variance of a constant is not quite 0."""
+    return F.min(value) < F.max(value)
+
+
 def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient that is 0 wherever it is undefined."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import DataQualityError
 from tillsight.functions.categories import one_hot
-from tillsight.functions.numbers import TOLERANCE, finite_or_zero, snap_to_zero
+from tillsight.functions.numbers import TOLERANCE, finite_or_zero, snap_to_zero, varies
 from tillsight.operators.numbering import with_rank
 from tillsight.operators.quantiles import exact_medians
 
@@ -33,7 +33,8 @@ def fill_with_median(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_standard_scores(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_scaled`` with mean 0 and population variance 1; a constant column scales to 0."""
     values = {name: finite_or_zero(name) for name in columns}
-    moments = frame.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values.values())).first()
+    pairs = (F.array(F.avg(value), F.when(varies(value), F.stddev_pop(value))) for value in values.values())
+    moments = frame.agg(*pairs).first()
     return frame.withColumns(
         {
             f"{name}_scaled": snap_to_zero((values[name] - mean) / deviation) if deviation else F.lit(0.0)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import clamp, varies
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.sources.literals import small_table
 
@@ -48,7 +49,9 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def correlation(other: str) -> Column:
         spread = F.sqrt(F.regr_sxx("value", other) * F.regr_syy("value", other))
-        return F.try_divide(F.regr_sxy("value", other), spread).alias(f"corr_{other}")
+        is_pair = F.isnotnull("value") & F.isnotnull(other)
+        is_defined = varies(F.when(is_pair, F.col("value"))) & varies(F.when(is_pair, F.col(other)))
+        return F.when(is_defined, clamp(F.try_divide(F.regr_sxy("value", other), spread), -1, 1)).alias(f"corr_{other}")
 
     return to_long(frame, columns, *columns).groupBy("measure").agg(*map(correlation, columns))
 

@@ -13,14 +13,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default type, this one gets statistics that filters on times can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that shows times in UTC. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillsight").config("spark.sql.session.timeZone", "UTC")
+    """Start a session. Without ``master``, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("tillsight")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def enable_skew_splitting(spark: SparkSession) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.errors import MissingInputError
 
 
 class Entry(NamedTuple):
@@ -67,8 +69,11 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest that changes whenever a file below the folder is added, removed or rewritten."""
-    return hashlib.sha256(repr(sorted(walk(spark, folder))).encode()).hexdigest()
+    """A digest that changes whenever a file below the folder is added, removed or rewritten. No file is read."""
+    if not exists(spark, folder):
+        raise MissingInputError(f"No folder at {folder}")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def read_text(spark: SparkSession, path: str) -> str:
