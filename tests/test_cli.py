@@ -19,11 +19,16 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 @pytest.mark.parametrize("job", ["report_order_status", "monthly_sales_dataset"])
 def test_a_job_stores_its_result_in_the_output_folder(spark, odd, tmp_path, capsys, job):
-    assert main(["run", job, odd, "--output", str(tmp_path)]) == 0
+    assert main(["run", job, odd, "--output", str(tmp_path), "--rows", "2"]) == 0
     assert "total_orders" in capsys.readouterr().out
     assert_same_rows(Store(spark, tmp_path).read(job), defined_rows(odd, job))
 
 
+def test_an_upsert_without_an_output_folder_is_refused(odd, capsys):
+    assert main(["run", "upsert_dim_order", odd]) == 1
+    assert "output folder" in capsys.readouterr().err
+
+
 def test_the_example_file_gives_sales_by_category(spark, odd):
     assert_same_rows(run_sql_file(spark, odd), defined_rows(odd, "category_sales"))
 

@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tests.markets import write_market
 from tests.support import assert_same_rows, column, defined_rows, keyed, only, records
 from tillsight.errors import MissingInputError
-from tillsight.plans import loading, refresh
+from tillsight.plans import loading, refresh, serving
 from tillsight.plans.stages import PROGRESS_FOLDER, Run, stage
 from tillsight.sources import csv_files, scratch
 from tillsight.sources.exports import read_export
@@ -65,6 +66,13 @@ def test_dashboard_files_are_single_ordered_and_complete(odd, load):
     )
 
 
+def test_dashboard_files_show_large_amounts_without_an_exponent(spark, tmp_path):
+    exports = {"raw_orders": [("o",)], "raw_order_items": [("o", 1, None, None, "12345678.7", "5")]}
+    serving.export_dashboard_files(spark, write_market(tmp_path / "market", exports), str(tmp_path))
+    (path,) = (tmp_path / "dashboard" / "executive_kpi").glob("*.csv")
+    assert path.read_text().splitlines()[1] == "12345678.70,5.00,1,1,0,12345678.70"
+
+
 def test_ingest_matches_columns_by_header_and_replaces_its_copies(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()

@@ -47,7 +47,6 @@ def _load_lines(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillsight", description="Marketplace analytics on Spark.")
-    parser.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(action=None)
     source = {"help": "folder with the raw exports as Parquet, or with a built star schema"}
@@ -76,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     lines.add_argument("source", **source)
     lines.add_argument("output", **state)
     lines.set_defaults(action=_load_lines)
+
+    for command in (run, sql, orders, lines):
+        command.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     return parser
 
 

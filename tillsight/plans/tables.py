@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.errors import MissingInputError
 from tillsight.operators import star
 from tillsight.operators.cleaning import clean_by_key
 from tillsight.sources.exports import read_export
@@ -62,6 +63,8 @@ def upsert_dim_order(spark: SparkSession, source: str, output: str) -> DataFrame
     The result is published as a new version, so a stop leaves the old table or the new one. Returns the
     merged rows with their ``change_type``. An empty folder starts a new dimension.
     """
+    if not output:
+        raise MissingInputError("An upsert needs the output folder that holds the order dimension")
     table = VersionedTable(spark, output)
     orders = open_warehouse(spark, source).orders
     stored = table.latest() if table.versions() else star.dim_order(orders.limit(0))

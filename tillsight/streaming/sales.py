@@ -76,7 +76,8 @@ def read_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     first_day = F.make_date((F.col(MONTH) / 100).cast("int"), F.col(MONTH) % 100, F.lit(1))
     amounts = (rounded(total).alias(name) for name, total in sales.amount_totals().items())
     months = running.groupBy(*(column.alias(name) for name, column in month_columns(first_day).items()))
-    return months.agg(*amounts, F.sum("items").alias("total_items"), F.sum("orders").alias("total_orders"))
+    report = months.agg(*amounts, F.sum("items").alias("total_items"), F.sum("orders").alias("total_orders"))
+    return report.orderBy("year", "month")
 
 
 def load_monthly_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
