@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import DataQualityError, MissingInputError
@@ -92,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         result = arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except (MissingInputError, DataQualityError, AnalysisException) as error:
+    except (MissingInputError, DataQualityError, AnalysisException, SparkRuntimeException) as error:
         print(error, file=sys.stderr)
         return 1
     if result.columns:

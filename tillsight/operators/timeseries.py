@@ -63,10 +63,14 @@ def category_series(lines: DataFrame, products: DataFrame) -> DataFrame:
     return monthly_series(totals, ["product_category"])
 
 
+def sales_series(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``total_sales`` of ``monthly_series`` alone, which take no distinct orders or customers."""
+    return _dated(lines).groupBy(*by, "date").agg(exact_sum("price").cast("double").alias("total_sales"))
+
+
 def seller_series(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Monthly ``total_sales`` of every known seller."""
-    months = _dated(lines).groupBy("seller_id", "date").agg(exact_sum("price").cast("double").alias("total_sales"))
-    return months.join(sellers.select("seller_id"), "seller_id")
+    return sales_series(lines, ["seller_id"]).join(sellers.select("seller_id"), "seller_id")
 
 
 def missing_months(series: DataFrame) -> DataFrame:
@@ -83,8 +87,21 @@ def fill_gaps(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     until = F.coalesce(F.add_months(following, -1), series.agg(F.max("date")).scalar())
     stretches = series.withColumn("until", until).withColumnRenamed("date", "since")
     months = stretches.withColumn("date", _months("since", "until"))
-    measures = {name: F.zeroifnull(F.when(F.col("date") == F.col("since"), F.col(name))) for name in MEASURES}
-    return months.withColumns(measures | month_columns("date")).select(*by, *CALENDAR, *MEASURES)
+    is_present = F.col("date") == F.col("since")
+    measures = {name: F.zeroifnull(F.when(is_present, F.col(name))) for name in MEASURES if name in series.columns}
+    return months.withColumns(measures | month_columns("date")).select(*by, *CALENDAR, *measures)
+
+
+def _after_history(series: DataFrame, columns: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add columns to gap-filled series, and keep the months that have six months of history."""
+    position = F.row_number().over(Window.partitionBy(*by).orderBy("date"))
+    months = fill_gaps(series, by).withColumns(columns | {"position": position})
+    return months.where(F.col("position") > HISTORY_MONTHS).drop("position")
+
+
+def with_previous_sales(series: DataFrame) -> DataFrame:
+    """The months of ``sales_features`` with ``lag_1_sales``, the only feature that a naive forecast takes."""
+    return _after_history(series, {"lag_1_sales": F.lag("total_sales").over(Window.orderBy("date"))})
 
 
 def sales_features(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -115,8 +132,7 @@ def sales_features(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "month_sin": snap_to_zero(F.sin(angle)),
         "month_cos": snap_to_zero(F.cos(angle)),
     }
-    months = fill_gaps(series, by).withColumns(features | {"position": F.row_number().over(in_order)})
-    return months.where(F.col("position") > HISTORY_MONTHS).drop("position")
+    return _after_history(series, features, by)
 
 
 def sales_anomalies(

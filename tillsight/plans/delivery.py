@@ -13,7 +13,8 @@ from tillsight.operators import delivery, metrics, orders, quality, statistics
 from tillsight.operators.joins import union_named
 from tillsight.operators.orders import DELIVERY_CATEGORIES, DELIVERY_FEATURES
 from tillsight.operators.quantiles import exact_median
-from tillsight.plans.modeling import MODEL_FOLDER, Split, fit_and_store, read_split, write_split
+from tillsight.plans.modeling import MODEL_FOLDER, Split, fit_and_store, read_split, split_labels, write_split
+from tillsight.plans.order_features import delivered_orders
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
 from tillsight.warehouse import open_warehouse
@@ -39,9 +40,7 @@ def delivery_promise_accuracy(spark: SparkSession, source: str) -> DataFrame:
 @stage
 def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per delivered order with its features, duration and late flag. A summary is stored beside it."""
-    warehouse = open_warehouse(spark, source)
-    tables = warehouse.items, warehouse.orders, warehouse.customers, warehouse.products, warehouse.sellers
-    delivered = orders.delivered_orders(*tables, warehouse.payments)
+    delivered = delivered_orders(open_warehouse(spark, source))
     dataset = run.write("delivery_dataset", orders.fill_gaps(delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES))
     summary = statistics.dataset_summary(
         dataset,
@@ -69,7 +68,10 @@ def delivery_split(spark: SparkSession, source: str, run: Run) -> Split:
 @stage
 def delivery_baselines(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """What constant predictions achieve on the test orders: the bar that the models have to clear."""
-    split = delivery_split(spark, source, run)
+    if run.has_finished(delivery_train_test):
+        split = delivery_split(spark, source, run)
+    else:
+        split = split_labels(delivered_orders(open_warehouse(spark, source)), DURATION, IS_LATE)
     return run.write("delivery_baselines", delivery.baselines(split.train, split.test))
 
 

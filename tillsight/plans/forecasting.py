@@ -30,6 +30,12 @@ FORECASTERS = {"Gradient Boosting": BOOSTING, FOREST_MODEL: FOREST}
 FORECAST_COLUMNS = ["date", "actual_sales", "predicted_sales", "error", "absolute_error"]
 
 
+def _sales_series(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """Sales per month, for the jobs that need no other measure."""
+    name = "monthly_total_sales"
+    return run.once(name, lambda: run.write(name, timeseries.sales_series(open_warehouse(spark, source).lines)))
+
+
 @stage
 def monthly_sales_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The monthly sales series that forecasting and anomaly detection start from."""
@@ -61,7 +67,7 @@ def sales_features(spark: SparkSession, source: str, run: Run) -> DataFrame:
 @stage
 def sales_anomalies(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Unusual sales months, by z-score, quartile fences and change from the month before."""
-    return run.write("sales_anomalies", timeseries.sales_anomalies(monthly_sales_dataset(spark, source, run)))
+    return run.write("sales_anomalies", timeseries.sales_anomalies(_sales_series(spark, source, run)))
 
 
 @stage
@@ -90,19 +96,20 @@ def category_sales_features(spark: SparkSession, source: str, run: Run) -> DataF
 @stage
 def sales_forecast_naive(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The historical forecast that predicts each month by the month before."""
-    return run.write("sales_forecast_naive", timeseries.naive_forecast(sales_features(spark, source, run)))
+    months = timeseries.with_previous_sales(_sales_series(spark, source, run))
+    return run.write("sales_forecast_naive", timeseries.naive_forecast(months))
 
 
 @stage
 def sales_forecast_future(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The forecast for the next six months, which carries the latest month's sales forward."""
-    return run.write("sales_forecast_future", timeseries.future_forecast(monthly_sales_dataset(spark, source, run)))
+    return run.write("sales_forecast_future", timeseries.future_forecast(_sales_series(spark, source, run)))
 
 
 @stage
 def sales_forecast_baseline(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Errors of the previous-month baseline on the five held-out months."""
-    train, test = timeseries.hold_out(sales_features(spark, source, run), TEST_MONTHS)
+    train, test = timeseries.hold_out(timeseries.with_previous_sales(_sales_series(spark, source, run)), TEST_MONTHS)
     errors = metrics.error_measures("total_sales", "lag_1_sales")
     figures = side_by_side(
         train.agg(F.count("*").alias("train_months"), F.max("date").alias("train_end")),

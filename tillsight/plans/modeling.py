@@ -12,6 +12,7 @@ from tillsight.ml.base import Features, Learner, Model, Problem
 from tillsight.operators import preprocessing, statistics
 from tillsight.plans.stages import Run
 from tillsight.session import run_concurrently
+from tillsight.sources.scratch import materialize
 
 MODEL_FOLDER = "models"
 
@@ -62,6 +63,12 @@ def read_split(run: Run, name: str, numeric: Sequence[str]) -> Split:
     return Split(train, run.read(f"{name}_test"), Features(numeric, preprocessing.encoded_levels(train)))
 
 
+def split_labels(orders: DataFrame, *labels: str) -> Split:
+    """The split of ``write_split`` with labels only. Baselines need no features, and Spark skips them."""
+    split = preprocessing.split_by_time(materialize(orders.select("order_id", "purchase_timestamp", *labels)))
+    return Split(split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), Features([]))
+
+
 def fit_and_store(run: Run, name: str, learner: Learner, train: DataFrame, problem: Problem) -> Model:
     """Fit a model, and store it under ``name`` and its feature ranking as ``<name>_importance``."""
     model = learner.fit(train, problem)

@@ -1,19 +1,31 @@
-"""Order-level summaries that the delivery, review and anomaly modules build on."""
+"""Order-level tables that the delivery and review modules build on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import orders
-from tillsight.warehouse import open_warehouse
+from tillsight.warehouse import Warehouse, open_warehouse
+
+
+def _line_sources(warehouse: Warehouse) -> tuple[DataFrame, ...]:
+    return warehouse.items, warehouse.orders, warehouse.customers, warehouse.products, warehouse.sellers
+
+
+def delivered_orders(warehouse: Warehouse) -> DataFrame:
+    """The orders that arrived, with features and labels, before gaps are filled."""
+    return orders.delivered_orders(*_line_sources(warehouse), warehouse.payments)
+
+
+def reviewed_orders(warehouse: Warehouse) -> DataFrame:
+    """The orders that have a score, with features, before gaps are filled."""
+    features = orders.item_features(*_line_sources(warehouse))
+    return orders.reviewed_orders(features, warehouse.payments, warehouse.reviews)
 
 
 def order_item_features(spark: SparkSession, source: str) -> DataFrame:
     """Each order's lines summed up with customer, seller and product attributes, as known at purchase."""
-    warehouse = open_warehouse(spark, source)
-    return orders.item_features(
-        warehouse.items, warehouse.orders, warehouse.customers, warehouse.products, warehouse.sellers
-    )
+    return orders.item_features(*_line_sources(open_warehouse(spark, source)))
 
 
 def order_payment_features(spark: SparkSession, source: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tillsight.operators import metrics, orders, quality, satisfaction, statisti
 from tillsight.operators.joins import side_by_side, union_named
 from tillsight.operators.orders import REVIEW_CATEGORIES, REVIEW_FEATURES
 from tillsight.plans.delivery import delivery_train_test
-from tillsight.plans.modeling import Split, fit_and_store, read_split, write_split
-from tillsight.plans.order_features import order_item_features
+from tillsight.plans.modeling import Split, fit_and_store, read_split, split_labels, write_split
+from tillsight.plans.order_features import reviewed_orders
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
 from tillsight.warehouse import open_warehouse
@@ -34,8 +34,7 @@ CANDIDATES = {
 @stage
 def review_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per reviewed order with its features and one score. Summaries are stored beside it."""
-    warehouse = open_warehouse(spark, source)
-    reviewed = orders.reviewed_orders(order_item_features(spark, source), warehouse.payments, warehouse.reviews)
+    reviewed = reviewed_orders(open_warehouse(spark, source))
     # Orders whose score is off the scale still take part in the medians.
     filled = orders.fill_gaps(reviewed, REVIEW_FEATURES, REVIEW_CATEGORIES)
     dataset = run.write("review_dataset", orders.on_the_scale(filled))
@@ -79,7 +78,10 @@ def _rate(run: Run, name: str, predictions: DataFrame, family: str) -> DataFrame
 @stage
 def review_baseline(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """What always predicting the most frequent training score achieves on the test orders."""
-    split = review_split(spark, source, run)
+    if run.has_finished(review_train_test):
+        split = review_split(spark, source, run)
+    else:
+        split = split_labels(orders.on_the_scale(reviewed_orders(open_warehouse(spark, source))), SCORE)
     majority = F.lit(split.train.agg(F.mode(SCORE, deterministic=True)).first()[0]).cast("int")
     scored = split.test.withColumn("prediction", majority).where(majority.isNotNull())
     result = _rate(run, "review_baseline", satisfaction.score_predictions(scored), "baseline")

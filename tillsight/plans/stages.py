@@ -55,6 +55,10 @@ class Run(Store):
             self.finished_in[name] = self.attempt
             return result
 
+    def has_finished(self, job: Callable[..., DataFrame]) -> bool:
+        """Whether a stage's results are stored and current."""
+        return job.__name__ in self.finished_in
+
     def all(self, source: str, *stages: Callable[..., DataFrame]) -> list[DataFrame]:
         """Run stages side by side and return their results. Stages that they share are built once."""
         return map_concurrently(self.spark, lambda job: job(self.spark, source, self), stages)

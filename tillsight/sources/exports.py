@@ -32,10 +32,25 @@ def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export with standard column names and the declared types. No row or value is cleaned."""
-    return conform(read_as_delivered(spark, folder, name), name)
+    return _conform(read_as_delivered(spark, folder, name), name)
 
 
-def conform(export: DataFrame, name: str) -> DataFrame:
+def read_export_on_use(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_export``, but an absent export fails only the queries that really scan it.
+
+    Spark drops the joins that a query does not use, so a job needs no export that it merely mentions.
+    """
+    try:
+        return read_export(spark, folder, name)
+    except MissingInputError as error:
+        if not any(files.exists(spark, table_path(folder, other)) for other in EXPORT_COLUMNS):
+            raise
+        failure = F.raise_error(F.lit(str(error)))
+        columns = (failure.cast(data_type).alias(column) for column, data_type in EXPORT_COLUMNS[name].items())
+        return spark.range(1).where(failure.isNull()).select(*columns)
+
+
+def _conform(export: DataFrame, name: str) -> DataFrame:
     """Standardise an export's column names and give the declared columns their types."""
     names = [standard_name(column) for column in export.columns]
     if names != export.columns:

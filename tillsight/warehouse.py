@@ -15,7 +15,7 @@ from tillsight.operators.cleaning import clean_by_key
 from tillsight.operators.joins import null_unknown
 from tillsight.session import enable_skew_splitting
 from tillsight.sources import files
-from tillsight.sources.exports import read_export
+from tillsight.sources.exports import read_export_on_use
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store, table_path
 
@@ -150,4 +150,4 @@ def open_warehouse(spark: SparkSession, source: str) -> Warehouse:
     enable_skew_splitting(spark)
     if holds_star_schema(spark, source):
         return StarWarehouse(Store(spark, source))
-    return ExportWarehouse(lambda name: clean_by_key(read_export(spark, source, name), name))
+    return ExportWarehouse(lambda name: clean_by_key(read_export_on_use(spark, source, name), name))
