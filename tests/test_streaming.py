@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, defined_rows, keyed, records
+from tillsight.errors import MissingInputError
 from tillsight.sources.exports import stream_export
 from tillsight.sources.store import table_path
 from tillsight.sources.versions import VersionedTable
@@ -61,6 +62,12 @@ def test_clean_orders_survive_late_copies_and_a_stop(spark, odd, tmp_path, stop_
     assert_same_rows(load_clean_orders(inbox.stream, output), defined_rows(odd, "clean_orders"))
 
 
+def test_a_table_whose_progress_is_gone_is_not_continued(spark, odd, tmp_path):
+    (tmp_path / "output" / "orders" / "version=0").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="progress"):
+        load_clean_orders(Inbox(spark, tmp_path / "inbox", odd, "raw_orders").stream, str(tmp_path / "output"))
+
+
 def test_sales_keys_are_unique_and_never_change(spark, odd, tmp_path, stop_once):
     inbox = Inbox(spark, tmp_path / "inbox", odd, "raw_order_items")
 

@@ -34,10 +34,13 @@ from tillsight.ml.base import (
 from tillsight.ml.layout import fixed_layout
 from tillsight.session import map_concurrently
 from tillsight.sources import files
+from tillsight.sources.scratch import materialize
 
 # A forest is cut into groves of about so many nodes, but of no fewer trees than this.
 GROVE_NODES = 25_000
 MIN_GROVE_TREES = 25
+# A fully grown forest is too large to ship with one task. Past so many nodes, scoring takes another pass.
+MAX_TASK_NODES = 2_000_000
 # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
 SEED_SPACING = 10_000_000
 
@@ -82,9 +85,12 @@ class ForestModel(Model):
     def predict(self, rows: DataFrame) -> DataFrame:
         votes = [f"_vote{index}" for index in range(len(self.groves))]
         vote = vector_to_array(F.col("probability")) if self.classes else F.array("prediction")
-        scored = rows.withColumn("features", self.features.vector())
+        scored, shipped_nodes = rows.withColumn("features", self.features.vector()), 0
         for name, grove in zip(votes, self.groves):
             scored = grove.transform(scored).select(*scored.columns, vote.alias(name))
+            shipped_nodes += grove.totalNumNodes
+            if shipped_nodes > MAX_TASK_NODES:
+                scored, shipped_nodes = materialize(scored), 0
 
         def mean(output: int) -> Column:
             weighted = sum(F.col(name)[output] * share for name, share in zip(votes, self._shares()))

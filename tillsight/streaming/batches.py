@@ -7,14 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillsight.errors import MissingInputError
 from tillsight.session import enable_skew_splitting
 from tillsight.sources import files
 
 
 def process_available(stream: DataFrame, folder: str, load: Callable[[DataFrame, int], None]) -> None:
     """Pass every batch that arrived since the last call to ``load``. Progress is kept in the folder."""
-    enable_skew_splitting(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", files.join(folder, "progress"))
+    spark, progress = stream.sparkSession, files.join(folder, "progress")
+    if any(files.entries(spark, folder)) and not files.exists(spark, progress):
+        # Batches would be numbered from 0 again, and new ones be skipped as if they were stored.
+        raise MissingInputError(f"{folder} holds data but not the progress of its load; start in an empty folder")
+    enable_skew_splitting(spark)
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", progress)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

@@ -51,7 +51,7 @@ class Ledger:
         return reader.parquet(*paths).select(*self._schema.names)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows whose key no earlier batch stored. They are read twice, so they should be cached."""
+        """The rows whose key no earlier batch stored. They are read twice, so they should be cached or stored."""
         months = [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
         earlier = self.read(lambda other: other < batch_id).where(F.col(MONTH).isin(months))
         return rows.join(earlier.select(*key).distinct(), list(key), "left_anti")
