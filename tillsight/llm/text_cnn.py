@@ -1,4 +1,7 @@
-"""A convolutional text classifier (Kim, 2014): hashed word embeddings, filters of several widths, max pooling."""
+"""A convolutional text classifier (Kim, 2014): hashed word embeddings, filters of several widths, max pooling.
+
+A word comes as a row of hashes, such as its own and that of its stem. Its vector is their embeddings side by side.
+"""
 
 from __future__ import annotations
 
@@ -14,16 +17,19 @@ from tillsight.llm.arrays import offsets_of, ranges
 
 BLOCK_WORDS = 1 << 13
 BATCH_TEXTS = 32
-LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.1
+LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.05
 # A word in fewer training texts keeps the zero vector, since it could only be learnt by heart.
 MIN_TEXTS = 3
+# About one word in a hundred thousand reaches this log-likelihood ratio by chance.
+TELLING_RATIO = 10
 
 
 class Architecture(NamedTuple):
     """The sizes of a network."""
 
+    hashes_per_word: int
     n_buckets: int = 1 << 22
-    dimensions: int = 8
+    dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
 
@@ -31,7 +37,8 @@ class Architecture(NamedTuple):
 class TextCnn(NamedTuple):
     """A network. Only the hash ``buckets`` met in training have embeddings; row 0 serves the others and padding.
 
-    ``filters`` is indexed by filter, word and dimension. A narrow filter is zero beyond its width.
+    ``filters`` is indexed by filter, hash in the window and dimension. A narrow filter is zero beyond its width.
+    No output weight is negative, so harmless text cannot outweigh a passage that a filter responds to.
     """
 
     n_buckets: int
@@ -48,12 +55,12 @@ class TextCnn(NamedTuple):
         peaks = np.zeros((len(self.filters), len(offsets) - 1), np.float32)
         for start in range(0, len(windows), BLOCK_WORDS):
             responses = self._responses(windows[start : start + BLOCK_WORDS])
-            first, stop = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + responses.shape[1])
+            first, stop = np.searchsorted(offsets, [start + 1, start + responses.shape[1]]) - [1, 0]
             in_block = np.maximum.reduceat(responses, np.maximum(offsets[first:stop] - start, 0), axis=1)
             peaks[:, first:stop] = np.maximum(peaks[:, first:stop], in_block)
         return self._output(peaks.T)[1]
 
-    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
         """Gradients of the mean log loss: of the dense layers, and of the embedding rows under each peak."""
         windows, offsets = self._windows(rows, offsets)
         responses = self._responses(windows)
@@ -72,29 +79,35 @@ class TextCnn(NamedTuple):
 
     def _windows(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All windows of each text padded on both sides. The first is all padding, so an empty text has some."""
-        width, counts = self.filters.shape[1], np.diff(offsets)
+        per_word, counts = rows.shape[1], np.diff(offsets)
+        width = self.filters.shape[1] // per_word
         offsets = offsets_of(counts + width)
-        padded = np.zeros(offsets[-1] + width, np.int32)
+        padded = np.zeros((offsets[-1] + width, per_word), np.int32)
         padded[ranges(offsets[:-1] + width, counts)] = rows
-        return sliding_window_view(padded, width)[:-1], offsets
+        return sliding_window_view(padded.ravel(), width * per_word)[:-1:per_word], offsets
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:
-        return self.filters.reshape(len(self.filters), -1) @ self.embeddings.take(windows, 0).reshape(len(windows), -1).T
+        vectors = self.embeddings.take(windows, 0).reshape(len(windows), -1)
+        return self.filters.reshape(len(self.filters), -1) @ vectors.T
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(peaks + self.filter_biases, 0).astype(np.float64)
         return features, (1 + np.tanh((features @ self.weights + self.bias) / 2)) / 2
 
     @classmethod
-    def train(cls, texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture, steps: int, seed: int) -> TextCnn:
+    def train(
+        cls, texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture, steps: int, seed: int
+    ) -> TextCnn:
         """Fit a network to texts given as word hashes. Without both classes, it answers with their base rate."""
         random = np.random.default_rng(seed)
         buckets, evidence = _word_evidence([text % np.uint64(shape.n_buckets) for text in texts], labels)
         embeddings = np.zeros((len(buckets) + 1, shape.dimensions), np.float32)
         embeddings[1:, 0] = evidence
-        within_width = (np.arange(max(shape.widths)) < np.repeat(shape.widths, shape.filters_per_width)[:, None])[..., None]
-        filters = (random.normal(0, 0.3, (*within_width.shape[:2], shape.dimensions)) * within_width).astype(np.float32)
-        filter_biases, weights = np.zeros((2, len(filters)), np.float32)
+        reach = np.repeat(shape.widths, shape.filters_per_width) * shape.hashes_per_word
+        within_width = (np.arange(reach.max()) < reach[:, None])[..., None]
+        filters = random.normal(0, 0.3, (len(reach), reach.max(), shape.dimensions)).astype(np.float32) * within_width
+        filters[..., 0] = np.abs(filters[..., 0])
+        filter_biases, weights = np.zeros(len(filters), np.float32), np.full(len(filters), 0.1, np.float32)
         bias = np.array(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
         network = cls(shape.n_buckets, buckets, embeddings, filters, filter_biases, weights, bias)
         if labels.sum() in (0, len(labels)):
@@ -104,14 +117,16 @@ class TextCnn(NamedTuple):
         optimiser = Adam([filters, filter_biases, weights, bias], LEARNING_RATE, steps)
         for batch in random.integers(len(texts), size=(steps, BATCH_TEXTS)):
             counts = np.diff(offsets)[batch]
-            dense, winners, sparse = network.gradients(rows[ranges(offsets[batch], counts)], offsets_of(counts), labels[batch])
+            words = rows[ranges(offsets[batch], counts)]
+            dense, winners, sparse = network.gradients(words, offsets_of(counts), labels[batch])
             optimiser.step([dense[0] * within_width, *dense[1:]])
+            weights.clip(0, None, weights)
             np.subtract.at(embeddings, winners[winners > 0], EMBEDDING_RATE * sparse[winners > 0])
         return network
 
 
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets in enough texts, with their signed log-likelihood ratio for the label (Dunning, 1993), at most 1.
+    """Buckets in enough texts, each with its share of positive texts, damped unless significant (Dunning, 1993).
 
     Starting one embedding dimension from it lets max pooling find the telling words among hundreds of
     others even when there are few labels.
@@ -125,5 +140,6 @@ def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.
         count * np.log(np.maximum(count, 1) / (holders * share))
         for count, share in ((positive, rate), (holders - positive, 1 - rate))
     )
-    evidence = (np.sign(positive - holders * rate) * ratio)[holders >= MIN_TEXTS]
-    return buckets[holders >= MIN_TEXTS], evidence / np.abs(evidence).max(initial=1.0)
+    significance = (positive > holders * rate) * (ratio / TELLING_RATIO) ** 4
+    evidence = positive / holders * significance / (1 + significance)
+    return buckets[holders >= MIN_TEXTS], evidence[holders >= MIN_TEXTS]

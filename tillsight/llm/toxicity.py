@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from tillsight.llm.batches import map_texts
 from tillsight.llm.frames import broadcast_if_small, one_per_id, stored, texts_of
 from tillsight.llm.text_cnn import Architecture, TextCnn
-from tillsight.llm.words import split_words
+from tillsight.llm.words import split_words, stem_hashes
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# Stems let an inflected form that no label shows profit from its relatives.
+STEM_BYTES = (4, 6)
+ARCHITECTURE = Architecture(hashes_per_word=1 + len(STEM_BYTES))
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
+HASHED_ROWS = 256
+
+
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each word and of its stems, and the offsets of each text's words."""
+    words = split_words(texts, SEPARATORS)
+    return np.column_stack([words.hashes, *(stem_hashes(texts, words, size) for size in STEM_BYTES)]), words.offsets
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
@@ -30,8 +40,8 @@ def train_classifier(
     labels: DataFrame,
     max_examples: int = 5000,
     max_example_bytes: int = 50_000,
-    architecture: Architecture = Architecture(),
-    steps: int = 600,
+    architecture: Architecture = ARCHITECTURE,
+    steps: int = 400,
     seed: int = 0,
 ) -> TextCnn:
     """Fit a classifier to the texts of documents that have ``labels`` of ``(doc_id, toxic)``.
@@ -44,8 +54,8 @@ def train_classifier(
     chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_example_bytes)
     sample = examples.toArrow().sort_by("doc_id")
-    parts = (split_words(batch["text"], SEPARATORS) for batch in sample.to_batches(256) if len(batch))
-    hashes = [text for words in parts for text in np.split(words.hashes, words.offsets[1:-1])]
+    parts = (_hashed(batch["text"]) for batch in sample.to_batches(HASHED_ROWS) if len(batch))
+    hashes = [text for words, offsets in parts for text in np.split(words, offsets[1:-1])]
     return TextCnn.train(hashes, sample["toxic"].to_numpy().astype(np.float64), architecture, steps, seed)
 
 
@@ -53,8 +63,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """``(doc_id, lang, score)`` for every row, from 0 to 1 and from the whole text alone. Null scores as empty."""
 
     def score(batch: pa.RecordBatch) -> Sequence:
-        words = split_words(batch["text"], SEPARATORS)
-        return batch["doc_id"], batch["lang"], model.probabilities(words.hashes, words.offsets)
+        return batch["doc_id"], batch["lang"], model.probabilities(*_hashed(batch["text"]))
 
     return map_texts(texts_of(docs, "lang"), score, "doc_id long, lang string, score double")
 
@@ -69,10 +78,11 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_per_class: int
     cuts = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
     flagged, toxic = F.col("step") >= F.col("cut"), F.col("toxic")
     cases = {"hits": flagged & toxic, "flagged": flagged, "toxic": toxic, "clean": ~toxic}
-    tried = cuts.groupBy("lang", "cut").agg(*(F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()))
+    totals = (F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items())
+    tried = cuts.groupBy("lang", "cut").agg(*totals).where(F.least("toxic", "clean") >= max(min_per_class, 1))
     f1 = 2 * F.col("hits") / (F.col("flagged") + F.col("toxic"))
-    preference = Window.partitionBy("lang").orderBy(f1.desc(), F.abs(F.col("cut") - DEFAULT_THRESHOLD * THRESHOLD_STEPS), "cut")
-    ranked = tried.where(F.least("toxic", "clean") >= max(min_per_class, 1)).withColumn("rank", F.row_number().over(preference))
+    from_default = F.abs(F.col("cut") - DEFAULT_THRESHOLD * THRESHOLD_STEPS)
+    ranked = tried.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(-f1, from_default, "cut")))
     return ranked.where(F.col("rank") == 1).select("lang", (F.col("cut") / THRESHOLD_STEPS).alias("threshold"))
 
 

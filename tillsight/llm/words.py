@@ -37,8 +37,12 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     continues = inside & np.roll(inside, 1)
     continues[bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues), np.flatnonzero(inside[:-1] & ~continues[1:]) + 1
-    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-    return Words(_hash_slices(lowered, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return Words(_hash_slices(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def stem_hashes(texts: pa.Array, words: Words, n_bytes: int) -> np.ndarray:
+    """Hashes of the first bytes of each word. They differ from those of whole words and of other stem lengths."""
+    return _hash_slices(raw_bytes(texts)[0], words.starts, np.minimum(words.ends, words.starts + n_bytes)) + n_bytes
 
 
 def _hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -47,7 +51,8 @@ def _hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     firsts = offsets_of(counts)
     positions = 8 * np.arange(firsts[-1]) + np.repeat(starts - 8 * firsts[:-1], counts)
     remaining = (np.repeat(ends, counts) - positions).view(np.uint64)
-    parts = octets(data)[positions] << (64 - 8 * np.minimum(remaining, 8))
+    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+    parts = octets(lowered)[positions] << (64 - 8 * np.minimum(remaining, 8))
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(parts ^ (remaining * GOLDEN)))])
     return np.diff(totals[firsts])
 
