@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ MIN_TAGGED_CHARS = 7
 
 
 def personal_data(text: Column, tagger: Tagger | None) -> Column:
-    """The spans ``(kind, start, end, by_pattern)`` of a text in code points, by start and then in the order of ``KINDS``.
+    """The spans ``(kind, start, end, by_pattern)`` of a text in code points, by start and then as in ``KINDS``.
 
     Every valid match of a pattern is listed, even where two kinds overlap. The tagger adds those of its
-    spans that touch none of them. Null and empty texts have no spans.
+    spans that touch none of them, as whole words. Null and empty texts have no spans.
     """
     spark_type = DataType.fromDDL(SPANS)
     arrow_type = to_arrow_type(spark_type)
@@ -36,15 +38,38 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
 
 
 def _spans(texts: Sequence[str], tagger: Tagger | None) -> list[list[tuple]]:
-    found = [dict.fromkeys(pattern_spans(text), True) for text in texts]
-    taken = [bytearray(len(text) if spans else 0) for text, spans in zip(texts, found)]
-    for marks, spans in zip(taken, found):
-        for start, _, end in spans:
-            marks[start:end] = b"\1" * (end - start)
-    for text, tag, start, end in tagger.spans(texts) if tagger else ():
-        if end - start >= MIN_TAGGED_CHARS and not any(taken[text][start:end]):
-            found[text][Span(start, tag - 1, end)] = False
-    return [[(KINDS[span.kind], span.start, span.end, spans[span]) for span in sorted(spans)] for spans in found]
+    tagged = defaultdict(list)
+    for number, tag, start, end in tagger.spans(texts) if tagger else ():
+        if end - start >= MIN_TAGGED_CHARS:
+            tagged[number].append(Span(start, tag - 1, end))
+    return [_combined(text, tagged[number]) for number, text in enumerate(texts)]
+
+
+def _combined(text: str, tagged: Sequence[Span]) -> list[tuple]:
+    """The matches of the patterns, and each tagged span that lies clear of all spans before it."""
+    by_pattern, taken = dict.fromkeys(pattern_spans(text), True), np.zeros(len(text), bool)
+    for start, _, end in by_pattern:
+        taken[start:end] = True
+    for span in tagged:
+        if not taken[span.start : span.end].any():
+            span = _whole_words(text, span)
+            by_pattern.setdefault(span, False)
+            taken[span.start : span.end] = True
+    return [(KINDS[span.kind], span.start, span.end, by_pattern[span]) for span in sorted(by_pattern)]
+
+
+def _whole_words(text: str, span: Span) -> Span:
+    """Shed outer white space and take in the rest of a word that is cut, so that no part of it survives."""
+    start, kind, end = span
+    while start < end - 1 and text[start].isspace():
+        start += 1
+    while start < end - 1 and text[end - 1].isspace():
+        end -= 1
+    while start > 0 and text[start - 1 : start + 1].isalnum():
+        start -= 1
+    while end < len(text) and text[end - 1 : end + 1].isalnum():
+        end += 1
+    return Span(start, kind, end)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:

@@ -46,4 +46,5 @@ def pattern_spans(text: str, check_digit: bool = True) -> Iterator[Span]:
     for number, (kind, pattern) in enumerate(zip(KINDS, PATTERNS, strict=True)):
         if "@" in text if kind == "email" else has_digit:
             matches = (match for match in pattern.finditer(text) if match["rest"])
-            yield from (Span(match.start(), number, match.end()) for match in matches if _is_valid(kind, match[0], check_digit))
+            valid = (match for match in matches if _is_valid(kind, match[0], check_digit))
+            yield from (Span(match.start(), number, match.end()) for match in valid)

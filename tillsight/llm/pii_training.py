@@ -6,6 +6,8 @@ import random
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tillsight.llm.pii_patterns import DIGITS, KINDS, Span, pattern_spans
 from tillsight.llm.tagger import Tagger, symbols_of
 
 WINDOW = 96
+DRAWS_PER_CLASS = 1500
 # Beside the kinds, examples show ordinary text and numbers that are no personal data.
 PLAIN, NUMBER = "plain", "number"
 # Ways to write a kind that its pattern misses, and harmless numbers. Each # stands for a digit.
@@ -25,7 +28,7 @@ NUMBER_FORMS = {
     "ip": ("###[.]##[.]###[.]#", "##.###.#[.]###"),
     "card": ("#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": ("(###) ###-####", "###-###-####", "+## ## #### ####", "+###########"),
-    PLAIN: ("#", "##", "###", "####", "######", "#.#", "#.##.#", "##,###", "##:##", "####-##-##", "####-####", "(####)", "[##]"),
+    PLAIN: "# ## ### #### ###### #.# #.##.# ##,### ##:## ####-##-## ####-#### (####) [##]".split(),
 }
 EMAIL_FORMS = (("[at]", "[dot]"), ("(at)", "."), (" [at] ", " [dot] "), ("[at]", "."))
 
@@ -36,7 +39,7 @@ def train_tagger(
     examples_per_class: int = 500,
     hidden: int = 8,
     dimensions: int = 6,
-    steps: int = 600,
+    steps: int = 800,
     seed: int = 0,
 ) -> Tagger | None:
     """Fit a tagger to texts and their labelled spans. Without any span there is nothing to learn and no tagger.
@@ -57,8 +60,15 @@ def train_tagger(
     ]
     if not any(row.focus in KINDS for row in sample):
         return None
+    return _fit(sample, hidden, dimensions, steps, seed)
+
+
+def _fit(excerpts: Sequence[Row], hidden: int, dimensions: int, steps: int, seed: int) -> Tagger:
+    """Train on equally many windows of each class, however rare it is."""
     chance = random.Random(seed)
-    texts, tags = zip(*(window for row in sample for window in _windows(row, chance)))
+    classes = [list(members) for _, members in groupby(excerpts, itemgetter(0))]
+    drawn = (excerpt for members in classes for excerpt in chance.choices(members, k=DRAWS_PER_CLASS))
+    texts, tags = zip(*(window for excerpt in drawn for window in _windows(excerpt, chance)))
     symbols = symbols_of("".join(texts)).reshape(-1, WINDOW)
     tags = np.frombuffer(b"".join(tags), np.uint8).reshape(-1, WINDOW)
     return Tagger.train(symbols, tags, len(KINDS) + 1, hidden, dimensions, steps, seed)
@@ -76,7 +86,8 @@ def _excerpts(batch: pa.RecordBatch) -> Sequence:
         word_start = text.rfind(" ", 0, anywhere) + 1 or WINDOW
         numbers = [place for place in map(text.find, DIGITS) if place >= 0 and not tags[place]]
         focuses = [(KINDS[kind], WINDOW + start, WINDOW + end) for start, kind, end in spans if end - start <= WINDOW]
-        for focus, start, end in [*focuses, *((NUMBER, place, place) for place in numbers[:1]), (PLAIN, word_start, word_start)]:
+        focuses += [*((NUMBER, place, place) for place in numbers[:1]), (PLAIN, word_start, word_start)]
+        for focus, start, end in focuses:
             around = slice(start - WINDOW, end + WINDOW)
             found.append((focus, text[around], bytes(tags[around]), WINDOW, WINDOW + end - start))
     return list(map(list, zip(*found)))

@@ -53,7 +53,8 @@ class Tagger(NamedTuple):
         firsts = CORE * np.arange(n_windows.sum()) + 2 * MARGIN * np.repeat(np.arange(len(texts)), n_windows)
         windows = sliding_window_view(symbols_of("".join(padded)), CORE + 2 * MARGIN)
 
-        doubtful = [self._doubtful(windows[firsts[at : at + WINDOWS_AT_ONCE]], at) for at in range(0, len(firsts), WINDOWS_AT_ONCE)]
+        batches = range(0, len(firsts), WINDOWS_AT_ONCE)
+        doubtful = [self._doubtful(windows[firsts[at : at + WINDOWS_AT_ONCE]], at) for at in batches]
         places, scores = (np.concatenate(column) for column in zip(*doubtful))
         origins = offsets_of(n_windows) * CORE
         text = np.searchsorted(origins, places, "right") - 1
@@ -115,13 +116,15 @@ class Tagger(NamedTuple):
             by_hidden = by_hidden + self.outputs.mT @ by_output[step]
             by_cell = by_cell + by_hidden * read * (1 - squashed * squashed)
             sigmoids = [(by_cell * update, write), (by_cell * earlier, keep), (by_hidden * squashed, read)]
-            by_opened = np.hstack([*(by * gate * (1 - gate) for by, gate in sigmoids), by_cell * write * (1 - update * update)])
+            by_update = by_cell * write * (1 - update * update)
+            by_opened = np.hstack([*(by * gate * (1 - gate) for by, gate in sigmoids), by_update])
             by_gates += by_opened @ inputs.mT
             by_inputs = self.gates.mT @ by_opened
             by_hidden, by_cell = by_inputs[:, :size], by_cell * keep
             by_symbol.append(by_inputs[:, size:-1])
         read_in = np.stack([symbols[::-1], symbols], 1).ravel()
-        by_embedding = [np.bincount(read_in, part.ravel(), N_SYMBOLS) for part in np.moveaxis(np.stack(by_symbol), 2, 0)]
+        by_dimension = np.moveaxis(np.stack(by_symbol), 2, 0)
+        by_embedding = [np.bincount(read_in, part.ravel(), N_SYMBOLS) for part in by_dimension]
         return [np.stack(by_embedding), by_gates, by_outputs, by_score.sum((0, 2)), by_transition]
 
     @classmethod
@@ -132,7 +135,7 @@ class Tagger(NamedTuple):
         random = np.random.default_rng(seed)
         embeddings = random.normal(0, 0.1, (dimensions, N_SYMBOLS))
         # Digits start out alike, and so do letters, so that what is learnt about one holds for all.
-        kinds = [ord("0" if chr(code).isdigit() else "a" if chr(code).isalpha() else chr(code)) for code in range(N_SYMBOLS - 1)]
+        kinds = [ord("0" if char.isdigit() else "a" if char.isalpha() else char) for char in map(chr, range(127))]
         embeddings += random.normal(0, 1, embeddings.shape)[:, [*kinds, ord("a")]]
         gates = random.normal(0, 0.3, (2, 4 * hidden, hidden + dimensions + 1))
         gates[:, hidden : 2 * hidden, -1] = 2
