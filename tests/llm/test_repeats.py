@@ -47,7 +47,7 @@ def test_odd_long_periodic_and_crowded_texts(spark, many_partitions, keep_first)
     assert by_id(found) == all_windows(texts, 200, keep_first)
 
 
-@pytest.mark.parametrize("window, keep_first, bucket", [(13, True, 1024), (14, False, 1024), (12, True, 8), (1, True, 99)])
+@pytest.mark.parametrize("window, keep_first, bucket", [(13, True, 999), (9, False, 999), (12, True, 8), (1, True, 99)])
 def test_random_binary_texts(spark, window, keep_first, bucket):
     chance = random.Random(window)
     texts = ["".join(chance.choices("a\0", k=chance.randrange(60))) for _ in range(100)]

@@ -14,7 +14,7 @@ from tillsight.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for links ``(node, other)``. A component is named by its smallest node, which has no row."""
+    """``(node, component)`` for links ``(node, other)``. The smallest node names a component and has no row."""
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = stored(downward.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(edges):

@@ -42,7 +42,8 @@ def flag_contamination(
     def items(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("item_id"))))
 
-    quoted, paraphrased = items(F.col("exact")), items(~F.col("exact"))
+    quoted = items(F.col("exact"))
+    only_near = F.array_except(items(~F.col("exact")), quoted)
     sources = matches.join(windows.select("phrase_id", "item_id"), "phrase_id").groupBy("doc_id")
     hits = matches.where("exact").withColumn("end", F.col("start") + F.col("length"))
     report = (
@@ -51,9 +52,10 @@ def flag_contamination(
         .distinct()
         .join(index.groupBy("doc_id").agg(F.count("*").alias("n_words")), "doc_id", "left")
         .join(merge_spans(hits, "doc_id").groupBy("doc_id").agg(span_list().alias("spans")), "doc_id", "left")
-        .join(sources.agg(quoted.alias("items"), F.array_except(paraphrased, quoted).alias("near_items")), "doc_id", "left")
+        .join(sources.agg(quoted.alias("items"), only_near.alias("near_items")), "doc_id", "left")
         .fillna(0, ["n_words"])
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items", "near_items")})
         .withColumn("n_hit", covered("spans"))
     )
-    return report.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
+    n_hit = F.col("n_hit")
+    return report.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))

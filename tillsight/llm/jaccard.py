@@ -36,7 +36,9 @@ COUNTED_BITS = 48
 BLOCK_TOKENS = 250_000
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_sets: int = 256) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_sets: int = 256
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each document.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case and told
@@ -57,9 +59,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     partners = found.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
     linked = classes.join(partners, "node", "left").join(connected_components(found), "node", "left")
     n_links = F.coalesce("n_partners", F.lit(0)) + F.col("copies") - 1
-    outcomes = stored(linked.select("digest", F.coalesce("component", "node").alias("component_id"), n_links.alias("n_links")))
+    component = F.coalesce("component", "node").alias("component_id")
+    grouped = contenders.join(stored(linked.select("digest", component, n_links.alias("n_links"))), "digest")
     alone = sets.where(F.col("digest").isNull()).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    return contenders.join(outcomes, "digest").unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links")
+    return grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -101,7 +104,8 @@ def _rare_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
     frequencies = stored(holders.groupBy("shingle").count().where(F.col("count") > 1))
     frequency_class = F.floor(F.log2("count") * CLASSES_PER_DOUBLING)
     token = F.shiftleft(frequency_class, HASH_BITS) + F.shiftrightunsigned("shingle", 64 - HASH_BITS)
-    ordered = holders.join(frequencies, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+    tokens = F.sort_array(F.collect_list(token)).alias("tokens")
+    ordered = holders.join(frequencies, "shingle").groupBy("node").agg(tokens)
     length = (F.size("tokens") - _least_overlap(ratio) + 1).cast("int")
     sized = ordered.join(sets.select("node", "n_shingles", "copies"), "node").where(length > 0)
     return sized.withColumn("prefix", F.slice("tokens", 1, length))
@@ -113,7 +117,8 @@ def _in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
     sets = stored(sets.withColumn("family", F.filter("prefix", lambda token: token >= class_start)[0]))
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_TOKENS)
     families = stored(sets.groupBy("family").agg(F.ceil(load).alias("n_blocks")))
-    return sets.join(families, "family").withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks")))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return sets.join(families, "family").withColumn("block", block)
 
 
 def _block_pairs(members: DataFrame, ratio: Fraction) -> DataFrame:

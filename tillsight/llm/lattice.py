@@ -37,7 +37,8 @@ class Vocabulary:
         if not all(model.is_byte(self.byte_ids.tolist())):
             raise ValueError(f"{model_path} has no byte fallback, so it cannot encode every text.")
         is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        pieces = {i: name.replace(SPACE_MARK, " ").encode() for i, name in enumerate(names) if not any(test(i) for test in is_special)}
+        ordinary = (i for i in range(len(names)) if not any(test(i) for test in is_special))
+        pieces = {i: names[i].replace(SPACE_MARK, " ").encode() for i in ordinary}
         surfaces = pieces | {i: bytes([byte]) for byte, i in enumerate(self.byte_ids.tolist())}
         self.surfaces = pa.array([surfaces.get(i, b"") for i in range(len(names))], pa.large_binary())
         self.scores = np.array(model.get_score(list(range(len(names)))))

@@ -51,8 +51,10 @@ def find_passages(
 
     def verify(batch: pa.RecordBatch) -> Sequence:
         (ours, offsets), (theirs, _) = raw_bytes(batch["ours"]), raw_bytes(batch["theirs"])
-        pair, start, end = similar_stretches(ours.view("<u4"), theirs.view("<u4"), offsets // TOKEN_BYTES, width, threshold)
-        doc_id, source_id, shift, first = (column[pair] for column in numbers(batch, "doc_id", "source_id", "shift", "first"))
+        sequences = ours.view("<u4"), theirs.view("<u4"), offsets // TOKEN_BYTES
+        pair, start, end = similar_stretches(*sequences, width, threshold)
+        alignments = numbers(batch, "doc_id", "source_id", "shift", "first")
+        doc_id, source_id, shift, first = (column[pair] for column in alignments)
         return doc_id, first + start, first + end + shingle_words - 1, source_id, first + start + shift
 
     columns = "doc_id long, start int, end int, source_id long, source_start int"
@@ -80,7 +82,8 @@ def _collisions(windows: DataFrame) -> DataFrame:
     shared = stored(windows.join(sources, "signature"))
     is_source = F.col("doc_id") == F.col("source_id")
     earliest = F.min(F.struct("centre", "first", "last")).alias("source")
-    paired = shared.where(~is_source).join(stored(shared.where(is_source).groupBy("signature").agg(earliest)), "signature")
+    originals = stored(shared.where(is_source).groupBy("signature").agg(earliest))
+    paired = shared.where(~is_source).join(originals, "signature")
     shift = F.col("source.centre") - F.col("centre")
     first, last = F.greatest("first", F.col("source.first") - shift), F.least("last", F.col("source.last") - shift)
     intervals = paired.select("doc_id", "source_id", shift.alias("shift"), first.alias("first"), last.alias("last"))
@@ -100,7 +103,7 @@ def _overlaps(collisions: DataFrame, min_collisions: int) -> DataFrame:
 
 
 def _with_tokens(candidates: DataFrame, texts: DataFrame, shingle_words: int, width: int) -> DataFrame:
-    """Add ``ours`` and ``theirs``: just the shingles under each candidate, so no source travels whole more than once."""
+    """Add ``ours`` and ``theirs``: just the shingles under each candidate, so a long source is not multiplied."""
 
     def packed(batch: pa.RecordBatch) -> Sequence:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)

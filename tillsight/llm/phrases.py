@@ -22,7 +22,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     A term is the word's hash. The index is sharded by document, and each shard is sorted by term. It thus
     needs no shuffle, and the list of a frequent word is spread over all shards.
     """
-    words = texts_of(one_per_id(docs)).select("doc_id", F.posexplode(matches_of("text", TOKEN)).alias("position", "word"))
+    numbered = F.posexplode(matches_of("text", TOKEN)).alias("position", "word")
+    words = texts_of(one_per_id(docs)).select("doc_id", numbered)
     term = F.xxhash64(ascii_lower(F.col("word")))
     return words.select(term.alias("term"), "doc_id", "position").sortWithinPartitions("term")
 
@@ -82,9 +83,10 @@ def _confirmed(candidates: DataFrame, docs: DataFrame, slop: int) -> DataFrame:
             return F.coalesce(*found, F.lit(slop + 1))
 
         shifts = F.transform(candidate["words"], displacement)
-        return F.struct(candidate["phrase_id"].alias("phrase_id"), candidate["start"].alias("start"), shifts.alias("shifts"))
+        return candidate.withField("shifts", shifts).dropFields("words")
 
-    listed = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("phrase_id", "start", "words")).alias("candidates"))
+    of_document = F.collect_list(F.struct("phrase_id", "start", "words")).alias("candidates")
+    listed = candidates.groupBy("doc_id").agg(of_document)
     read = texts_of(one_per_id(docs)).join(listed, "doc_id").withColumn("tokens", tokens("text"))
     checked = read.select("doc_id", F.inline(F.transform("candidates", measured)))
     matches = checked.where((F.array_min("shifts") == 0) & (F.array_max("shifts") <= slop))

@@ -54,7 +54,8 @@ def alternative_ids(ids: Column, alternative: Column) -> Column:
     """All ids of one of a row's ``alternatives``. Each edit replaces the best ``ids`` in ``[start, end)``."""
 
     def apply(sequence: Column, edit: Column) -> Column:
-        return F.concat(F.slice(sequence, 1, edit["start"]), edit["ids"], F.slice(sequence, edit["end"] + 1, F.size(sequence)))
+        before, after = F.slice(sequence, 1, edit["start"]), F.slice(sequence, edit["end"] + 1, F.size(sequence))
+        return F.concat(before, edit["ids"], after)
 
     return F.aggregate(F.reverse(alternative["edits"]), ids, apply)
 
@@ -77,7 +78,8 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         lambda batches: map(decode, few_rows(batches, DECODED_ROWS)),
         "doc_id long, bytes binary",
     )
-    return decoded.select("doc_id", F.regexp_replace(F.make_valid_utf8(F.col("bytes").cast("string")), "^ ", "").alias("text"))
+    spaced = F.make_valid_utf8(F.col("bytes").cast("string"))
+    return decoded.select("doc_id", F.regexp_replace(spaced, "^ ", "").alias("text"))
 
 
 class _Segmenter:
@@ -98,7 +100,8 @@ class _Segmenter:
         parts = []
         for first in range(0, len(words) + 1, LATTICE_WORDS):
             ids, offsets, score, lead = Lattice(self._vocabulary, words[first : first + LATTICE_WORDS]).best_paths()
-            parts.append(pa.StructArray.from_arrays([lists(ids.astype(np.int32), offsets), score, lead], ["ids", "score", "lead"]))
+            fields = {"ids": lists(ids.astype(np.int32), offsets), "score": score, "lead": lead}
+            parts.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(parts)
 
     def segment(self, texts: pa.Array) -> Sequence:

@@ -11,11 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, jaccard, passages, pieces, pii, quality, records, repeats, reputation, toxicity
+from tillsight.llm import passages, pii, records, reputation, toxicity
+from tillsight.llm.decontamination import flag_contamination
 from tillsight.llm.frames import covered
+from tillsight.llm.jaccard import near_duplicates
 from tillsight.llm.lattice import Vocabulary
+from tillsight.llm.pieces import encode_pieces
 from tillsight.llm.pii_patterns import KINDS
 from tillsight.llm.pii_training import train_tagger
+from tillsight.llm.quality import judge_quality
+from tillsight.llm.repeats import remove_repeats
 from tillsight.llm.reputation import Rule
 from tillsight.sources import files
 from tillsight.sources.scratch import unused_path
@@ -45,12 +50,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def quality_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Word statistics of every document, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge_quality(read_table(spark, source, "documents")).select("doc_id", *counts, "base_failed", "kept", "distance")
+    judged = judge_quality(read_table(spark, source, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many words of every document quote the benchmark, with a digest of the items quoted."""
-    report = decontamination.flag_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    report = flag_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     return report.select(
         "doc_id",
         "n_words",
@@ -70,20 +76,21 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, and its number of links."""
-    return jaccard.near_duplicates(read_table(spark, source, "documents"))
+    return near_duplicates(read_table(spark, source, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """The toxicity of every document. The labels of a held-out fifth serve neither the model nor its thresholds."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == 0
-    flags = toxicity.flag_toxicity(read_table(spark, source, "documents"), read_table(spark, source, "labels").where(~held_out))
-    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
-    return flags.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged")
+    labels = read_table(spark, source, "labels").where(~held_out)
+    flags = toxicity.flag_toxicity(read_table(spark, source, "documents"), labels)
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flags.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document is text that stands elsewhere too, with a digest of the rest."""
-    return repeats.remove_repeats(read_table(spark, source, "documents"), keep_first=False).select(
+    return remove_repeats(read_table(spark, source, "documents"), keep_first=False).select(
         "doc_id",
         "n_bytes",
         covered("spans").alias("n_removed"),
@@ -92,7 +99,9 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def token_records(spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_records(
+    spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as token records, read them back, and give the place and checksum of each.
 
     Without an ``output`` folder, the records last until the application ends.
@@ -107,7 +116,10 @@ def token_records(spark: SparkSession, source: str, output: str | None = None, t
     encoder = records.TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizers), word_by_word=True)
     records.write_records(read_table(spark, source, "documents"), output, encoder, END_OF_DOCUMENT)
     return records.read_records(records.in_order(records.read_index(spark, output)), output).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
     )
 
 
@@ -129,7 +141,7 @@ def near_duplicate_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The four best SentencePiece segmentations of every document."""
-    return pieces.encode_pieces(read_table(spark, source, "documents"), Vocabulary(tokenizer_file(PIECE_MODEL, tokenizers)))
+    return encode_pieces(read_table(spark, source, "documents"), Vocabulary(tokenizer_file(PIECE_MODEL, tokenizers)))
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:

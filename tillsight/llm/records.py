@@ -26,7 +26,16 @@ from tokenizers import Tokenizer
 
 from tillsight.errors import MissingInputError
 from tillsight.llm.arrays import offsets_of
-from tillsight.llm.batches import Batches, byte_strings, few_rows, lists, map_tasks, per_worker, raw_bytes, small_batches
+from tillsight.llm.batches import (
+    Batches,
+    byte_strings,
+    few_rows,
+    lists,
+    map_tasks,
+    per_worker,
+    raw_bytes,
+    small_batches,
+)
 from tillsight.llm.frames import broadcast_if_small, one_per_id, stored, texts_of
 from tillsight.llm.framing import CorruptRecordError, frame, unframe
 from tillsight.llm.words import WHITE_SPACE, WordMemo, is_one_of
@@ -73,7 +82,8 @@ class TextEncoder:
             follows_gap = np.append(True, ~is_word)
             follows_gap[bounds] = True
             opens = is_word & follows_gap[:-1]
-            table, places = self._memo.look_up(byte_strings(data[is_word], np.flatnonzero(np.append(opens[is_word], True))))
+            words = byte_strings(data[is_word], np.flatnonzero(np.append(opens[is_word], True)))
+            table, places = self._memo.look_up(words)
             encoded, firsts = table.take(places), np.searchsorted(np.flatnonzero(opens), bounds)
         else:
             encoded, firsts = self._encode_each(texts), np.arange(len(texts) + 1)
@@ -114,7 +124,8 @@ def write_records(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: in
     columns = "doc_id long, shard string, offset long, n_bytes long, start long, n_tokens long"
     entries = stored(map_tasks(dealt.sortWithinPartitions("doc_id"), write_shard, columns))
     totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    earlier = stored(totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("earlier")))
+    before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
+    earlier = stored(totals.select("shard", before.alias("earlier")))
     index = entries.join(broadcast_if_small(earlier), "shard").withColumn("start", F.col("start") + F.col("earlier"))
     index.select(*entries.columns).write.parquet(files.join(folder, "index"))
 

@@ -28,7 +28,9 @@ RUN_WINDOWS = 1 << 16
 HASHED_BYTES = 1 << 16
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True, bucket_segments: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, keep_first: bool = True, bucket_segments: int = 1024
+) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: each text's UTF-8 bytes without the ``spans`` that are repeats.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts earlier, by ``doc_id`` and then
@@ -83,10 +85,12 @@ def _shared_segments(runs: DataFrame, window: int, anchor_bytes: int, seed: int,
     n_buckets = F.ceil(F.col("count") / bucket_segments)
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start", "offset", F.lit(seed)), n_buckets))
     segment = F.struct("offset", "length", "lead", bucket.alias("bucket"), (n_buckets > 1).alias("crowded"))
-    wanted = stored(places.join(shared, "anchor").groupBy("doc_id", "start").agg(F.collect_list(segment).alias("segments")))
+    by_run = places.join(shared, "anchor").groupBy("doc_id", "start")
+    wanted = stored(by_run.agg(F.collect_list(segment).alias("segments")))
     segments = runs.join(wanted, ["doc_id", "start"]).select("doc_id", "start", "bytes", F.inline("segments"))
     own_bytes = F.substring("bytes", F.col("offset") + 1, F.col("length"))
-    return segments.withColumns({"start": F.col("start") + F.col("offset"), "bytes": own_bytes}).drop("offset", "length")
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return segments.select("doc_id", start, own_bytes.alias("bytes"), "lead", "bucket", "crowded")
 
 
 def _match_buckets(batch: pa.RecordBatch, window: int, keep_first: bool) -> Sequence:
@@ -101,7 +105,8 @@ def _match_buckets(batch: pa.RecordBatch, window: int, keep_first: bool) -> Sequ
     first, stop = np.concatenate([repeated, undecided], axis=1)
     segment = np.searchsorted(offsets, first, "right") - 1
     shift = start[segment] - offsets[segment]
-    return doc_id[segment], first + shift, stop + shift, pa.concat_arrays([pa.nulls(len(repeated[0]), pending.type), pending])
+    with_nulls = pa.concat_arrays([pa.nulls(len(repeated[0]), pending.type), pending])
+    return doc_id[segment], first + shift, stop + shift, with_nulls
 
 
 def _repeated(factors: Factors, offsets: np.ndarray, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +119,7 @@ def _repeated(factors: Factors, offsets: np.ndarray, keep_first: bool) -> tuple[
     return first[first < stop], stop[first < stop]
 
 
-def _undecided(factors: Factors, offsets: np.ndarray, crowded: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _undecided(factors: Factors, offsets: np.ndarray, crowded: np.ndarray, window: int) -> Sequence[np.ndarray]:
     """The spans under runs of windows that have no earlier match here, but may have one in another bucket."""
     if not crowded.any():
         return offsets[:0], offsets[:0]

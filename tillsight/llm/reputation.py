@@ -74,9 +74,9 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
         nodes = stored(nodes.groupBy(*parent).agg(*(F.sum(discount * F.col(name)).alias(name) for name in "nk")))
 
     total = nodes.fillna(0).first()
-    priors = None
+    overall_rate, priors = (total.k + 1) / (total.n + 2), None
     for nodes, parent, strength in levels:
-        nodes = nodes.join(priors, list(parent)) if parent else nodes.withColumn("prior", F.lit((total.k + 1) / (total.n + 2)))
+        nodes = nodes.join(priors, list(parent)) if parent else nodes.withColumn("prior", F.lit(overall_rate))
         alpha, weight = strength * F.col("prior") + F.col("k"), strength + F.col("n")
         posterior = stored(nodes.withColumns({"alpha": alpha, "beta": weight - alpha, "bad_rate": alpha / weight}))
         priors = posterior.select(*LEVELS[: len(parent) + 1], F.col("bad_rate").alias("prior"))
@@ -113,7 +113,11 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 
 
 def filter_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5, confidence: float = 0.95
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_bad_rate: float = 0.5,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Judge every row of ``(page_id, url)``: its ``host``, ``path``, ``rule``, ``verdict`` and host reputation.
 

@@ -50,7 +50,8 @@ def _prefix_candidates(left: Block, right: Block, threshold: Fraction) -> tuple[
     left_holds, right_holds = _memberships(left_prefix, right_prefix)
     common = left_holds.astype(np.float32) @ right_holds.astype(np.float32).T
     i, j = np.nonzero(np.triu(common, 1) if left is right else common)
-    left_ends_first = left_prefix.tokens[left_prefix.offsets[i + 1] - 1] < right_prefix.tokens[right_prefix.offsets[j + 1] - 1]
+    left_last, right_last = (prefix.tokens[prefix.offsets[1:] - 1] for prefix in (left_prefix, right_prefix))
+    left_ends_first = left_last[i] < right_last[j]
     left_rest, right_rest = np.diff(left.offsets - left_prefix.offsets), np.diff(right.offsets - right_prefix.offsets)
     return i, j, common[i, j].astype(np.int64) + np.where(left_ends_first, left_rest[i], right_rest[j])
 
@@ -76,7 +77,8 @@ def _overlaps(left: Block, right: Block, i: np.ndarray, j: np.ndarray) -> np.nda
     """The exact overlap of each pair, from bit sets."""
     left_bits, right_bits = (np.packbits(holds, axis=1).view(np.uint64) for holds in _memberships(left, right))
     parts = np.array_split(np.arange(len(i)), len(i) * left_bits[0].nbytes // VERIFIED_BYTES + 1)
-    return np.concatenate([np.bitwise_count(left_bits[i[part]] & right_bits[j[part]]).sum(1, np.int64) for part in parts])
+    common = (left_bits[i[part]] & right_bits[j[part]] for part in parts)
+    return np.concatenate([np.bitwise_count(bits).sum(1, np.int64) for bits in common])
 
 
 def _memberships(left: Block, right: Block) -> list[np.ndarray]:

@@ -95,7 +95,9 @@ def longest_previous_factors(
     return Factors(positions[found], positions[source[found]], longest[found])
 
 
-def _match_starts(data: np.ndarray, anchors: np.ndarray, lead: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _match_starts(
+    data: np.ndarray, anchors: np.ndarray, lead: np.ndarray, bucket: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes worth sorting, as a segment and a distance before its anchor.
 
     A longest match starts where two segments, read backwards from their anchors, first differ. With those
@@ -133,7 +135,8 @@ class _SortedStrings:
         """How many bytes the strings of two ranks start with alike, or -1 if their groups differ."""
         differs = self._rows[ranks] != self._rows[others]
         differs[:, -1] = True
-        return np.clip(differs.argmax(1) - self.GROUP_BYTES, -1, np.minimum(self._lengths[ranks], self._lengths[others]))
+        shorter = np.minimum(self._lengths[ranks], self._lengths[others])
+        return np.clip(differs.argmax(1) - self.GROUP_BYTES, -1, shorter)
 
     def neighbour_prefixes(self) -> np.ndarray:
         """The longest-common-prefix array: each string against the one before it."""
