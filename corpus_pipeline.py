@@ -41,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more quotes the source folder's benchmark. Texts without words stay."""
     docs = one_per_id(docs)
-    return _without(docs, flag_contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0).where("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, flag_contamination(docs, benchmark, slop=0).where("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
