@@ -10,7 +10,8 @@ from tillsight.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_ROWS = 500_000
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark's regular expressions, only the six ASCII white-space characters are spaces.
+WORD = r"\S+"
 
 
 def stored(frame: DataFrame) -> DataFrame:
