@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import zlib
 from itertools import accumulate
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, words
 from tillsight.errors import MissingInputError
 from tillsight.llm import framing, records
+from tillsight.llm.encoding import TextEncoder
 from tillsight.llm.queries import WORD_TOKENIZER, token_records, tokenizer_file
 from tillsight.llm.words import WordMemo
 
@@ -35,7 +37,7 @@ def test_sample(spark, sample):
 def test_sequential_and_shuffled_reads(spark, tmp_path, name, word_by_word):
     texts = [*ODD_TEXTS, "it 's ΟΔΟΣ e\u0301 \u0301a<|endoftext|>b 12", prose(20_000, 1), *words(30, 2)]
     folder, expected = tmp_path / "new set", list(enumerate(encoded(texts, name)))
-    encoder = records.TextEncoder(tokenizer_file(name), word_by_word)
+    encoder = TextEncoder(tokenizer_file(name), word_by_word)
     records.write_records(documents(spark, texts), str(folder), encoder, 2, n_shards=4)
     shards = [io.BytesIO(path.read_bytes()) for path in sorted(folder.glob("shards/*"))]
     assert len(shards) == 4
@@ -50,6 +52,14 @@ def test_sequential_and_shuffled_reads(spark, tmp_path, name, word_by_word):
         records.write_records(documents(spark, texts), str(folder), encoder, 2)
 
 
+def test_word_by_word_encoding_equals_encoding_whole_texts():
+    chance = random.Random(0)
+    parts = [*"aZé梦Σİ1.,!?'<=> \t\n\v\x1f\x85\u00a0\u0301\u0338", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(5000)]
+    found = TextEncoder(tokenizer_file(WORD_TOKENIZER), word_by_word=True).encode(pa.array(texts))
+    assert [[*ids, 2] for ids in found] == encoded(texts)
+
+
 def test_an_unfinished_set_is_refused(spark, tmp_path):
     with pytest.raises(MissingInputError):
         records.read_index(spark, str(tmp_path))
@@ -70,5 +80,4 @@ def test_a_full_memo_still_answers_rightly():
     memo = WordMemo(pc.binary_length, capacity=20)
     for seed in range(5):
         asked = pa.array(words(100, seed), pa.large_binary())
-        results, places = memo.look_up(asked)
-        assert results.take(places) == pc.binary_length(asked) and len(results) <= 120
+        assert memo.look_up(asked) == pc.binary_length(asked) and len(memo) <= 20

@@ -108,8 +108,7 @@ class _Segmenter:
         data, offsets = raw_bytes(texts)
         bounds = self._vocabulary.word_bounds(data, offsets)
         words, firsts = byte_strings(data, bounds), np.searchsorted(bounds, offsets)
-        table, places = self._memo.look_up(words)
-        ids, word_scores, leads = table.take(places).flatten()
+        ids, word_scores, leads = self._memo.look_up(words).flatten()
         id_offsets, leads = ids.offsets.to_numpy(), leads.to_numpy()
         scores = np.bincount(owners(firsts), word_scores.to_numpy(), len(texts))
 

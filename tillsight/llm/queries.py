@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import os
-import zlib
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import passages, pii, records, reputation, toxicity
 from tillsight.llm.decontamination import flag_contamination
+from tillsight.llm.encoding import TextEncoder
 from tillsight.llm.frames import covered
 from tillsight.llm.jaccard import near_duplicates
 from tillsight.llm.lattice import Vocabulary
@@ -106,21 +104,12 @@ def token_records(
 
     Without an ``output`` folder, the records last until the application ends.
     """
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        sequences = np.split(ids.flatten().to_numpy().view("<u4"), np.cumsum(ids.value_lengths().to_numpy()))[:-1]
-        return pa.array([zlib.crc32(sequence) for sequence in sequences], pa.int64())
-
     if output is None:
         files.make_temporary_folder(spark, output := unused_path(spark, "records"))
-    encoder = records.TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizers), word_by_word=True)
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizers), word_by_word=True)
     records.write_records(read_table(spark, source, "documents"), output, encoder, END_OF_DOCUMENT)
-    return records.read_records(records.in_order(records.read_index(spark, output)), output).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
-    )
+    read = records.read_records(records.in_order(records.read_index(spark, output)), output, packed=True)
+    return read.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def near_duplicate_passages(spark: SparkSession, source: str) -> DataFrame:

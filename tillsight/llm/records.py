@@ -8,88 +8,30 @@ through PyArrow, so the folder must be on a file system that it knows too.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from itertools import chain, groupby
-from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillsight.errors import MissingInputError
 from tillsight.llm.arrays import offsets_of
-from tillsight.llm.batches import (
-    Batches,
-    byte_strings,
-    few_rows,
-    lists,
-    map_tasks,
-    per_worker,
-    raw_bytes,
-    small_batches,
-)
+from tillsight.llm.batches import Batches, byte_strings, few_rows, lists, map_tasks, per_worker, small_batches
+from tillsight.llm.encoding import TextEncoder
 from tillsight.llm.frames import broadcast_if_small, one_per_id, stored, texts_of
 from tillsight.llm.framing import CorruptRecordError, frame, unframe
-from tillsight.llm.words import WHITE_SPACE, WordMemo, is_one_of
 from tillsight.session import shuffle_partitions
 from tillsight.sources import files
 
 ENCODED_BYTES = 4 << 20
-ENCODED_WORDS = 4096
 READ_RECORDS = 512
 
 
-class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library that can be sent to tasks. It adds no special tokens.
-
-    Set ``word_by_word`` if the tokenizer drops white space and never looks across it. Each distinct word
-    is then encoded only once.
-    """
-
-    def __init__(self, path: str | os.PathLike, word_by_word: bool = False) -> None:
-        self._definition, self._word_by_word = Path(path).read_text(encoding="utf-8"), word_by_word
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids = []
-        for start in range(0, len(texts), ENCODED_WORDS):
-            strings = texts[start : start + ENCODED_WORDS].cast(pa.large_string()).to_pylist()
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text."""
-        if self._word_by_word:
-            data, bounds = raw_bytes(texts)
-            is_word = ~is_one_of(data, WHITE_SPACE)
-            follows_gap = np.append(True, ~is_word)
-            follows_gap[bounds] = True
-            opens = is_word & follows_gap[:-1]
-            words = byte_strings(data[is_word], np.flatnonzero(np.append(opens[is_word], True)))
-            table, places = self._memo.look_up(words)
-            encoded, firsts = table.take(places), np.searchsorted(np.flatnonzero(opens), bounds)
-        else:
-            encoded, firsts = self._encode_each(texts), np.arange(len(texts) + 1)
-        return np.split(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[firsts[1:-1]])
-
-
 def write_records(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, n_shards: int | None = None) -> None:
     """Write one record per document into a new folder, in ascending ``doc_id`` order across the shards.
 
@@ -146,8 +88,11 @@ def in_order(index: DataFrame, seed: int | None = None) -> DataFrame:
     return index.repartitionByRange(shuffle_partitions(index.sparkSession), *order).sortWithinPartitions(*order)
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, start, ids)`` for any rows of a set's index, in their order. A damaged record stops the read."""
+def read_records(index: DataFrame, folder: str, packed: bool = False) -> DataFrame:
+    """``(doc_id, start, ids)`` for any rows of a set's index, in their order. A damaged record stops the read.
+
+    ``packed`` ids are no array but one binary value of little-endian 32-bit numbers, ready to be viewed as a tensor.
+    """
     shards = files.absolute(index.sparkSession, files.join(folder, "shards"))
 
     def read(batches: Batches) -> Iterator[Sequence]:
@@ -155,9 +100,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         for entries in few_rows(batches, READ_RECORDS):
             sequences = _fetch(file_system, root, entries.to_pylist())
             offsets = offsets_of([len(ids) for ids in sequences])
-            yield entries["doc_id"], entries["start"], lists(np.concatenate(sequences).astype(np.int32), offsets)
+            ids = np.concatenate(sequences).astype("<i4")
+            column = byte_strings(ids.view(np.uint8), offsets * ids.itemsize) if packed else lists(ids, offsets)
+            yield entries["doc_id"], entries["start"], column
 
-    return map_tasks(index, read, "doc_id long, start long, ids array<int>")
+    return map_tasks(index, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _fetch(file_system: FileSystem, root: str, entries: list[dict]) -> list[np.ndarray]:

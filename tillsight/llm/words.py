@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,8 @@ from tillsight.llm.arrays import GOLDEN, mix, octets, offsets_of, ranges
 from tillsight.llm.batches import raw_bytes
 
 WHITE_SPACE = b" \t\n\v\f\r"
-MEMO_WORDS = 1_000_000
-MEMO_BYTES = 64 << 20
+MEMO_WORDS = 600_000
+MEMO_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
@@ -78,16 +79,24 @@ class WordMemo:
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], capacity: int = MEMO_WORDS) -> None:
         self._function, self._capacity = function, capacity
-        self._words = pa.array([], pa.large_binary())
-        self._results = function(self._words)
-
-    def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """A table of results, and the place of each word's result in it."""
-        while len(self._words) > self._capacity or self._words.nbytes + self._results.nbytes > MEMO_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._results = self._words[:kept], self._results[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._results = pa.concat_arrays([self._results, self._function(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        return self._results, coded.indices.to_numpy()[known:]
+        self._places: dict[bytes, int] = {}
+        self._results = function(pa.array([], pa.large_binary()))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The result for each word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._results) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._function(coded.dictionary.take(new))])
+        self._places.update(zip(distinct[new], places[new].tolist()))
+        found = self._results.take(places).take(coded.indices)
+        while len(self) > self._capacity or self._results.nbytes > MEMO_BYTES:
+            self._results = self._results[: len(self) * 7 // 8]
+            while len(self._places) > len(self._results):
+                self._places.popitem()
+        return found
+
+    def __len__(self) -> int:
+        return len(self._results)
