@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.frames import ascii_lower, broadcast_if_small, matches_of, one_per_id, stored, texts_of
 
-# Runs of ASCII letters, ASCII digits and any characters outside ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and any characters beyond ASCII. Ranges are tried in turn, so the commonest leads.
+TOKEN = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
 
 def tokens(text: Column | str) -> Column:
