@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, rows_of, split
+from tillsight.llm import jaccard
 from tillsight.llm.components import connected_components
 from tillsight.llm.jaccard import near_duplicates
 from tillsight.llm.queries import near_duplicate_groups
@@ -28,6 +29,13 @@ def all_pairs(texts: list[str | None], threshold: str = "0.8", width: int = 5) -
     return list(zip(range(len(sets)), map(len, sets), component, n_links))
 
 
+def assert_both_ways_equal_all_pairs(spark, texts: list[str | None], threshold: str, width: int) -> None:
+    expected = all_pairs(texts, threshold, width)
+    for count_links in (True, False):
+        found = near_duplicates(documents(spark, texts), float(threshold), width, count_links, block_sets=6)
+        assert sorted(found.collect()) == [row[: 3 + count_links] for row in expected]
+
+
 def test_sample(spark, sample):
     texts = [doc["text"] for doc in rows_of(sample, "documents")]
     assert sorted(near_duplicate_groups(spark, sample).collect()) == all_pairs(texts)
@@ -39,15 +47,27 @@ def test_odd_texts_ties_chains_and_a_group_of_many_blocks(spark, many_partitions
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 5)]
     texts += [edited(prose(100, 5), i % 4, i) for i in range(150)]
     random.Random(0).shuffle(texts)
-    assert sorted(near_duplicates(documents(spark, texts), block_sets=8).collect()) == all_pairs(texts)
+    assert_both_ways_equal_all_pairs(spark, texts, "0.8", 5)
 
 
 @pytest.mark.parametrize("threshold, width", [("0.5", 1), ("0.7", 2), ("1", 1)])
 def test_dense_random_sets(spark, threshold, width):
     chance = random.Random(1)
     texts = [" ".join(chance.choices("abcdefghijklmnop"[: 16 // width**2], k=chance.randrange(16))) for _ in range(300)]
-    found = near_duplicates(documents(spark, texts), float(threshold), width, block_sets=5)
-    assert sorted(found.collect()) == all_pairs(texts, threshold, width)
+    assert_both_ways_equal_all_pairs(spark, texts, threshold, width)
+
+
+def test_grouping_many_near_copies_compares_few_pairs_of_blocks(spark, monkeypatch):
+    compared, verified = [], jaccard._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    docs = documents(spark, [f"{prose(60, 1)} n{i}" for i in range(1_600)])
+    assert {row.component_id for row in near_duplicates(docs, count_links=False, block_sets=16).collect()} == {0}
+    assert sum(compared) <= 3 * 1_600 / 16
 
 
 def test_components_of_a_long_path_and_a_hub(table):

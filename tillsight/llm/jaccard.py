@@ -8,7 +8,9 @@
 6. Within each pair of blocks, filter the pairs of sets and verify each survivor once.
 
 Most blocks hold one or two sets. A large group of near copies fills many, so its comparisons are spread
-over tasks, and they yield counts and a spanning forest instead of a row for every pair.
+over tasks, and they yield counts and a spanning forest instead of a row for every pair. Counting links still
+takes a comparison for each pair in the group. If only the groups are wanted, each block is first compared
+with one other, and sets that this connects are never compared again.
 """
 
 from __future__ import annotations
@@ -34,12 +36,13 @@ CLASSES_PER_DOUBLING = 2
 # The count over the whole corpus shuffles shorter hashes. A collision there only lets a document advance.
 COUNTED_BITS = 48
 BLOCK_TOKENS = 250_000
+BLOCK_PAIR = ("left_block", "right_block")
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_sets: int = 256
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, count_links: bool = True, block_sets: int = 256
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for each document.
+    """``(doc_id, n_shingles, component_id)`` for each document, and with ``count_links`` also ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case and told
     apart by 64-bit hashes. A shorter text is one shingle. Two documents link if the Jaccard similarity of
@@ -53,8 +56,7 @@ def near_duplicates(
     contenders = sets.where(F.col("digest").isNotNull())
     classes = stored(contenders.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     distinct_sets = contenders.withColumnRenamed("doc_id", "node").join(classes.drop("digest"), "node")
-    members = stored(_in_blocks(_rare_first(stored(distinct_sets), ratio), block_sets))
-    found = stored(_verified(_block_pairs(members, ratio), members, ratio))
+    found = _join(stored(_rare_first(stored(distinct_sets), ratio)), ratio, count_links, block_sets)
 
     partners = found.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
     linked = classes.join(partners, "node", "left").join(connected_components(found), "node", "left")
@@ -62,7 +64,8 @@ def near_duplicates(
     component = F.coalesce("component", "node").alias("component_id")
     grouped = contenders.join(stored(linked.select("digest", component, n_links.alias("n_links"))), "digest")
     alone = sets.where(F.col("digest").isNull()).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    return grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links")
+    result = grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -99,7 +102,10 @@ def _sets_that_may_match(texts: DataFrame, width: int, ratio: Fraction) -> DataF
 
 
 def _rare_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ordered ``tokens`` that each set shares with others, and its ``prefix`` among them if there is one."""
+    """The ordered ``tokens`` that each set shares with others, its ``prefix`` among them, and its ``family``.
+
+    Sets without a prefix go. Sets are of one family if the commonest class in their prefixes starts alike.
+    """
     holders = sets.select("node", F.explode("shingles").alias("shingle"))
     frequencies = stored(holders.groupBy("shingle").count().where(F.col("count") > 1))
     frequency_class = F.floor(F.log2("count") * CLASSES_PER_DOUBLING)
@@ -108,41 +114,59 @@ def _rare_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
     ordered = holders.join(frequencies, "shingle").groupBy("node").agg(tokens)
     length = (F.size("tokens") - _least_overlap(ratio) + 1).cast("int")
     sized = ordered.join(sets.select("node", "n_shingles", "copies"), "node").where(length > 0)
-    return sized.withColumn("prefix", F.slice("tokens", 1, length))
+    prefixed = sized.withColumn("prefix", F.slice("tokens", 1, length))
+    class_start = F.shiftleft(F.shiftright(F.element_at("prefix", -1), HASH_BITS), HASH_BITS)
+    return prefixed.withColumn("family", F.filter("prefix", lambda token: token >= class_start)[0])
+
+
+def _join(sets: DataFrame, ratio: Fraction, count_links: bool, block_sets: int) -> DataFrame:
+    """Rows of ``_verified`` that connect all linked sets, and with ``count_links`` cover each link exactly once."""
+    members = _in_blocks(sets.withColumn("component", F.lit(None).cast("long")), block_sets)
+    if count_links:
+        return _verified(_block_pairs(members, ratio), members, ratio)
+    crowded = members.where(F.col("n_blocks") > 1)
+    probed = _verified(stored(crowded.select("first_block", "block").toDF(*BLOCK_PAIR).distinct()), crowded, ratio)
+    members = _in_blocks(sets.join(connected_components(probed), "node", "left"), block_sets)
+    return probed.union(_verified(_block_pairs(members, ratio), members, ratio))
 
 
 def _in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Add a ``block``. Sets are of one family if the commonest class in their prefixes starts with the same token."""
-    class_start = F.shiftleft(F.shiftright(F.element_at("prefix", -1), HASH_BITS), HASH_BITS)
-    sets = stored(sets.withColumn("family", F.filter("prefix", lambda token: token >= class_start)[0]))
+    """Add a ``block`` of sets with the same family and the same known ``component``, if any."""
+    sets = sets.withColumn("kin", F.xxhash64("family", "component"))
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_TOKENS)
-    families = stored(sets.groupBy("family").agg(F.ceil(load).alias("n_blocks")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return sets.join(families, "family").withColumn("block", block)
+    sized = sets.join(stored(sets.groupBy("kin").agg(F.ceil(load).alias("n_blocks"))), "kin")
+    numbers = {"block": F.pmod(F.xxhash64("node"), "n_blocks"), "first_block": F.lit(0).cast("long")}
+    return stored(sized.withColumns({name: F.xxhash64("kin", number) for name, number in numbers.items()}))
 
 
 def _block_pairs(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of blocks with a common prefix token, sizes that fit, and enough tokens left from that token on."""
+    """Pairs of blocks with a common prefix token, sizes that fit, and enough tokens left from that token on.
+
+    The blocks of a known component act as one party in the join, so pairs among them are never formed.
+    """
     above, below = ratio.as_integer_ratio()
-    postings = members.select("block", "n_shingles", F.size("tokens").alias("n_tokens"), F.posexplode("prefix"))
+    party = F.coalesce("component", "block").alias("party")
+    postings = members.select(party, "block", "n_shingles", F.size("tokens").alias("n_tokens"), F.posexplode("prefix"))
     extremes = [F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")]
     room = F.max(F.col("n_tokens") - F.col("pos")).cast("long").alias("room")
-    index = stored(postings.groupBy(F.col("col").alias("token"), "block").agg(*extremes, room))
+    index = stored(postings.groupBy(F.col("col").alias("token"), "party", "block").agg(*extremes, room))
+    parties = stored(index.select("token", "party").distinct())
+    wanted = index.withColumnRenamed("party", "own_party").join(parties, "token").where("own_party < party")
     filters = f"""
-        a.block <= b.block
-        AND {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)
+        {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)
         AND {above + below} * least(a.room, b.room) >= {above} * (a.smallest + b.smallest)
     """
-    pairs = index.alias("a").join(index.alias("b"), "token").where(filters)
-    return stored(pairs.select(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block")).distinct())
+    across = wanted.alias("a").join(index.alias("b"), ["token", "party"]).where(filters).select("a.block", "b.block")
+    within = members.where(F.col("component").isNull()).groupBy("block").count().where(F.col("count") > 1)
+    return stored(across.union(within.select("block", "block")).toDF(*BLOCK_PAIR).distinct())
 
 
 def _verified(pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
     """For each pair of blocks and each set linked there: ``n_links``, and the smallest ``other`` set it reaches."""
     member = F.struct("node", "copies", "n_shingles", "tokens")
     blocks = stored(members.groupBy("block").agg(F.collect_list(member)))
-    for side in ("left", "right"):
-        pairs = pairs.join(blocks.toDF(f"{side}_block", side), f"{side}_block")
+    for key, side in zip(BLOCK_PAIR, ("left", "right")):
+        pairs = pairs.join(blocks.toDF(key, side), key)
 
     def verify(batches: Batches) -> Iterator[Sequence]:
         for batch in filter(len, batches):
@@ -150,7 +174,7 @@ def _verified(pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataFram
             yield [np.concatenate(column) for column in zip(*found)]
 
     other_block = F.when(F.col("left_block") != F.col("right_block"), F.col("right")).alias("right")
-    return map_tasks(pairs.select("left", other_block), verify, "node long, other long, n_links long")
+    return stored(map_tasks(pairs.select("left", other_block), verify, "node long, other long, n_links long"))
 
 
 def _links(left: pa.StructArray, right: pa.StructArray | None, ratio: Fraction) -> Sequence[np.ndarray]:
