@@ -35,7 +35,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest id. Texts without words are in no group and stay."""
     docs = one_per_id(docs)
-    return _without(docs, near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    groups = near_duplicates(docs, count_links=False)
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
