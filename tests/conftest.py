@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's zone, so the tests run far from UTC.
@@ -47,12 +48,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
     def apply(settings: dict) -> None:
         for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -64,6 +68,8 @@ def many_partitions(configure: Callable[[dict], None]) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Exports of about 4,000 orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -93,6 +93,31 @@ def test_files_of_one_data_set_must_agree_on_the_column_order(spark, tmp_path):
         loading.ingest_raw_files(spark, str(tmp_path))
 
 
+def test_only_an_export_declared_single_line_is_shared_among_tasks(spark, tmp_path, configure):
+    (tmp_path / "landing").mkdir()
+    for name in ("declared", "other"):
+        (tmp_path / "landing" / f"{name}.csv").write_text("code,note\n" + '7,"a, ""b"""\n' * 1_000)
+    configure({"spark.sql.files.maxPartitionBytes": 4_000, loading.SINGLE_LINE_SETTING: "raw_orders, declared"})
+    loading.ingest_raw_files(spark, str(tmp_path / "landing"), str(tmp_path))
+    declared, other = map(Store(spark, tmp_path / "processed").read, ("declared", "other"))
+    assert declared.collect() == other.collect() == [("7", 'a, "b"')] * 1_000
+    assert len(declared.inputFiles()) > len(other.inputFiles()) == 1
+
+
+def test_catalog_tables_stay_as_loaded_while_the_star_schema_is_rebuilt(spark, tmp_path):
+    first, second = (write_market(tmp_path / ids, {"raw_orders": list(zip(ids))}) for ids in ("a", "bc"))
+    output = str(tmp_path / "output")
+
+    def loaded():
+        return sorted(column(spark.table(f"{loading.DEFAULT_NAMESPACE}.dim_order"), "order_id"))
+
+    loading.load_warehouse(spark, first, output)
+    loading.build_star_schema(spark, second, output)
+    assert loaded() == ["a"]
+    loading.load_warehouse(spark, f"{output}/star", output)
+    assert loaded() == ["b", "c"]
+
+
 def test_a_landing_folder_without_csv_files_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("nothing to load")
     with pytest.raises(MissingInputError):

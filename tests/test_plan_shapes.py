@@ -7,10 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.operators import recommendations
+from tillsight.operators import recommendations, timeseries
 from tillsight.operators.joins import lookup
-from tillsight.plans import forecasting, order_features, reports, serving, tables
+from tillsight.plans import order_features, reports, serving, tables
+from tillsight.plans.loading import star_schema
+from tillsight.plans.stages import Run
 from tillsight.session import enable_skew_splitting
+from tillsight.streaming.ledger import MONTH, Ledger
+from tillsight.warehouse import open_warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -65,11 +69,34 @@ def test_order_totals_meet_their_orders_without_another_shuffle(spark, odd, plan
     assert plan_of(reports.report_sales_summary(spark, odd)).count("Exchange hashpartitioning") == 3
 
 
-@pytest.mark.parametrize("job", [order_features.order_item_features, forecasting.seller_sales_anomalies])
+def seller_anomalies(spark, source):
+    warehouse = open_warehouse(spark, source)
+    return timeseries.sales_anomalies(timeseries.seller_series(warehouse.lines, warehouse.sellers), ["seller_id"])
+
+
+@pytest.mark.parametrize("job", [order_features.order_item_features, seller_anomalies])
 def test_row_level_results_use_no_single_task_and_no_broadcast(spark, odd, plan_of, job):
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python", plan_of(job(spark, odd)))
 
 
+def test_order_features_neither_multiply_nor_sort_lines_to_aggregate_them(spark, odd, plan_of):
+    plan = plan_of(order_features.order_item_features(spark, star_schema(spark, odd, Run(spark)).folder))
+    assert not re.search(r"Expand|SortAggregate\(key=\[order_id", plan)
+
+
+def test_sales_lines_are_joined_once_before_they_are_numbered(spark, odd):
+    assert not any(re.search("raw_order", path) for path in tables.fact_sales(spark, odd).inputFiles())
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, tmp_path, plan_of):
+    history, batch = (spark.range(*span).withColumn(MONTH, F.lit(202301)) for span in ((0, 1_000), (998, 1_002)))
+    ledger = Ledger(spark, str(tmp_path), history.schema)
+    ledger.add(0, history)
+    new = ledger.unseen(batch, ["id"], 1)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi(.*\n(?!.*Exchange))*.*FileScan", plan_of(new))
+    assert sorted(row.id for row in new.collect()) == [1_000, 1_001]
+
+
 def test_surrogate_keys_bring_only_slice_totals_together(spark, odd, plan_of):
     gathered = re.findall(r"Exchange SinglePartition.*\n\W*(.*)", plan_of(tables.fact_sales(spark, odd)))
     assert len(gathered) == 4

@@ -8,8 +8,9 @@ import math
 import pytest
 
 from tests.support import column, records
-from tillsight.errors import DataQualityError
+from tillsight.ml.base import Features
 from tillsight.operators import preprocessing, statistics
+from tillsight.operators.quantiles import exact_medians
 
 ORDERS = "order_id string, purchase_timestamp timestamp, state string"
 NOON = datetime.datetime(2023, 5, 1, 12)
@@ -17,7 +18,7 @@ NOON = datetime.datetime(2023, 5, 1, 12)
 
 def test_gaps_get_the_median_unless_a_column_has_no_values(table):
     frame = table([(1, None), (4, None), (None, None)], "some int, none int")
-    filled = preprocessing.fill_with_median(frame, ["some", "none"])
+    filled = preprocessing.fill_numbers(frame, exact_medians(frame, ["some", "none"]))
     assert [tuple(row) for row in filled.collect()] == [(1, None), (4, None), (2.5, None)]
 
 
@@ -55,6 +56,10 @@ def test_a_single_order_is_a_test_order(table):
     assert (row["split"], row["state_onehot"]) == ("test", [])
 
 
-def test_too_many_levels_are_refused(table):
-    with pytest.raises(DataQualityError, match="more than 2"):
-        preprocessing.category_levels(table(zip("abc"), "state string"), ["state"], max_levels=2)
+def test_twelve_thousand_levels_are_encoded_and_fitted_sparsely(spark):
+    names = ["a", "b", "c", "d"]
+    frame = spark.range(3_000).selectExpr("id", *(f"lpad(id, 4, '0') AS {name}" for name in names))
+    levels, chosen = preprocessing.category_levels(frame, names), frame.where("id = 2345")
+    assert preprocessing.with_one_hot(chosen, levels).first().d_onehot == [int(n == 2345) for n in range(3_000)]
+    vector = Features(["id"], levels).with_vector(chosen).first().features
+    assert (vector.size, vector.indices.tolist()) == (12_001, [0, 2346, 5346, 8346, 11346])

@@ -11,6 +11,7 @@ from tillsight.errors import MissingInputError
 from tillsight.sources.exports import stream_export
 from tillsight.sources.store import table_path
 from tillsight.sources.versions import VersionedTable
+from tillsight.streaming import ledger
 from tillsight.streaming.orders import load_clean_orders
 from tillsight.streaming.sales import load_fact_sales, load_monthly_sales
 from tillsight.warehouse import open_warehouse
@@ -62,6 +63,20 @@ def test_clean_orders_survive_late_copies_and_a_stop(spark, odd, tmp_path, stop_
     assert_same_rows(load_clean_orders(inbox.stream, output), defined_rows(odd, "clean_orders"))
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, odd, tmp_path, stop_once, after_writing):
+    inbox, output = Inbox(spark, tmp_path / "inbox", odd, "raw_orders"), str(tmp_path / "output")
+    inbox.deliver(*range(5))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ledger, "FAN_IN", 2)
+        stop_once("merged-2", after_writing)
+        with pytest.raises(StreamingQueryException):
+            load_clean_orders(inbox.stream, output)
+        orders = load_clean_orders(inbox.stream, output)
+    assert_same_rows(orders, defined_rows(odd, "clean_orders"))
+    assert all("merged-2/version=0" in path or "orders/version=4" in path for path in orders.inputFiles())
+
+
 def test_a_table_whose_progress_is_gone_is_not_continued(spark, odd, tmp_path):
     (tmp_path / "output" / "orders" / "version=0").mkdir(parents=True)
     with pytest.raises(MissingInputError, match="progress"):

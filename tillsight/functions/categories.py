@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,9 +11,15 @@ from pyspark.sql import functions as F
 
 
 def level_number(column: str, levels: Sequence[str]) -> Column:
-    """The position of a value among the levels, counted from 1; 0 for null and any other value."""
-    known = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
-    return F.zeroifnull(F.array_position(known, F.col(column))).cast("int")
+    """The position of a value among the levels, counted from 1; 0 for null and any other value.
+
+    Spark searches a map from front to back, so the levels are spread over many small ones by their hash.
+    """
+    buckets = [{} for _ in range(len(levels) + 1)]
+    for number, level in enumerate(levels, start=1):
+        buckets[zlib.crc32(level.encode()) % len(buckets)][level] = number
+    known, value = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>"), F.col(column)
+    return F.zeroifnull(F.try_element_at(known[F.crc32(value.cast("binary")) % len(buckets)], value))
 
 
 def one_hot(column: str, levels: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Exact arithmetic on amounts.
 
-Tables hold amounts as doubles, but they are added as decimals. A total therefore does not depend on
-how rows are partitioned, and a half cent rounds the way it does on paper.
+Tables hold amounts as doubles, but totals are added as decimals with twelve places. A total therefore does
+not depend on how rows are partitioned, and a half cent rounds the way it does on paper.
 """
 
 from __future__ import annotations
@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(24,9)"
-AMOUNT_LIMIT = 1e15
-# Wide enough for any total, narrow enough to be scaled without Spark giving up decimal places.
-TOTAL_TYPE = "decimal(30,9)"
+# One digit short of Spark's widest decimal, so that adding two of these gives up no decimal place.
+AMOUNT_TYPE = "decimal(37,12)"
+AMOUNT_LIMIT = 1e25
+# From here on, a double cannot tell neighbouring whole numbers apart.
+WHOLE_LIMIT = 2.0**53
 
 
 def exact(amount: Column | str) -> Column:
-    """The decimal that a double amount stands for."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(AMOUNT_TYPE)
+    """The decimal that a double amount stands for. An amount that no decimal holds is an error, never a null."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    too_large = F.raise_error(F.format_string("The amount %s is too large for an exact total", amount))
+    return F.when(F.abs(amount) >= AMOUNT_LIMIT, too_large).otherwise(amount.cast(AMOUNT_TYPE))
 
 
 def exact_sum(amount: Column | str) -> Column:
@@ -25,9 +28,25 @@ def exact_sum(amount: Column | str) -> Column:
     return F.sum(exact(amount))
 
 
+def line_total(first: str, second: str) -> Column:
+    """Add two doubles of any size, counting null as 0. Whole cents are added as such, so 0.1 and 0.2 make 0.3."""
+    amounts = [F.zeroifnull(first), F.zeroifnull(second)]
+    cents = [F.rint(amount * 100) for amount in amounts]
+    are_whole = (cents[0] / 100 == amounts[0]) & (cents[1] / 100 == amounts[1])
+    are_countable = F.abs(cents[0]) + F.abs(cents[1]) < WHOLE_LIMIT
+    return F.when(are_whole & are_countable, (cents[0] + cents[1]) / 100).otherwise(amounts[0] + amounts[1])
+
+
 def add_amounts(first: Column, second: Column) -> Column:
     """Add two decimals, counting null as 0."""
-    return F.zeroifnull(first.cast(TOTAL_TYPE)) + F.zeroifnull(second.cast(TOTAL_TYPE))
+    return F.zeroifnull(first.cast(AMOUNT_TYPE)) + F.zeroifnull(second.cast(AMOUNT_TYPE))
+
+
+def multiplied(amount: Column, count: Column) -> Column:
+    """A decimal times a whole number. In one piece, Spark would cut the product to six decimal places."""
+    fraction, count = amount % 1, count.cast("decimal(19,0)")
+    whole = (amount.cast(AMOUNT_TYPE) - fraction).cast("decimal(25,0)")
+    return add_amounts(whole * count, fraction.cast("decimal(12,12)") * count)
 
 
 def mean_amount(column: str) -> Column:
@@ -44,12 +63,13 @@ def rounded_ratio(dividend: Column, divisor: Column, digits: int = 2, factor: in
     """``factor * dividend / divisor`` with halves rounded away from zero; null if the divisor is 0.
 
     The quotient is cut off one digit further down by integer division. Decimal division would round
-    there, and rounding twice can carry a value just below a half over it.
+    there, and rounding twice can carry a value just below a half over it. A quotient so large that a
+    double cannot show these digits needs no rounding.
     """
     unit = 10 ** (digits + 1)
-    scaled = dividend.cast(TOTAL_TYPE) * (factor * unit)
-    truncated = F.call_function("div", scaled, F.nullifzero(divisor.cast(TOTAL_TYPE)))
-    return F.round(truncated, -1) / unit
+    plain = F.try_divide(factor * dividend.cast("double"), divisor.cast("double"))
+    truncated = F.call_function("div", dividend.cast(AMOUNT_TYPE) * (factor * unit), divisor.cast(AMOUNT_TYPE))
+    return F.when(F.abs(plain) * 10**digits < WHOLE_LIMIT, F.round(truncated, -1) / unit).otherwise(plain)
 
 
 def rounded_percentage(part: Column, whole: Column, digits: int = 2) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import AMOUNT_LIMIT
+from tillsight.functions.numbers import is_finite
 
 # Spark's casts also accept dates without a time, 'NaN', '1d' and the like, so the shape is checked first.
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -19,10 +19,10 @@ def parse_time(column: str) -> Column:
 
 
 def parse_amount(column: str) -> Column:
-    """Read a number in decimal notation. Numbers too large for exact sums count as unreadable."""
+    """Read any finite number in decimal notation."""
     text = F.col(column)
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < AMOUNT_LIMIT), number)
+    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(number), number)
 
 
 def parse_whole_number(column: str) -> Column:

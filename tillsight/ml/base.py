@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.categories import level_number, one_hot
+from tillsight.functions.categories import level_number
 from tillsight.functions.money import mean_amount
 from tillsight.functions.numbers import finite_or_zero
 from tillsight.sources import files
@@ -39,10 +40,25 @@ class Features:
         """The number of levels of each text column."""
         return [len(levels) for levels in self.levels.values()]
 
-    def vector(self) -> Column:
-        """A Spark ML vector with one entry per name."""
-        encoded = (one_hot(column, levels).cast("array<double>") for column, levels in self.levels.items())
-        return array_to_vector(F.concat(F.array(*map(finite_or_zero, self.numeric)), *encoded))
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, a Spark ML vector with one entry per name. It is sparse if there are many levels."""
+        numbers = array_to_vector(F.array(*map(finite_or_zero, self.numeric)))
+        size = {"ml_attr": {"num_attrs": len(self.numeric)}}
+        places = {f"_{column}_place": self._place(column) for column, levels in self.levels.items() if levels}
+        hot = [f"{name}_hot" for name in places]
+        encoded = rows.select("*", numbers.alias("_numbers", metadata=size), *places.values())
+        if places:
+            encoded = OneHotEncoder(inputCols=list(places), outputCols=hot).fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=["_numbers", *hot], outputCol="features")
+        # Marked as categorical, the entries would stop Spark ML's trees from fitting a single row.
+        plain = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(self.names)}})
+        return assembler.transform(encoded).select(*rows.columns, plain)
+
+    def _place(self, column: str) -> Column:
+        """A value's level from 0. Unseen values come last, where the encoder has no entry for them."""
+        count = len(self.levels[column]) + 1
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
+        return F.pmod(level_number(column, self.levels[column]) - 1, count).alias(f"_{column}_place", metadata=nominal)
 
     def compact(self) -> Column:
         """An array with one entry per column, in which a text value is the number of its level."""

@@ -44,24 +44,6 @@ MAX_TASK_NODES = 2_000_000
 # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
 SEED_SPACING = 10_000_000
 
-
-# A new PySpark model wraps each of its trees, at some eighty JVM calls a tree. Nothing here needs them.
-class _RegressionGrove(RandomForestRegressionModel):
-    trees = None
-
-
-class _ClassificationGrove(RandomForestClassificationModel):
-    trees = None
-
-
-class _GroveRegressor(RandomForestRegressor):
-    _create_model = _RegressionGrove
-
-
-class _GroveClassifier(RandomForestClassifier):
-    _create_model = _ClassificationGrove
-
-
 Grove = RandomForestRegressionModel | RandomForestClassificationModel
 
 
@@ -85,7 +67,7 @@ class ForestModel(Model):
     def predict(self, rows: DataFrame) -> DataFrame:
         votes = [f"_vote{index}" for index in range(len(self.groves))]
         vote = vector_to_array(F.col("probability")) if self.classes else F.array("prediction")
-        scored, shipped_nodes = rows.withColumn("features", self.features.vector()), 0
+        scored, shipped_nodes = self.features.with_vector(rows), 0
         for name, grove in zip(votes, self.groves):
             scored = grove.transform(scored).select(*scored.columns, vote.alias(name))
             shipped_nodes += grove.totalNumNodes
@@ -118,9 +100,12 @@ class ForestModel(Model):
 
 @dataclass(frozen=True)
 class _Forest(Learner):
+    """By default a split tries a third of the features in regression, and their square root in classification."""
+
     trees: int
     max_depth: int
     min_leaf_rows: int
+    features_per_split: str = "auto"
     seed: int = SEED
 
     def _fit_groves(
@@ -131,9 +116,9 @@ class _Forest(Learner):
         row_count: int,
         targets: Sequence[Column],
     ) -> list[Grove]:
-        nodes = self.trees * min(2 ** (self.max_depth + 1), 2 * row_count / self.min_leaf_rows)
+        nodes = self.trees * 2 ** (self.max_depth + 1)
         groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
-        examples = rows.select(*problem.key, problem.features.vector().alias("features"), *targets)
+        examples = problem.features.with_vector(rows).select(*problem.key, "features", *targets)
         examples = fixed_layout(examples, problem.key, row_count)
 
         def fit(index: int) -> Grove:
@@ -141,6 +126,7 @@ class _Forest(Learner):
                 numTrees=len(range(index, self.trees, groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
+                featureSubsetStrategy=self.features_per_split,
                 seed=self.seed + index * SEED_SPACING,
             )
             return grove.fit(examples)
@@ -157,7 +143,7 @@ class ForestRegressor(_Forest):
             return UntrainedModel(problem.features)
         # A tree whose bootstrap draws none of a few rows votes 0. On centred labels, that is the mean.
         targets = [(F.col(problem.label) - label.mean).alias("label")]
-        groves = self._fit_groves(_GroveRegressor, rows, problem, label.rows, targets)
+        groves = self._fit_groves(RandomForestRegressor, rows, problem, label.rows, targets)
         return ForestModel(problem.features, groves, offset=label.mean, limits=(label.lowest, label.highest))
 
 
@@ -168,6 +154,6 @@ class ForestClassifier(_Forest):
         counts = count_classes(rows, problem.label)
         if not counts:
             return UntrainedModel(problem.features)
-        estimator = partial(_GroveClassifier, weightCol="weight", rawPredictionCol="")
+        estimator = partial(RandomForestClassifier, weightCol="weight", rawPredictionCol="")
         groves = self._fit_groves(estimator, rows, problem, sum(counts.values()), class_targets(problem.label, counts))
         return ForestModel(problem.features, groves, list(counts))

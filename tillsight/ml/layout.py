@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.scratch import checkpointed
 
-MIN_TASK_ROWS = 2_000
-ML_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 2_000_000
+TASK_ROWS = 8_000
+MANY_TASKS = 4_096
+MAX_TASK_ROWS = 500_000
 
 
 def row_hash(key: Sequence[str], seed: int) -> Column:
@@ -27,20 +27,24 @@ def sample_about(rows: DataFrame, key: Sequence[str], wanted: int, row_count: in
     return rows.where(row_hash(key, seed) < 2**64 * wanted // row_count - 2**63)
 
 
+def task_count(row_count: int) -> int:
+    """One task for every ``TASK_ROWS`` rows, whatever the cluster's size.
+
+    Each task adds a full set of statistics to every iteration of a fit. So once there are ``MANY_TASKS``,
+    they first fill up to ``MAX_TASK_ROWS``, and then their number grows in proportion again.
+    """
+    return max(1, min(math.ceil(row_count / TASK_ROWS), MANY_TASKS), math.ceil(row_count / MAX_TASK_ROWS))
+
+
 def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Share a small table among the cores for work that is heavy per row. A large one's scan already is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if row_count >= cores * MAX_TASK_ROWS:
-        return rows
-    return rows.repartition(max(1, min(cores, row_count // MIN_TASK_ROWS)), *key)
+    """Deal rows out by their key, for work that is heavy per row."""
+    return rows.repartition(task_count(row_count), *key)
 
 
 def fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     """Checkpoint rows, without their key, in partitions and an order that depend only on the keys.
 
     Spark ML seeds its sampling per partition, so this makes its models independent of input files,
-    cluster size and retried tasks. Tasks grow with the square root of the rows, because each of them
-    adds a full set of statistics to every iteration's shuffle.
+    cluster size and retried tasks.
     """
-    tasks = max(1, math.isqrt(row_count // ML_TASK_ROWS), math.ceil(row_count / MAX_TASK_ROWS))
-    return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key).drop(*key))
+    return checkpointed(spread(rows, key, row_count).sortWithinPartitions(*key).drop(*key))

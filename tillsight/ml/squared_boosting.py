@@ -1,0 +1,64 @@
+"""Gradient-boosted trees with squared loss, on Spark ML."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.ml.base import SEED, Features, Learner, Model, Problem, UntrainedModel
+from tillsight.ml.layout import fixed_layout
+from tillsight.sources import files
+
+TREES_FOLDER = "trees"
+
+
+@dataclass
+class SquaredBoostingModel(Model):
+    """Fitted trees."""
+
+    features: Features
+    trees: GBTRegressionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.trees.transform(self.features.with_vector(rows)).drop("features")
+
+    def gains(self) -> Sequence[float]:
+        return self.trees.featureImportances.toArray()
+
+    def store_state(self, spark: SparkSession, folder: str) -> dict:
+        self.trees.write().overwrite().save(files.join(folder, TREES_FOLDER))
+        return {}
+
+    @classmethod
+    def restore(cls, features: Features, state: dict, folder: str) -> SquaredBoostingModel:
+        return cls(features, GBTRegressionModel.load(files.join(folder, TREES_FOLDER)))
+
+
+@dataclass(frozen=True)
+class SquaredBoosting(Learner):
+    """Boosted trees that predict a number. As always in Spark ML, the first tree is taken in full."""
+
+    iterations: int
+    learning_rate: float
+    max_depth: int
+    min_leaf_rows: int
+    seed: int = SEED
+
+    def fit(self, rows: DataFrame, problem: Problem) -> Model:
+        row_count = rows.count()
+        if not row_count:
+            return UntrainedModel(problem.features)
+        examples = problem.features.with_vector(rows).select(*problem.key, "features", problem.label)
+        estimator = GBTRegressor(
+            labelCol=problem.label,
+            maxIter=self.iterations,
+            # Spark ML fits each tree to twice the residuals.
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=self.seed,
+        )
+        return SquaredBoostingModel(problem.features, estimator.fit(fixed_layout(examples, problem.key, row_count)))

@@ -63,30 +63,41 @@ def duration_columns() -> list[Column]:
     ]
 
 
-def late_risk(scored: DataFrame) -> DataFrame:
-    """Band orders by how many days their predicted duration exceeds the promised one."""
+def risk_columns() -> list[Column]:
+    """By how many days a scored order's predicted duration exceeds the promised one, and its band."""
     excess = F.col("prediction") - F.col("estimated_delivery_days")
     bands = (F.when(excess <= limit, band) for band, limit in RISK_BANDS.items())
+    band = F.coalesce(*bands, F.when(excess.isNotNull(), HIGHEST_RISK_BAND))
+    return [excess.alias("delivery_risk_score"), band.alias("risk_band")]
+
+
+def late_risk(scored: DataFrame) -> DataFrame:
+    """The ``risk_columns`` of orders beside what really happened to them."""
+    excess, band = risk_columns()
     return scored.select(
         "order_id",
         "purchase_timestamp",
         "estimated_delivery_days",
         *duration_columns(),
-        excess.alias("delivery_risk_score"),
+        excess,
         F.col("late_delivery_flag").alias("actual_late_delivery"),
         F.when(excess > 0, 1).otherwise(0).alias("predicted_late_delivery"),
-        F.coalesce(*bands, F.when(excess.isNotNull(), HIGHEST_RISK_BAND)).alias("risk_band"),
+        band,
     )
 
 
+def late_chance() -> Column:
+    """A classifier's chance that a scored order is late."""
+    return F.zeroifnull(F.try_element_at("probability", F.lit(1))).alias("late_delivery_probability")
+
+
 def late_predictions(scored: DataFrame, **thresholds: float) -> DataFrame:
-    """A classifier's chance that each order is late, and a 0/1 column for every named threshold."""
-    chance = F.zeroifnull(F.try_element_at("probability", F.lit(1)))
+    """The ``late_chance`` of each order, and a 0/1 column for every named threshold."""
     return scored.select(
         "order_id",
         F.col("late_delivery_flag").alias("actual_late_delivery"),
-        chance.alias("late_delivery_probability"),
-        *((chance >= threshold).cast("int").alias(name) for name, threshold in thresholds.items()),
+        late_chance(),
+        *((late_chance() >= threshold).cast("int").alias(name) for name, threshold in thresholds.items()),
     )
 
 

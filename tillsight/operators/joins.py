@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table that has few rows per key.
@@ -22,6 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def matching(table: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of a large table that equal one of ``key_count`` keys. It is shuffled only if those are many."""
+    return table.join(F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys.distinct(), keys.columns, "semi")
+
+
 def null_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Set ``key`` to null wherever the table, which has each key once, lacks its value."""
     matched = lookup(rows, table.select(key, F.lit(True).alias("_known")), key, how="left")

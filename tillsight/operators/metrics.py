@@ -77,6 +77,13 @@ def binary_metrics(rows: DataFrame, actual: str, predicted: str, score: str, by:
     )
 
 
+def binary_class_report(metrics: DataFrame, label: str, *by: str) -> DataFrame:
+    """Turn each row of ``binary_metrics`` into one for the class 0 and one for the class 1, named by ``label``."""
+    classes = "stack(2, 0, tn + fp, tn + fn, tn, 1, tp + fn, tp + fp, tp)"
+    counts = metrics.selectExpr(*by, f"{classes} AS ({label}, support, predicted_count, true_positives)")
+    return counts.select("*", *_hit_rates(F.col("true_positives"), F.col("predicted_count"), F.col("support")))
+
+
 def with_positive_rates(metrics: DataFrame) -> DataFrame:
     """Extend ``binary_metrics`` with its ``row_count``, ``positives`` and the actual and predicted rates."""
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from tillsight.functions.dates import days_between, utc_date, utc_hour
 from tillsight.functions.money import add_amounts, exact_sum, mean_amount
 from tillsight.functions.numbers import ratio_if_positive
 from tillsight.operators.joins import lookup
-from tillsight.operators.preprocessing import fill_with_median
+from tillsight.operators.preprocessing import fill_numbers
+from tillsight.operators.quantiles import exact_medians
 from tillsight.operators.star import CATEGORY, or_unknown
-from tillsight.sources.scratch import materialize
 
 BASKET_TOTALS = ["item_count", "unique_products", "unique_sellers", "total_price", "total_freight", "total_order_value"]
 BASKET_MEASURES = [*BASKET_TOTALS, "average_price", "average_freight"]
@@ -70,8 +70,63 @@ def _purchase_calendar(time: str) -> dict[str, Column]:
 
 
 def _first_by_position(column: str) -> Column:
-    """Aggregate: the non-null value on the order's earliest line that has one."""
-    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("order_item_id")))
+    """Aggregate: the hash of the text on the order's earliest line that has one. Aggregating text would sort."""
+    return F.min_by(F.xxhash64(column), F.when(F.col(column).isNotNull(), F.col("first_position"))).alias("_text_hash")
+
+
+def _with_text(orders: DataFrame, dimension: DataFrame, column: str, name: str) -> DataFrame:
+    """Replace the hash from ``_first_by_position`` by its text."""
+    texts = dimension.where(F.col(column).isNotNull())
+    by_hash = texts.groupBy(F.xxhash64(column).alias("_text_hash")).agg(F.max(column).alias(name))
+    return lookup(orders, by_hash, "_text_hash", how="left").drop("_text_hash")
+
+
+def _lines_per(items: DataFrame, column: str, *measures: Column) -> DataFrame:
+    """One row for each order and value of a column, so that counting rows counts distinct values."""
+    extent = F.count("*").alias("lines"), F.min("order_item_id").alias("first_position")
+    return items.groupBy("order_id", column).agg(*extent, *measures)
+
+
+def _seller_features(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Extend orders that have a ``customer_state`` by who sells to them, and from where."""
+    sold = lookup(_lines_per(items, "seller_id"), sellers.select("seller_id", "seller_state"), "seller_id")
+    local_lines = F.when(F.col("seller_state") == F.col("customer_state"), F.col("lines")).otherwise(0)
+    summary = lookup(sold, orders, "order_id").groupBy(*orders.columns).agg(
+        F.count("*").alias("unique_sellers"),
+        (F.sum(local_lines) / F.sum("lines")).alias("same_state_ratio"),
+        _first_by_position("seller_state"),
+    )
+    return _with_text(summary, sellers, "seller_state", "seller_state")
+
+
+def _product_features(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The amounts of each order, and the attributes of its products averaged over its lines."""
+    amounts = {"price": "price", "freight": "freight_value"}
+    sums = (exact_sum(column).alias(name) for name, column in amounts.items())
+    counts = (F.count(column).alias(f"{name}_lines") for name, column in amounts.items())
+    known = products.withColumn("is_known", F.lit(True))
+    bought = lookup(_lines_per(items, "product_id", *sums, *counts), known, "product_id", how="left")
+
+    def line_mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * F.col("lines")) / F.sum(F.when(value.isNotNull(), F.col("lines")))
+
+    totals = {name: F.sum(name).cast("double") for name in amounts}
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    summary = bought.groupBy("order_id").agg(
+        F.sum("lines").alias("item_count"),
+        F.count("is_known").alias("unique_products"),
+        *(F.zeroifnull(total).alias(f"total_{name}") for name, total in totals.items()),
+        add_amounts(F.sum("price"), F.sum("freight")).cast("double").alias("total_order_value"),
+        *(F.try_divide(total, F.sum(f"{name}_lines")).alias(f"average_{name}") for name, total in totals.items()),
+        line_mean(F.col("product_photos_qty")).alias("average_product_photos"),
+        line_mean(F.col("product_weight_g")).alias("average_product_weight_g"),
+        F.max("product_weight_g").alias("max_product_weight_g"),
+        line_mean(volume).alias("average_product_volume_cm3"),
+        line_mean(F.col("product_name_length")).alias("average_product_name_length"),
+        line_mean(F.col("product_description_length")).alias("average_product_description_length"),
+        _first_by_position(CATEGORY),
+    )
+    return _with_text(summary, products, CATEGORY, "product_category")
 
 
 def item_features(
@@ -94,30 +149,14 @@ def item_features(
         }
     )
     located = lookup(dated, customers.select("customer_id", "customer_state"), "customer_id")
-    lines = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id")
-    lines = lookup(lines, products.withColumn("known_product", F.col("product_id")), "product_id", how="left")
-    lines = lines.withColumn("product_id", F.col("known_product"))
-    # The order comes last, which leaves its lines side by side for the partial aggregation.
-    lines = lookup(lines, located.select("order_id", *context), "order_id")
-
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    summary = lines.groupBy("order_id").agg(
-        *(F.first(column).alias(column) for column in context),
-        *_basket_measures(),
-        _first_by_position("seller_state").alias("seller_state"),
-        _first_by_position(CATEGORY).alias("product_category"),
-        F.avg("product_photos_qty").alias("average_product_photos"),
-        F.avg("product_weight_g").alias("average_product_weight_g"),
-        F.max("product_weight_g").alias("max_product_weight_g"),
-        F.avg(volume).alias("average_product_volume_cm3"),
-        F.avg("product_name_length").alias("average_product_name_length"),
-        F.avg("product_description_length").alias("average_product_description_length"),
-        (F.count_if(F.col("seller_state") == F.col("customer_state")) / F.count("*")).alias("same_state_ratio"),
+    with_seller = lookup(items, sellers.select("seller_id"), "seller_id")
+    # Both halves have the same orders. Joining on the left lets Spark skip the products where they are not read.
+    summary = _seller_features(items, sellers, located.select("order_id", *context)).join(
+        _product_features(with_seller, products), "order_id", "left"
     )
     identity = ["order_id", "customer_id", "purchase_timestamp", "customer_state", "seller_state", "product_category"]
     return (
-        summary.fillna(0, ["total_price", "total_freight"])
-        .withColumn("freight_ratio", ratio_if_positive("total_freight", "total_price"))
+        summary.withColumn("freight_ratio", ratio_if_positive("total_freight", "total_price"))
         .withColumns(_purchase_calendar("purchase_timestamp"))
         .select(*identity, *ITEM_MEASURES, *LISTING_MEASURES, *order_columns)
     )
@@ -134,10 +173,20 @@ def payment_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(orders: DataFrame, features: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Replace missing features by their median over all the orders, and missing categories by a label."""
-    gaps = [feature for feature in features if feature not in NEVER_MISSING]
-    return fill_with_median(materialize(orders), gaps).withColumns({name: or_unknown(name) for name in categories})
+def with_payments(features: DataFrame, payments: DataFrame) -> DataFrame:
+    """Extend ``item_features`` with ``payment_features``, and with how the payments compare to the order's value."""
+    paid = features.join(payment_features(payments), "order_id", "left")
+    return paid.withColumn("payment_to_order_ratio", ratio_if_positive("total_payment_value", "total_order_value"))
+
+
+def feature_medians(orders: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
+    """The exact median over stored orders of each feature that can be missing."""
+    return exact_medians(orders, [feature for feature in features if feature not in NEVER_MISSING])
+
+
+def fill_gaps(orders: DataFrame, medians: Mapping[str, float | None], categories: Sequence[str]) -> DataFrame:
+    """Replace missing features by their median, and missing categories by a label."""
+    return fill_numbers(orders, medians).withColumns({name: or_unknown(name) for name in categories})
 
 
 def delivered_orders(
@@ -175,12 +224,8 @@ def reviewed_orders(features: DataFrame, payments: DataFrame, reviews: DataFrame
     """
     scored = reviews.where(F.col("review_score").isNotNull())
     scores = scored.groupBy("order_id").agg(F.mode("review_score", deterministic=True).alias("review_score"))
-    return (
-        features.join(scores, "order_id")
-        .join(payment_features(payments), "order_id", "left")
-        .withColumn("payment_to_order_ratio", ratio_if_positive("total_payment_value", "total_order_value"))
-        .select("order_id", "customer_id", "purchase_timestamp", *REVIEW_CATEGORIES, *REVIEW_FEATURES, "review_score")
-    )
+    columns = ["order_id", "customer_id", "purchase_timestamp", *REVIEW_CATEGORIES, *REVIEW_FEATURES, "review_score"]
+    return with_payments(features.join(scores, "order_id"), payments).select(*columns)
 
 
 def on_the_scale(reviewed: DataFrame) -> DataFrame:

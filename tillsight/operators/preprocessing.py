@@ -13,21 +13,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.errors import DataQualityError
 from tillsight.functions.categories import one_hot
 from tillsight.functions.numbers import TOLERANCE, finite_or_zero, snap_to_zero, varies
 from tillsight.operators.numbering import with_rank
-from tillsight.operators.quantiles import exact_medians
 
 TRAINING_SHARE = Fraction(4, 5)
-MAX_LEVELS = 10_000
 ONE_HOT_SUFFIX = "_onehot"
 
 
-def fill_with_median(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls by their column's exact median. The columns become doubles."""
-    medians = exact_medians(frame, columns)
-    return frame.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(medians[name])) for name in columns})
+def fill_numbers(frame: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+    """Replace nulls by a value for each column, such as its median. The columns become doubles."""
+    return frame.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(values[name])) for name in values})
 
 
 def with_standard_scores(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,12 +84,9 @@ def split_by_time(orders: DataFrame, share: Fraction = TRAINING_SHARE) -> DataFr
     )
 
 
-def category_levels(frame: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """The distinct values of each text column in code point order. Fails if they are too many to encode."""
-    cells = frame.select(*columns).unpivot([], None, "column", "level").dropna()
-    found = cells.distinct().limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise DataQualityError(f"The columns {list(columns)} have more than {max_levels} distinct values")
+def category_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The distinct values of each text column in code point order. They become part of every model."""
+    found = frame.select(*columns).unpivot([], None, "column", "level").dropna().distinct().collect()
     return {column: sorted(row.level for row in found if row.column == column) for column in columns}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import SECONDS_PER_DAY, month_columns, seconds_between
-from tillsight.functions.money import exact, exact_sum, rounded, rounded_mean, rounded_percentage, rounded_ratio
+from tillsight.functions.money import exact_sum, multiplied, rounded, rounded_mean, rounded_percentage, rounded_ratio
 from tillsight.operators.joins import lookup
 from tillsight.operators.numbering import top_rows
 from tillsight.operators.sales import amount_totals, order_totals, volume_totals
@@ -158,12 +158,11 @@ def category_reviews(lines: DataFrame, products: DataFrame, reviews: DataFrame,
     )
     totals = order_totals(_with_category(lines, products), CATEGORY)
     weighted = lookup(totals, per_order, "order_id", how="left")
-    weight = F.coalesce("reviews", F.lit(1)).cast("decimal(13,0)")
-    items = F.col("items")
+    weight, items = F.coalesce("reviews", F.lit(1)), F.col("items")
     groups = weighted.groupBy(CATEGORY).agg(
         F.sum(items * F.col("reviews")).alias("total_reviews"),
         rounded_ratio(F.sum(items * F.col("points")), F.sum(items * F.col("scores"))).alias("average_review_score"),
-        rounded(F.sum(exact("sales") * weight)).alias("total_sales"),
+        rounded(F.sum(multiplied(F.col("sales"), weight))).alias("total_sales"),
     )
     return _label_categories(_best_selling(groups.where(F.col("total_reviews") > 0), count, CATEGORY))
 

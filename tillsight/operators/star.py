@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import date_key
-from tillsight.functions.money import add_amounts, exact
+from tillsight.functions.money import line_total
 from tillsight.operators.cleaning import ORDER_TIMES
 from tillsight.operators.joins import lookup
 from tillsight.operators.numbering import with_row_number, with_surrogate_key
 from tillsight.sources.schemas import EXPORT_COLUMNS
-from tillsight.sources.scratch import materialize
 
 # Every star table with its primary key, which is also its first column.
 PRIMARY_KEYS = {
@@ -33,6 +32,15 @@ ORDER_ATTRIBUTES = ["customer_id", "order_status", *ORDER_TIMES, "delivery_days"
 REVIEW_COLUMNS = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
 LINE_KEY = ["order_id", "order_item_id"]
 LINE_IDS = ["customer_id", "product_id", "seller_id"]
+# What identifies the rows that a surrogate key numbers. Reviews have nothing of the kind.
+NATURAL_KEYS = {
+    "dim_customer": ["customer_id"],
+    "dim_product": ["product_id"],
+    "dim_seller": ["seller_id"],
+    "dim_order": ["order_id"],
+    "fact_sales": LINE_KEY,
+    "fact_payments": ["order_id", "payment_sequential"],
+}
 
 
 def or_unknown(column: str) -> Column:
@@ -54,24 +62,28 @@ def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame
     )
 
 
+def _numbered(rows: DataFrame, table: str) -> DataFrame:
+    return with_surrogate_key(rows, PRIMARY_KEYS[table], NATURAL_KEYS[table])
+
+
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per checkout identity. Identities of the same person stay apart."""
-    return with_surrogate_key(customers.select(*EXPORT_COLUMNS["raw_customers"]), "customer_key", ["customer_id"])
+    return _numbered(customers.select(*EXPORT_COLUMNS["raw_customers"]), "dim_customer")
 
 
 def dim_product(translated_products: DataFrame) -> DataFrame:
     """One row per product, sold or not."""
-    return with_surrogate_key(translated_products, "product_key", ["product_id"])
+    return _numbered(translated_products, "dim_product")
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
     """One row per seller, with or without sales."""
-    return with_surrogate_key(sellers.select(*EXPORT_COLUMNS["raw_sellers"]), "seller_key", ["seller_id"])
+    return _numbered(sellers.select(*EXPORT_COLUMNS["raw_sellers"]), "dim_seller")
 
 
 def dim_order(orders: DataFrame) -> DataFrame:
     """One row per order of any status, with its lifecycle times."""
-    return with_surrogate_key(orders.select("order_id", *ORDER_ATTRIBUTES), "order_key", ["order_id"])
+    return _numbered(orders.select("order_id", *ORDER_ATTRIBUTES), "dim_order")
 
 
 def dim_date(orders: DataFrame) -> DataFrame:
@@ -97,14 +109,17 @@ def sales_measures() -> list[Column]:
         date_key("order_date").alias("order_date_key"),
         F.col("price"),
         F.col("freight_value"),
-        add_amounts(exact("price"), exact("freight_value")).cast("double").alias("total_item_value"),
+        line_total("price", "freight_value").alias("total_item_value"),
     ]
 
 
 def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per sales line with the keys of the three dimensions. Ids that they lack become null."""
+    """One row per sales line with the keys of the three dimensions. Ids that they lack become null.
+
+    Numbering reads the lines twice, so store them first if ``sales_key`` will be read.
+    """
     keys = [PRIMARY_KEYS[dimension] for dimension in SALES_DIMENSIONS]
-    fact = with_surrogate_key(lines, "sales_key", LINE_KEY)
+    fact = _numbered(lines, "fact_sales")
     for dimension, natural_id, key in zip((customers, products, sellers), LINE_IDS, keys):
         fact = lookup(fact, dimension.select(natural_id, key), natural_id, how="left")
         fact = fact.withColumn(natural_id, F.when(F.col(key).isNotNull(), F.col(natural_id)))
@@ -113,30 +128,9 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame, sell
 
 def fact_payments(payments: DataFrame) -> DataFrame:
     """One row per payment, whether or not its order exists."""
-    columns = payments.select(*EXPORT_COLUMNS["raw_payments"])
-    return with_surrogate_key(columns, "payment_key", ["order_id", "payment_sequential"])
+    return _numbered(payments.select(*EXPORT_COLUMNS["raw_payments"]), "fact_payments")
 
 
 def fact_reviews(reviews: DataFrame) -> DataFrame:
     """Every review without its comment. Repeated rows stay and get keys of their own."""
     return with_row_number(reviews.select(*REVIEW_COLUMNS), "review_key")
-
-
-def merge_orders(dimension: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order dimension after taking in newer clean orders, with a ``change_type`` per row.
-
-    Stored orders keep their keys, also those that the newer export omits. New ones get the next keys.
-    """
-    stored = dimension.select("order_id", "order_key", F.struct(*ORDER_ATTRIBUTES).alias("old"))
-    current = orders.select("order_id", F.struct(*ORDER_ATTRIBUTES).alias("new"))
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = materialize(
-        stored.join(current, "order_id", "full")
-        .select("order_key", "order_id", F.coalesce(new, old).alias("latest"), change.alias("change_type"))
-        .select("order_key", "order_id", "latest.*", "change_type")
-    )
-    last_key = dimension.agg(F.max("order_key")).first()[0] or 0
-    is_new = F.col("order_key").isNull()
-    inserted = with_surrogate_key(merged.where(is_new).drop("order_key"), "order_key", ["order_id"], after=last_key)
-    return merged.where(~is_new).unionByName(inserted)

@@ -9,11 +9,19 @@ from tillsight.ml.base import Learner
 from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.forest import ForestClassifier, ForestRegressor
 from tillsight.ml.storage import load_model
-from tillsight.operators import delivery, metrics, orders, quality, statistics
+from tillsight.operators import delivery, metrics, quality, statistics
 from tillsight.operators.joins import union_named
 from tillsight.operators.orders import DELIVERY_CATEGORIES, DELIVERY_FEATURES
 from tillsight.operators.quantiles import exact_median
-from tillsight.plans.modeling import MODEL_FOLDER, Split, fit_and_store, read_split, split_labels, write_split
+from tillsight.plans.modeling import (
+    MODEL_FOLDER,
+    Split,
+    fill_and_store_medians,
+    fit_and_store,
+    read_split,
+    split_labels,
+    write_split,
+)
 from tillsight.plans.order_features import delivered_orders
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
@@ -31,17 +39,19 @@ DEFAULT_THRESHOLD = 0.5
 FINAL_THRESHOLD = 0.61
 
 
-def delivery_promise_accuracy(spark: SparkSession, source: str) -> DataFrame:
+@stage
+def delivery_promise_accuracy(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """How well the promised delivery time predicts the actual one, per customer state."""
     warehouse = open_warehouse(spark, source)
-    return delivery.promise_accuracy(warehouse.orders, warehouse.customers)
+    return run.write("delivery_promise_accuracy", delivery.promise_accuracy(warehouse.orders, warehouse.customers))
 
 
 @stage
 def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per delivered order with its features, duration and late flag. A summary is stored beside it."""
     delivered = delivered_orders(open_warehouse(spark, source))
-    dataset = run.write("delivery_dataset", orders.fill_gaps(delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES))
+    filled = fill_and_store_medians(run, "delivery", delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES)
+    dataset = run.write("delivery_dataset", filled)
     summary = statistics.dataset_summary(
         dataset,
         F.avg(DURATION).alias("mean_delivery_days"),
@@ -145,13 +155,23 @@ def late_delivery_boosting(spark: SparkSession, source: str, run: Run) -> DataFr
 
 @stage
 def late_delivery_results(spark: SparkSession, source: str, run: Run) -> DataFrame:
-    """The test results of both late-delivery classifiers, one row per model and threshold."""
+    """The test results of both late-delivery classifiers, and of the forest at its final threshold."""
     run.all(source, late_delivery_forest, late_delivery_boosting)
+    forest, is_final = run.read("late_delivery_forest_metrics"), F.col("threshold") == FINAL_THRESHOLD
     results = {
-        "random_forest": run.read("late_delivery_forest_metrics"),
+        "random_forest": forest.where(~is_final),
         "gradient_boosting": run.read("late_delivery_boosting_metrics"),
+        "random_forest_final": forest.where(is_final),
     }
-    return run.write("late_delivery_results", union_named(results, "model"))
+    combined = union_named(results, "model").withColumnRenamed("row_count", "test_orders")
+    return run.write("late_delivery_results", combined)
+
+
+@stage
+def late_delivery_class_report(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """Support, precision, recall and F1 of on-time and of late orders, for each late-delivery classifier."""
+    results = late_delivery_results(spark, source, run)
+    return run.write("late_delivery_class_report", metrics.binary_class_report(results, IS_LATE, "model", "threshold"))
 
 
 @stage

@@ -2,8 +2,8 @@
 WITH categories AS (
     SELECT
         product.product_category_name_english AS name,
-        SUM(CAST(sale.price AS DECIMAL(24, 9))) AS sales,
-        SUM(CAST(sale.freight_value AS DECIMAL(24, 9))) AS freight,
+        SUM(CAST(sale.price AS DECIMAL(37, 12))) AS sales,
+        SUM(CAST(sale.freight_value AS DECIMAL(37, 12))) AS freight,
         COUNT(*) AS total_items,
         COUNT(DISTINCT sale.order_id) AS total_orders
     FROM fact_sales AS sale

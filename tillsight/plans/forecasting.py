@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillsight.errors import DataQualityError
 from tillsight.functions.numbers import is_finite
 from tillsight.ml.base import Features, Learner, Problem
-from tillsight.ml.boosting import BoostedRegressor
 from tillsight.ml.forest import ForestRegressor
+from tillsight.ml.squared_boosting import SquaredBoosting
 from tillsight.operators import metrics, statistics, timeseries
 from tillsight.operators.joins import side_by_side, union_all
 from tillsight.operators.timeseries import NAIVE_MODEL
@@ -23,8 +23,8 @@ from tillsight.warehouse import open_warehouse
 
 TEST_MONTHS = 5
 MIN_TRAINING_MONTHS = 10
-FOREST = ForestRegressor(trees=300, max_depth=6, min_leaf_rows=2)
-BOOSTING = BoostedRegressor(iterations=100, learning_rate=0.05, max_depth=2, min_leaf_rows=2)
+FOREST = ForestRegressor(trees=300, max_depth=6, min_leaf_rows=2, features_per_split="all")
+BOOSTING = SquaredBoosting(iterations=100, learning_rate=0.05, max_depth=2, min_leaf_rows=2)
 FOREST_MODEL = "Random Forest"
 FORECASTERS = {"Gradient Boosting": BOOSTING, FOREST_MODEL: FOREST}
 FORECAST_COLUMNS = ["date", "actual_sales", "predicted_sales", "error", "absolute_error"]
@@ -53,9 +53,10 @@ def monthly_sales_statistics(spark: SparkSession, source: str, run: Run) -> Data
     return run.write("monthly_sales_statistics", described.join(correlations, "measure", "left"))
 
 
-def missing_sales_months(spark: SparkSession, source: str) -> DataFrame:
+@stage
+def missing_sales_months(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Calendar months without any sales line, between the first and the last month that have some."""
-    return timeseries.missing_months(timeseries.monthly_series(open_warehouse(spark, source).order_totals))
+    return run.write("missing_sales_months", timeseries.missing_months(_sales_series(spark, source, run)))
 
 
 @stage
@@ -77,11 +78,20 @@ def sales_features_anomaly_aware(spark: SparkSession, source: str, run: Run) ->
     return run.write("sales_features_anomaly_aware", timeseries.with_anomaly_verdict(features, anomalies))
 
 
-def seller_sales_anomalies(spark: SparkSession, source: str) -> DataFrame:
+@stage
+def sales_anomaly_type_counts(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """The number of months in the forecasting feature table for each type of anomaly, normal ones included."""
+    types = sales_features_anomaly_aware(spark, source, run).groupBy("anomaly_type")
+    return run.write("sales_anomaly_type_counts", types.agg(F.count("*").alias("month_count")))
+
+
+@stage
+def seller_sales_anomalies(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The monthly anomaly rules applied to each seller's own series. An infinite change is shown as null."""
     warehouse = open_warehouse(spark, source)
     judged = timeseries.sales_anomalies(timeseries.seller_series(warehouse.lines, warehouse.sellers), ["seller_id"])
-    return judged.withColumn("sales_change_pct", F.when(is_finite("sales_change_pct"), F.col("sales_change_pct")))
+    change = F.when(is_finite("sales_change_pct"), F.col("sales_change_pct"))
+    return run.write("seller_sales_anomalies", judged.withColumn("sales_change_pct", change))
 
 
 @stage

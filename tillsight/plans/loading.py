@@ -11,11 +11,12 @@ from tillsight.operators import cleaning, quality, star
 from tillsight.operators.joins import union_all, union_named
 from tillsight.operators.quality import Relationship
 from tillsight.plans.stages import Run, stage
-from tillsight.session import map_concurrently
+from tillsight.session import map_concurrently, run_concurrently
 from tillsight.sources import catalog, csv_files, files
 from tillsight.sources.exports import read_as_delivered, read_export
 from tillsight.sources.literals import small_table
 from tillsight.sources.schemas import EXPORT_COLUMNS
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.warehouse import ExportWarehouse, holds_star_schema
 
@@ -24,6 +25,7 @@ CLEAN_ZONE = "clean"
 STAR_ZONE = "star"
 NAMESPACE_SETTING = "spark.tillsight.namespace"
 DEFAULT_NAMESPACE = "tillsight"
+SINGLE_LINE_SETTING = "spark.tillsight.singleLineExports"
 
 RAW_RELATIONSHIPS = [
     Relationship("raw_orders", "customer_id", "raw_customers", "customer_id"),
@@ -50,12 +52,17 @@ def _size(name: str, table: DataFrame, *measures: Column) -> DataFrame:
 
 @stage
 def ingest_raw_files(spark: SparkSession, landing: str, run: Run) -> DataFrame:
-    """Copy every CSV data set of a landing folder to the processed zone, unchanged, and report its size."""
+    """Copy every CSV data set of a landing folder to the processed zone, unchanged, and report its size.
+
+    The setting ``spark.tillsight.singleLineExports`` lists, with commas, the data sets whose fields never
+    hold a line break. Several tasks can then share each of their files.
+    """
     data_sets = csv_files.find_data_sets(spark, landing)
+    single_line = {name.strip() for name in spark.conf.get(SINGLE_LINE_SETTING, "").split(",")}
     processed = run.zone(PROCESSED_ZONE)
 
     def copy(name: str) -> DataFrame:
-        table = processed.write(name, csv_files.read_data_set(spark, name, data_sets[name]))
+        table = processed.write(name, csv_files.read_data_set(spark, name, data_sets[name], name in single_line))
         return _size(name, table, F.lit(len(table.columns)).alias("column_count"))
 
     return run.write("ingest_raw_files", union_all(map_concurrently(spark, copy, data_sets)))
@@ -102,8 +109,12 @@ def build_star_schema(spark: SparkSession, source: str, run: Run) -> DataFrame:
         lambda name: clean_zone.read(name) if name in cleaning.PARSERS else read_export(spark, source, name)
     )
     independent = [name for name in star.PRIMARY_KEYS if name != "fact_sales"]
-    map_concurrently(spark, lambda name: star_zone.write(name, warehouse.star_table(name)), independent)
-    star_zone.write("fact_sales", star.fact_sales(warehouse.lines, *map(star_zone.read, star.SALES_DIMENSIONS)))
+    lines, _ = run_concurrently(
+        spark,
+        lambda: materialize(warehouse.lines),
+        lambda: map_concurrently(spark, lambda name: star_zone.write(name, warehouse.star_table(name)), independent),
+    )
+    star_zone.write("fact_sales", star.fact_sales(lines, *map(star_zone.read, star.SALES_DIMENSIONS)))
 
     def size(name: str) -> DataFrame:
         key = F.col(star.PRIMARY_KEYS[name]).cast("bigint")
@@ -145,9 +156,9 @@ def validate_warehouse(spark: SparkSession, source: str, run: Run) -> DataFrame:
 
 @stage
 def load_warehouse(spark: SparkSession, source: str, run: Run) -> DataFrame:
-    """Put the star tables into the catalog, replacing older ones, and list what their namespace holds."""
+    """Copy the star tables into the catalog, replacing older ones, and list what their namespace holds."""
     namespace = spark.conf.get(NAMESPACE_SETTING, DEFAULT_NAMESPACE)
     location = files.absolute(spark, run.path("catalog"))
-    catalog.register_tables(star_schema(spark, source, run), list(star.PRIMARY_KEYS), namespace, location)
+    catalog.load_tables(star_schema(spark, source, run), list(star.PRIMARY_KEYS), namespace, location)
     sizes = (_size(name, spark.table(f"{namespace}.{name}")) for name in catalog.list_tables(spark, namespace))
     return run.write("load_warehouse", union_all(sizes))

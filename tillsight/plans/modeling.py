@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tillsight.ml.base import Features, Learner, Model, Problem
 from tillsight.operators import preprocessing, statistics
+from tillsight.operators.orders import feature_medians, fill_gaps
 from tillsight.plans.stages import Run
 from tillsight.session import run_concurrently
+from tillsight.sources import files
 from tillsight.sources.scratch import materialize
 
 MODEL_FOLDER = "models"
@@ -39,6 +42,21 @@ class Split(NamedTuple):
         return Problem(self.features, label, ["order_id"])
 
 
+def fill_and_store_medians(
+    run: Run, name: str, orders: DataFrame, features: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """Fill the gaps of a dataset, and keep its medians beside the models so that new orders are filled alike."""
+    orders = materialize(orders)
+    medians = feature_medians(orders, features)
+    files.write_text(run.spark, run.path(MODEL_FOLDER, f"{name}_medians.json"), json.dumps(medians))
+    return fill_gaps(orders, medians, categories)
+
+
+def read_medians(run: Run, name: str) -> dict[str, float | None]:
+    """The medians that ``fill_and_store_medians`` kept."""
+    return json.loads(files.read_text(run.spark, run.path(MODEL_FOLDER, f"{name}_medians.json")))
+
+
 def write_split(run: Run, name: str, dataset: DataFrame, categories: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Store a dataset as ``<name>_train`` and ``<name>_test``, and return which order went where.
 

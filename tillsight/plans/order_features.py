@@ -23,6 +23,13 @@ def reviewed_orders(warehouse: Warehouse) -> DataFrame:
     return orders.reviewed_orders(features, warehouse.payments, warehouse.reviews)
 
 
+def undelivered_orders(warehouse: Warehouse) -> DataFrame:
+    """The orders that have not arrived, whatever their status, with all features, before gaps are filled."""
+    items, all_orders, *dimensions = _line_sources(warehouse)
+    waiting = all_orders.where("order_delivered_customer_date IS NULL")
+    return orders.with_payments(orders.item_features(items, waiting, *dimensions, ["order_status"]), warehouse.payments)
+
+
 def order_item_features(spark: SparkSession, source: str) -> DataFrame:
     """Each order's lines summed up with customer, seller and product attributes, as known at purchase."""
     return orders.item_features(*_line_sources(open_warehouse(spark, source)))

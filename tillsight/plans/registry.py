@@ -18,15 +18,18 @@ from tillsight.plans import (
     refresh,
     reports,
     satisfaction,
+    scoring,
     segmentation,
     serving,
     tables,
+    updating,
 )
 
 JOB_MODULES = [
     refresh,
     loading,
     tables,
+    updating,
     serving,
     reports,
     forecasting,
@@ -34,6 +37,7 @@ JOB_MODULES = [
     order_features,
     delivery,
     satisfaction,
+    scoring,
     anomalies,
     recommendations,
     insights,

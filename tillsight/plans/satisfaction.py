@@ -12,7 +12,7 @@ from tillsight.operators import metrics, orders, quality, satisfaction, statisti
 from tillsight.operators.joins import side_by_side, union_named
 from tillsight.operators.orders import REVIEW_CATEGORIES, REVIEW_FEATURES
 from tillsight.plans.delivery import delivery_train_test
-from tillsight.plans.modeling import Split, fit_and_store, read_split, split_labels, write_split
+from tillsight.plans.modeling import Split, fill_and_store_medians, fit_and_store, read_split, split_labels, write_split
 from tillsight.plans.order_features import reviewed_orders
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
@@ -36,7 +36,7 @@ def review_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per reviewed order with its features and one score. Summaries are stored beside it."""
     reviewed = reviewed_orders(open_warehouse(spark, source))
     # Orders whose score is off the scale still take part in the medians.
-    filled = orders.fill_gaps(reviewed, REVIEW_FEATURES, REVIEW_CATEGORIES)
+    filled = fill_and_store_medians(run, "review", reviewed, REVIEW_FEATURES, REVIEW_CATEGORIES)
     dataset = run.write("review_dataset", orders.on_the_scale(filled))
     quality.require_unique(dataset, "order_id")
     run.write_all(
@@ -111,6 +111,13 @@ def review_score_forest(spark: SparkSession, source: str, run: Run) -> DataFrame
     return predictions
 
 
+@stage
+def review_feature_importance(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """The features of the final review model, ranked by their share of its impurity reduction."""
+    was_trained = not review_score_forest(spark, source, run).isEmpty()
+    return run.write("review_feature_importance", run.read("review_score_forest_importance").where(F.lit(was_trained)))
+
+
 @stage
 def review_score_boosting(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """Scores of the test orders as predicted by class-balanced multi-class boosted trees."""

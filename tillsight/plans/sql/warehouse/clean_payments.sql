@@ -7,8 +7,8 @@ FROM (
         payment_sequential,
         payment_type,
         CASE WHEN regexp_full_match(payment_installments, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            THEN TRY_CAST(payment_installments AS DECIMAL(24, 9)) END AS payment_installments,
+            THEN TRY_CAST(payment_installments AS DECIMAL(37, 12)) END AS payment_installments,
         CASE WHEN regexp_full_match(payment_value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            THEN TRY_CAST(payment_value AS DECIMAL(24, 9)) END AS payment_value
+            THEN TRY_CAST(payment_value AS DECIMAL(37, 12)) END AS payment_value
     FROM (SELECT DISTINCT * FROM raw_payments)
 )

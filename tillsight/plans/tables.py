@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import MissingInputError
-from tillsight.operators import star
+from tillsight.operators import merging, star
 from tillsight.operators.cleaning import clean_by_key
 from tillsight.sources.exports import read_export
 from tillsight.sources.versions import VersionedTable
@@ -44,7 +44,7 @@ def dim_order(spark: SparkSession, source: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source: str) -> DataFrame:
     """The sales fact: one row per order line with dimension keys and amounts."""
-    return open_warehouse(spark, source).star_table("fact_sales")
+    return open_warehouse(spark, source).whole_sales_fact()
 
 
 def fact_payments(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +67,7 @@ def upsert_dim_order(spark: SparkSession, source: str, output: str) -> DataFrame
         raise MissingInputError("An upsert needs the output folder that holds the order dimension")
     table = VersionedTable(spark, output)
     orders = open_warehouse(spark, source).orders
-    stored = table.latest() if table.versions() else star.dim_order(orders.limit(0))
-    merged = star.merge_orders(stored, orders)
-    table.publish(merged.drop("change_type"))
+    stored = star.dim_order(orders.limit(0)) if table.latest_version() is None else table.latest()
+    merged = merging.merge_numbered(stored, orders, star.NATURAL_KEYS["dim_order"])
+    table.publish(merged.drop(merging.CHANGE))
     return merged

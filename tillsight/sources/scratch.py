@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the session names for checkpoints. A local session without one uses its SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    folder = files.join(spark.conf.get("spark.sql.warehouse.dir"), f"tillsight-checkpoints-{uuid.uuid4().hex}")
+    files.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -30,14 +32,28 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"tillsight-{label}-{uuid.uuid4().hex}")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep its partitions and row order, in a checkpoint in the shared folder."""
-    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have Spark write its checkpoints to the shared folder."""
+    context, folder = spark.sparkContext, shared_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep its partitions and row order, in a checkpoint in the shared folder."""
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost partitions are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a scratch table that lasts until the application ends.
 

@@ -27,10 +27,11 @@ class VersionedTable:
         """Whether that version is complete."""
         return files.is_complete(self.spark, self.path(version))
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete versions, ascending."""
+    def latest_version(self) -> int | None:
+        """The number of the latest complete version, if there is one."""
         names = (entry.name for entry in files.entries(self.spark, self.folder))
-        return sorted(filter(self.has, (int(name.removeprefix(PREFIX)) for name in names if name.startswith(PREFIX))))
+        numbers = sorted((int(name.removeprefix(PREFIX)) for name in names if name.startswith(PREFIX)), reverse=True)
+        return next(filter(self.has, numbers), None)
 
     def write(self, version: int, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a version, replacing what an interrupted attempt at it left behind."""
@@ -39,11 +40,15 @@ class VersionedTable:
 
     def publish(self, frame: DataFrame) -> None:
         """Write the version after the latest one."""
-        self.write(max(self.versions(), default=-1) + 1, frame)
+        latest = self.latest_version()
+        self.write(0 if latest is None else latest + 1, frame)
+
+    def read(self, version: int | None) -> DataFrame:
+        """One version, which must be complete."""
+        if version is None or not self.has(version):
+            raise MissingInputError(f"A complete version is missing in {self.folder}")
+        return self.spark.read.parquet(self.path(version))
 
     def latest(self) -> DataFrame:
         """The latest complete version."""
-        versions = self.versions()
-        if not versions:
-            raise MissingInputError(f"No complete version in {self.folder}")
-        return self.spark.read.parquet(self.path(versions[-1]))
+        return self.read(self.latest_version())

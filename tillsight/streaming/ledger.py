@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.errors import MissingInputError
+from tillsight.operators.joins import matching, union_all
+from tillsight.sources import files
 from tillsight.sources.literals import small_table
 from tillsight.sources.versions import VersionedTable
 
 MONTH = "purchase_month"
 UNDATED = 0
+FAN_IN = 16
+LEVELS = 6
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -20,38 +27,79 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(UNDATED)))
 
 
+class _Segment(NamedTuple):
+    """The rows of ``FAN_IN ** level`` batches, the ``number``-th such run from batch 0."""
+
+    level: int
+    number: int
+
+    @property
+    def stop(self) -> int:
+        return (self.number + 1) * FAN_IN**self.level
+
+
 class Ledger:
     """Rows filed by batch and purchase month.
 
     A watermark would let late copies through, and stream state without one would keep every key forever.
     The table itself is the memory instead. A copy falls into the same month as its original, so a batch
     is compared only with the keys of the months that it touches.
+
+    Every ``FAN_IN`` segments of a level are merged into one of the next, so the folders to read grow with
+    the logarithm of the batches. A merged segment counts once it is complete, and from then on its parts are
+    never read again. They are left in place and may be removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._spark, self._schema = spark, schema
-        self._batches = VersionedTable(spark, folder)
-        self._stored = set(self._batches.versions())
+        folders = [folder, *(files.join(folder, f"merged-{level}") for level in range(1, LEVELS))]
+        self._levels = [VersionedTable(spark, path) for path in folders]
+        self._segments: list[_Segment] = []
+        for level in reversed(range(LEVELS)):
+            while self._levels[level].has(number := self._batch_count() // FAN_IN**level):
+                self._segments.append(_Segment(level, number))
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored completely. After a restart, Spark may deliver such a batch again."""
-        return batch_id in self._stored
+        return batch_id < self._batch_count()
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch's new rows. They become visible all at once."""
-        self._batches.write(batch_id, rows.hint("rebalance", MONTH), partition_by=[MONTH])
-        self._stored.add(batch_id)
-
-    def read(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
-        """The rows of all stored batches, or of the wanted ones."""
-        paths = [self._batches.path(batch_id) for batch_id in sorted(self._stored) if wanted(batch_id)]
-        if not paths:
-            return small_table(self._spark, [], self._schema.toDDL())
-        reader = self._spark.read.schema(self._schema).option("basePath", self._batches.folder)
-        return reader.parquet(*paths).select(*self._schema.names)
+        """Store the next batch's new rows, which become visible all at once. Earlier batches are merged first."""
+        if batch_id != self._batch_count():
+            raise MissingInputError(f"{self._levels[0].folder} lacks batch {self._batch_count()}")
+        while len(parts := self._segments[-FAN_IN:]) == FAN_IN and parts[0].level == parts[-1].level < LEVELS - 1:
+            merged = _Segment(parts[0].level + 1, parts[0].number // FAN_IN)
+            self._segments[-FAN_IN:] = [self._write(merged, self._read(parts))]
+        self._segments.append(self._write(_Segment(0, batch_id), rows))
+
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        return self._read(self._segments)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self._read(self._segments[-1:])
 
     def unseen(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows whose key no earlier batch stored. They are read twice, so they should be cached or stored."""
-        months = [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
-        earlier = self.read(lambda other: other < batch_id).where(F.col(MONTH).isin(months))
-        return rows.join(earlier.select(*key).distinct(), list(key), "left_anti")
+        """The rows whose key no earlier batch stored. They are read often, so they should be cached or stored."""
+        earlier = [segment for segment in self._segments if segment.stop <= batch_id]
+        if not earlier:
+            return rows
+        per_month = dict(rows.groupBy(MONTH).count().collect())
+        stored = self._read(earlier).where(F.col(MONTH).isin(list(per_month))).select(*key)
+        return rows.join(matching(stored, rows.select(*key), sum(per_month.values())), list(key), "left_anti")
+
+    def _batch_count(self) -> int:
+        return self._segments[-1].stop if self._segments else 0
+
+    def _write(self, segment: _Segment, rows: DataFrame) -> _Segment:
+        self._levels[segment.level].write(segment.number, rows.hint("rebalance", MONTH), partition_by=[MONTH])
+        return segment
+
+    def _read(self, segments: Sequence[_Segment]) -> DataFrame:
+        parts = []
+        for level, members in groupby(segments, lambda segment: segment.level):
+            table = self._levels[level]
+            reader = self._spark.read.schema(self._schema).option("basePath", table.folder)
+            parts.append(reader.parquet(*(table.path(number) for _, number in members)).select(*self._schema.names))
+        return union_all(parts) if parts else small_table(self._spark, [], self._schema.toDDL())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillsight.operators.cleaning import clean_by_key
 from tillsight.sources import files
-from tillsight.streaming.batches import cached, process_available
+from tillsight.sources.scratch import cached
+from tillsight.streaming.batches import process_available
 from tillsight.streaming.ledger import MONTH, Ledger, with_month
 
 

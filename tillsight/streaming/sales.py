@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_columns
 from tillsight.functions.money import rounded
 from tillsight.operators import sales, star
 from tillsight.operators.cleaning import clean_by_key
+from tillsight.operators.joins import matching
 from tillsight.operators.numbering import with_surrogate_key
 from tillsight.sources import files
 from tillsight.sources.literals import small_table
+from tillsight.sources.scratch import cached
 from tillsight.sources.versions import VersionedTable
-from tillsight.streaming.batches import cached, process_available
+from tillsight.streaming.batches import process_available
 from tillsight.streaming.ledger import MONTH, UNDATED, Ledger, with_month
 from tillsight.warehouse import Warehouse
 
-RUNNING_TOTALS = f"{MONTH} int, sales decimal(38,9), freight decimal(38,9), items bigint, orders bigint"
+RUNNING_TOTALS = f"{MONTH} int, sales decimal(38,12), freight decimal(38,12), items bigint, orders bigint"
 
 
 def _order_context(warehouse: Warehouse) -> DataFrame:
@@ -28,6 +30,11 @@ def _lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return with_month(sales.sales_lines(clean_by_key(items, "raw_order_items"), orders))
 
 
+def _orders_of(batch: DataFrame, orders: DataFrame) -> DataFrame:
+    """Only the orders that a batch of items names, so that joining it does not shuffle all the others."""
+    return matching(orders, batch.select("order_id"), batch.count())
+
+
 def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
     """Add the new lines of a stream of raw order items to the sales fact in ``folder``, and return the fact.
 
@@ -47,7 +54,8 @@ def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> Data
     def load(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_key
         if not ledger.has(batch_id):
-            with cached(_lines(batch, orders)) as lines, cached(ledger.unseen(lines, star.LINE_KEY, batch_id)) as new:
+            arrived = _lines(batch, _orders_of(batch, orders))
+            with cached(arrived) as lines, cached(ledger.unseen(lines, star.LINE_KEY, batch_id)) as new:
                 ledger.add(batch_id, facts(with_surrogate_key(new, "sales_key", star.LINE_KEY, after=last_key)))
                 last_key += new.count()
 
@@ -57,7 +65,7 @@ def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> Data
 
 def _additions(ledger: Ledger, batch_id: int) -> DataFrame:
     """What a stored batch adds to the running totals. An order counts in the first batch with a line of it."""
-    totals = sales.order_totals(ledger.read(lambda other: other == batch_id), MONTH)
+    totals = sales.order_totals(ledger.read_latest(), MONTH)
     new_orders = ledger.unseen(totals, ["order_id"], batch_id).select(MONTH, F.lit(1).alias("orders"))
     return totals.select(MONTH, "sales", "freight", "items").unionByName(new_orders, allowMissingColumns=True)
 
@@ -66,13 +74,14 @@ def _monthly_totals(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, files.join(folder, "monthly_totals"))
 
 
-def _running_totals(months: VersionedTable) -> DataFrame:
-    return months.latest() if months.versions() else small_table(months.spark, [], RUNNING_TOTALS)
+def _running_totals(months: VersionedTable, version: int | None) -> DataFrame:
+    return small_table(months.spark, [], RUNNING_TOTALS) if version is None else months.read(version)
 
 
 def read_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report as of the last batch that ``load_monthly_sales`` finished, even while it runs."""
-    running = _running_totals(_monthly_totals(spark, folder))
+    versions = _monthly_totals(spark, folder)
+    running = _running_totals(versions, versions.latest_version())
     first_day = F.make_date((F.col(MONTH) / 100).cast("int"), F.col(MONTH) % 100, F.lit(1))
     amounts = (rounded(total).alias(name) for name, total in sales.amount_totals().items())
     months = running.groupBy(*(column.alias(name) for name, column in month_columns(first_day).items()))
@@ -88,19 +97,20 @@ def load_monthly_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> D
     """
     spark, orders = items.sparkSession, warehouse.reusable(_order_context(warehouse))
 
-    def dated_lines(batch: DataFrame) -> DataFrame:
-        lines = _lines(batch, orders).where(F.col(MONTH) != UNDATED)
+    def dated_lines(batch: DataFrame, its_orders: DataFrame) -> DataFrame:
+        lines = _lines(batch, its_orders).where(F.col(MONTH) != UNDATED)
         return lines.select(*star.LINE_KEY, "price", "freight_value", MONTH)
 
-    ledger = Ledger(spark, files.join(folder, "lines"), dated_lines(items).schema)
+    ledger = Ledger(spark, files.join(folder, "lines"), dated_lines(items, orders).schema)
     months = _monthly_totals(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if not ledger.has(batch_id):
-            with cached(dated_lines(batch)) as lines:
+            with cached(dated_lines(batch, _orders_of(batch, orders))) as lines:
                 ledger.add(batch_id, ledger.unseen(lines, star.LINE_KEY, batch_id))
         if not months.has(batch_id):
-            parts = _running_totals(months).unionByName(_additions(ledger, batch_id))
+            parts = _running_totals(months, batch_id - 1 if batch_id else None)
+            parts = parts.unionByName(_additions(ledger, batch_id))
             sums = (F.sum(name).alias(name) for name in parts.drop(MONTH).columns)
             months.write(batch_id, parts.groupBy(MONTH).agg(*sums))
 

@@ -51,6 +51,10 @@ class Warehouse(ABC):
     def star_table(self, name: str) -> DataFrame:
         """One of the eight star tables, with its surrogate keys."""
 
+    def whole_sales_fact(self) -> DataFrame:
+        """The sales fact for a reader of all its columns, who gains nothing from keeping it lazy."""
+        return self.star_table("fact_sales")
+
 
 class ExportWarehouse(Warehouse):
     """Views over clean exports. Surrogate keys are computed only when a star table is asked for."""
@@ -100,6 +104,9 @@ class ExportWarehouse(Warehouse):
         }
         return builders[name]()
 
+    def whole_sales_fact(self) -> DataFrame:
+        return star.fact_sales(materialize(self.lines), *map(self.star_table, star.SALES_DIMENSIONS))
+
 
 class StarWarehouse(Warehouse):
     """Views over a stored star schema, in which cleaning and id checks are already done."""
