@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Workers must do without the package, so they may not find it in the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
