@@ -16,8 +16,6 @@ from typing import BinaryIO
 
 import numpy as np
 
-from tillsight.errors import DataQualityError
-
 LENGTH_BYTES, CHECKSUM_BYTES = 8, 4
 HEADER_BYTES = LENGTH_BYTES + CHECKSUM_BYTES
 PAYLOAD_HEAD = "<qB"
@@ -25,7 +23,7 @@ PAYLOAD_HEAD = "<qB"
 MASK_ROTATION, MASK_OFFSET = 15, 0xA282EAD8
 
 
-class CorruptRecordError(DataQualityError):
+class CorruptRecordError(ValueError):
     """A record is cut short, fails a checksum, or is not the one that its index names."""
 
 
