@@ -43,7 +43,7 @@ def test_segmentations_are_the_best_distinct_ones_and_decode_exactly(spark, voca
     for row, text in zip(by_id(listed), texts, strict=True):
         reported = [row["score"], *(alternative["score"] for alternative in row["alternatives"])]
         assert reported == best_scores(text, scores, n_best)
-        assert len(set(map(tuple, row["paths"]))) == len(reported)
+        assert len(set(map(tuple, row["paths"]))) == len(reported) and row["round_trip"]
         if not any(map(model.is_byte, row["ids"])):
             assert [sum(map(model.get_score, ids)) for ids in row["paths"]] == reported
     decoded = decode_pieces(listed.select("doc_id", F.explode("paths").alias("ids")), vocabulary)

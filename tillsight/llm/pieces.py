@@ -32,11 +32,12 @@ ALTERNATIVES = "array<struct<score: double, edits: array<struct<start: int, end:
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
-    """``(doc_id, ids, score, alternatives)`` for every row: its best segmentation and the ``n_best - 1`` next.
+    """``(doc_id, ids, score, alternatives, round_trip)`` for every row: its ``n_best`` best segmentations.
 
     Runners-up differ from the best in a word or two, so each is stored as its score and its edits; see
     ``alternative_ids``. A text that can be cut in fewer ways has fewer. Of equal scores, the path whose last
-    differing piece is longer ranks first. Null and empty texts have no ids and the score 0.
+    differing piece is longer ranks first. ``round_trip`` tells that ``ids`` decode to the text. Null and empty
+    texts have no ids and the score 0.
     """
     if n_best < 1:
         raise ValueError("At least one segmentation must be asked for.")
@@ -45,7 +46,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> D
     return map_texts(
         texts_of(docs).withColumn("text", spaced),
         lambda batch: (batch["doc_id"], *segmenter.value.segment(batch["text"])),
-        f"doc_id long, ids array<int>, score double, alternatives {ALTERNATIVES}",
+        f"doc_id long, ids array<int>, score double, alternatives {ALTERNATIVES}, round_trip boolean",
         batch_bytes=ENCODED_BYTES,
     )
 
@@ -67,21 +68,21 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     vocabulary is an error.
     """
     surfaces = vocabulary.surfaces
-
-    def decode(batch: pa.RecordBatch) -> Sequence:
-        data, offsets = raw_bytes(surfaces.take(batch["ids"].flatten()))
-        counts = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-        return batch["doc_id"], byte_strings(data, offsets[offsets_of(counts)])
-
     decoded = map_tasks(
         rows.select(F.col("doc_id").cast("long"), "ids"),
-        lambda batches: map(decode, few_rows(batches, DECODED_ROWS)),
+        lambda batches: ((part["doc_id"], _spelled(part["ids"], surfaces)) for part in few_rows(batches, DECODED_ROWS)),
         "doc_id long, bytes binary",
     )
     spaced = F.make_valid_utf8(F.col("bytes").cast("string"))
     return decoded.select("doc_id", F.regexp_replace(spaced, "^ ", "").alias("text"))
 
 
+def _spelled(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    data, offsets = raw_bytes(surfaces.take(ids.flatten()))
+    return byte_strings(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+
+
 class _Segmenter:
     """Segments documents word by word, since no piece spans two words.
 
@@ -120,7 +121,8 @@ class _Segmenter:
             paths = islice(lattice.ranked_paths(place, place + len(chosen)), self._n_others + 1)
             (_, best), *others = [(lost, _by_word(steps, word_starts)) for lost, steps in paths]
             alternatives.append([(score - lost, _edits(spans.tolist(), best, path)) for lost, path in others])
-        return lists(ids.flatten(), id_offsets[firsts]), scores, alternatives
+        ids = lists(ids.flatten(), id_offsets[firsts])
+        return ids, scores, alternatives, pc.equal(_spelled(ids, self._vocabulary.surfaces), texts)
 
     def _closest_words(self, leads: np.ndarray) -> np.ndarray:
         """The words with the smallest leads, the earlier of equals, in the order of the text."""
