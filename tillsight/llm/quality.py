@@ -17,7 +17,7 @@ MAX_REPEATED_PERCENT = 50
 # A few extra lines in the denominator keep one repeated line in a short text from looking extreme.
 PRIOR_LINES = 10
 # For each feature, a difference that says nothing about quality however alike the other texts are.
-FEATURE_NOISE = {"word_length": 0.08, "symbols": 0.04, "capitals": 0.06, "line_repeats": 0.12, "word_repeats": 0.12}
+FEATURE_NOISE = {"word_length": 0.08, "symbols": 0.04, "capitals": 0.06, "line_repeats": 0.15, "word_repeats": 0.15}
 
 
 def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
