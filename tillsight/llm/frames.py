@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.ml.layout import row_hash, sample_about
 from tillsight.session import enable_skew_splitting
 from tillsight.sources.scratch import materialize
 
@@ -35,6 +38,11 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def bounded_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The ``size`` stored rows whose unique keys have the smallest hashes. Only about twice as many are ranked."""
+    return sample_about(rows, key, 2 * size + 100, rows.count(), seed).orderBy(row_hash(key, seed), *key).limit(size)
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``: of rows that share one, that with the greatest text. Rows without an id go.
 

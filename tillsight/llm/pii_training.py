@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import map_texts
-from tillsight.llm.frames import stored
+from tillsight.llm.frames import bounded_sample, stored
 from tillsight.llm.pii_patterns import DIGITS, KINDS, Span, pattern_spans
 from tillsight.llm.tagger import Tagger, symbols_of
 
 WINDOW = 96
 DRAWS_PER_CLASS = 1500
+EXCERPT_COLUMNS = "focus string, text string, tags binary, start int, end int"
 # Beside the kinds, examples show ordinary text and numbers that are no personal data.
 PLAIN, NUMBER = "plain", "number"
 # Ways to write a kind that its pattern misses, and harmless numbers. Each # stands for a digit.
@@ -51,13 +52,9 @@ def train_tagger(
     """
     labels = [] if spans is None else [F.coalesce(spans, F.array()).alias("spans")]
     texts = docs.select(F.make_valid_utf8("text").alias("text"), *labels).where(F.col("text") != "")
-    excerpts = stored(map_texts(texts, _excerpts, "focus string, text string, tags binary, start int, end int"))
-    by_hash = F.xxhash64("text", "tags", F.lit(seed))
-    sample = [
-        row
-        for focus in (*KINDS, NUMBER, PLAIN)
-        for row in excerpts.where(F.col("focus") == focus).orderBy(by_hash).take(examples_per_class)
-    ]
+    excerpts = stored(map_texts(texts, _excerpts, EXCERPT_COLUMNS).distinct())
+    classes = (excerpts.where(F.col("focus") == focus) for focus in (*KINDS, NUMBER, PLAIN))
+    sample = [row for rows in classes for row in bounded_sample(rows, rows.columns, examples_per_class, seed).collect()]
     if not any(row.focus in KINDS for row in sample):
         return None
     return _fit(sample, hidden, dimensions, steps, seed)

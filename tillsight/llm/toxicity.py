@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import map_texts
-from tillsight.llm.frames import broadcast_if_small, one_per_id, stored, texts_of
+from tillsight.llm.frames import bounded_sample, broadcast_if_small, one_per_id, stored, texts_of
 from tillsight.llm.text_cnn import Architecture, TextCnn
 from tillsight.llm.words import split_words, stem_hashes
 
@@ -50,8 +50,8 @@ def train_classifier(
     ``max_example_bytes``. The two bound what the fit holds in memory. With no labels, nothing scores as toxic.
     """
     texts = texts_of(one_per_id(docs))
-    known = _verdicts(labels).join(texts, "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    known = stored(_verdicts(labels).join(texts, "doc_id", "left_semi"))
+    chosen = bounded_sample(known, ["doc_id"], max_examples, seed)
     examples = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_example_bytes)
     sample = examples.toArrow().sort_by("doc_id")
     parts = (_hashed(batch["text"]) for batch in sample.to_batches(HASHED_ROWS) if len(batch))
