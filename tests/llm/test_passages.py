@@ -48,6 +48,13 @@ def test_recall_and_precision_against_all_pairs_of_passages(spark):
     assert len(found & planted) >= 0.95 * len(planted)
 
 
+def test_earlier_excerpts_and_loose_copies_do_not_hide_an_exact_repeat(spark):
+    passages, originals = [prose(60, i) for i in range(40)], [prose(400, -i) for i in range(1, 11)]
+    decoys = [" ".join(text.split()[:35]) for text in passages] + [edited(text, 25, 0) for text in originals]
+    docs = documents(spark, [*decoys, *passages, *originals, *passages, *originals])
+    assert [row["text"] for row in by_id(remove_passages(docs, find_passages(docs)))[100:]] == [""] * 50
+
+
 def test_later_copies_are_cut_and_the_first_stays(spark, many_partitions):
     passage, short = prose(50, 1), prose(40, 2)
     texts = [f"{prose(20_000, 3)} {passage}", *(f"p{i} {passage.replace('k', 'K')}\nq{i}" for i in range(100))]
@@ -55,7 +62,7 @@ def test_later_copies_are_cut_and_the_first_stays(spark, many_partitions):
     docs = documents(spark, [*texts, *clean, "la " * 300, "la " * 200])
     first, *rows, _, periodic = by_id(remove_passages(docs, find_passages(docs)))
     assert (first["duplicated"], first["text"]) == ([{"start": 20_000, "end": 20_050}], texts[0])
-    assert [(row["text"], row["source_ids"]) for row in rows[:100]] == [(f"p{i} \nq{i}", [0]) for i in range(100)]
+    assert [(row["text"], row["source_ids"][0]) for row in rows[:100]] == [(f"p{i} \nq{i}", 0) for i in range(100)]
     assert [(row["text"], row["duplicated"]) for row in rows[100:]] == [(text or "", []) for text in clean]
     assert periodic["text"] == " "
 

@@ -54,7 +54,7 @@ def similar_stretches(
     Returns the pair, start and end of each stretch that is covered by places where the two sets have a
     Jaccard similarity of ``threshold`` or more, trimmed to begin and end with a token that both share.
     """
-    starts = ranges(offsets[:-1], np.diff(offsets) - width + 1)
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
     together = np.column_stack([ours, theirs]).ravel()
     union = _distinct_counts(together, 2 * width)[2 * starts]
     common = _distinct_counts(ours, width)[starts] + _distinct_counts(theirs, width)[starts] - union

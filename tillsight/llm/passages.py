@@ -1,30 +1,32 @@
 """Near-duplicate passages across documents, found through compact windows of min-hashes.
 
 Under one hash function, the many overlapping passages of a text have only a few min-hashes, each held by
-a *compact window* of consecutive passages. Every window is matched with the first in the corpus that has
-its signature, which gives an interval of colliding passages. Where the intervals of enough hash functions
-overlap, the passages are compared exactly.
+a *compact window* of consecutive passages. A window collides if an earlier document has its signature.
+Where the colliding windows of enough hash functions overlap, each of them proposes the first holder of its
+signature as a source, and the passages around it are compared with that source exactly.
 
-Matching with the first holder, and not with all, keeps the work linear when a third of the corpus shares a
-passage. It is also the copy that stays.
+Proposing the first holder, and not every one, keeps the work linear when a third of the corpus shares a
+passage. A first holder that has only part of the passage does no harm as long as one window falls on the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import mix, offsets_of, owners, ranges
-from tillsight.llm.batches import byte_strings, map_texts, numbers, raw_bytes
+from tillsight.llm.arrays import depth, group_starts, mix, offsets_of, owners, ranges
+from tillsight.llm.batches import byte_strings, map_groups, map_texts, numbers, raw_bytes
 from tillsight.llm.compact_windows import compact_windows, similar_stretches
 from tillsight.llm.frames import merge_spans, one_per_id, span_list, stored, texts_of
 from tillsight.llm.words import shingles, split_words
 
 TOKEN_BYTES = 4
+CANDIDATE_COLUMNS = "doc_id long, source_id long, shift int, first int, stop int"
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -47,7 +49,8 @@ def find_passages(
         raise ValueError("A passage must be longer than a shingle.")
     texts, width = texts_of(one_per_id(docs)), passage_words - shingle_words + 1
     collisions = _collisions(_windows(texts, shingle_words, width, n_hashes))
-    candidates = stored(_overlaps(collisions, min_collisions))
+    propose = partial(_candidates, width=width, min_collisions=min_collisions)
+    candidates = stored(map_groups(collisions, ["doc_id"], propose, CANDIDATE_COLUMNS))
 
     def verify(batch: pa.RecordBatch) -> Sequence:
         (ours, offsets), (theirs, _) = raw_bytes(batch["ours"]), raw_bytes(batch["theirs"])
@@ -58,7 +61,7 @@ def find_passages(
         return doc_id, first + start, first + end + shingle_words - 1, source_id, first + start + shift
 
     columns = "doc_id long, start int, end int, source_id long, source_start int"
-    return map_texts(_with_tokens(candidates, texts, shingle_words, width), verify, columns, "ours")
+    return map_texts(_with_tokens(candidates, texts, shingle_words), verify, columns, "ours")
 
 
 def _windows(texts: DataFrame, shingle_words: int, width: int, n_hashes: int) -> DataFrame:
@@ -70,39 +73,44 @@ def _windows(texts: DataFrame, shingle_words: int, width: int, n_hashes: int) ->
         trees = [compact_windows(tokens * multiplier, offsets, width) for multiplier in multipliers]
         text, signature, left, centre, right = (np.concatenate(column) for column in zip(*trees))
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        return signature, batch["doc_id"].to_numpy()[text], centre, first, last
+        # Periodic text has a node for every period, all with one signature. They count as one window.
+        opens = group_starts(signature, text)
+        doc_id = batch["doc_id"].to_numpy()[text[opens]]
+        return signature[opens], doc_id, centre[opens], first[opens], last[np.roll(opens, -1)]
 
     return map_texts(texts, windows, "signature long, doc_id long, centre int, first int, last int")
 
 
 def _collisions(windows: DataFrame) -> DataFrame:
-    """The passages from ``first`` to ``last`` have the min-hash of those ``shift`` words on in ``source_id``."""
+    """The windows whose signature an earlier document has: first of all ``source_id``, ``shift`` words further on."""
     holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
     sources = stored(holders.where(F.col("source_id") < F.col("latest")).drop("latest"))
     shared = stored(windows.join(sources, "signature"))
     is_source = F.col("doc_id") == F.col("source_id")
-    earliest = F.min(F.struct("centre", "first", "last")).alias("source")
-    originals = stored(shared.where(is_source).groupBy("signature").agg(earliest))
+    originals = stored(shared.where(is_source).groupBy("signature").agg(F.min("centre").alias("source_centre")))
     paired = shared.where(~is_source).join(originals, "signature")
-    shift = F.col("source.centre") - F.col("centre")
-    first, last = F.greatest("first", F.col("source.first") - shift), F.least("last", F.col("source.last") - shift)
-    intervals = paired.select("doc_id", "source_id", shift.alias("shift"), first.alias("first"), last.alias("last"))
-    return intervals.where(F.col("first") <= F.col("last"))
+    return paired.selectExpr("doc_id", "source_id", "source_centre - centre AS shift", "first", "last")
 
 
-def _overlaps(collisions: DataFrame, min_collisions: int) -> DataFrame:
-    """Sweep over the intervals of each alignment for the starts ``[first, stop)`` that enough of them hold."""
-    alignment = ["doc_id", "source_id", "shift"]
-    edges = collisions.selectExpr(*alignment, "stack(2, first, 1, last + 1, -1) AS (place, step)")
-    in_order = Window.partitionBy(*alignment).orderBy("place", F.desc("step"))
-    swept = edges.withColumn("depth", F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    opens = F.col("step") > 0
-    crossings = swept.where(F.col("depth") == F.when(opens, min_collisions).otherwise(min_collisions - 1))
-    paired = crossings.withColumn("stop", F.lead("place").over(in_order)).where(opens)
-    return paired.select(*alignment, F.col("place").alias("first"), "stop")
+def _candidates(collisions: pa.RecordBatch, width: int, min_collisions: int) -> Sequence:
+    """Join the intervals of each document, and list the shingles ``[first, stop)`` to compare along each alignment."""
+    in_order = collisions.sort_by([(name, "ascending") for name in collisions.schema.names])
+    doc_id, source_id, shift, first, last = numbers(in_order, *in_order.schema.names)
+    new_document = group_starts(doc_id)
+    origins = offsets_of(np.maximum.reduceat(last, np.flatnonzero(new_document)) + 1)
+    low, high = (origins[np.cumsum(new_document) - 1] + start for start in (first, last + 1))
+    n_promising = offsets_of(depth(low, high, origins[-1]) >= min_collisions)
+    proposes = n_promising[high] > n_promising[low]
+    doc_id, source_id, shift, first, last = (column[proposes] for column in (doc_id, source_id, shift, first, last))
 
+    # Half a passage more on either side takes in the neighbours whose own windows proposed another source.
+    first, stop = np.maximum(first - width // 2, np.maximum(-shift, 0)), last + width + width // 2
+    alignment = np.cumsum(group_starts(doc_id, source_id, shift)) << 32
+    opens = np.flatnonzero(alignment + first > np.append(0, np.maximum.accumulate(alignment + stop))[:-1])
+    return doc_id[opens], source_id[opens], shift[opens], first[opens], np.maximum.reduceat(stop, opens)
 
-def _with_tokens(candidates: DataFrame, texts: DataFrame, shingle_words: int, width: int) -> DataFrame:
+
+def _with_tokens(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add ``ours`` and ``theirs``: just the shingles under each candidate, so a long source is not multiplied."""
 
     def packed(batch: pa.RecordBatch) -> Sequence:
@@ -111,10 +119,13 @@ def _with_tokens(candidates: DataFrame, texts: DataFrame, shingle_words: int, wi
 
     sides = candidates.selectExpr("*", "stack(2, doc_id, first, source_id, first + shift) AS (holder, start)")
     held = sides.join(map_texts(texts, packed, "holder long, tokens binary"), "holder")
-    length = (F.col("stop") - F.col("first") + width - 1) * TOKEN_BYTES
+    length = (F.col("stop") - F.col("first")) * TOKEN_BYTES
     cut = held.withColumn("tokens", F.substring("tokens", F.col("start") * TOKEN_BYTES + 1, length))
+    # Where either document ends, so does the comparison.
+    shorter = F.min(F.length("tokens"))
     return cut.groupBy(*candidates.columns).agg(
-        F.max_by("tokens", "holder").alias("ours"), F.min_by("tokens", "holder").alias("theirs")
+        F.substring(F.max_by("tokens", "holder"), 1, shorter).alias("ours"),
+        F.substring(F.min_by("tokens", "holder"), 1, shorter).alias("theirs"),
     )
 
 
@@ -122,13 +133,14 @@ def remove_passages(docs: DataFrame, matches: DataFrame, min_words: int = 50) ->
     """Cut the later copies among the ``matches`` of ``find_passages`` out of the documents.
 
     Returns for each document ``n_words``, the word spans that are ``duplicated`` anywhere else, those
-    ``removed`` because an earlier document has them, that document among ``source_ids``, and the remaining
-    ``text``. Stretches of fewer than ``min_words`` are left alone. A null text comes back empty.
+    ``removed`` because an earlier document has them, the ``source_ids`` that they were matched with, and the
+    remaining ``text``. Stretches of fewer than ``min_words`` are left alone. A null text comes back empty.
     """
     matches = stored(matches)
     both = "stack(2, doc_id, start, end, source_id, source_start, source_start + end - start) AS (doc_id, start, end)"
     later = matches.select("doc_id", "start", "end", F.lit(True).alias("goes"))
-    merged = merge_spans(matches.selectExpr(both, "false AS goes").unionByName(later), "doc_id", "goes")
+    # All copies of a passage mark the same span of its source, which must not reach one task that often.
+    merged = merge_spans(matches.selectExpr(both, "false AS goes").distinct().unionByName(later), "doc_id", "goes")
     long_enough = merged.where(F.col("end") - F.col("start") >= min_words).groupBy("doc_id")
     spans = long_enough.agg(span_list(~F.col("goes")).alias("duplicated"), span_list(F.col("goes")).alias("removed"))
     sources = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
