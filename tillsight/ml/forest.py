@@ -8,10 +8,12 @@ several groves with different seeds, side by side and each on all rows. Their we
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -34,17 +36,45 @@ from tillsight.ml.base import (
 from tillsight.ml.layout import fixed_layout
 from tillsight.session import map_concurrently
 from tillsight.sources import files
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, unused_path
 
 # A forest is cut into groves of about so many nodes, but of no fewer trees than this.
 GROVE_NODES = 25_000
 MIN_GROVE_TREES = 25
 # A fully grown forest is too large to ship with one task. Past so many nodes, scoring takes another pass.
 MAX_TASK_NODES = 2_000_000
+# Limits on what the submitting process holds: of all groves that are growing, and of each finished one.
+MAX_GROWING_NODES = 10_000_000
+MAX_HELD_GROVE_NODES = 400_000
 # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
 SEED_SPACING = 10_000_000
 
-Grove = RandomForestRegressionModel | RandomForestClassificationModel
+Trees = RandomForestRegressionModel | RandomForestClassificationModel
+
+
+class Grove(NamedTuple):
+    """Some trees of a forest, held in memory or as the ``source`` folder that they were saved to."""
+
+    source: Trees | str
+    trees: int
+    nodes: int
+    importances: Sequence[float]
+
+    @classmethod
+    def of(cls, spark: SparkSession, fitted: Trees) -> Grove:
+        """Describe freshly fitted trees. Large ones move to the shared folder, which frees their memory."""
+        grove = cls(fitted, fitted.getNumTrees, fitted.totalNumNodes, fitted.featureImportances.toArray().tolist())
+        if grove.nodes <= MAX_HELD_GROVE_NODES:
+            return grove
+        files.make_temporary_folder(spark, folder := unused_path(spark, "grove"))
+        fitted.save(files.join(folder, "trees"))
+        return grove._replace(source=files.join(folder, "trees"))
+
+
+def _turns(count: int, nodes_each: float, max_nodes: int) -> list[range]:
+    """The numbers below ``count`` in runs of as many groves as may be in memory together."""
+    step = max(1, int(max_nodes // nodes_each))
+    return [range(count)[first : first + step] for first in range(0, count, step)]
 
 
 @dataclass
@@ -61,18 +91,28 @@ class ForestModel(Model):
     limits: Sequence[float] = (0.0, 1.0)
 
     def _shares(self) -> list[float]:
-        sizes = [grove.getNumTrees for grove in self.groves]
-        return [size / sum(sizes) for size in sizes]
+        return [grove.trees / sum(other.trees for other in self.groves) for grove in self.groves]
+
+    def _opened(self, spark: SparkSession) -> Iterator[dict[int, Trees]]:
+        """The trees of all groves by number, a few groves at a time."""
+        kind = RandomForestClassificationModel if self.classes else RandomForestRegressionModel
+
+        def open_grove(index: int) -> Trees:
+            source = self.groves[index].source
+            return kind.load(source) if isinstance(source, str) else source
+
+        for turn in _turns(len(self.groves), max(grove.nodes for grove in self.groves), MAX_TASK_NODES):
+            yield dict(zip(turn, map_concurrently(spark, open_grove, turn)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         votes = [f"_vote{index}" for index in range(len(self.groves))]
         vote = vector_to_array(F.col("probability")) if self.classes else F.array("prediction")
-        scored, shipped_nodes = self.features.with_vector(rows), 0
-        for name, grove in zip(votes, self.groves):
-            scored = grove.transform(scored).select(*scored.columns, vote.alias(name))
-            shipped_nodes += grove.totalNumNodes
-            if shipped_nodes > MAX_TASK_NODES:
-                scored, shipped_nodes = materialize(scored), 0
+        scored = self.features.with_vector(rows)
+        for groves in self._opened(rows.sparkSession):
+            for index, trees in groves.items():
+                scored = trees.transform(scored).select(*scored.columns, vote.alias(votes[index]))
+            if votes[-1] not in scored.columns:
+                scored = materialize(scored)
 
         def mean(output: int) -> Column:
             weighted = sum(F.col(name)[output] * share for name, share in zip(votes, self._shares()))
@@ -85,17 +125,21 @@ class ForestModel(Model):
         return scored.drop("features", *votes)
 
     def gains(self) -> Sequence[float]:
-        return sum(grove.featureImportances.toArray() * share for grove, share in zip(self.groves, self._shares()))
+        return np.dot(self._shares(), [grove.importances for grove in self.groves])
 
     def store_state(self, spark: SparkSession, folder: str) -> dict:
-        groves = {f"grove-{index}": grove for index, grove in enumerate(self.groves)}
-        map_concurrently(spark, lambda name: groves[name].write().overwrite().save(files.join(folder, name)), groves)
-        return {"groves": list(groves), "classes": self.classes, "offset": self.offset, "limits": self.limits}
+        def save(numbered: tuple[int, Trees]) -> Grove:
+            index, trees = numbered
+            trees.write().overwrite().save(files.join(folder, f"grove-{index}"))
+            return self.groves[index]._replace(source=f"grove-{index}")
+
+        groves = [grove for turn in self._opened(spark) for grove in map_concurrently(spark, save, turn.items())]
+        return {"groves": groves, "classes": self.classes, "offset": self.offset, "limits": self.limits}
 
     @classmethod
     def restore(cls, features: Features, state: dict, folder: str) -> ForestModel:
-        kind = RandomForestClassificationModel if state["classes"] else RandomForestRegressionModel
-        return cls(features, **state | {"groves": [kind.load(files.join(folder, name)) for name in state["groves"]]})
+        groves = [Grove(files.join(folder, name), *sizes) for name, *sizes in state["groves"]]
+        return cls(features, **state | {"groves": groves})
 
 
 @dataclass(frozen=True)
@@ -129,9 +173,11 @@ class _Forest(Learner):
                 featureSubsetStrategy=self.features_per_split,
                 seed=self.seed + index * SEED_SPACING,
             )
-            return grove.fit(examples)
+            return Grove.of(rows.sparkSession, grove.fit(examples))
 
-        return map_concurrently(rows.sparkSession, fit, range(groves))
+        most_nodes = min(nodes, self.trees * 2 * row_count / self.min_leaf_rows)
+        turns = _turns(groves, most_nodes / groves, MAX_GROWING_NODES)
+        return [grove for turn in turns for grove in map_concurrently(rows.sparkSession, fit, turn)]
 
 
 class ForestRegressor(_Forest):
