@@ -71,9 +71,9 @@ def test_each_source_is_judged_by_its_own_habits(table):
         return " | ".join(words(80, seed))
 
     groups = [
-        ("en", "news", [prose(80, i) for i in range(60)], True),
+        ("en", "news", [prose(80 + i, i) for i in range(120)], True),
         ("en", "news", [piped(i) for i in range(15)] + [piped(99)] * 100, False),
-        (None, None, [piped(i) for i in range(30)], True),
+        (None, None, [*map(piped, range(40)), prose(80, 300)], True),
         ("en", "tiny", [prose(80, 200)], True),
         ("en", "tiny", [piped(200), piped(201)], False),
     ]

@@ -78,15 +78,16 @@ def judge_quality(
     confidence: float = 0.99999,
     min_documents: int = 100,
 ) -> DataFrame:
-    """The ``text_statistics`` of every row with ``base_failed``, ``distance`` and the verdict ``kept``.
+    """The ``text_statistics`` of every row with ``base_failed``, two distances and the verdict ``kept``.
 
     A text fails the base rules if it has under 50 words, as null and empty texts do, or if more than half
-    of its words are repeats. It then has no distance and no say in the estimates. Any other text is
-    rejected if its robust Mahalanobis distance within its group of ``by`` lies beyond the chi-square
+    of its words are repeats. It then has no distances and no say in the estimates. Any other text is
+    rejected if its robust Mahalanobis ``distance`` within its group of ``by`` lies beyond the chi-square
     quantile ``confidence``. Junk may make up the share ``1 - support`` of a group without hiding itself.
 
-    A null language or source is a group like any other. Groups under ``min_documents`` are judged by a
-    coarser one, and in a corpus smaller than that only the base rules apply.
+    Where junk is the majority, the good texts are the outliers. So a text is spared if its
+    ``overall_distance`` shows it to be ordinary for the corpus as a whole. A null language or source is a
+    group like any other, and groups under ``min_documents`` are judged by a coarser one.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
@@ -94,5 +95,5 @@ def judge_quality(
     vectors = statistics.where(~F.col("base_failed")).withColumns(_features())
     measured = with_robust_distance(vectors, FEATURE_NOISE, by, support, min_documents).drop(*FEATURE_NOISE)
     limit = math.sqrt(chi_square_quantile(confidence, len(FEATURE_NOISE)))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    kept = ~F.col("base_failed") & (F.least("distance", "overall_distance") <= limit)
     return measured.unionByName(statistics.where("base_failed"), allowMissingColumns=True).withColumn("kept", kept)

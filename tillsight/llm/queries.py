@@ -49,7 +49,7 @@ def quality_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Word statistics of every document, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, source, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance", "overall_distance")
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:

@@ -45,24 +45,25 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 def with_robust_distance(
     rows: DataFrame, noise: Mapping[str, float], by: Sequence[str], support: float = 0.75, min_rows: int = 100
 ) -> DataFrame:
-    """Add ``distance``: how far each row's features lie from the robust centre of its stratum.
+    """Add how far each row lies from the robust centre of its stratum (``distance``) and of all (``overall_distance``).
 
     ``noise`` names the feature columns, each with a spread that is added to its estimated one. That keeps
-    a covariance invertible where most rows agree on a feature.
+    a covariance invertible where there are few rows or most agree on a feature.
 
     A stratum is a group of ``by``, in which null is a value. Equal vectors count once, so copies cannot
     capture the estimate. A group of fewer than ``min_rows`` vectors is judged by the stratum without the
-    last column of ``by``, and so on up to all rows. If even those are too few, the distance is null.
+    last column of ``by``, and so on up to all rows.
     """
     features = list(noise)
     rows = rows.withColumn("_group", _stratum(by))
     vectors = stored(rows.select("_group", *by, *features).distinct())
     strata = stored(_strata(vectors, by, min_rows))
     members = vectors.join(broadcast_if_small(strata), "_group").select("_stratum", *features)
-    estimates = _concentrate(members, noise, support)
-    judges = strata.where("_judges").select("_group", "_stratum").join(estimates, "_stratum")
-    judged = rows.join(broadcast_if_small(stored(judges), MAX_BROADCAST_ESTIMATES), "_group", "left")
-    return judged.select(*rows.drop("_group").columns, F.sqrt(_squared_distance(features)).alias("distance"))
+    estimates = stored(strata.join(_concentrate(members, noise, support), "_stratum"))
+    for name, chosen in (("distance", "_judges"), ("overall_distance", "_level = 0")):
+        measured = rows.join(broadcast_if_small(estimates.where(chosen), MAX_BROADCAST_ESTIMATES), "_group")
+        rows = measured.select(*rows.columns, F.sqrt(_squared_distance(features)).alias(name))
+    return rows.drop("_group")
 
 
 def _stratum(columns: Sequence[str]) -> Column:
@@ -74,10 +75,11 @@ def _strata(vectors: DataFrame, by: Sequence[str], min_rows: int) -> DataFrame:
     levels = F.array(*(_stratum(by[:level]) for level in range(len(by) + 1)))
     groups = vectors.groupBy("_group", *by).count()
     nested = stored(groups.select("_group", "count", F.posexplode(levels).alias("_level", "_stratum")))
-    large = nested.groupBy("_stratum").agg(F.sum("count").alias("size")).where(F.col("size") >= min_rows)
+    sized = nested.join(nested.groupBy("_stratum").agg(F.sum("count").alias("size")), "_stratum")
     finest = F.col("_level") == F.max("_level").over(Window.partitionBy("_group"))
-    eligible = nested.join(large, "_stratum").select("_group", "_stratum", finest.alias("_judges"))
-    return eligible.join(eligible.where("_judges").select("_stratum").distinct(), "_stratum")
+    eligible = sized.where(f"size >= {min_rows} OR _level = 0").withColumn("_judges", finest)
+    in_use = eligible.where("_judges OR _level = 0").select("_stratum").distinct()
+    return eligible.join(in_use, "_stratum").select("_group", "_stratum", "_level", "_judges")
 
 
 def _concentrate(members: DataFrame, noise: Mapping[str, float], support: float) -> DataFrame:
