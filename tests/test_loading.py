@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, column, defined_rows, keyed, only, r
 from tillsight.errors import MissingInputError
 from tillsight.plans import loading, refresh, serving
 from tillsight.plans.stages import PROGRESS_FOLDER, Run, stage
-from tillsight.sources import csv_files, scratch
+from tillsight.sources import csv_files, files, scratch
 from tillsight.sources.exports import read_export
 from tillsight.sources.schemas import EXPORT_COLUMNS
 from tillsight.sources.store import Store
@@ -158,6 +158,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in path
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    on_the_way = []
+
+    def build():
+        step = scratch.materialize(spark.range(3))
+        on_the_way.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert sorted(column(scratch.materialize_only(spark, build), "id")) == [1, 2]
+    assert on_the_way and not any(files.exists(spark, path) for path in on_the_way)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

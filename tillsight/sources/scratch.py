@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tillsight.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. A local session without one uses its SQL warehouse."""
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unused_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other call returns."""
-    return files.join(shared_folder(spark), f"tillsight-{label}-{uuid.uuid4().hex}")
+    return files.join(_work_folder.get() or shared_folder(spark), f"tillsight-{label}-{uuid.uuid4().hex}")
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -65,3 +68,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     files.make_temporary_folder(spark, path)
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    with files.short_lived_folder(spark, shared_folder(spark)) as folder:
+        inside = copy_context()
+        inside.run(_work_folder.set, folder)
+        return materialize(inside.run(build))
