@@ -29,6 +29,7 @@ from tillsight.llm.components import connected_components
 from tillsight.llm.frames import one_per_id, stored, texts_of
 from tillsight.llm.set_filters import Block, similar_pairs, smallest_linked
 from tillsight.llm.words import shingles, split_words
+from tillsight.operators.joins import lookup
 
 # A token is an n-gram's frequency class above these bits of its hash, so that ascending means rare first.
 HASH_BITS = 56
@@ -164,9 +165,9 @@ def _block_pairs(members: DataFrame, ratio: Fraction) -> DataFrame:
 def _verified(pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
     """For each pair of blocks and each set linked there: ``n_links``, and the smallest ``other`` set it reaches."""
     member = F.struct("node", "copies", "n_shingles", "tokens")
-    blocks = stored(members.groupBy("block").agg(F.collect_list(member)))
+    blocks = members.groupBy("block").agg(F.collect_list(member))
     for key, side in zip(BLOCK_PAIR, ("left", "right")):
-        pairs = pairs.join(blocks.toDF(key, side), key)
+        pairs = lookup(pairs, blocks.toDF(key, side), key)
 
     def verify(batches: Batches) -> Iterator[Sequence]:
         for batch in filter(len, batches):
