@@ -7,7 +7,10 @@ and drop rows without one. An empty table passes through all stages and gives an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import flag_contamination
@@ -19,31 +22,30 @@ from tillsight.llm.pii import redact
 from tillsight.llm.pii_training import train_tagger
 from tillsight.llm.quality import judge_quality
 from tillsight.llm.queries import PIECE_MODEL, read_table, tokenizer_file
+from tillsight.sources.scratch import materialize_only
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = stored(rejected.select("doc_id"))
-    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], is_rejected: Column) -> DataFrame:
+    """The documents that an operator does not reject. Its working tables, which can be large, are removed."""
+    docs = one_per_id(docs)
+    rejected = materialize_only(docs.sparkSession, lambda: judge(docs).where(is_rejected).select("doc_id"))
+    return docs.join(broadcast_if_small(rejected), docs["doc_id"] == rejected["doc_id"], "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short (null and empty ones too), repetitive, or outliers in their language and source."""
-    docs = one_per_id(docs)
-    return _without(docs, judge_quality(docs).where(~F.col("kept")))
+    return _without(docs, judge_quality, ~F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest id. Texts without words are in no group and stay."""
-    docs = one_per_id(docs)
-    groups = near_duplicates(docs, count_links=False)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return _without(docs, partial(near_duplicates, count_links=False), F.col("doc_id") != F.col("component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more quotes the source folder's benchmark. Texts without words stay."""
-    docs = one_per_id(docs)
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _without(docs, flag_contamination(docs, benchmark, slop=0).where("contaminated"))
+    return _without(docs, partial(flag_contamination, benchmark=benchmark, slop=0), F.col("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
