@@ -55,6 +55,15 @@ def test_earlier_excerpts_and_loose_copies_do_not_hide_an_exact_repeat(spark):
     assert [row["text"] for row in by_id(remove_passages(docs, find_passages(docs)))[100:]] == [""] * 50
 
 
+def test_a_passage_made_wholly_of_common_phrases_is_found(spark):
+    passages = [prose(80, i) for i in range(20)]
+    phrases = [" ".join(text.split()[start : start + 12]) for text in passages for start in range(0, 80, 7)]
+    # Repeated, each phrase has all its shingles to itself, and so is the first holder of its smallest ones.
+    earlier = [f"{phrase} " * 5 for phrase in phrases]
+    docs = documents(spark, [*earlier, *passages, *(f"{text} again" for text in passages)])
+    assert [row["text"] for row in by_id(remove_passages(docs, find_passages(docs)))[-20:]] == [" again"] * 20
+
+
 def test_later_copies_are_cut_and_the_first_stays(spark, many_partitions):
     passage, short = prose(50, 1), prose(40, 2)
     texts = [f"{prose(20_000, 3)} {passage}", *(f"p{i} {passage.replace('k', 'K')}\nq{i}" for i in range(100))]

@@ -2,11 +2,12 @@
 
 Under one hash function, the many overlapping passages of a text have only a few min-hashes, each held by
 a *compact window* of consecutive passages. A window collides if an earlier document has its signature.
-Where the colliding windows of enough hash functions overlap, each of them proposes the first holder of its
-signature as a source, and the passages around it are compared with that source exactly.
+Where the colliding windows of enough hash functions overlap, each of them proposes sources, and the passages
+around it are compared with those exactly.
 
-Proposing the first holder, and not every one, keeps the work linear when a third of the corpus shares a
-passage. A first holder that has only part of the passage does no harm as long as one window falls on the rest.
+A window proposes the first holder of its signature, and the first that also has the same shingles a few
+words to either side, since a common shingle is first held by chance. Proposing these two, and not every
+holder, keeps the work linear when a third of the corpus shares a passage.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from tillsight.llm.frames import merge_spans, one_per_id, span_list, stored, tex
 from tillsight.llm.words import shingles, split_words
 
 TOKEN_BYTES = 4
+CONTEXT_SHINGLES = 7
+# Text between two candidates on one alignment is compared too, unless it is longer than so many passages.
+BRIDGED_PASSAGES = 8
 CANDIDATE_COLUMNS = "doc_id long, source_id long, shift int, first int, stop int"
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -48,9 +52,9 @@ def find_passages(
     if not 0 < shingle_words < passage_words:
         raise ValueError("A passage must be longer than a shingle.")
     texts, width = texts_of(one_per_id(docs)), passage_words - shingle_words + 1
-    collisions = _collisions(_windows(texts, shingle_words, width, n_hashes))
-    propose = partial(_candidates, width=width, min_collisions=min_collisions)
-    candidates = stored(map_groups(collisions, ["doc_id"], propose, CANDIDATE_COLUMNS))
+    proposals = _proposals(_windows(texts, shingle_words, width, n_hashes))
+    join_intervals = partial(_candidates, width=width, min_collisions=min_collisions)
+    candidates = stored(map_groups(proposals, ["doc_id"], join_intervals, CANDIDATE_COLUMNS))
 
     def verify(batch: pa.RecordBatch) -> Sequence:
         (ours, offsets), (theirs, _) = raw_bytes(batch["ours"]), raw_bytes(batch["theirs"])
@@ -75,38 +79,48 @@ def _windows(texts: DataFrame, shingle_words: int, width: int, n_hashes: int) ->
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
         # Periodic text has a node for every period, all with one signature. They count as one window.
         opens = group_starts(signature, text)
-        doc_id = batch["doc_id"].to_numpy()[text[opens]]
-        return signature[opens], doc_id, centre[opens], first[opens], last[np.roll(opens, -1)]
+        text, centre, last = text[opens], centre[opens], last[np.roll(opens, -1)]
+        around = offsets[text] + centre + [[-CONTEXT_SHINGLES], [CONTEXT_SHINGLES]]
+        before, after = tokens[around.clip(offsets[text], offsets[text + 1] - 1)].astype(np.int32)
+        return signature[opens], before - after, batch["doc_id"].to_numpy()[text], centre, first[opens], last
 
-    return map_texts(texts, windows, "signature long, doc_id long, centre int, first int, last int")
+    return map_texts(texts, windows, "signature long, context int, doc_id long, centre int, first int, last int")
 
 
-def _collisions(windows: DataFrame) -> DataFrame:
-    """The windows whose signature an earlier document has: first of all ``source_id``, ``shift`` words further on."""
-    holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-    sources = stored(holders.where(F.col("source_id") < F.col("latest")).drop("latest"))
-    shared = stored(windows.join(sources, "signature"))
-    is_source = F.col("doc_id") == F.col("source_id")
-    originals = stored(shared.where(is_source).groupBy("signature").agg(F.min("centre").alias("source_centre")))
-    paired = shared.where(~is_source).join(originals, "signature")
-    return paired.selectExpr("doc_id", "source_id", "source_centre - centre AS shift", "first", "last")
+def _proposals(windows: DataFrame) -> DataFrame:
+    """For windows whose signature an earlier document has: a ``source_id`` that has it ``shift`` words further on.
 
-
-def _candidates(collisions: pa.RecordBatch, width: int, min_collisions: int) -> Sequence:
+    Each such window has one row that ``counts``, and a second if another document is first with its context.
+    """
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    signatures = stored(windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature"))
+    shared = stored(windows.join(signatures, "signature"))
+    first_holder = F.min(F.struct("doc_id", "centre")).alias("in_context")
+    contexts = stored(shared.groupBy("signature", "context").agg(first_holder))
+    anywhere = stored(contexts.groupBy("signature").agg(F.min("in_context").alias("anywhere")))
+    sources = "stack(2, anywhere, true, nullif(in_context, anywhere), false) AS (source, counts)"
+    holders = stored(contexts.join(anywhere, "signature").selectExpr("signature", "context", sources).dropna())
+    paired = shared.join(holders, ["signature", "context"]).where("source.doc_id < doc_id")
+    alignment = "doc_id", "source.doc_id AS source_id", "source.centre - centre AS shift"
+    return paired.selectExpr(*alignment, "first", "last", "counts")
+
+
+def _candidates(proposals: pa.RecordBatch, width: int, min_collisions: int) -> Sequence:
     """Join the intervals of each document, and list the shingles ``[first, stop)`` to compare along each alignment."""
-    in_order = collisions.sort_by([(name, "ascending") for name in collisions.schema.names])
-    doc_id, source_id, shift, first, last = numbers(in_order, *in_order.schema.names)
+    in_order = proposals.sort_by([(name, "ascending") for name in proposals.schema.names])
+    doc_id, source_id, shift, first, last, counts = numbers(in_order, *in_order.schema.names)
     new_document = group_starts(doc_id)
     origins = offsets_of(np.maximum.reduceat(last, np.flatnonzero(new_document)) + 1)
     low, high = (origins[np.cumsum(new_document) - 1] + start for start in (first, last + 1))
-    n_promising = offsets_of(depth(low, high, origins[-1]) >= min_collisions)
-    proposes = n_promising[high] > n_promising[low]
-    doc_id, source_id, shift, first, last = (column[proposes] for column in (doc_id, source_id, shift, first, last))
+    n_promising = offsets_of(depth(low[counts], high[counts], origins[-1]) >= min_collisions)
+    is_heard = n_promising[high] > n_promising[low]
+    doc_id, source_id, shift, first, last = (column[is_heard] for column in (doc_id, source_id, shift, first, last))
 
     # Half a passage more on either side takes in the neighbours whose own windows proposed another source.
     first, stop = np.maximum(first - width // 2, np.maximum(-shift, 0)), last + width + width // 2
     alignment = np.cumsum(group_starts(doc_id, source_id, shift)) << 32
-    opens = np.flatnonzero(alignment + first > np.append(0, np.maximum.accumulate(alignment + stop))[:-1])
+    reach = np.maximum.accumulate(alignment + stop) + BRIDGED_PASSAGES * width
+    opens = np.flatnonzero(alignment + first > np.append(0, reach)[:-1])
     return doc_id[opens], source_id[opens], shift[opens], first[opens], np.maximum.reduceat(stop, opens)
 
 
