@@ -14,20 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.llm.arrays import group_starts
+from tillsight.llm.arrays import group_starts, offsets_of
 
 Batches = Iterator[pa.RecordBatch]
 BatchFunction = Callable[[pa.RecordBatch], Sequence]
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 << 20
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 2048
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark pass long texts to Python in small batches, unless the session sets their size itself."""
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
+
+
 def map_tasks(frame: DataFrame, task: Callable[[Batches], Iterator[Sequence]], columns: str) -> DataFrame:
     """Run ``task`` on each partition. It yields the DDL ``columns`` as arrays or lists."""
+    limit_transfers(frame.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
-    return frame.mapInArrow(lambda batches: (pa.record_batch(list(out), arrow_schema) for out in task(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (pa.record_batch(list(result), arrow_schema) for result in task(batches))
+        # A worker outlives its task, and would hold on to its freed memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -56,11 +71,11 @@ class _WithCode:
         return pickle.loads, (self._pickled,)
 
 
-def small_batches(batches: Batches, text: str, batch_bytes: int) -> Batches:
+def small_batches(batches: Batches, text: str = "text", batch_bytes: int = BATCH_BYTES) -> Batches:
     """Cut batches between rows, about every ``batch_bytes`` of the column ``text``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(group_starts(ends // batch_bytes))
+        starts = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())[:-1]
+        cuts = np.flatnonzero(group_starts(starts // batch_bytes))
         yield from (batch.slice(start, end - start) for start, end in pairwise([*cuts, len(batch)]))
 
 

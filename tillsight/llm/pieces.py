@@ -9,8 +9,8 @@ space, so every segmentation decodes to exactly the text.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice, pairwise
 
 import numpy as np
@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of, owners
-from tillsight.llm.batches import byte_strings, few_rows, lists, map_tasks, map_texts, per_worker, raw_bytes
+from tillsight.llm.batches import Batches, byte_strings, few_rows, lists, map_tasks, raw_bytes, small_batches
 from tillsight.llm.frames import texts_of
 from tillsight.llm.lattice import Lattice, Vocabulary
 from tillsight.llm.words import WordMemo
 
-ENCODED_BYTES = 2 << 20
-LATTICE_WORDS = 8192
+LATTICE_WORDS = 4096
 DECODED_ROWS = 512
 ALTERNATIVES = "array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
 
@@ -41,14 +40,15 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> D
     """
     if n_best < 1:
         raise ValueError("At least one segmentation must be asked for.")
-    segmenter = per_worker(docs.sparkSession, _Segmenter(vocabulary, n_best))
+
+    def encode(batches: Batches) -> Iterator[Sequence]:
+        memo = WordMemo(partial(_best_paths, vocabulary))
+        for batch in small_batches(batches):
+            yield batch["doc_id"], *_segment(batch["text"], vocabulary, memo, n_best - 1)
+
     spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), F.make_valid_utf8("text")))
-    return map_texts(
-        texts_of(docs).withColumn("text", spaced),
-        lambda batch: (batch["doc_id"], *segmenter.value.segment(batch["text"])),
-        f"doc_id long, ids array<int>, score double, alternatives {ALTERNATIVES}, round_trip boolean",
-        batch_bytes=ENCODED_BYTES,
-    )
+    columns = f"doc_id long, ids array<int>, score double, alternatives {ALTERNATIVES}, round_trip boolean"
+    return map_tasks(texts_of(docs).withColumn("text", spaced), encode, columns)
 
 
 def alternative_ids(ids: Column, alternative: Column) -> Column:
@@ -83,53 +83,47 @@ def _spelled(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
     return byte_strings(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
 
 
-class _Segmenter:
-    """Segments documents word by word, since no piece spans two words.
+def _best_paths(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    """The ``ids`` and ``score`` of each word's best path, and its ``lead`` over the second best."""
+    parts = []
+    for first in range(0, len(words) + 1, LATTICE_WORDS):
+        ids, offsets, score, lead = Lattice(vocabulary, words[first : first + LATTICE_WORDS]).best_paths()
+        fields = {"ids": lists(ids.astype(np.int32), offsets), "score": score, "lead": lead}
+        parts.append(pa.record_batch(fields).to_struct_array())
+    return pa.concat_arrays(parts)
 
-    A document's best path is made of its words' best paths. Its next ``n`` can differ from that only in the
-    ``n`` words whose own second-best paths lose least, so only those words are searched.
-    """
 
-    def __init__(self, vocabulary: Vocabulary, n_best: int) -> None:
-        self._vocabulary, self._n_others = vocabulary, n_best - 1
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._best_paths)
-
-    def _best_paths(self, words: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(words) + 1, LATTICE_WORDS):
-            ids, offsets, score, lead = Lattice(self._vocabulary, words[first : first + LATTICE_WORDS]).best_paths()
-            fields = {"ids": lists(ids.astype(np.int32), offsets), "score": score, "lead": lead}
-            parts.append(pa.record_batch(fields).to_struct_array())
-        return pa.concat_arrays(parts)
-
-    def segment(self, texts: pa.Array) -> Sequence:
-        data, offsets = raw_bytes(texts)
-        bounds = self._vocabulary.word_bounds(data, offsets)
-        words, firsts = byte_strings(data, bounds), np.searchsorted(bounds, offsets)
-        ids, word_scores, leads = self._memo.look_up(words).flatten()
-        id_offsets, leads = ids.offsets.to_numpy(), leads.to_numpy()
-        scores = np.bincount(owners(firsts), word_scores.to_numpy(), len(texts))
-
-        closest = [first + self._closest_words(leads[first:stop]) for first, stop in pairwise(firsts)]
-        lattice = Lattice(self._vocabulary, words.take(np.concatenate(closest)))
-        word_starts, alternatives = lattice.offsets.tolist(), []
-        for chosen, place, first, score in zip(closest, offsets_of(list(map(len, closest))), firsts, scores):
-            spans = np.column_stack([id_offsets[chosen], id_offsets[chosen + 1]]) - id_offsets[first]
-            paths = islice(lattice.ranked_paths(place, place + len(chosen)), self._n_others + 1)
-            (_, best), *others = [(lost, _by_word(steps, word_starts)) for lost, steps in paths]
-            alternatives.append([(score - lost, _edits(spans.tolist(), best, path)) for lost, path in others])
-        ids = lists(ids.flatten(), id_offsets[firsts])
-        return ids, scores, alternatives, pc.equal(_spelled(ids, self._vocabulary.surfaces), texts)
-
-    def _closest_words(self, leads: np.ndarray) -> np.ndarray:
-        """The words with the smallest leads, the earlier of equals, in the order of the text."""
-        if len(leads) <= self._n_others:
-            return np.arange(len(leads))
-        near = np.flatnonzero(leads <= np.partition(leads, self._n_others)[self._n_others])
-        return np.sort(near[np.argsort(leads[near], kind="stable")[: self._n_others]])
+def _segment(texts: pa.Array, vocabulary: Vocabulary, memo: WordMemo, n_others: int) -> Sequence:
+    """Segment documents word by word, since no piece spans two words.
+
+    A document's best path is made of its words' best paths. Its next ``n_others`` can differ from that only
+    in as many words, those whose own second-best paths lose least, so only these are searched.
+    """
+    data, offsets = raw_bytes(texts)
+    bounds = vocabulary.word_bounds(data, offsets)
+    words, firsts = byte_strings(data, bounds), np.searchsorted(bounds, offsets)
+    word_ids, word_scores, leads = memo.look_up(words).flatten()
+    id_offsets, leads = word_ids.offsets.to_numpy(), leads.to_numpy()
+    ids = lists(word_ids.flatten(), id_offsets[firsts])
+    scores = np.bincount(owners(firsts), word_scores.to_numpy(), len(texts))
+
+    closest = [first + _smallest(leads[first:stop], n_others) for first, stop in pairwise(firsts)]
+    lattice = Lattice(vocabulary, words.take(np.concatenate(closest)))
+    word_starts, alternatives = lattice.offsets.tolist(), []
+    for chosen, place, first, score in zip(closest, offsets_of(list(map(len, closest))), firsts, scores):
+        spans = np.column_stack([id_offsets[chosen], id_offsets[chosen + 1]]) - id_offsets[first]
+        paths = islice(lattice.ranked_paths(place, place + len(chosen)), n_others + 1)
+        (_, best), *others = [(lost, _by_word(steps, word_starts)) for lost, steps in paths]
+        alternatives.append([(score - lost, _edits(spans.tolist(), best, path)) for lost, path in others])
+    return ids, scores, alternatives, pc.equal(_spelled(ids, vocabulary.surfaces), texts)
+
+
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The ascending places of the smallest values. Of equals, the earlier count."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    near = np.flatnonzero(values <= np.partition(values, count)[count])
+    return np.sort(near[np.argsort(values[near], kind="stable")[:count]])
 
 
 def _by_word(steps: list[tuple[int, int]], word_starts: list[int]) -> list[list[int]]:

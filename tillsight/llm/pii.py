@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillsight.llm.batches import BATCH_BYTES, small_batches
+from tillsight.llm.batches import limit_transfers, small_batches
 from tillsight.llm.pii_patterns import KINDS, Span, pattern_spans
 from tillsight.llm.tagger import Tagger
 
@@ -31,7 +31,7 @@ def personal_data(text: Column, tagger: Tagger | None) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def find(texts: pa.Array) -> pa.Array:
-        parts = small_batches([pa.record_batch([texts], ["text"])], "text", BATCH_BYTES)
+        parts = small_batches([pa.record_batch([texts], ["text"])])
         return pa.array([spans for part in parts for spans in _spans(part["text"].to_pylist(), tagger)], arrow_type)
 
     return F.arrow_udf(find, spark_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
@@ -74,6 +74,7 @@ def _whole_words(text: str, span: Span) -> Span:
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """``(doc_id, spans)`` for every row; see ``personal_data``."""
+    limit_transfers(docs.sparkSession)
     return docs.select("doc_id", personal_data(F.col("text"), tagger).alias("spans"))
 
 
@@ -82,6 +83,7 @@ def redact(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     Spans that overlap give one mark, that of the first. A null text stays null.
     """
+    limit_transfers(docs.sparkSession)
     text = F.col("text")
 
     def state(parts: Column, reached: Column) -> Column:
