@@ -55,7 +55,8 @@ class TextCnn(NamedTuple):
         peaks = np.zeros((len(self.filters), len(offsets) - 1), np.float32)
         for start in range(0, len(windows), BLOCK_WORDS):
             responses = self._responses(windows[start : start + BLOCK_WORDS])
-            first, stop = np.searchsorted(offsets, [start + 1, start + responses.shape[1]]) - [1, 0]
+            first = np.searchsorted(offsets, start, "right") - 1
+            stop = np.searchsorted(offsets, start + responses.shape[1])
             in_block = np.maximum.reduceat(responses, np.maximum(offsets[first:stop] - start, 0), axis=1)
             peaks[:, first:stop] = np.maximum(peaks[:, first:stop], in_block)
         return self._output(peaks.T)[1]
@@ -75,7 +76,7 @@ class TextCnn(NamedTuple):
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         table = np.zeros(self.n_buckets, np.int32)
         table[self.buckets] = np.arange(1, len(self.buckets) + 1)
-        return table[(hashes % np.uint64(self.n_buckets)).view(np.int64)]
+        return table[hashes % self.n_buckets]
 
     def _windows(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All windows of each text padded on both sides. The first is all padding, so an empty text has some."""
@@ -100,7 +101,7 @@ class TextCnn(NamedTuple):
     ) -> TextCnn:
         """Fit a network to texts given as word hashes. Without both classes, it answers with their base rate."""
         random = np.random.default_rng(seed)
-        buckets, evidence = _word_evidence([text % np.uint64(shape.n_buckets) for text in texts], labels)
+        buckets, evidence = _word_evidence(texts, labels, shape.n_buckets)
         embeddings = np.zeros((len(buckets) + 1, shape.dimensions), np.float32)
         embeddings[1:, 0] = evidence
         reach = np.repeat(shape.widths, shape.filters_per_width) * shape.hashes_per_word
@@ -125,21 +126,23 @@ class TextCnn(NamedTuple):
         return network
 
 
-def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets in enough texts, each with its share of positive texts, damped unless significant (Dunning, 1993).
 
     Starting one embedding dimension from it lets max pooling find the telling words among hundreds of
     others even when there are few labels.
     """
-    present = [np.unique(text).view(np.int64) for text in texts]
-    held = np.concatenate([np.zeros(0, np.int64), *present])
-    buckets, which, holders = np.unique(held, return_inverse=True, return_counts=True)
-    positive = np.bincount(which, np.repeat(labels, [len(words) for words in present]), len(buckets))
+    holders, positive = np.zeros((2, n_buckets), np.int32)
+    for text, label in zip(texts, labels):
+        # Assigning through an index counts a bucket once, however often the text has it.
+        holders[text % n_buckets] += 1
+        positive[text % n_buckets] += int(label)
+    buckets = np.flatnonzero(holders >= MIN_TEXTS)
+    holders, positive = holders[buckets], positive[buckets]
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     ratio = sum(
         count * np.log(np.maximum(count, 1) / (holders * share))
         for count, share in ((positive, rate), (holders - positive, 1 - rate))
     )
     significance = (positive > holders * rate) * (ratio / TELLING_RATIO) ** 4
-    evidence = positive / holders * significance / (1 + significance)
-    return buckets[holders >= MIN_TEXTS], evidence[holders >= MIN_TEXTS]
+    return buckets, positive / holders * significance / (1 + significance)

@@ -26,7 +26,8 @@ HASHED_ROWS = 256
 def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each word and of its stems, and the offsets of each text's words."""
     words = split_words(texts, SEPARATORS)
-    return np.column_stack([words.hashes, *(stem_hashes(texts, words, size) for size in STEM_BYTES)]), words.offsets
+    hashes = np.column_stack([words.hashes, *(stem_hashes(texts, words, size) for size in STEM_BYTES)])
+    return hashes.astype(np.uint32), words.offsets
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
