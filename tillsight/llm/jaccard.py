@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import group_starts, owners
 from tillsight.llm.batches import Batches, lists, map_tasks, map_texts
 from tillsight.llm.components import connected_components
-from tillsight.llm.frames import one_per_id, stored, texts_of
+from tillsight.llm.frames import broadcast_if_small, one_per_id, stored, texts_of
 from tillsight.llm.set_filters import Block, similar_pairs, smallest_linked
 from tillsight.llm.words import shingles, split_words
 from tillsight.operators.joins import lookup
@@ -56,7 +56,8 @@ def near_duplicates(
     sets = stored(_sets_that_may_match(texts_of(one_per_id(docs)), shingle_words, ratio))
     contenders = sets.where(F.col("digest").isNotNull())
     classes = stored(contenders.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    distinct_sets = contenders.withColumnRenamed("doc_id", "node").join(classes.drop("digest"), "node")
+    representatives = broadcast_if_small(classes.drop("digest"))
+    distinct_sets = contenders.withColumnRenamed("doc_id", "node").join(representatives, "node")
     found = _join(stored(_rare_first(stored(distinct_sets), ratio)), ratio, count_links, block_sets)
 
     partners = found.groupBy("node").agg(F.sum("n_links").alias("n_partners"))
@@ -94,7 +95,7 @@ def _sets_that_may_match(texts: DataFrame, width: int, ratio: Fraction) -> DataF
     counted = holders.groupBy(F.shiftrightunsigned("shingle", 64 - COUNTED_BITS))
     unshared = counted.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
     own = stored(unshared.groupBy("doc_id").agg(F.count("*").alias("n_own")))
-    sets = _shingle_sets(texts.join(own, "doc_id", "left").fillna(0, ["n_own"]), width)
+    sets = _shingle_sets(texts.join(broadcast_if_small(own), "doc_id", "left").fillna(0, ["n_own"]), width)
     sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
     may_match = (F.col("n_shingles") > 0) & (F.col("n_shingles") - F.col("n_own") >= _least_overlap(ratio))
     digest = F.struct(F.xxhash64("shingles").alias("high"), F.xxhash64("n_shingles", "shingles").alias("low"))
