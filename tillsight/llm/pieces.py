@@ -25,7 +25,8 @@ from tillsight.llm.frames import texts_of
 from tillsight.llm.lattice import Lattice, Vocabulary
 from tillsight.llm.words import WordMemo
 
-LATTICE_WORDS = 4096
+REMEMBERED_WORDS = 120_000
+LATTICE_WORDS = 2048
 DECODED_ROWS = 512
 ALTERNATIVES = "array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
 
@@ -42,7 +43,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> D
         raise ValueError("At least one segmentation must be asked for.")
 
     def encode(batches: Batches) -> Iterator[Sequence]:
-        memo = WordMemo(partial(_best_paths, vocabulary))
+        memo = WordMemo(partial(_best_paths, vocabulary), REMEMBERED_WORDS)
         for batch in small_batches(batches):
             yield batch["doc_id"], *_segment(batch["text"], vocabulary, memo, n_best - 1)
 
