@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.ml.base import Learner
-from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
+from tillsight.ml.boosting import BoostedRegressor
+from tillsight.ml.builtin_boosting import BinaryBoosting
 from tillsight.ml.forest import ForestClassifier, ForestRegressor
 from tillsight.ml.storage import load_model
 from tillsight.operators import delivery, metrics, quality, statistics
@@ -33,7 +34,7 @@ DURATION_BOOSTING = BoostedRegressor(
     iterations=200, learning_rate=0.03, max_depth=3, min_leaf_rows=5, huber_quantile=0.9
 )
 LATE_FOREST = ForestClassifier(trees=300, max_depth=12, min_leaf_rows=3)
-LATE_BOOSTING = BoostedClassifier(iterations=150, learning_rate=0.03, max_depth=2, min_leaf_rows=10, row_share=0.8)
+LATE_BOOSTING = BinaryBoosting(iterations=150, learning_rate=0.03, max_depth=2, min_leaf_rows=10, row_share=0.8)
 LATE_CLASSIFIERS = {"random_forest": LATE_FOREST, "gradient_boosting": LATE_BOOSTING}
 DEFAULT_THRESHOLD = 0.5
 FINAL_THRESHOLD = 0.61

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillsight.errors import DataQualityError
 from tillsight.functions.numbers import is_finite
 from tillsight.ml.base import Features, Learner, Problem
+from tillsight.ml.builtin_boosting import SquaredBoosting
 from tillsight.ml.forest import ForestRegressor
-from tillsight.ml.squared_boosting import SquaredBoosting
 from tillsight.operators import metrics, statistics, timeseries
 from tillsight.operators.joins import side_by_side, union_all
 from tillsight.operators.timeseries import NAIVE_MODEL
