@@ -76,6 +76,15 @@ def test_later_copies_are_cut_and_the_first_stays(spark, many_partitions):
     assert periodic["text"] == " "
 
 
+def test_a_periodic_run_is_cut_whole_although_a_shorter_run_comes_first(spark):
+    lines = ["la ", f"{prose(7, 1)} ", f"{prose(30, 2)} "]
+    short = [line * n for line, n in zip(lines, (60, 9, 3))]
+    long = [line * n for line, n in zip(lines, (5000, 700, 160))]
+    docs = documents(spark, [*short, *long, *long])
+    for row in by_id(remove_passages(docs, find_passages(docs)))[3:]:
+        assert row["duplicated"] == row["removed"] == [{"start": 0, "end": row["n_words"]}]
+
+
 def test_sample_has_every_exact_repeat_marked_and_no_unrelated_document(spark, sample):
     def sharing(n_words: int) -> set[int]:
         holders = {}

@@ -77,12 +77,9 @@ def _windows(texts: DataFrame, shingle_words: int, width: int, n_hashes: int) ->
         trees = [compact_windows(tokens * multiplier, offsets, width) for multiplier in multipliers]
         text, signature, left, centre, right = (np.concatenate(column) for column in zip(*trees))
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        # Periodic text has a node for every period, all with one signature. They count as one window.
-        opens = group_starts(signature, text)
-        text, centre, last = text[opens], centre[opens], last[np.roll(opens, -1)]
         around = offsets[text] + centre + [[-CONTEXT_SHINGLES], [CONTEXT_SHINGLES]]
         before, after = tokens[around.clip(offsets[text], offsets[text + 1] - 1)].astype(np.int32)
-        return signature[opens], before - after, batch["doc_id"].to_numpy()[text], centre, first[opens], last
+        return signature, before - after, batch["doc_id"].to_numpy()[text], centre, first, last
 
     return map_texts(texts, windows, "signature long, context int, doc_id long, centre int, first int, last int")
 
