@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, rows_of, split
 from tillsight.llm.compact_windows import compact_windows
@@ -85,6 +86,50 @@ def test_a_periodic_run_is_cut_whole_although_a_shorter_run_comes_first(spark):
         assert row["duplicated"] == row["removed"] == [{"start": 0, "end": row["n_words"]}]
 
 
+def test_equal_fillings_of_a_template_are_found_behind_its_first_holders(spark):
+    def filled(values: tuple) -> str:
+        parts = prose(52, "template").split()
+        parts[5::20] = (f"v{value}" for value in values)
+        return " ".join(parts)
+
+    # Each value is first held beside two that occur nowhere else, and any two fillings differ in two values.
+    decoys = [filled([v if k == slot else slot * 6 + v + 10 for k in range(3)]) for slot in range(3) for v in range(6)]
+    forms = [filled((a, b, (a + b) % 6)) for a, b in product(range(6), repeat=2)]
+    docs = documents(spark, [*decoys, *forms, *(f"p{i} {form} q{i}" for i, form in enumerate(forms))])
+    rows = by_id(remove_passages(docs, find_passages(docs)))
+    assert [row["duplicated"] for row in rows[:54]] == [[]] * 18 + [[{"start": 0, "end": 52}]] * 36
+    assert [(row["text"], row["source_ids"]) for row in rows[54:]] == [(f"p{i}  q{i}", [18 + i]) for i in range(36)]
+
+
+@pytest.mark.parametrize("block_windows", [4096, 5])
+def test_matches_cover_the_same_words_as_all_pairs_of_passages(spark, monkeypatch, block_windows):
+    monkeypatch.setattr("tillsight.llm.passages.BLOCK_WINDOWS", block_windows)
+    texts = [f"{prose(i % 7, i)} {edited(prose(70, -1 - i % 2), i % 4, i)} {prose(i % 5, -i)}" for i in range(40)]
+    texts += [edited(f"{prose(1 + i % 3 * 8, 0)} " * (130 // (1 + i % 3 * 8) - i // 3), i % 2, i) for i in range(9)]
+    texts += [*texts[::9], f"{prose(60, 'twice')} {edited(prose(60, 'twice'), 1, 0)}"]
+    passages = []
+    for doc, parts in enumerate(map(split, texts)):
+        shingles = [" ".join(parts[i : i + 5]) for i in range(len(parts) - 4)]
+        passages += [(doc, i, shingles[i : i + 46], set(shingles[i : i + 46])) for i in range(len(parts) - 49)]
+
+    def trimmed(passage: tuple, common: set) -> set:
+        doc, start, shingles, _ = passage
+        places = [start + i for i, shingle in enumerate(shingles) if shingle in common]
+        return {(doc, word) for word in range(places[0], places[-1] + 5)}
+
+    copies, sources = set(), set()
+    for earlier, later in combinations(passages, 2):
+        common = earlier[3] & later[3]
+        is_apart = earlier[0] < later[0]
+        if is_apart and 9 * len(common) >= 4 * (len(earlier[3]) + len(later[3])):
+            copies |= trimmed(later, common)
+            sources |= trimmed(earlier, common)
+    matches = find_passages(documents(spark, texts)).collect()
+    assert {(m.doc_id, word) for m in matches for word in range(m.start, m.end)} == copies
+    marked = {(m.source_id, word) for m in matches for word in range(m.source_start, m.source_end)}
+    assert sources - copies <= marked <= sources
+
+
 def test_sample_has_every_exact_repeat_marked_and_no_unrelated_document(spark, sample):
     def sharing(n_words: int) -> set[int]:
         holders = {}

@@ -1,4 +1,4 @@
-"""Compact windows of token sequences (Peng, Wang and Deng, 2023), and exact similarity along an alignment."""
+"""Compact windows of token sequences (Peng, Wang and Deng, 2023), and the tokens that recur in them."""
 
 from __future__ import annotations
 
@@ -6,17 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillsight.llm.arrays import (
-    depth,
-    group_starts,
-    next_smaller,
-    owners,
-    previous_smaller,
-    ranges,
-    ranked,
-    sliding_argmin,
-    true_runs,
-)
+from tillsight.llm.arrays import depth, group_starts, next_smaller, previous_smaller, ranges, ranked, sliding_argmin
 
 
 class CompactWindows(NamedTuple):
@@ -46,37 +36,26 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Comp
     return CompactWindows(text, hashes[centres].view(np.int64), left - base, centres - base, right - base)
 
 
-def similar_stretches(
-    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, width: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compare pairs of equally long sequences of 32-bit tokens, ``width`` tokens at a time.
-
-    Returns the pair, start and end of each stretch that is covered by places where the two sets have a
-    Jaccard similarity of ``threshold`` or more, trimmed to begin and end with a token that both share.
-    """
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-    together = np.column_stack([ours, theirs]).ravel()
-    union = _distinct_counts(together, 2 * width)[2 * starts]
-    common = _distinct_counts(ours, width)[starts] + _distinct_counts(theirs, width)[starts] - union
-    is_similar = np.zeros(len(ours), bool)
-    is_similar[starts[common / union >= threshold]] = True
-    first, stop = true_runs(is_similar)
-
-    pair = owners(offsets)
-    is_shared = ours == theirs
-    unaligned = np.flatnonzero(~is_shared)
-    is_shared[unaligned] = np.isin(pair[unaligned] << 32 | ours[unaligned], pair[unaligned] << 32 | theirs[unaligned])
-    shared = np.flatnonzero(is_shared)
-    low, high = np.searchsorted(shared, first), np.searchsorted(shared, stop + width - 1)
-    first, last = shared[low[low < high]], shared[high[low < high] - 1]
-    return pair[first], first - offsets[pair[first]], last + 1 - offsets[pair[first]]
-
-
-def _distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct tokens among the ``width`` from each position. Each counts where it comes first."""
     positions = np.arange(len(tokens))
-    keys = np.sort(ranked(tokens.astype(np.uint64) << 32))
-    order, again = keys.astype(np.uint32), np.flatnonzero(~group_starts(keys >> 32))
+    before, again = _recurrences(tokens)
     since = np.maximum(positions - width + 1, 0)
-    since[order[again]] = np.maximum(since[order[again]], order[again - 1] + 1)
+    since[again] = np.maximum(since[again], before + 1)
     return depth(since, positions + 1, len(tokens))
+
+
+def recurs_nearby(tokens: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each token's text has it again within ``reach`` positions to either side."""
+    pairs = np.array(_recurrences(tokens))
+    pairs = pairs[:, pairs[1] - pairs[0] <= reach]
+    recurs = np.zeros(len(tokens), bool)
+    recurs[pairs[:, np.equal(*np.searchsorted(offsets, pairs, "right"))]] = True
+    return recurs
+
+
+def _recurrences(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the tokens whose lower 32 bits come again, and where they next do."""
+    keys = np.sort(ranked(tokens.astype(np.uint64) << 32))
+    order, again = keys.astype(np.uint32), np.flatnonzero(~group_starts(keys >> 32))
+    return order[again - 1], order[again]

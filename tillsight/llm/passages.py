@@ -1,13 +1,11 @@
 """Near-duplicate passages across documents, found through compact windows of min-hashes.
 
 Under one hash function, the many overlapping passages of a text have only a few min-hashes, each held by
-a *compact window* of consecutive passages. A window collides if an earlier document has its signature.
-Where the colliding windows of enough hash functions overlap, each of them proposes sources, and the passages
-around it are compared with those exactly.
+a *compact window* of consecutive passages. A window collides if another has its signature. Where the colliding
+windows of enough hash functions overlap, their passages are searched for among all holders of the signature.
 
-A window proposes the first holder of its signature, and the first that also has the same shingles a few
-words to either side, since a common shingle is first held by chance. Proposing these two, and not every
-holder, keeps the work linear when a third of the corpus shares a passage.
+Windows with the same shingles are matched with the first of them, which stands for them in the search. The
+distinct holders of a common signature are split into blocks, and every two blocks meet in a tile of bounded size.
 """
 
 from __future__ import annotations
@@ -20,17 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import depth, group_starts, mix, offsets_of, owners, ranges
+from tillsight.llm.arrays import GOLDEN, depth, group_starts, mix, offsets_of, owners, ranges
 from tillsight.llm.batches import byte_strings, map_groups, map_texts, numbers, raw_bytes
-from tillsight.llm.compact_windows import compact_windows, similar_stretches
+from tillsight.llm.compact_windows import CompactWindows, compact_windows, recurs_nearby
 from tillsight.llm.frames import merge_spans, one_per_id, span_list, stored, texts_of
+from tillsight.llm.passage_search import similar_spans
 from tillsight.llm.words import shingles, split_words
+from tillsight.sources.scratch import materialize_only
 
 TOKEN_BYTES = 4
-CONTEXT_SHINGLES = 7
-# Text between two candidates on one alignment is compared too, unless it is longer than so many passages.
-BRIDGED_PASSAGES = 8
-CANDIDATE_COLUMNS = "doc_id long, source_id long, shift int, first int, stop int"
+BLOCK_WINDOWS = 4096
+MATCH_COLUMNS = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -42,102 +40,160 @@ def find_passages(
     n_hashes: int = 8,
     min_collisions: int = 3,
 ) -> DataFrame:
-    """Verified matches ``(doc_id, start, end, source_id, source_start)`` in words, with ``source_id < doc_id``.
+    """Verified matches ``(doc_id, start, end, source_id, source_start, source_end)`` in words.
 
     A passage is ``passage_words`` consecutive words. Two are near duplicates if their sets of shingles, with
     A to Z in lower case, have a Jaccard similarity of ``threshold`` or more. A match is a stretch covered by
-    such passages; matches may overlap. With the defaults, a pair right at the threshold collides often
-    enough with probability 0.998. Null texts and those shorter than a passage match nothing.
+    such passages, from the first to the last shingle that they share; matches may overlap.
+    The source of a passage lies in an earlier document.
+    Not every pair is listed, but enough to cover all that collide under ``min_collisions`` hash functions. With
+    the defaults, a pair right at the threshold does so with probability 0.998. Null texts and those shorter than
+    a passage match nothing.
     """
     if not 0 < shingle_words < passage_words:
         raise ValueError("A passage must be longer than a shingle.")
     texts, width = texts_of(one_per_id(docs)), passage_words - shingle_words + 1
-    proposals = _proposals(_windows(texts, shingle_words, width, n_hashes))
-    join_intervals = partial(_candidates, width=width, min_collisions=min_collisions)
-    candidates = stored(map_groups(proposals, ["doc_id"], join_intervals, CANDIDATE_COLUMNS))
-
-    def verify(batch: pa.RecordBatch) -> Sequence:
-        (ours, offsets), (theirs, _) = raw_bytes(batch["ours"]), raw_bytes(batch["theirs"])
-        sequences = ours.view("<u4"), theirs.view("<u4"), offsets // TOKEN_BYTES
-        pair, start, end = similar_stretches(*sequences, width, threshold)
-        alignments = numbers(batch, "doc_id", "source_id", "shift", "first")
-        doc_id, source_id, shift, first = (column[pair] for column in alignments)
-        return doc_id, first + start, first + end + shingle_words - 1, source_id, first + start + shift
-
-    columns = "doc_id long, start int, end int, source_id long, source_start int"
-    return map_texts(_with_tokens(candidates, texts, shingle_words), verify, columns, "ours")
+    # Only places in different documents are so far apart.
+    gap = 1 << 31
+
+    def collapse() -> DataFrame:
+        windows = _with_holders(_colliding_windows(texts, shingle_words, width, gap, n_hashes))
+        join_intervals = partial(_collapse_copies, width=width, gap=gap, min_collisions=min_collisions)
+        columns = f"{MATCH_COLUMNS}, signature long, is_copy boolean"
+        return stored(map_groups(windows, ["doc_id"], join_intervals, columns))
+
+    def search(batch: pa.RecordBatch) -> Sequence:
+        keys = "signature", "tile", "doc_id", "start"
+        batch = batch.sort_by([(name, "ascending") for name in keys])
+        signature, tile, doc_id, start = numbers(batch, *keys)
+        (data, offsets), (ids, text) = raw_bytes(batch["tokens"]), np.unique(doc_id, return_inverse=True)
+        windows = data.view("<u4"), offsets // TOKEN_BYTES, np.cumsum(group_starts(signature, tile)), text << 32 | start
+        text, at = np.divmod(similar_spans(*windows, width, gap, threshold), 1 << 32)
+        return ids[text[0]], at[0], at[1], ids[text[2]], at[2], at[3]
+
+    collapsed = materialize_only(docs.sparkSession, collapse)
+    tiles = _tiles(collapsed.where("NOT is_copy"), texts, shingle_words)
+    similar = map_groups(tiles, ["signature", "tile"], search, MATCH_COLUMNS)
+    matches = collapsed.where("is_copy").select(*similar.columns).union(similar)
+    return matches.withColumns({name: F.col(name) + shingle_words - 1 for name in ("end", "source_end")})
+
+
+def _colliding_windows(texts: DataFrame, shingle_words: int, width: int, gap: int, n_hashes: int) -> DataFrame:
+    """Colliding windows under all hash functions, each with the ``first`` start of its ``n_passages``.
+
+    ``content`` is a hash of the window's shingles. Periodic text has the same window again for every period, and
+    one row stands for all these ``n_periods``. A window ``echoes`` if one of its shingles recurs nearby.
+    """
+    multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    bases = GOLDEN, np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
+    def nodes(tokens: np.ndarray, offsets: np.ndarray) -> CompactWindows:
+        trees = [compact_windows(tokens * multiplier, offsets, width) for multiplier in multipliers]
+        return CompactWindows(*(np.concatenate(column) for column in zip(*trees)))
 
-def _windows(texts: DataFrame, shingle_words: int, width: int, n_hashes: int) -> DataFrame:
-    """Compact windows under all hash functions, each with the ``first`` and ``last`` start of its passages."""
-    multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    def signatures(batch: pa.RecordBatch) -> Sequence:
+        return np.unique(nodes(*shingles(split_words(batch["text"]), shingle_words)).signature, return_counts=True)
 
     def windows(batch: pa.RecordBatch) -> Sequence:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
-        trees = [compact_windows(tokens * multiplier, offsets, width) for multiplier in multipliers]
-        text, signature, left, centre, right = (np.concatenate(column) for column in zip(*trees))
+        text, signature, left, centre, right = nodes(tokens, offsets)
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-        around = offsets[text] + centre + [[-CONTEXT_SHINGLES], [CONTEXT_SHINGLES]]
-        before, after = tokens[around.clip(offsets[text], offsets[text + 1] - 1)].astype(np.int32)
-        return signature, before - after, batch["doc_id"].to_numpy()[text], centre, first, last
-
-    return map_texts(texts, windows, "signature long, context int, doc_id long, centre int, first int, last int")
-
-
-def _proposals(windows: DataFrame) -> DataFrame:
-    """For windows whose signature an earlier document has: a ``source_id`` that has it ``shift`` words further on.
-
-    Each such window has one row that ``counts``, and a second if another document is first with its context.
+        low, high = offsets[text] + first, offsets[text] + last + width
+        powers, inverses = (np.cumprod(np.full(len(tokens), base)) for base in bases)
+        sums = np.append(np.uint64(0), np.cumsum(tokens * powers))
+        content = ((sums[high] - sums[low]) * inverses[low]).view(np.int64) ^ signature
+        opens = np.flatnonzero(group_starts(content, text))
+        n_passages, n_periods = (last - first + 1)[opens], np.diff(opens, append=len(text))
+        n_recurring = offsets_of(recurs_nearby(tokens, offsets, gap + width))
+        echoes = n_recurring[high[opens]] > n_recurring[low[opens]]
+        doc_id = batch["doc_id"].to_numpy()[text[opens]]
+        return signature[opens], content[opens], doc_id, first[opens], n_passages, n_periods, echoes
+
+    counts = map_texts(texts, signatures, "signature long, n long").groupBy("signature").agg(F.sum("n").alias("n"))
+    shared = stored(counts.where("n > 1").select("signature"))
+    columns = "signature long, content long, doc_id long, first int, n_passages int, n_periods int, echoes boolean"
+    return stored(map_texts(texts, windows, columns).join(shared.hint("shuffle_hash"), "signature"))
+
+
+def _with_holders(windows: DataFrame) -> DataFrame:
+    """Add the first holder of each window's content as its source, and whether the window ``answers`` an echo.
+
+    Where shingles recur, a passage can resemble one that it overlaps. That is no match, but a copy of it further
+    on is, so the last holder of such a content stays in the search beside the first.
     """
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    signatures = stored(windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature"))
-    shared = stored(windows.join(signatures, "signature"))
-    first_holder = F.min(F.struct("doc_id", "centre")).alias("in_context")
-    contexts = stored(shared.groupBy("signature", "context").agg(first_holder))
-    anywhere = stored(contexts.groupBy("signature").agg(F.min("in_context").alias("anywhere")))
-    sources = "stack(2, anywhere, true, nullif(in_context, anywhere), false) AS (source, counts)"
-    holders = stored(contexts.join(anywhere, "signature").selectExpr("signature", "context", sources).dropna())
-    paired = shared.join(holders, ["signature", "context"]).where("source.doc_id < doc_id")
-    alignment = "doc_id", "source.doc_id AS source_id", "source.centre - centre AS shift"
-    return paired.selectExpr(*alignment, "first", "last", "counts")
-
-
-def _candidates(proposals: pa.RecordBatch, width: int, min_collisions: int) -> Sequence:
-    """Join the intervals of each document, and list the shingles ``[first, stop)`` to compare along each alignment."""
-    in_order = proposals.sort_by([(name, "ascending") for name in proposals.schema.names])
-    doc_id, source_id, shift, first, last, counts = numbers(in_order, *in_order.schema.names)
-    new_document = group_starts(doc_id)
-    origins = offsets_of(np.maximum.reduceat(last, np.flatnonzero(new_document)) + 1)
-    low, high = (origins[np.cumsum(new_document) - 1] + start for start in (first, last + 1))
-    n_promising = offsets_of(depth(low[counts], high[counts], origins[-1]) >= min_collisions)
-    is_heard = n_promising[high] > n_promising[low]
-    doc_id, source_id, shift, first, last = (column[is_heard] for column in (doc_id, source_id, shift, first, last))
-
-    # Half a passage more on either side takes in the neighbours whose own windows proposed another source.
-    first, stop = np.maximum(first - width // 2, np.maximum(-shift, 0)), last + width + width // 2
-    alignment = np.cumsum(group_starts(doc_id, source_id, shift)) << 32
-    reach = np.maximum.accumulate(alignment + stop) + BRIDGED_PASSAGES * width
-    opens = np.flatnonzero(alignment + first > np.append(0, reach)[:-1])
-    return doc_id[opens], source_id[opens], shift[opens], first[opens], np.maximum.reduceat(stop, opens)
+    holder = F.struct("doc_id", "first")
+    ends = F.min(holder).alias("source"), F.max(holder).alias("latest"), F.max("echoes").alias("echoed")
+    repeated = windows.groupBy("content").count().where("count > 1").select("content")
+    holders = stored(windows.join(stored(repeated), "content").groupBy("content").agg(*ends))
+    return windows.join(holders, "content", "left").select(
+        *windows.drop("content", "echoes").columns,
+        F.coalesce("source.doc_id", "doc_id").alias("source_id"),
+        F.coalesce("source.first", "first").alias("source_first"),
+        F.coalesce(F.col("echoed") & (F.col("latest") == holder), "echoes").alias("answers"),
+    )
 
 
-def _with_tokens(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``ours`` and ``theirs``: just the shingles under each candidate, so a long source is not multiplied."""
+def _collapse_copies(batch: pa.RecordBatch, width: int, gap: int, min_collisions: int) -> Sequence:
+    """Join the intervals of each document. Returns its exact matches and the windows left to search, in shingles."""
+    signature, doc_id, first, period = numbers(batch, "signature", "doc_id", "first", "n_passages")
+    n_periods, source_id, source_first, answers = numbers(batch, "n_periods", "source_id", "source_first", "answers")
+    # The periods that lie too close to the first holder are not copies of it.
+    too_close = np.where(source_id == doc_id, source_first.astype(np.int64) + gap - first, 0)
+    copied, stop = first + (-(-too_close // period)).clip(0, n_periods) * period, first + n_periods * period
+    is_copy = copied < stop
+    exact = doc_id, copied, stop + width - 1, source_id, source_first, source_first + period + width - 1
+    exact = _along_alignments(np.array(exact)[:, is_copy])
 
-    def packed(batch: pa.RecordBatch) -> Sequence:
+    new_document = group_starts(doc_id)
+    origins = offsets_of(np.maximum.reduceat(stop, np.flatnonzero(new_document)))
+    origin, size = origins[np.cumsum(new_document) - 1], origins[-1]
+    low, high = origin + first, origin + stop
+    is_original = depth((origin + copied)[is_copy], high[is_copy], size) == 0
+    is_answer = depth((high - period)[answers], high[answers], size) > 0
+    searched = np.flatnonzero((depth(low, high, size) >= min_collisions) & (is_original | is_answer))
+
+    row = owners(offsets_of(n_periods))
+    low = low[row] + ranges(np.zeros_like(n_periods), n_periods) * period[row]
+    low, high = np.searchsorted(searched, low), np.searchsorted(searched, low + period[row])
+    row, low, high = row[low < high], low[low < high], high[low < high]
+    span = doc_id[row], searched[low] - origin[row], searched[high - 1] - origin[row] + width
+    rows = np.hstack([[*exact, np.zeros_like(exact[0])], [*span, *span, signature[row]]])
+    return *rows, np.arange(rows.shape[1]) < exact.shape[1]
+
+
+def _along_alignments(matches: np.ndarray) -> np.ndarray:
+    """Merge the matches of two documents that overlap, if both their ends are shifted alike."""
+    doc_id, start, end, source_id, source_start, source_end = matches
+    keys = np.array([start, source_end - end, source_start - start, source_id, doc_id])
+    order = np.lexsort(keys)
+    matches, alignment = matches[:, order], np.cumsum(group_starts(*keys[1:, order])) << 32
+    reach = np.maximum.accumulate(alignment + matches[2])
+    opens = np.flatnonzero(alignment + matches[1] > np.append(0, reach)[:-1])
+    merged = matches[:, opens]
+    merged[2::3] = np.maximum.reduceat(matches[2::3], opens, axis=1)
+    return merged
+
+
+def _tiles(windows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The windows with their ``tokens``, dealt out so that any two of one signature share a ``tile``."""
+
+    def cut(batch: pa.RecordBatch) -> Sequence:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
-        return batch["doc_id"], byte_strings(tokens.astype("<u4").view(np.uint8), offsets * TOKEN_BYTES)
-
-    sides = candidates.selectExpr("*", "stack(2, doc_id, first, source_id, first + shift) AS (holder, start)")
-    held = sides.join(map_texts(texts, packed, "holder long, tokens binary"), "holder")
-    length = (F.col("stop") - F.col("first")) * TOKEN_BYTES
-    cut = held.withColumn("tokens", F.substring("tokens", F.col("start") * TOKEN_BYTES + 1, length))
-    # Where either document ends, so does the comparison.
-    shorter = F.min(F.length("tokens"))
-    return cut.groupBy(*candidates.columns).agg(
-        F.substring(F.max_by("tokens", "holder"), 1, shorter).alias("ours"),
-        F.substring(F.min_by("tokens", "holder"), 1, shorter).alias("theirs"),
-    )
+        text = owners(offsets_of(batch["windows"].value_lengths().to_numpy()))
+        start, end, signature, n_blocks = (field.to_numpy() for field in batch["windows"].flatten().flatten())
+        held = tokens.astype("<u4")[ranges(offsets[text] + start, end - start)]
+        packed = byte_strings(held.view(np.uint8), offsets_of(end - start) * TOKEN_BYTES)
+        return signature, n_blocks, batch["doc_id"].to_numpy()[text], start, packed
+
+    n_blocks = F.greatest(F.ceil(F.col("count") / BLOCK_WINDOWS), F.lit(2)).alias("n_blocks")
+    sizes = stored(windows.groupBy("signature").count().where("count > 1").select("signature", n_blocks))
+    listed = F.collect_list(F.struct("start", "end", "signature", "n_blocks")).alias("windows")
+    held = texts.join(windows.join(sizes, "signature").groupBy("doc_id").agg(listed), "doc_id")
+    packed = stored(map_texts(held, cut, "signature long, n_blocks long, doc_id long, start int, tokens binary"))
+    blocks = "pmod(xxhash64(doc_id, start), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
+    paired = packed.selectExpr("*", *blocks).where("block != other")
+    tile = "least(block, other) * n_blocks + greatest(block, other) AS tile"
+    return paired.selectExpr("signature", tile, "doc_id", "start", "tokens")
 
 
 def remove_passages(docs: DataFrame, matches: DataFrame, min_words: int = 50) -> DataFrame:
@@ -148,7 +204,7 @@ def remove_passages(docs: DataFrame, matches: DataFrame, min_words: int = 50) ->
     remaining ``text``. Stretches of fewer than ``min_words`` are left alone. A null text comes back empty.
     """
     matches = stored(matches)
-    both = "stack(2, doc_id, start, end, source_id, source_start, source_start + end - start) AS (doc_id, start, end)"
+    both = "stack(2, doc_id, start, end, source_id, source_start, source_end) AS (doc_id, start, end)"
     later = matches.select("doc_id", "start", "end", F.lit(True).alias("goes"))
     # All copies of a passage mark the same span of its source, which must not reach one task that often.
     merged = merge_spans(matches.selectExpr(both, "false AS goes").distinct().unionByName(later), "doc_id", "goes")
