@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, rows_of, split
 from tillsight.llm.compact_windows import compact_windows
 from tillsight.llm.passages import find_passages, remove_passages
-from tillsight.llm.queries import near_duplicate_passages
+from tillsight.llm.queries import near_duplicate_passages, read_table
 
 
 def passage_sets(text: str) -> list[set]:
@@ -120,7 +120,7 @@ def test_matches_cover_the_same_words_as_all_pairs_of_passages(spark, monkeypatc
     copies, sources = set(), set()
     for earlier, later in combinations(passages, 2):
         common = earlier[3] & later[3]
-        is_apart = earlier[0] < later[0]
+        is_apart = earlier[0] < later[0] or earlier[1] + 50 <= later[1]
         if is_apart and 9 * len(common) >= 4 * (len(earlier[3]) + len(later[3])):
             copies |= trimmed(later, common)
             sources |= trimmed(earlier, common)
@@ -130,15 +130,33 @@ def test_matches_cover_the_same_words_as_all_pairs_of_passages(spark, monkeypatc
     assert sources - copies <= marked <= sources
 
 
+def test_an_edited_repeat_within_one_document_is_cut(spark):
+    passage = prose(60, 1).split()
+    repeat = " ".join([*passage[:30], "changed", *passage[31:]])
+    texts = [f"{' '.join(passage)} {prose(100, 2)} {repeat} end", "la " * 99, "lu " * 300]
+    docs = documents(spark, texts)
+    edited_repeat, overlapping, periodic = by_id(remove_passages(docs, find_passages(docs)))
+    assert edited_repeat["duplicated"] == [{"start": 0, "end": 60}, {"start": 160, "end": 220}]
+    assert (edited_repeat["text"], edited_repeat["source_ids"]) == (texts[0].replace(repeat, ""), [0])
+    assert (overlapping["text"], overlapping["duplicated"]) == (texts[1], [])
+    assert periodic["removed"] == [{"start": 50, "end": 300}]
+
+
 def test_sample_has_every_exact_repeat_marked_and_no_unrelated_document(spark, sample):
-    def sharing(n_words: int) -> set[int]:
-        holders = {}
+    def sharing(n_words: int) -> tuple[set[int], set[int]]:
+        holders, repeating = {}, set()
         for doc in rows_of(sample, "documents"):
-            parts = split(ascii_lower(doc["text"]))
+            parts, firsts = split(ascii_lower(doc["text"])), {}
             for start in range(len(parts) - n_words + 1):
-                holders.setdefault(hash(tuple(parts[start : start + n_words])), set()).add(doc["doc_id"])
-        return {doc_id for ids in holders.values() if len(ids) > 1 for doc_id in ids}
+                key = hash(tuple(parts[start : start + n_words]))
+                holders.setdefault(key, set()).add(doc["doc_id"])
+                if firsts.setdefault(key, start) + n_words <= start:
+                    repeating.add(doc["doc_id"])
+        return {doc_id for ids in holders.values() if len(ids) > 1 for doc_id in ids}, repeating
 
     marked = {row["doc_id"] for row in by_id(near_duplicate_passages(spark, sample)) if row["has_duplicate"]}
     # Similar passages differ in one word at most, so they share half a passage exactly.
-    assert sharing(50) <= marked <= sharing(23)
+    across, within = sharing(23)
+    assert set.union(*sharing(50)) <= marked <= across | within
+    for match in find_passages(read_table(spark, sample, "documents")).where("end - start >= 50").collect():
+        assert {match.doc_id, match.source_id} <= (within if match.doc_id == match.source_id else across)

@@ -1,4 +1,4 @@
-"""Near-duplicate passages across documents, found through compact windows of min-hashes.
+"""Near-duplicate passages across and within documents, found through compact windows of min-hashes.
 
 Under one hash function, the many overlapping passages of a text have only a few min-hashes, each held by
 a *compact window* of consecutive passages. A window collides if another has its signature. Where the colliding
@@ -45,7 +45,7 @@ def find_passages(
     A passage is ``passage_words`` consecutive words. Two are near duplicates if their sets of shingles, with
     A to Z in lower case, have a Jaccard similarity of ``threshold`` or more. A match is a stretch covered by
     such passages, from the first to the last shingle that they share; matches may overlap.
-    The source of a passage lies in an earlier document.
+    The source of a passage lies in an earlier document, or earlier in its own without overlapping it.
     Not every pair is listed, but enough to cover all that collide under ``min_collisions`` hash functions. With
     the defaults, a pair right at the threshold does so with probability 0.998. Null texts and those shorter than
     a passage match nothing.
@@ -53,8 +53,7 @@ def find_passages(
     if not 0 < shingle_words < passage_words:
         raise ValueError("A passage must be longer than a shingle.")
     texts, width = texts_of(one_per_id(docs)), passage_words - shingle_words + 1
-    # Only places in different documents are so far apart.
-    gap = 1 << 31
+    gap = passage_words
 
     def collapse() -> DataFrame:
         windows = _with_holders(_colliding_windows(texts, shingle_words, width, gap, n_hashes))
