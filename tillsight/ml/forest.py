@@ -8,19 +8,20 @@ several groves with different seeds, side by side and each on all rows. Their we
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import clamp
+from tillsight.ml.arrays import to_lists, to_matrix
 from tillsight.ml.base import (
     SEED,
     Features,
@@ -33,7 +34,8 @@ from tillsight.ml.base import (
     measure_label,
     with_most_likely_class,
 )
-from tillsight.ml.layout import fixed_layout
+from tillsight.ml.layout import fits_at_once, fixed_layout, task_count
+from tillsight.ml.saved_trees import Nodes, copy_trees, read_nodes
 from tillsight.session import map_concurrently
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize, unused_path
@@ -41,6 +43,8 @@ from tillsight.sources.scratch import materialize, unused_path
 # A forest is cut into groves of about so many nodes, but of no fewer trees than this.
 GROVE_NODES = 25_000
 MIN_GROVE_TREES = 25
+# Each task shuffles statistics for every node, however few rows it has. A grove gets more tasks only once these fill.
+GROVE_TASKS = 2
 # A fully grown forest is too large to ship with one task. Past so many nodes, scoring takes another pass.
 MAX_TASK_NODES = 2_000_000
 # Limits on what the submitting process holds: of all groves that are growing, and of each finished one.
@@ -53,22 +57,19 @@ Trees = RandomForestRegressionModel | RandomForestClassificationModel
 
 
 class Grove(NamedTuple):
-    """Some trees of a forest, held in memory or as the ``source`` folder that they were saved to."""
+    """Some trees of a forest, saved in the ``source`` folder."""
 
-    source: Trees | str
+    source: str
     trees: int
     nodes: int
     importances: Sequence[float]
 
     @classmethod
     def of(cls, spark: SparkSession, fitted: Trees) -> Grove:
-        """Describe freshly fitted trees. Large ones move to the shared folder, which frees their memory."""
-        grove = cls(fitted, fitted.getNumTrees, fitted.totalNumNodes, fitted.featureImportances.toArray().tolist())
-        if grove.nodes <= MAX_HELD_GROVE_NODES:
-            return grove
+        """Move freshly fitted trees to the shared folder, which frees their memory."""
         files.make_temporary_folder(spark, folder := unused_path(spark, "grove"))
-        fitted.save(files.join(folder, "trees"))
-        return grove._replace(source=files.join(folder, "trees"))
+        fitted.save(source := files.join(folder, "trees"))
+        return cls(source, fitted.getNumTrees, fitted.totalNumNodes, fitted.featureImportances.toArray().tolist())
 
 
 def _turns(count: int, nodes_each: float, max_nodes: int) -> list[range]:
@@ -89,51 +90,56 @@ class ForestModel(Model):
     classes: Sequence[int] = ()
     offset: float = 0.0
     limits: Sequence[float] = (0.0, 1.0)
+    _held: dict[int, Nodes] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _shares(self) -> list[float]:
         return [grove.trees / sum(other.trees for other in self.groves) for grove in self.groves]
 
-    def _opened(self, spark: SparkSession) -> Iterator[dict[int, Trees]]:
-        """The trees of all groves by number, a few groves at a time."""
-        kind = RandomForestClassificationModel if self.classes else RandomForestRegressionModel
+    def _nodes(self, spark: SparkSession, index: int) -> Nodes:
+        grove = self.groves[index]
+        nodes = self._held.get(index) or read_nodes(spark, grove.source, self.features, len(self.classes))
+        if grove.nodes <= MAX_HELD_GROVE_NODES:
+            self._held[index] = nodes
+        return nodes
 
-        def open_grove(index: int) -> Trees:
-            source = self.groves[index].source
-            return kind.load(source) if isinstance(source, str) else source
+    def _add_votes(self, rows: DataFrame, turn: range) -> DataFrame:
+        """Add the weighted votes of some groves to ``_votes``."""
+        groves = map_concurrently(rows.sparkSession, partial(self._nodes, rows.sparkSession), turn)
+        shares, outputs = self._shares()[turn.start : turn.stop], len(self.classes) or 1
+        width = len(self.features.numeric) + len(self.features.levels)
 
-        for turn in _turns(len(self.groves), max(grove.nodes for grove in self.groves), MAX_TASK_NODES):
-            yield dict(zip(turn, map_concurrently(spark, open_grove, turn)))
+        @F.arrow_udf("array<double>")
+        def added(values: pa.Array, votes: pa.Array) -> pa.Array:
+            points, total = to_matrix(values, width), to_matrix(votes, outputs)
+            for nodes, share in zip(groves, shares):
+                total = total + nodes.vote(points) * share
+            return to_lists(total)
+
+        return rows.withColumn("_votes", added(self.features.compact(), "_votes"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        votes = [f"_vote{index}" for index in range(len(self.groves))]
-        vote = vector_to_array(F.col("probability")) if self.classes else F.array("prediction")
-        scored = self.features.with_vector(rows)
-        for groves in self._opened(rows.sparkSession):
-            for index, trees in groves.items():
-                scored = trees.transform(scored).select(*scored.columns, vote.alias(votes[index]))
-            if votes[-1] not in scored.columns:
-                scored = materialize(scored)
+        scored = rows.withColumn("_votes", F.lit([0.0] * (len(self.classes) or 1)))
+        for turn in _turns(len(self.groves), max(grove.nodes for grove in self.groves), MAX_TASK_NODES):
+            scored = self._add_votes(materialize(scored) if turn.start else scored, turn)
 
         def mean(output: int) -> Column:
-            weighted = sum(F.col(name)[output] * share for name, share in zip(votes, self._shares()))
-            return clamp(weighted + self.offset, *self.limits)
+            return clamp(F.col("_votes")[output] + self.offset, *self.limits)
 
         if self.classes:
             scored = with_most_likely_class(scored, self.classes, F.array(*map(mean, range(len(self.classes)))))
         else:
             scored = scored.withColumn("prediction", mean(0))
-        return scored.drop("features", *votes)
+        return scored.drop("_votes")
 
     def gains(self) -> Sequence[float]:
         return np.dot(self._shares(), [grove.importances for grove in self.groves])
 
     def store_state(self, spark: SparkSession, folder: str) -> dict:
-        def save(numbered: tuple[int, Trees]) -> Grove:
-            index, trees = numbered
-            trees.write().overwrite().save(files.join(folder, f"grove-{index}"))
+        def save(index: int) -> Grove:
+            copy_trees(spark, self.groves[index].source, files.join(folder, f"grove-{index}"))
             return self.groves[index]._replace(source=f"grove-{index}")
 
-        groves = [grove for turn in self._opened(spark) for grove in map_concurrently(spark, save, turn.items())]
+        groves = map_concurrently(spark, save, range(len(self.groves)))
         return {"groves": groves, "classes": self.classes, "offset": self.offset, "limits": self.limits}
 
     @classmethod
@@ -163,7 +169,7 @@ class _Forest(Learner):
         nodes = self.trees * 2 ** (self.max_depth + 1)
         groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
         examples = problem.features.with_vector(rows).select(*problem.key, "features", *targets)
-        examples = fixed_layout(examples, problem.key, row_count)
+        examples = fixed_layout(examples, problem.key, row_count, GROVE_TASKS)
 
         def fit(index: int) -> Grove:
             grove = estimator(
@@ -176,8 +182,9 @@ class _Forest(Learner):
             return Grove.of(rows.sparkSession, grove.fit(examples))
 
         most_nodes = min(nodes, self.trees * 2 * row_count / self.min_leaf_rows)
-        turns = _turns(groves, most_nodes / groves, MAX_GROWING_NODES)
-        return [grove for turn in turns for grove in map_concurrently(rows.sparkSession, fit, turn)]
+        in_memory = max(1, int(MAX_GROWING_NODES * groves // most_nodes))
+        at_once = min(in_memory, fits_at_once(rows.sparkSession, task_count(row_count, GROVE_TASKS)))
+        return map_concurrently(rows.sparkSession, fit, range(groves), at_once)
 
 
 class ForestRegressor(_Forest):
