@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import MissingInputError
 from tillsight.sources import files
+from tillsight.sources.store import COMPRESSION
 
 PREFIX = "version="
 
@@ -36,7 +37,7 @@ class VersionedTable:
     def write(self, version: int, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a version, replacing what an interrupted attempt at it left behind."""
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(version), partitionBy=list(partition_by))
+        writer.parquet(self.path(version), partitionBy=list(partition_by), compression=COMPRESSION)
 
     def publish(self, frame: DataFrame) -> None:
         """Write the version after the latest one."""
