@@ -44,7 +44,7 @@ def dim_order(spark: SparkSession, source: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source: str) -> DataFrame:
     """The sales fact: one row per order line with dimension keys and amounts."""
-    return open_warehouse(spark, source).whole_sales_fact()
+    return open_warehouse(spark, source, whole_rows=True).whole_sales_fact()
 
 
 def fact_payments(spark: SparkSession, source: str) -> DataFrame:

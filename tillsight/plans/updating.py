@@ -58,7 +58,7 @@ def update_warehouse(spark: SparkSession, source: str, output: str) -> DataFrame
     """
     if not output:
         raise MissingInputError("An update needs the output folder that holds the published warehouse")
-    published, warehouse = PublishedStar(spark, output), open_warehouse(spark, source)
+    published, warehouse = PublishedStar(spark, output), open_warehouse(spark, source, whole_rows=True)
     old, new = published.current(), published.draft()
 
     def merge_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -71,7 +71,7 @@ def update_warehouse(spark: SparkSession, source: str, output: str) -> DataFrame
 
     independent = [name for name in star.PRIMARY_KEYS if name not in ("dim_date", "fact_sales")]
     changes = merge_all({name: warehouse.star_table(name) for name in independent})
-    sales = star.fact_sales(warehouse.lines, *map(new.read, star.SALES_DIMENSIONS))
+    sales = star.fact_sales(warehouse.items, warehouse.orders, *map(new.read, star.SALES_DIMENSIONS))
     changes |= merge_all({"dim_date": star.dim_date(StarWarehouse(new).orders), "fact_sales": sales})
 
     failed = validate_warehouse(spark, new.folder, new.path("checks")).where(F.col("status") == "FAILED").collect()
