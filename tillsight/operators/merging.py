@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import union_named
 from tillsight.operators.numbering import with_row_number, with_surrogate_key
 from tillsight.sources.scratch import materialize
+from tillsight.sources.store import COMPRESSION
 
 CHANGE = "change_type"
 
@@ -34,7 +35,7 @@ def merge_values(stored: DataFrame, current: DataFrame, natural_key: Sequence[st
 def merge_numbered(stored: DataFrame, current: DataFrame, natural_key: Sequence[str]) -> DataFrame:
     """Like ``merge_values`` for a table that starts with a surrogate key. New rows get the next numbers."""
     key = stored.columns[0]
-    merged = materialize(merge_values(stored, current.select(*stored.columns[1:]), natural_key))
+    merged = materialize(merge_values(stored, current.select(*stored.columns[1:]), natural_key), COMPRESSION)
     is_new = F.col(key).isNull()
     inserted = with_surrogate_key(merged.where(is_new).drop(key), key, natural_key, after=_last_key(stored))
     return merged.where(~is_new).unionByName(inserted)
