@@ -28,3 +28,21 @@ def shuffles_of(configure, capsys):
 def test_sales_lines_are_shuffled_with_all_their_ids_only_once(spark, odd, shuffles_of):
     ids = {"order_id", "customer_id", "product_id", "seller_id"}
     assert sum(ids <= columns for columns in shuffles_of(tables.fact_sales(spark, odd))) == 1
+
+
+def test_order_features_are_not_shuffled_once_lines_have_met_their_order(spark, odd, shuffles_of):
+    shuffles = shuffles_of(order_features.order_item_features(spark, odd))
+    assert sum({"order_id", "customer_state"} <= columns for columns in shuffles) == 1
+
+
+def test_an_order_without_readable_amounts_has_totals_of_zero(spark, tmp_path):
+    market = odd_market()
+    market["raw_order_items"] = [row[:4] for row in market["raw_order_items"]]
+    features = order_features.order_item_features(spark, write_market(tmp_path, market))
+    assert set(features.select("total_price", "total_freight", "freight_ratio").collect()) == {(0, 0, 0)}
+
+
+def test_anomaly_features_do_not_multiply_lines_to_count_ids(spark, odd, capsys):
+    warehouse = open_warehouse(spark, odd)
+    orders.anomaly_dataset(warehouse.items, warehouse.orders, warehouse.payments).explain()
+    assert "Expand" not in capsys.readouterr().out

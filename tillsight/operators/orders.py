@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days_between, utc_date, utc_hour
@@ -50,12 +50,24 @@ REVIEW_CATEGORIES = ["customer_state", "seller_state", "product_category", "paym
 REVIEW_SCORES = [1, 2, 3, 4, 5]
 
 
+def _with_id_ranks(lines: DataFrame) -> DataFrame:
+    """Number the different products and sellers within each order, so that the highest number counts them.
+
+    Counting two columns' distinct values directly would triple the lines and hold them all in hash tables.
+    """
+    for name in ("product_id", "seller_id"):
+        rank = F.dense_rank().over(Window.partitionBy("order_id").orderBy(F.asc_nulls_last(name)))
+        lines = lines.withColumn(f"{name}_rank", F.when(F.col(name).isNotNull(), rank).otherwise(0).cast("bigint"))
+    return lines
+
+
 def _basket_measures() -> list[Column]:
+    """Aggregates over the lines of an order, as ``_with_id_ranks`` returns them."""
     price, freight = exact_sum("price"), exact_sum("freight_value")
     return [
         F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("seller_id").alias("unique_sellers"),
+        F.max("product_id_rank").alias("unique_products"),
+        F.max("seller_id_rank").alias("unique_sellers"),
         price.cast("double").alias("total_price"),
         freight.cast("double").alias("total_freight"),
         add_amounts(price, freight).cast("double").alias("total_order_value"),
@@ -70,63 +82,29 @@ def _purchase_calendar(time: str) -> dict[str, Column]:
 
 
 def _first_by_position(column: str) -> Column:
-    """Aggregate: the hash of the text on the order's earliest line that has one. Aggregating text would sort."""
-    return F.min_by(F.xxhash64(column), F.when(F.col(column).isNotNull(), F.col("first_position"))).alias("_text_hash")
-
-
-def _with_text(orders: DataFrame, dimension: DataFrame, column: str, name: str) -> DataFrame:
-    """Replace the hash from ``_first_by_position`` by its text."""
-    texts = dimension.where(F.col(column).isNotNull())
-    by_hash = texts.groupBy(F.xxhash64(column).alias("_text_hash")).agg(F.max(column).alias(name))
-    return lookup(orders, by_hash, "_text_hash", how="left").drop("_text_hash")
-
-
-def _lines_per(items: DataFrame, column: str, *measures: Column) -> DataFrame:
-    """One row for each order and value of a column, so that counting rows counts distinct values."""
-    extent = F.count("*").alias("lines"), F.min("order_item_id").alias("first_position")
-    return items.groupBy("order_id", column).agg(*extent, *measures)
+    """The text on the order's earliest line that has one."""
+    position = F.when(F.col(column).isNotNull(), F.col("order_item_id"))
+    return F.min_by(column, position).over(Window.partitionBy("order_id"))
 
 
-def _seller_features(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Extend orders that have a ``customer_state`` by who sells to them, and from where."""
-    sold = lookup(_lines_per(items, "seller_id"), sellers.select("seller_id", "seller_state"), "seller_id")
-    local_lines = F.when(F.col("seller_state") == F.col("customer_state"), F.col("lines")).otherwise(0)
-    summary = lookup(sold, orders, "order_id").groupBy(*orders.columns).agg(
-        F.count("*").alias("unique_sellers"),
-        (F.sum(local_lines) / F.sum("lines")).alias("same_state_ratio"),
-        _first_by_position("seller_state"),
-    )
-    return _with_text(summary, sellers, "seller_state", "seller_state")
-
-
-def _product_features(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The amounts of each order, and the attributes of its products averaged over its lines."""
-    amounts = {"price": "price", "freight": "freight_value"}
-    sums = (exact_sum(column).alias(name) for name, column in amounts.items())
-    counts = (F.count(column).alias(f"{name}_lines") for name, column in amounts.items())
-    known = products.withColumn("is_known", F.lit(True))
-    bought = lookup(_lines_per(items, "product_id", *sums, *counts), known, "product_id", how="left")
+def _described_lines(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The items of known sellers, with the attributes of seller and product. Unknown product ids become null."""
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    known = products.withColumns({"is_known": F.lit(True), "product_volume_cm3": volume})
+    sold = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id")
+    bought = lookup(sold, known, "product_id", how="left")
+    return bought.withColumn("product_id", F.when(F.col("is_known"), F.col("product_id")))
 
-    def line_mean(value: Column) -> Column:
-        return F.sum(value.cast("double") * F.col("lines")) / F.sum(F.when(value.isNotNull(), F.col("lines")))
 
-    totals = {name: F.sum(name).cast("double") for name in amounts}
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    summary = bought.groupBy("order_id").agg(
-        F.sum("lines").alias("item_count"),
-        F.count("is_known").alias("unique_products"),
-        *(F.zeroifnull(total).alias(f"total_{name}") for name, total in totals.items()),
-        add_amounts(F.sum("price"), F.sum("freight")).cast("double").alias("total_order_value"),
-        *(F.try_divide(total, F.sum(f"{name}_lines")).alias(f"average_{name}") for name, total in totals.items()),
-        line_mean(F.col("product_photos_qty")).alias("average_product_photos"),
-        line_mean(F.col("product_weight_g")).alias("average_product_weight_g"),
+def _product_measures() -> list[Column]:
+    return [
+        F.avg("product_photos_qty").alias("average_product_photos"),
+        F.avg("product_weight_g").alias("average_product_weight_g"),
         F.max("product_weight_g").alias("max_product_weight_g"),
-        line_mean(volume).alias("average_product_volume_cm3"),
-        line_mean(F.col("product_name_length")).alias("average_product_name_length"),
-        line_mean(F.col("product_description_length")).alias("average_product_description_length"),
-        _first_by_position(CATEGORY),
-    )
-    return _with_text(summary, products, CATEGORY, "product_category")
+        F.avg("product_volume_cm3").alias("average_product_volume_cm3"),
+        F.avg("product_name_length").alias("average_product_name_length"),
+        F.avg("product_description_length").alias("average_product_description_length"),
+    ]
 
 
 def item_features(
@@ -149,14 +127,17 @@ def item_features(
         }
     )
     located = lookup(dated, customers.select("customer_id", "customer_state"), "customer_id")
-    with_seller = lookup(items, sellers.select("seller_id"), "seller_id")
-    # Both halves have the same orders. Joining on the left lets Spark skip the products where they are not read.
-    summary = _seller_features(items, sellers, located.select("order_id", *context)).join(
-        _product_features(with_seller, products), "order_id", "left"
+    # After this join the lines of an order lie together, so nothing below shuffles them again.
+    lines = _described_lines(items, products, sellers).join(located.select("order_id", *context), "order_id")
+    texts = {"seller_state": _first_by_position("seller_state"), "product_category": _first_by_position(CATEGORY)}
+    lines = lines.withColumn("is_local", F.col("seller_state") == F.col("customer_state")).withColumns(texts)
+    summary = _with_id_ranks(lines).groupBy("order_id", *context, *texts).agg(
+        *_basket_measures(), *_product_measures(), (F.count_if("is_local") / F.count("*")).alias("same_state_ratio")
     )
     identity = ["order_id", "customer_id", "purchase_timestamp", "customer_state", "seller_state", "product_category"]
     return (
-        summary.withColumn("freight_ratio", ratio_if_positive("total_freight", "total_price"))
+        summary.withColumns({name: F.zeroifnull(name) for name in ("total_price", "total_freight")})
+        .withColumn("freight_ratio", ratio_if_positive("total_freight", "total_price"))
         .withColumns(_purchase_calendar("purchase_timestamp"))
         .select(*identity, *ITEM_MEASURES, *LISTING_MEASURES, *order_columns)
     )
@@ -244,7 +225,7 @@ def anomaly_dataset(items: DataFrame, orders: DataFrame, payments: DataFrame) ->
     }
     return (
         dated.select("order_id", "order_purchase_timestamp", "order_status")
-        .join(items.groupBy("order_id").agg(*_basket_measures()), "order_id")
+        .join(_with_id_ranks(items).groupBy("order_id").agg(*_basket_measures()), "order_id")
         .join(payment_features(payments).select("order_id", *paid), "order_id", "left")
         .fillna(0, paid)
         .withColumns(derived | _purchase_calendar("order_purchase_timestamp"))

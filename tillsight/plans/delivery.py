@@ -50,7 +50,7 @@ def delivery_promise_accuracy(spark: SparkSession, source: str, run: Run) -> Dat
 @stage
 def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per delivered order with its features, duration and late flag. A summary is stored beside it."""
-    delivered = delivered_orders(open_warehouse(spark, source))
+    delivered = delivered_orders(open_warehouse(spark, source, whole_rows=True))
     filled = fill_and_store_medians(run, "delivery", delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES)
     dataset = run.write("delivery_dataset", filled)
     summary = statistics.dataset_summary(
