@@ -46,3 +46,11 @@ def test_anomaly_features_do_not_multiply_lines_to_count_ids(spark, odd, capsys)
     warehouse = open_warehouse(spark, odd)
     orders.anomaly_dataset(warehouse.items, warehouse.orders, warehouse.payments).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_countable_lines_count_the_known_ids_without_carrying_them_along(spark, odd, shuffles_of):
+    warehouse = open_warehouse(spark, odd)
+    lines, checked = warehouse.countable_lines(), warehouse.with_known_ids(warehouse.lines, "product_id", "seller_id")
+    counts = "count(*)", "count(DISTINCT product_id)", "count(DISTINCT seller_id)"
+    assert lines.selectExpr(*counts).first() == checked.selectExpr(*counts).first()
+    assert not any({"customer_id", "product_id"} <= columns for columns in shuffles_of(lines))
