@@ -44,8 +44,7 @@ def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> Data
     orders = warehouse.reusable(warehouse.with_known_ids(_order_context(warehouse), "customer_id"))
 
     def facts(lines: DataFrame) -> DataFrame:
-        checked = warehouse.with_known_ids(lines, "product_id", "seller_id")
-        return checked.select("sales_key", *star.LINE_KEY, *star.LINE_IDS, *star.sales_measures(), MONTH)
+        return lines.select("sales_key", *star.LINE_KEY, *star.LINE_IDS, *star.sales_measures(), MONTH)
 
     schema = facts(_lines(items, orders).withColumn("sales_key", F.lit(None).cast("bigint"))).schema
     ledger = Ledger(items.sparkSession, files.join(folder, "fact_sales"), schema)
@@ -54,7 +53,9 @@ def load_fact_sales(items: DataFrame, warehouse: Warehouse, folder: str) -> Data
     def load(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_key
         if not ledger.has(batch_id):
-            arrived = _lines(batch, _orders_of(batch, orders))
+            cleaned = clean_by_key(batch, "raw_order_items", whole_rows=True)
+            checked = warehouse.with_known_ids(cleaned, "seller_id", "product_id")
+            arrived = with_month(sales.sales_lines(checked, _orders_of(batch, orders)))
             with cached(arrived) as lines, cached(ledger.unseen(lines, star.LINE_KEY, batch_id)) as new:
                 ledger.add(batch_id, facts(with_surrogate_key(new, "sales_key", star.LINE_KEY, after=last_key)))
                 last_key += new.count()
