@@ -1,8 +1,7 @@
-"""Random forests on Spark ML.
+"""Random forests, kept as several groves of trees. Every grove sees all rows, and their weighted mean is the forest.
 
-Spark ML ships all the trees of a forest to every task, again for each group of nodes that it splits. For
-hundreds of deep trees that takes far longer than the splitting. A large forest is therefore fitted as
-several groves with different seeds, side by side and each on all rows. Their weighted mean is the forest.
+Shallow trees are Spark ML's. It ships all the trees that it grows to every task and shuffles each task's
+statistics for every node, which for deep trees takes far longer than the splitting. Those grow in ``deep_trees``.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +29,31 @@ from tillsight.ml.base import (
     Model,
     Problem,
     UntrainedModel,
+    balanced_weights,
     class_targets,
     count_classes,
     measure_label,
     with_most_likely_class,
 )
-from tillsight.ml.layout import fits_at_once, fixed_layout, task_count
-from tillsight.ml.saved_trees import Nodes, copy_trees, read_nodes
+from tillsight.ml.binning import binned_blocks, choose_bins
+from tillsight.ml.deep_trees import grow_subtrees, grow_trunks
+from tillsight.ml.layout import fits_at_once, fixed_layout, row_hash, spread, task_count
+from tillsight.ml.saved_trees import (
+    Nodes,
+    copy_trees,
+    measure_deep_trees,
+    read_deep_nodes,
+    read_nodes,
+    write_deep_trees,
+)
+from tillsight.ml.splitting import Splitter
 from tillsight.session import map_concurrently
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize, unused_path
 
+MAX_SHALLOW_DEPTH = 6
+# The places at which a numeric feature can be split, as in Spark ML.
+MAX_BINS = 32
 # A forest is cut into groves of about so many nodes, but of no fewer trees than this.
 GROVE_NODES = 25_000
 MIN_GROVE_TREES = 25
@@ -63,6 +77,7 @@ class Grove(NamedTuple):
     trees: int
     nodes: int
     importances: Sequence[float]
+    is_deep: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, fitted: Trees) -> Grove:
@@ -97,7 +112,8 @@ class ForestModel(Model):
 
     def _nodes(self, spark: SparkSession, index: int) -> Nodes:
         grove = self.groves[index]
-        nodes = self._held.get(index) or read_nodes(spark, grove.source, self.features, len(self.classes))
+        read = read_deep_nodes if grove.is_deep else read_nodes
+        nodes = self._held.get(index) or read(spark, grove.source, self.features, len(self.classes))
         if grove.nodes <= MAX_HELD_GROVE_NODES:
             self._held[index] = nodes
         return nodes
@@ -136,8 +152,9 @@ class ForestModel(Model):
 
     def store_state(self, spark: SparkSession, folder: str) -> dict:
         def save(index: int) -> Grove:
-            copy_trees(spark, self.groves[index].source, files.join(folder, f"grove-{index}"))
-            return self.groves[index]._replace(source=f"grove-{index}")
+            grove = self.groves[index]
+            copy_trees(spark, grove.source, files.join(folder, f"grove-{index}"), grove.is_deep)
+            return grove._replace(source=f"grove-{index}")
 
         groves = map_concurrently(spark, save, range(len(self.groves)))
         return {"groves": groves, "classes": self.classes, "offset": self.offset, "limits": self.limits}
@@ -158,6 +175,50 @@ class _Forest(Learner):
     features_per_split: str = "auto"
     seed: int = SEED
 
+    def _grove_counts(self, row_count: int) -> tuple[int, int]:
+        """The number of groves, and how many of them may be in memory together."""
+        nodes = self.trees * 2 ** (self.max_depth + 1)
+        groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
+        most_nodes = min(nodes, self.trees * 2 * row_count / self.min_leaf_rows)
+        return groves, max(1, int(MAX_GROWING_NODES * groves // most_nodes))
+
+    def _tried_features(self, count: int, usual: str) -> int:
+        """How many of ``count`` features a split tries. ``features_per_split`` is read as Spark ML reads it."""
+        named = {"all": count, "onethird": count / 3, "sqrt": math.sqrt(count), "log2": max(1, math.log2(count))}
+        named["auto"], setting = named[usual if self.trees > 1 else "all"], self.features_per_split.lower()
+        if setting.isdigit():
+            return min(int(setting), count)
+        return math.ceil(named.get(setting) or float(setting) * count)
+
+    def _fit_deep_groves(
+        self, rows: DataFrame, problem: Problem, row_count: int, label: Column, class_weights: Sequence[float] = ()
+    ) -> list[Grove]:
+        spark, features = rows.sparkSession, problem.features
+        bins = choose_bins(rows, features, row_count, MAX_BINS, keep_rare=True)
+        tried = self._tried_features(len(features.names), "sqrt" if class_weights else "onethird")
+        splitter = Splitter(bins, class_weights, self.max_depth, self.min_leaf_rows, tried, self.seed)
+        examples = spread(rows, problem.key, row_count, spark.sparkContext.defaultParallelism).select(
+            features.compact().alias("values"), label.alias("label"), row_hash(problem.key, self.seed).alias("hash")
+        )
+        groves, in_memory = self._grove_counts(row_count)
+
+        def finish(index: int) -> Grove:
+            trunks, upper_nodes = zip(*begun[index::groves])
+            lower = grow_subtrees(blocks, splitter, trunks)
+            upper = spark.sparkContext.parallelize([tuple(grown) for nodes in upper_nodes for grown in nodes], 1)
+            files.make_temporary_folder(spark, folder := unused_path(spark, "grove"))
+            write_deep_trees(spark, lower.map(tuple).union(upper), splitter, source := files.join(folder, "trees"))
+            lower.cleanShuffleDependencies()
+            return Grove(source, *measure_deep_trees(spark, source, features), is_deep=True)
+
+        blocks = binned_blocks(examples, bins).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tasks = task_count(row_count, GROVE_TASKS)
+            begun = grow_trunks(blocks, splitter, self.trees, row_count / min(tasks, GROVE_TASKS))
+            return map_concurrently(spark, finish, range(groves), min(in_memory, fits_at_once(spark, tasks) + 1))
+        finally:
+            blocks.unpersist()
+
     def _fit_groves(
         self,
         estimator: Callable[..., RandomForestRegressor | RandomForestClassifier],
@@ -166,8 +227,7 @@ class _Forest(Learner):
         row_count: int,
         targets: Sequence[Column],
     ) -> list[Grove]:
-        nodes = self.trees * 2 ** (self.max_depth + 1)
-        groves = max(1, min(self.trees // MIN_GROVE_TREES, math.ceil(nodes / GROVE_NODES)))
+        groves, in_memory = self._grove_counts(row_count)
         examples = problem.features.with_vector(rows).select(*problem.key, "features", *targets)
         examples = fixed_layout(examples, problem.key, row_count, GROVE_TASKS)
 
@@ -181,8 +241,6 @@ class _Forest(Learner):
             )
             return Grove.of(rows.sparkSession, grove.fit(examples))
 
-        most_nodes = min(nodes, self.trees * 2 * row_count / self.min_leaf_rows)
-        in_memory = max(1, int(MAX_GROWING_NODES * groves // most_nodes))
         at_once = min(in_memory, fits_at_once(rows.sparkSession, task_count(row_count, GROVE_TASKS)))
         return map_concurrently(rows.sparkSession, fit, range(groves), at_once)
 
@@ -195,8 +253,13 @@ class ForestRegressor(_Forest):
         if not label.rows:
             return UntrainedModel(problem.features)
         # A tree whose bootstrap draws none of a few rows votes 0. On centred labels, that is the mean.
-        targets = [(F.col(problem.label) - label.mean).alias("label")]
-        groves = self._fit_groves(RandomForestRegressor, rows, problem, label.rows, targets)
+        centred = F.col(problem.label) - label.mean
+        if self.max_depth > MAX_SHALLOW_DEPTH:
+            # In whole multiples of this unit, the labels of all drawn rows add up exactly in any order.
+            unit = 2.0 ** (math.frexp(label.highest - label.lowest)[1] + label.rows.bit_length() - 49)
+            groves = self._fit_deep_groves(rows, problem, label.rows, F.rint(centred / unit) * unit)
+        else:
+            groves = self._fit_groves(RandomForestRegressor, rows, problem, label.rows, [centred.alias("label")])
         return ForestModel(problem.features, groves, offset=label.mean, limits=(label.lowest, label.highest))
 
 
@@ -207,6 +270,11 @@ class ForestClassifier(_Forest):
         counts = count_classes(rows, problem.label)
         if not counts:
             return UntrainedModel(problem.features)
-        estimator = partial(RandomForestClassifier, weightCol="weight", rawPredictionCol="")
-        groves = self._fit_groves(estimator, rows, problem, sum(counts.values()), class_targets(problem.label, counts))
+        row_count, targets = sum(counts.values()), class_targets(problem.label, counts)
+        if self.max_depth > MAX_SHALLOW_DEPTH:
+            position = targets[0].cast("tinyint" if len(counts) <= 128 else "int")
+            groves = self._fit_deep_groves(rows, problem, row_count, position, balanced_weights(counts))
+        else:
+            estimator = partial(RandomForestClassifier, weightCol="weight", rawPredictionCol="")
+            groves = self._fit_groves(estimator, rows, problem, row_count, targets)
         return ForestModel(problem.features, groves, list(counts))

@@ -1,4 +1,4 @@
-"""Scoring and copying a forest that Spark ML saved, without loading it as a model.
+"""Saved trees: writing deep ones, and scoring and copying those and Spark ML's without loading a model.
 
 A loaded model is several JVM objects per node, which take minutes to ship once there are millions of nodes.
 The same nodes as columns take a second.
@@ -6,18 +6,25 @@ The same nodes as columns take a second.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.ml.arrays import to_matrix
 from tillsight.ml.base import Features
+from tillsight.ml.splitting import PLACE_BITS, PLACES, Grown, Splitter, child_keys
 from tillsight.sources import files
+from tillsight.sources.store import COMPRESSION
 
 # The folders of a saved forest, with their formats.
 SAVED_PARTS = {"data": "parquet", "treesMetadata": "parquet", "metadata": "text"}
+# Deep trees are one table. Each cell holds an array of this type, with the values of many nodes.
+DEEP_COLUMNS = {"key": "<i8", "feature": "<i4", "threshold": "<f8", "gain": "<f8", "votes": "<f8"}
+DEEP_SCHEMA = ", ".join(f"{name} binary" for name in DEEP_COLUMNS)
 
 
 class Nodes(NamedTuple):
@@ -63,17 +70,58 @@ def read_nodes(spark: SparkSession, folder: str, features: Features, class_count
     if class_count:
         weight = votes.sum(axis=1, keepdims=True)
         votes = np.divide(votes, weight, out=np.zeros_like(votes), where=weight != 0)
+    return Nodes(np.flatnonzero(ids == 0), children, *_tests(features, feature, thresholds), votes, bool(class_count))
 
+
+def _tests(features: Features, feature: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``column``, ``low`` and ``high`` of splits on the numbered features."""
     # The trees saw one entry per level. Among compact features, that is one number in the level's column.
     levels = [*([0] for _ in features.numeric), *(np.arange(count) + 1 for count in features.level_counts)]
     column = np.repeat(np.arange(len(levels), dtype=np.int32), list(map(len, levels)))[feature]
     level = np.concatenate(levels)[feature]
-    low, high = np.where(level > 0, level - 1, thresholds), np.where(level > 0, level, np.inf)
-    return Nodes(np.flatnonzero(ids == 0), children, column, low, high, votes, bool(class_count))
+    return column, np.where(level > 0, level - 1, thresholds), np.where(level > 0, level, np.inf)
+
+
+def write_deep_trees(spark: SparkSession, nodes: RDD, splitter: Splitter, folder: str) -> None:
+    """Save ``Grown`` nodes in a new folder, straight from the tasks that grow them."""
+
+    def pack(grown: Iterable[Grown]) -> Iterator[list[bytes]]:
+        if grown := list(grown):
+            keys, splits, gains, votes = map(np.hstack, zip(*grown))
+            feature = np.where(splits < 0, -1, splitter.feature[splits])
+            columns = keys, feature, splitter.threshold[splits], gains, np.where(splits < 0, votes, 0).T
+            yield [column.astype(kind).tobytes() for column, kind in zip(columns, DEEP_COLUMNS.values())]
+
+    packed = spark.createDataFrame(nodes.mapPartitions(pack), DEEP_SCHEMA)
+    packed.write.parquet(files.join(folder, "data"), compression=COMPRESSION)
+
+
+def _deep_columns(spark: SparkSession, folder: str, *names: str) -> list[np.ndarray]:
+    """The keys of saved deep nodes in order, and the named columns beside them."""
+    table = spark.read.schema(DEEP_SCHEMA).parquet(files.join(folder, "data")).select("key", *names).toArrow()
+    columns = {name: np.frombuffer(b"".join(cells), DEEP_COLUMNS[name]) for name, cells in table.to_pydict().items()}
+    order = np.argsort(columns["key"])
+    return [(cells.reshape(len(order), -1) if name == "votes" else cells)[order] for name, cells in columns.items()]
+
+
+def read_deep_nodes(spark: SparkSession, folder: str, features: Features, class_count: int) -> Nodes:
+    """Like ``read_nodes``, for what ``write_deep_trees`` saved."""
+    keys, feature, thresholds, votes = _deep_columns(spark, folder, "feature", "threshold", "votes")
+    children = np.where(feature < 0, np.arange(len(keys)), np.searchsorted(keys, child_keys(keys)))
+    roots, tests = np.flatnonzero(keys & PLACES == 1), _tests(features, feature, thresholds)
+    return Nodes(roots, children.T.astype(np.int32).ravel(), *tests, votes, bool(class_count))
+
+
+def measure_deep_trees(spark: SparkSession, folder: str, features: Features) -> tuple[int, int, list[float]]:
+    """The numbers of saved trees and nodes, and each feature's mean share of a tree's gains."""
+    keys, feature, gains = _deep_columns(spark, folder, "feature", "gain")
+    tree, is_split, trees = keys >> PLACE_BITS, feature >= 0, int((keys & PLACES == 1).sum())
+    shares = gains[is_split] / np.bincount(tree, gains)[tree[is_split]]
+    return trees, len(keys), (np.bincount(feature[is_split], shares, len(features.names)) / trees).tolist()
 
 
-def copy_trees(spark: SparkSession, source: str, target: str) -> None:
-    """Store saved trees in another folder, from which Spark ML can load them too."""
+def copy_trees(spark: SparkSession, source: str, target: str, is_deep: bool = False) -> None:
+    """Store saved trees in another folder, from which Spark ML can load its own too."""
     if files.absolute(spark, source) != files.absolute(spark, target):
-        for part, kind in SAVED_PARTS.items():
+        for part, kind in ({"data": "parquet"} if is_deep else SAVED_PARTS).items():
             spark.read.load(files.join(source, part), kind).write.save(files.join(target, part), kind, "overwrite")
