@@ -42,3 +42,10 @@ def test_lines_are_not_shuffled_to_meet_few_sellers(spark, odd, plan_of, monkeyp
     monkeypatch.setattr(Store, "read", lambda _, name: written[name])
     loading.write_star_tables(open_warehouse(spark, odd), Store(spark, tmp_path))
     assert not re.search(r"hashpartitioning\((xxhash64\(|_key_hash#\w+, )seller_id", plan_of(written["fact_sales"]))
+
+
+def test_a_profile_counts_missing_values_without_shuffling_rows(table, plan_of):
+    rows = [("a", None), ("a", None), (None, "a"), ("", "b")]
+    profile = quality.profile(table(rows, "first string, second string"), "pairs")
+    assert not {"c0", "c1"} & shuffled_columns(plan_of(profile))
+    assert profile.select("row_count", "duplicate_rows", "missing_count").collect() == [(4, 1, 2), (4, 1, 2)]
