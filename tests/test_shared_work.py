@@ -49,3 +49,10 @@ def test_a_profile_counts_missing_values_without_shuffling_rows(table, plan_of):
     profile = quality.profile(table(rows, "first string, second string"), "pairs")
     assert not {"c0", "c1"} & shuffled_columns(plan_of(profile))
     assert profile.select("row_count", "duplicate_rows", "missing_count").collect() == [(4, 1, 2), (4, 1, 2)]
+
+
+def test_dashboard_exports_do_not_each_clean_the_items(spark, odd):
+    warehouse = open_warehouse(spark, odd)
+    exports = serving._dashboard_exports(warehouse)
+    assert not any("raw_order_items" in path for export in exports.values() for path in export.rows.inputFiles())
+    assert exports["monthly_sales"].rows.collect() == reports.monthly_sales(warehouse.order_totals).collect()
