@@ -56,3 +56,15 @@ def test_dashboard_exports_do_not_each_clean_the_items(spark, odd):
     exports = serving._dashboard_exports(warehouse)
     assert not any("raw_order_items" in path for export in exports.values() for path in export.rows.inputFiles())
     assert exports["monthly_sales"].rows.collect() == reports.monthly_sales(warehouse.order_totals).collect()
+
+
+def test_both_datasets_come_from_one_summary_of_the_lines(spark, odd, monkeypatch, tmp_path):
+    calls, item_features = [], orders.item_features
+    monkeypatch.setattr(orders, "item_features", lambda *tables: calls.append(1) or item_features(*tables))
+    satisfaction.train_test_label_summary(spark, odd, str(tmp_path))
+    assert len(calls) == 1
+
+    warehouse = open_warehouse(spark, odd)
+    apart = order_features.delivered_orders(warehouse), order_features.reviewed_orders(warehouse)
+    for shared, alone in zip(order_features.delivered_and_reviewed_orders(warehouse), apart):
+        assert sorted(shared.toJSON().collect()) == sorted(alone.toJSON().collect())

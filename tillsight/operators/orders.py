@@ -39,6 +39,7 @@ NEVER_MISSING = {*BASKET_TOTALS, *PURCHASE_CALENDAR, "same_state_ratio", "freigh
 
 DELIVERY_FEATURES = [*ITEM_MEASURES, *PAYMENT_MEASURES]
 DELIVERY_CATEGORIES = ["customer_state"]
+DELIVERY_FACTS = ["order_delivered_customer_date", "order_estimated_delivery_date", "delivery_days"]
 REVIEW_FEATURES = [
     *ITEM_MEASURES,
     *LISTING_MEASURES,
@@ -170,43 +171,41 @@ def fill_gaps(orders: DataFrame, medians: Mapping[str, float | None], categories
     return fill_numbers(orders, medians).withColumns({name: or_unknown(name) for name in categories})
 
 
-def delivered_orders(
-    items: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-    payments: DataFrame,
-) -> DataFrame:
-    """Features, duration and lateness of the orders that arrived, whatever their status."""
-    times = {
-        "delivered_date": F.col("order_delivered_customer_date"),
-        "estimated_delivery_date": F.col("order_estimated_delivery_date"),
-    }
-    arrived = orders.where(F.col("delivery_days") >= 0).withColumns(times)
-    features = item_features(items, arrived, customers, products, sellers, [*times, "delivery_days"])
-    is_late = F.when(F.col("delivered_date") > F.col("estimated_delivery_date"), 1).otherwise(0)
-    return features.join(payment_features(payments), "order_id", "left").select(
+def arrived(orders: DataFrame) -> DataFrame:
+    """The orders that reached their customer, whatever their status."""
+    return orders.where(F.col("delivery_days") >= 0)
+
+
+def delivered_orders(features: DataFrame) -> DataFrame:
+    """Features, duration and lateness of the orders that arrived, from ``with_payments`` and the ``DELIVERY_FACTS``."""
+    delivered, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    return arrived(features).select(
         "order_id",
         "customer_id",
         "purchase_timestamp",
-        *times,
+        delivered.alias("delivered_date"),
+        promised.alias("estimated_delivery_date"),
         *DELIVERY_CATEGORIES,
         *DELIVERY_FEATURES,
         "delivery_days",
-        is_late.alias("late_delivery_flag"),
+        F.when(delivered > promised, 1).otherwise(0).alias("late_delivery_flag"),
     )
 
 
-def reviewed_orders(features: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Extend ``item_features`` with payments and the order's most frequent score, the lowest on a tie.
+def with_review_score(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add each order's most frequent score, the lowest on a tie, or null if it has none."""
+    scored = reviews.where(F.col("review_score").isNotNull())
+    scores = scored.groupBy("order_id").agg(F.mode("review_score", deterministic=True).alias("review_score"))
+    return features.join(scores, "order_id", "left")
+
+
+def reviewed_orders(features: DataFrame) -> DataFrame:
+    """Features and score of the orders that have one, from ``with_payments`` and ``with_review_score``.
 
     Nothing that becomes known after the purchase is a feature.
     """
-    scored = reviews.where(F.col("review_score").isNotNull())
-    scores = scored.groupBy("order_id").agg(F.mode("review_score", deterministic=True).alias("review_score"))
     columns = ["order_id", "customer_id", "purchase_timestamp", *REVIEW_CATEGORIES, *REVIEW_FEATURES, "review_score"]
-    return with_payments(features.join(scores, "order_id"), payments).select(*columns)
+    return features.where(F.col("review_score").isNotNull()).select(*columns)
 
 
 def on_the_scale(reviewed: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from tillsight.plans.modeling import (
 from tillsight.plans.order_features import delivered_orders
 from tillsight.plans.stages import Run, stage
 from tillsight.session import map_concurrently
+from tillsight.sources.scratch import materialize
+from tillsight.sources.store import COMPRESSION
 from tillsight.warehouse import open_warehouse
 
 DURATION, IS_LATE = "delivery_days", "late_delivery_flag"
@@ -51,6 +53,11 @@ def delivery_promise_accuracy(spark: SparkSession, source: str, run: Run) -> Dat
 def delivery_dataset(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """One row per delivered order with its features, duration and late flag. A summary is stored beside it."""
     delivered = delivered_orders(open_warehouse(spark, source, whole_rows=True))
+    return store_delivery_dataset(run, materialize(delivered, COMPRESSION))
+
+
+def store_delivery_dataset(run: Run, delivered: DataFrame) -> DataFrame:
+    """Write the tables of ``delivery_dataset`` from stored delivered orders."""
     filled = fill_and_store_medians(run, "delivery", delivered, DELIVERY_FEATURES, DELIVERY_CATEGORIES)
     dataset = run.write("delivery_dataset", filled)
     summary = statistics.dataset_summary(

@@ -16,7 +16,6 @@ from tillsight.plans.stages import Run
 from tillsight.session import run_concurrently
 from tillsight.sources import files
 from tillsight.sources.scratch import materialize
-from tillsight.sources.store import COMPRESSION
 
 MODEL_FOLDER = "models"
 
@@ -46,8 +45,7 @@ class Split(NamedTuple):
 def fill_and_store_medians(
     run: Run, name: str, orders: DataFrame, features: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:
-    """Fill the gaps of a dataset, and keep its medians beside the models so that new orders are filled alike."""
-    orders = materialize(orders, COMPRESSION)
+    """Fill the gaps of stored orders, and keep the medians beside the models so that new orders are filled alike."""
     medians = feature_medians(orders, features)
     files.write_text(run.spark, run.path(MODEL_FOLDER, f"{name}_medians.json"), json.dumps(medians))
     return fill_gaps(orders, medians, categories)

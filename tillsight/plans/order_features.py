@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import orders
+from tillsight.sources.scratch import materialize
+from tillsight.sources.store import COMPRESSION
 from tillsight.warehouse import Warehouse, open_warehouse
 
 
@@ -12,15 +14,27 @@ def _line_sources(warehouse: Warehouse) -> tuple[DataFrame, ...]:
     return warehouse.items, warehouse.orders, warehouse.customers, warehouse.products, warehouse.sellers
 
 
+def _scored_orders(warehouse: Warehouse, *order_columns: str) -> DataFrame:
+    features = orders.item_features(*_line_sources(warehouse), order_columns)
+    return orders.with_payments(orders.with_review_score(features, warehouse.reviews), warehouse.payments)
+
+
 def delivered_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that arrived, with features and labels, before gaps are filled."""
-    return orders.delivered_orders(*_line_sources(warehouse), warehouse.payments)
+    items, all_orders, *dimensions = _line_sources(warehouse)
+    features = orders.item_features(items, orders.arrived(all_orders), *dimensions, orders.DELIVERY_FACTS)
+    return orders.delivered_orders(orders.with_payments(features, warehouse.payments))
 
 
 def reviewed_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that have a score, with features, before gaps are filled."""
-    features = orders.item_features(*_line_sources(warehouse))
-    return orders.reviewed_orders(features, warehouse.payments, warehouse.reviews)
+    return orders.reviewed_orders(_scored_orders(warehouse))
+
+
+def delivered_and_reviewed_orders(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Both tables as selections from one stored table, for which the lines are joined and summed up once."""
+    features = materialize(_scored_orders(warehouse, *orders.DELIVERY_FACTS), COMPRESSION)
+    return orders.delivered_orders(features), orders.reviewed_orders(features)
 
 
 def undelivered_orders(warehouse: Warehouse) -> DataFrame:
