@@ -68,3 +68,8 @@ def test_both_datasets_come_from_one_summary_of_the_lines(spark, odd, monkeypatc
     apart = order_features.delivered_orders(warehouse), order_features.reviewed_orders(warehouse)
     for shared, alone in zip(order_features.delivered_and_reviewed_orders(warehouse), apart):
         assert sorted(shared.toJSON().collect()) == sorted(alone.toJSON().collect())
+
+
+def test_anomaly_features_take_more_tasks_for_more_lines(spark, odd, monkeypatch):
+    monkeypatch.setattr(anomalies, "MAX_TASK_LINES", open_warehouse(spark, odd).items.count() / 10.5)
+    assert anomalies._order_features(spark, odd).rdd.getNumPartitions() == 11
