@@ -64,6 +64,7 @@ def test_both_datasets_come_from_one_summary_of_the_lines(spark, odd, monkeypatc
     satisfaction.train_test_label_summary(spark, odd, str(tmp_path))
     assert len(calls) == 1
 
+    monkeypatch.undo()
     warehouse = open_warehouse(spark, odd)
     apart = order_features.delivered_orders(warehouse), order_features.reviewed_orders(warehouse)
     for shared, alone in zip(order_features.delivered_and_reviewed_orders(warehouse), apart):

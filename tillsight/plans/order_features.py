@@ -22,7 +22,8 @@ def _scored_orders(warehouse: Warehouse, *order_columns: str) -> DataFrame:
 def delivered_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that arrived, with features and labels, before gaps are filled."""
     items, all_orders, *dimensions = _line_sources(warehouse)
-    features = orders.item_features(items, orders.arrived(all_orders), *dimensions, orders.DELIVERY_FACTS)
+    arrived = orders.arrived(all_orders)
+    features = orders.item_features(items, arrived, *dimensions, orders.DELIVERY_FACTS, with_category=False)
     return orders.delivered_orders(orders.with_payments(features, warehouse.payments))
 
 
