@@ -54,3 +54,8 @@ def test_countable_lines_count_the_known_ids_without_carrying_them_along(spark,
     counts = "count(*)", "count(DISTINCT product_id)", "count(DISTINCT seller_id)"
     assert lines.selectExpr(*counts).first() == checked.selectExpr(*counts).first()
     assert not any({"customer_id", "product_id"} <= columns for columns in shuffles_of(lines))
+
+
+def test_delivered_orders_do_not_seek_the_first_seller_of_each_order(spark, odd, capsys):
+    order_features.delivered_orders(open_warehouse(spark, odd)).explain()
+    assert "min_by" not in capsys.readouterr().out

@@ -115,12 +115,13 @@ def item_features(
     products: DataFrame,
     sellers: DataFrame,
     order_columns: Sequence[str] = (),
-    with_category: bool = True,
+    with_texts: bool = True,
 ) -> DataFrame:
     """What is known at purchase about each order's lines, followed by any further ``order_columns``.
 
     Only lines with a purchase time, a known customer and a known seller count. Lines are grouped with
-    their category, so Spark can drop an unused join with products only if that is left null.
+    their seller state and category, so Spark skips the search for these texts, and an unused join with
+    products, only if they are left null.
     """
     context = ["customer_id", "purchase_timestamp", "customer_state", "estimated_delivery_days", *order_columns]
     dated = orders.where(F.col("order_purchase_timestamp").isNotNull()).withColumns(
@@ -133,8 +134,8 @@ def item_features(
     # After this join the lines of an order lie together, so nothing below shuffles them again.
     lines = _described_lines(items, products, sellers).join(located.select("order_id", *context), "order_id")
     texts = {"seller_state": _first_by_position("seller_state"), "product_category": _first_by_position(CATEGORY)}
-    if not with_category:
-        texts["product_category"] = F.lit(None).cast("string")
+    if not with_texts:
+        texts = dict.fromkeys(texts, F.lit(None).cast("string"))
     lines = lines.withColumn("is_local", F.col("seller_state") == F.col("customer_state")).withColumns(texts)
     summary = _with_id_ranks(lines).groupBy("order_id", *context, *texts).agg(
         *_basket_measures(), *_product_measures(), (F.count_if("is_local") / F.count("*")).alias("same_state_ratio")

@@ -23,7 +23,7 @@ def delivered_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that arrived, with features and labels, before gaps are filled."""
     items, all_orders, *dimensions = _line_sources(warehouse)
     arrived = orders.arrived(all_orders)
-    features = orders.item_features(items, arrived, *dimensions, orders.DELIVERY_FACTS, with_category=False)
+    features = orders.item_features(items, arrived, *dimensions, orders.DELIVERY_FACTS, with_texts=False)
     return orders.delivered_orders(orders.with_payments(features, warehouse.payments))
 
 
