@@ -74,3 +74,12 @@ def test_approximate_quantiles_keep_their_rank_bound(spark, values):
         assert row["approx_value"] in cells
         assert np.mean(cells < row["approx_value"]) <= row["quantile_pct"] / 100 + 0.001
         assert np.mean(cells <= row["approx_value"]) >= row["quantile_pct"] / 100 - 0.001
+
+
+def test_values_outside_a_narrow_bracket_are_only_counted(spark, monkeypatch, capsys):
+    frame = spark.range(5_000)
+    collect = type(frame).collect
+    monkeypatch.setattr(type(frame), "collect", lambda rows: rows.explain() or collect(rows))
+    assert quantiles.exact_median(frame, "id") == 2_499.5
+    listing = [step for step in capsys.readouterr().out.splitlines() if "collect_list" in step]
+    assert listing and not any("count(" in step for step in listing)
