@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.markets import odd_market, write_market
-from tillsight.operators import orders
+from tillsight.operators import orders, star
 from tillsight.plans import order_features, tables
 from tillsight.warehouse import open_warehouse
 
@@ -59,3 +59,14 @@ def test_countable_lines_count_the_known_ids_without_carrying_them_along(spark,
 def test_delivered_orders_do_not_seek_the_first_seller_of_each_order(spark, odd, capsys):
     order_features.delivered_orders(open_warehouse(spark, odd)).explain()
     assert "min_by" not in capsys.readouterr().out
+
+
+def test_lines_meet_unique_products_once_and_keep_their_keys(spark, odd, shuffles_of):
+    warehouse = open_warehouse(spark, odd)
+    views = warehouse.items, warehouse.orders, *map(warehouse.star_table, star.SALES_DIMENSIONS)
+    stored = list(map(warehouse.reusable, views))
+    assert star.has_unique_ids(stored[3], "dim_product")
+    assert not star.has_unique_ids(stored[3].union(stored[3].limit(1)), "dim_product")
+    fact = star.fact_sales(*stored, unique_ids=True)
+    assert all("price" in columns for columns in shuffles_of(fact) if {"order_id", "product_id"} <= columns)
+    assert sorted(fact.collect()) == sorted(star.fact_sales(*stored).collect())
