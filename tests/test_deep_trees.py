@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.test_learners import AMOUNT, GRADE, planted
-from tillsight.ml import deep_trees, layout
+from tillsight.ml import deep_trees, layout, splitting
 from tillsight.ml.forest import ForestClassifier, ForestRegressor
 from tillsight.ml.histograms import Bins
 from tillsight.ml.splitting import Sample, Splitter
@@ -73,3 +73,20 @@ def test_trees_draw_independent_bootstraps_of_all_rows():
     draws = np.array([deep_trees.Trunk(tree << 32 | 1, []).route(block, splitter, [])[0].draws for tree in range(4)])
     assert draws.mean(axis=1) == pytest.approx(1, abs=0.02)
     assert np.cov(draws) == pytest.approx(np.eye(4), abs=0.03)
+
+
+@pytest.mark.parametrize("class_weights", [(), (0.5, 1.0, 3.0)])
+@pytest.mark.parametrize("large_rows", [1, 40, 1_000])
+def test_large_and_small_nodes_get_the_sums_of_their_own_rows(monkeypatch, class_weights, large_rows):
+    monkeypatch.setattr(splitting, "LARGE_NODE_ROWS", large_rows)
+    draw, bins, counts = np.random.default_rng(4), Bins([range(6)], [200]), np.array([100, 3, 0, 40, 39, 118])
+    codes = np.array([draw.integers(size, size=300, dtype=np.uint8) for size in bins.sizes])
+    labels, draws = draw.integers(3, size=300, dtype=np.int8), draw.integers(1, 4, size=300)
+    labels, rows, needs = labels if class_weights else labels / 4, draw.permutation(300), draw.random((2, 6)) < 0.8
+    found = Splitter(bins, class_weights, 7, 1, 1, seed=1).histograms(Sample(codes, labels, draws), rows, counts, needs)
+    amounts = draws * (labels == np.arange(3)[:, None]) if class_weights else [draws, draws * labels]
+    for column, size in enumerate(bins.sizes):
+        expected = np.zeros((len(amounts), len(counts), size))
+        for sums, amount in zip(expected, amounts):
+            np.add.at(sums, (np.repeat(np.arange(6), counts), codes[column, rows]), amount[rows])
+        assert np.array_equal(found[column], expected[:, needs[column]])

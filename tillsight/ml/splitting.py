@@ -16,6 +16,8 @@ from tillsight.ml.histograms import Bins
 
 PLACE_BITS = 32
 PLACES = (1 << PLACE_BITS) - 1
+# A node with so many rows is summed on its own. Gathering its amounts would cost more than the extra calls.
+LARGE_NODE_ROWS = 500
 
 # For each column, sums indexed by amount, by the nodes that may use the column, and by bin.
 Histograms = dict[int, np.ndarray]
@@ -84,16 +86,27 @@ class Splitter:
         starts, classes, sums = counts.cumsum() - counts, len(self.class_weights), {}
         labels, draws = sample.labels.take(rows), sample.draws.take(rows).astype(float)
         amounts = [draws] if classes else [draws, draws * labels]
+        is_large = counts >= LARGE_NODE_ROWS
+        parts = {node: slice(starts[node], starts[node] + counts[node]) for node in np.flatnonzero(is_large).tolist()}
         for column in np.flatnonzero(needs.any(axis=1)).tolist():
-            sizes, size = counts[needs[column]], self.bins.sizes[column]
-            at = np.repeat(starts[needs[column]] - sizes.cumsum() + sizes, sizes)
+            nodes, codes, size = np.flatnonzero(needs[column]), sample.codes[column], self.bins.sizes[column]
+            sizes = counts[nodes] * ~is_large[nodes]
+            at = np.repeat(starts[nodes] - sizes.cumsum() + sizes, sizes)
             at += np.arange(len(at))
             cells, cell_count = np.repeat(np.arange(len(sizes)) * size, sizes), len(sizes) * size
-            cells += sample.codes[column].take(rows.take(at))
+            cells += codes.take(rows.take(at))
             if classes:
                 cells += labels.take(at) * np.intp(cell_count)
             tables = [np.bincount(cells, amount.take(at), cell_count * (classes or 1)) for amount in amounts]
-            sums[column] = np.concatenate(tables).reshape(-1, len(sizes), size)
+            sums[column] = table = np.concatenate(tables, dtype=float).reshape(-1, len(sizes), size)
+            for place in np.flatnonzero(is_large[nodes]).tolist():
+                part = parts[nodes[place]]
+                cells = codes.take(rows[part]).astype(np.intp)
+                if classes:
+                    cells += labels[part] * np.intp(size)
+                    table[:, place] = np.bincount(cells, draws[part], classes * size).reshape(classes, size)
+                else:
+                    table[0, place], table[1, place] = (np.bincount(cells, amount[part], size) for amount in amounts)
         return sums
 
     def _measure(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
