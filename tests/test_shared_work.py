@@ -8,7 +8,8 @@ import pytest
 
 from tillsight.operators import orders, quality, reports
 from tillsight.operators.joins import lookup
-from tillsight.plans import anomalies, loading, order_features, satisfaction, serving
+from tillsight.plans import anomalies, insights, loading, order_features, satisfaction, serving
+from tillsight.plans.stages import Run
 from tillsight.sources.store import Store
 from tillsight.warehouse import open_warehouse
 
@@ -74,3 +75,14 @@ def test_both_datasets_come_from_one_summary_of_the_lines(spark, odd, monkeypatc
 def test_anomaly_features_take_more_tasks_for_more_lines(spark, odd, monkeypatch):
     monkeypatch.setattr(anomalies, "MAX_TASK_LINES", open_warehouse(spark, odd).items.count() / 10.5)
     assert anomalies._order_features(spark, odd).rdd.getNumPartitions() == 11
+
+
+@pytest.mark.parametrize("job", [insights.business_insights])
+def test_both_datasets_are_stored_before_their_models_start(spark, odd, monkeypatch, job):
+    def stop(run, *_):
+        raise InterruptedError(*run.finished_in)
+
+    monkeypatch.setattr(Run, "all", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, odd)
+    assert {"delivery_dataset", "review_dataset"} <= set(stopped.value.args)
