@@ -8,7 +8,7 @@ import pytest
 
 from tillsight.operators import orders, quality, reports
 from tillsight.operators.joins import lookup
-from tillsight.plans import anomalies, insights, loading, order_features, satisfaction, scoring, serving
+from tillsight.plans import anomalies, insights, loading, order_features, refresh, satisfaction, scoring, serving
 from tillsight.plans.stages import Run
 from tillsight.sources.store import Store
 from tillsight.warehouse import open_warehouse
@@ -77,7 +77,9 @@ def test_anomaly_features_take_more_tasks_for_more_lines(spark, odd, monkeypatch
     assert anomalies._order_features(spark, odd).rdd.getNumPartitions() == 11
 
 
-@pytest.mark.parametrize("job", [insights.business_insights, scoring.score_undelivered_orders])
+@pytest.mark.parametrize(
+    "job", [insights.business_insights, scoring.score_undelivered_orders, refresh.refresh_all_models]
+)
 def test_both_datasets_are_stored_before_their_models_start(spark, odd, monkeypatch, job):
     def stop(run, *_):
         raise InterruptedError(*run.finished_in)
