@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tillsight.operators import orders, quality, reports
+from tillsight.operators import orders, outliers, quality, reports
 from tillsight.operators.joins import lookup
 from tillsight.plans import anomalies, insights, loading, order_features, refresh, satisfaction, scoring, serving
 from tillsight.plans.stages import Run
@@ -88,3 +88,12 @@ def test_both_datasets_are_stored_before_their_models_start(spark, odd, monkeypa
     with pytest.raises(InterruptedError) as stopped:
         job(spark, odd)
     assert {"delivery_dataset", "review_dataset"} <= set(stopped.value.args)
+
+
+def test_only_flagged_orders_are_sorted_for_the_review_queue(spark, plan_of):
+    ids = spark.range(100).withColumnRenamed("id", "order_id")
+    scores = ids.selectExpr("*", "int(order_id < 2) anomaly_flag", "order_id + 1 anomaly_rank", "1D anomaly_score")
+    dataset = ids.selectExpr("*", *(f"order_id AS {name}" for name in (*outliers.IDENTITY[1:], *outliers.FEATURES)))
+    queue = outliers.review_queue(scores, dataset, ids.where("order_id > 0").selectExpr("*", "'odd' business_reason"))
+    assert plan_of(queue).count("BroadcastHashJoin LeftSemi") == 2
+    assert dict(queue.select("order_id", "business_reason").collect()) == {0: outliers.FALLBACK_REASON, 1: "odd"}
