@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.test_learners import GRADE, planted
 from tillsight.ml import growth, layout
 from tillsight.ml.base import Features, Problem
-from tillsight.ml.boosting import BoostedRegressor
+from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.histograms import Bins, sum_by_bin
 
 
@@ -41,3 +42,19 @@ def test_columns_summed_together_give_the_sums_of_each(rows):
         for sums, amount in zip(expected, (gradient[output], curvature[output], 1)):
             np.add.at(sums[output], (nodes[output], codes[column] + bins.starts[column]), amount)
     assert np.array_equal(sum_by_bin(codes, bins, nodes, 4, gradient, curvature), expected)
+
+
+def test_only_classes_with_wrongly_guessed_splits_are_summed_again(spark, monkeypatch):
+    summed, add_up = [], growth._CachedBlocks.sum
+
+    def count_trees(self, work):
+        summed.append(len(work.splits))
+        return add_up(self, work)
+
+    monkeypatch.setattr(growth._CachedBlocks, "sum", count_trees)
+    learner, rows = BoostedClassifier(8, learning_rate=0.9, max_depth=3, min_leaf_rows=5), planted(spark, 300, seed=1)
+    rows = rows.withColumn("grade", (rows.id % 3).cast("int")).coalesce(1)
+    trees = learner.fit(rows, GRADE).trees
+    assert min(summed) < max(summed) == 3
+    monkeypatch.setattr(growth.Growth, "_expected_next", lambda _, sums: 0 * sums)
+    assert all(map(np.array_equal, learner.fit(rows, GRADE).trees, trees))
