@@ -10,6 +10,7 @@ from tillsight.ml import growth, layout
 from tillsight.ml.base import Features, Problem
 from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
 from tillsight.ml.histograms import Bins, sum_by_bin
+from tillsight.ml.losses import RESIDUAL_STEPS, RegressionLoss
 
 
 @pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (20_000, 3), (3_000_000, 12), (20_000_000, 48), (10**9, 2_004)])
@@ -58,3 +59,11 @@ def test_only_classes_with_wrongly_guessed_splits_are_summed_again(spark, monkey
     assert min(summed) < max(summed) == 3
     monkeypatch.setattr(growth.Growth, "_expected_next", lambda _, sums: 0 * sums)
     assert all(map(np.array_equal, learner.fit(rows, GRADE).trees, trees))
+
+
+def test_residuals_are_tallied_without_sorting_them(monkeypatch):
+    near = [np.nextafter(RESIDUAL_STEPS, side) for side in (0, 2)]
+    sizes = np.concatenate([RESIDUAL_STEPS, *near, np.random.default_rng(1).random(999) ** 9, [0, 1e-300, 7]])
+    expected = np.bincount(np.searchsorted(RESIDUAL_STEPS[:-1], sizes))
+    monkeypatch.setattr(np, "sort", lambda *_: pytest.fail("The residuals were sorted"))
+    assert np.array_equal(RegressionLoss(4.0, 0.9).derivatives(-4 * sizes, np.zeros((1, len(sizes))))[2], expected)
