@@ -67,3 +67,11 @@ def test_residuals_are_tallied_without_sorting_them(monkeypatch):
     expected = np.bincount(np.searchsorted(RESIDUAL_STEPS[:-1], sizes))
     monkeypatch.setattr(np, "sort", lambda *_: pytest.fail("The residuals were sorted"))
     assert np.array_equal(RegressionLoss(4.0, 0.9).derivatives(-4 * sizes, np.zeros((1, len(sizes))))[2], expected)
+
+
+@pytest.mark.parametrize("weight", [2.0**-24, 2.0**26])
+def test_rows_are_counted_along_with_curvatures_of_any_weight(monkeypatch, weight):
+    monkeypatch.setattr(np, "bincount", lambda *_: pytest.fail("The rows took a sweep of their own"))
+    codes, ones = np.arange(1_000, dtype=np.uint16)[None] % 2, np.ones((1, 1_000))
+    sums = sum_by_bin(codes, Bins([[0]], []), np.zeros((1, 1_000), np.uint8), 1, -ones, weight * ones)
+    assert sums[:, 0, 0].tolist() == [[-500] * 2, [500 * weight] * 2, [500] * 2]
