@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, rows_of, split
+from tillsight.llm import passage_search
 from tillsight.llm.compact_windows import compact_windows
 from tillsight.llm.passages import find_passages, remove_passages
 from tillsight.llm.queries import near_duplicate_passages, read_table
@@ -160,3 +161,15 @@ def test_sample_has_every_exact_repeat_marked_and_no_unrelated_document(spark, s
     assert set.union(*sharing(50)) <= marked <= across | within
     for match in find_passages(read_table(spark, sample, "documents")).where("end - start >= 50").collect():
         assert {match.doc_id, match.source_id} <= (within if match.doc_id == match.source_id else across)
+
+
+def test_windows_that_all_hash_functions_cut_alike_are_searched_once(spark):
+    matches = find_passages(documents(spark, ["la " * 300])).collect()
+    assert len(matches) == len(set(matches)) > 1
+
+
+def test_passages_that_their_sketches_rule_out_are_not_indexed(monkeypatch):
+    monkeypatch.setattr(passage_search._Search, "_index", lambda *_: pytest.fail("An index was built in vain"))
+    tokens = np.array([[own] + [99] * 45 for own in (1, 2, 3, 3)], np.uint32).ravel()
+    spans = passage_search.similar_spans(tokens, np.arange(5) * 46, np.ones(4, int), np.arange(4) * 100, 46, 50, 0.8)
+    assert spans.T.tolist() == [[300, 346, 200, 246]]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillsight.llm.arrays import depth, group_starts, next_smaller, previous_smaller, ranges, ranked, sliding_argmin
+from tillsight.llm.arrays import group_starts, next_smaller, previous_smaller, ranges, ranked, sliding_argmin
 
 
 class CompactWindows(NamedTuple):
@@ -19,6 +19,17 @@ class CompactWindows(NamedTuple):
     right: np.ndarray
 
 
+def stretch_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    """The positions from which a text has ``width`` tokens."""
+    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+
+
+def window_centres(keys: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The positions of the ``ranked`` keys that are smallest in one of the stretches."""
+    centres = sliding_argmin(keys, width).take(starts)
+    return centres.compress(group_starts(centres))
+
+
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> CompactWindows:
     """The nodes of each text's Cartesian tree that span at least ``width`` tokens.
 
@@ -26,8 +37,7 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Comp
     smaller token on either side. Both are its ancestors, so the lower part of the tree is never built.
     """
     keys = ranked(hashes)
-    centres = sliding_argmin(keys, width)[ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))]
-    centres = centres[group_starts(centres)]
+    centres = window_centres(keys, stretch_starts(offsets, width), width)
     text = np.searchsorted(offsets, centres, "right") - 1
     starts, base = group_starts(text), offsets[text]
     before, after = previous_smaller(keys[centres], starts), next_smaller(keys[centres], starts)
@@ -36,15 +46,6 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Comp
     return CompactWindows(text, hashes[centres].view(np.int64), left - base, centres - base, right - base)
 
 
-def distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
-    """The number of distinct tokens among the ``width`` from each position. Each counts where it comes first."""
-    positions = np.arange(len(tokens))
-    before, again = _recurrences(tokens)
-    since = np.maximum(positions - width + 1, 0)
-    since[again] = np.maximum(since[again], before + 1)
-    return depth(since, positions + 1, len(tokens))
-
-
 def recurs_nearby(tokens: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
     """Whether each token's text has it again within ``reach`` positions to either side."""
     pairs = np.array(_recurrences(tokens))

@@ -9,13 +9,14 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillsight.llm.arrays import group_starts, offsets_of, owners, ranges, ranked, sliding_argmin
-from tillsight.llm.compact_windows import distinct_counts
+from tillsight.llm.arrays import LOW_HALF, group_starts, offsets_of, owners, ranges, ranked, sliding_argmin
 
 EARLIER, LATER = 1, -1
 SKETCH_WORDS = 2
 FILTERED_PAIRS = 1 << 17
 VERIFIED_PAIRS = 1 << 12
+# Comparing a passage's sketch with so many others costs less than looking it up in the index.
+SCANNED_PARTNERS = 256
 # Filters err by this much on the side of keeping a pair, so that rounding loses none.
 SLACK = 1e-9
 
@@ -31,6 +32,7 @@ def similar_spans(
 ) -> np.ndarray:
     """Match the windows of each ``group``. They are given as 32-bit tokens, and begin at ``places`` in the corpus.
 
+    The windows of a group lie together.
     Two passages of ``width`` tokens match if they start at least ``gap`` places apart and their sets have a Jaccard
     similarity of ``threshold`` or more. Each is trimmed to begin and end with a token that both have.
     Returns places in four rows: start and end of the later side, and of the earlier. The later sides cover what
@@ -48,7 +50,10 @@ def similar_spans(
 
 
 class _Search:
-    """A passage is known by the position of its first token, and a span by those of its first and last."""
+    """A passage is known by the position of its first token, and a span by those of its first and last.
+
+    For each direction, ``since`` tells when a token is first held, and ``is_shared`` where it is held again.
+    """
 
     def __init__(
         self,
@@ -60,15 +65,26 @@ class _Search:
         gap: int,
         threshold: float,
     ) -> None:
-        self.group, self.width, self.gap, self.threshold = group, width, gap, threshold
+        self.group, self.width, self.gap, self.threshold = np.repeat(group, np.diff(offsets)), width, gap, threshold
         self.window, self.place = owners(offsets), ranges(places, np.diff(offsets))
         self.first, self.last = offsets[:-1], offsets[1:] - width
         self.passages = ranges(self.first, self.last - self.first + 1)
-        keys = group[self.window] << 32 | tokens
-        _, self.ids, self.frequency = np.unique(keys, return_inverse=True, return_counts=True)
-        self.rows = sliding_window_view(self.ids, width)
-        self.size, self.sketches = distinct_counts(tokens, width), _sketches(tokens, width)
+        keys = np.sort(ranked(tokens.astype(np.uint64) << 32))
+        order = (keys & LOW_HALF).view(np.int64)
+        is_new = group_starts(keys >> 32, self.group[order])
+        opens = np.flatnonzero(is_new)
+        self.frequency, self.ids, after = np.diff(opens, append=len(order)), np.empty_like(order), np.zeros_like(order)
+        self.ids[order] = np.repeat(np.arange(len(opens)), self.frequency)
+        after[order[1:]] = (order[:-1] + 1) * ~is_new[1:]
+        # A token counts in the passages that hold it for the first time: from this one up to its own.
+        self.counted_from = np.maximum(after, np.arange(1 - width, len(order) + 1 - width))
+        self.size = np.cumsum(np.bincount(self.counted_from, minlength=len(order)) - 1) + 1
+        self.rows, self.sketches = sliding_window_view(self.ids.astype(np.int32), width), _sketches(tokens, width)
         self.low, self.high = np.full(len(group), len(tokens)), np.full(len(group), -1)
+        held_at = self.place[order]
+        self.since = {EARLIER: np.minimum.reduceat(held_at, opens), LATER: -np.maximum.reduceat(held_at, opens)}
+        self.is_shared = {way: since[self.ids] < way * self.place for way, since in self.since.items()}
+        self.n_before = {way: offsets_of(is_shared) for way, is_shared in self.is_shared.items()}
 
     def cover(self, low: np.ndarray, high: np.ndarray) -> None:
         np.minimum.at(self.low, self.window[low], low)
@@ -80,11 +96,10 @@ class _Search:
 
     def run(self, direction: int) -> np.ndarray:
         """Widen each window's span as far as partners in that direction allow. Returns our spans and theirs."""
-        time = direction * self.place
-        since, is_shared, ours = self._viable(time, self.passages)
-        partners = self._viable(-time, ours)[2]
-        ours = self._viable(time, partners)[2]
-        shared, n_before = np.flatnonzero(is_shared), offsets_of(is_shared)
+        time, since = direction * self.place, self.since[direction]
+        partners = self._viable(-direction, self._viable(direction, self.passages))
+        ours = self._viable(direction, partners)
+        shared, n_before = np.flatnonzero(self.is_shared[direction]), self.n_before[direction]
         self.direction, self.found = direction, [np.zeros((4, 0), np.int64)]
 
         def is_open(passages: np.ndarray) -> np.ndarray:
@@ -94,15 +109,18 @@ class _Search:
             guessed, theirs = self._plausible(ours, self._guesses(ours, time, since))
             is_outer = self._is_outer(guessed)
             self._verify(guessed[is_outer], theirs[is_outer])
-        if not len(ours := ours[is_open(ours)]):
+        if not len(ours := ours[is_open(ours)]) or not len(hopeful := self._hopeful(ours, partners)):
             return np.hstack(self.found)
 
-        keys, holders = self._index(ours, partners)
-        while len(ours := ours[is_open(ours)]):
+        keys, holders = self._index(hopeful, partners)
+        is_hopeful = np.bincount(hopeful, minlength=len(time)) > 0
+        while is_hopeful[ours := ours[is_open(ours)]].any():
             # If the outermost passages of a window match, those between them have nothing to add.
             is_outer = self._is_outer(ours)
-            asking, at, stop = self._probes(ours[is_outer], time, since, keys)
-            ours, step = ours[~is_outer], self.width
+            asking, ours, step = ours[is_outer & is_hopeful[ours]], ours[~is_outer], self.width
+            if not len(asking):
+                continue
+            asking, at, stop = self._probes(asking, time, since, keys)
             while (is_live := (at < stop) & is_open(asking)).any():
                 asking, at, stop = asking[is_live], at[is_live], stop[is_live]
                 counts = np.minimum(stop - at, step)
@@ -116,22 +134,34 @@ class _Search:
         opens = group_starts(self.window[passages])
         return opens | np.roll(opens, -1)
 
-    def _viable(self, time: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """When each token is first held, where it is held again, and the passages that share enough for a partner."""
-        since = np.full(len(self.frequency), time.max())
-        np.minimum.at(since, self.ids, time)
-        is_shared = since[self.ids] < time
-        before = offsets_of(is_shared)
+    def _viable(self, direction: int, partners: np.ndarray) -> np.ndarray:
+        """The passages that share enough tokens in that direction for one of the partners."""
+        before = self.n_before[direction]
         n_shared = before[self.passages + self.width] - before[self.passages]
         smallest, size = np.full(self.group.max() + 1, self.width), self.size[self.passages]
-        np.minimum.at(smallest, self.group[self.window[partners]], self.size[partners])
-        other = np.maximum(smallest[self.group[self.window[self.passages]]], self.threshold * size)
+        np.minimum.at(smallest, self.group[partners], self.size[partners])
+        other = np.maximum(smallest[self.group[self.passages]], self.threshold * size)
         is_viable = n_shared * (1 + self.threshold) >= self.threshold * (size + other) - SLACK
-        return since, is_shared, self.passages[is_viable & (n_shared > 0)]
+        return self.passages[is_viable & (n_shared > 0)]
+
+    def _hopeful(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Our passages, less those whose sketch rules out all of theirs. With too many to scan, a passage stays."""
+        keys = np.sort((self.group[theirs] * (self.width + 1) + self.size[theirs]) << 32 | theirs)
+        keys, theirs, size, base = keys >> 32, keys & 0xFFFFFFFF, self.size[ours], self.group[ours] * (self.width + 1)
+        at = np.searchsorted(keys, base + np.ceil(self.threshold * size - SLACK).astype(np.int64))
+        largest = np.minimum(size / self.threshold + SLACK, self.width).astype(np.int64)
+        counts = np.searchsorted(keys, base + largest, "right") - at
+        is_hopeful = np.zeros(len(self.ids), bool)
+        is_hopeful[ours[counts > SCANNED_PARTNERS]] = True
+        counts[counts > SCANNED_PARTNERS] = 0
+        for part in _parts(counts, ours):
+            pairs = self._plausible(np.repeat(ours[part], counts[part]), theirs[ranges(at[part], counts[part])])
+            is_hopeful[self._close_for_their_size(*pairs)[0]] = True
+        return ours[is_hopeful[ours]]
 
     def _guesses(self, ours: np.ndarray, time: np.ndarray, since: np.ndarray) -> np.ndarray:
         """A likely partner for each passage: the one in line with it where its rarest shared token is first held."""
-        is_first = since[self.ids] == time
+        is_first = ~self.is_shared[self.direction]
         origin = np.zeros(len(since), np.int64)
         np.maximum.at(origin, self.ids[is_first], np.flatnonzero(is_first))
         rarity = np.where(is_first, len(time), self.frequency[self.ids]).astype(np.uint64)
@@ -144,12 +174,11 @@ class _Search:
         is_wanted = np.zeros(len(self.frequency), bool)
         is_wanted[self.rows[ours]] = True
         held = np.flatnonzero(is_wanted[self.ids])
-        low = np.searchsorted(theirs, held - self.width + 1)
+        low = np.searchsorted(theirs, self.counted_from[held])
         counts = np.searchsorted(theirs, held, "right") - low
         entries = (self.size[theirs] << 32 | theirs)[ranges(low, counts)]
         entries += np.repeat(self.ids[held] * (self.width + 1) << 32, counts)
         entries.sort()
-        entries = entries[group_starts(entries)]
         return entries >> 32, entries.astype(np.int32)
 
     def _probes(self, ours: np.ndarray, time: np.ndarray, since: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -158,7 +187,7 @@ class _Search:
         Such a partner has one of the passage's rarest tokens, and also one outside the span. Either is enough
         to find it, so the shorter lists are taken.
         """
-        size, ids = self.size[ours, None], self.rows[ours]
+        size, ids = self.size[ours, None], self.rows[ours].astype(np.int64)
         is_held = since[ids] < time[ours, None]
         by_rarity = np.sort(is_held * self.frequency[ids] << 32 | ids)
         is_new = np.diff(by_rarity, prepend=-1) > 0
@@ -185,14 +214,24 @@ class _Search:
 
     def _plausible(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that lie far enough apart and whose sketches do not prove them too different."""
-        differing = sum(np.bitwise_count(sketch[ours] ^ sketch[theirs]) for sketch in self.sketches)
+        differing = self._differing(ours, theirs)
         is_close = differing <= int(2 * self.width * (1 - self.threshold) / (1 + self.threshold) + SLACK)
         ours, theirs = ours[is_close], theirs[is_close]
         is_apart = self.direction * (self.place[ours] - self.place[theirs]) >= self.gap
         return ours[is_apart], theirs[is_apart]
 
+    def _close_for_their_size(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose sketches also agree as well as sets of their sizes must. Repetitive text has small sets."""
+        allowed = (self.size[ours] + self.size[theirs]) * ((1 - self.threshold) / (1 + self.threshold)) + SLACK
+        is_close = self._differing(ours, theirs) <= allowed
+        return ours[is_close], theirs[is_close]
+
+    def _differing(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(sketch.take(ours) ^ sketch.take(theirs)) for sketch in self.sketches)
+
     def _verify(self, ours: np.ndarray, theirs: np.ndarray) -> None:
         """Compare the pairs exactly, and keep for each window the matches that widen its span most."""
+        ours, theirs = self._close_for_their_size(ours, theirs)
         if not len(ours):
             return
         pairs = np.sort(ours << 32 | theirs)
@@ -207,9 +246,12 @@ class _Search:
 
     def _compare(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Our span and theirs for each pair that is similar."""
-        together = np.hstack([self.rows[ours], self.rows[theirs]])
-        union = 1 + np.count_nonzero(np.diff(np.sort(together.astype(np.int32))), axis=1)
-        is_similar = (self.size[ours] + self.size[theirs] - union) / union >= self.threshold
+        first, second, sizes = self.rows[ours], self.rows[theirs], self.size[ours] + self.size[theirs]
+        # Only where two passages differ can one add a token to the other. For most matches that bound is enough.
+        union = np.minimum(self.size[ours], self.size[theirs]) + np.count_nonzero(first != second, axis=1)
+        unsure = np.flatnonzero((sizes - union) / union < self.threshold)
+        union[unsure] = 1 + np.count_nonzero(np.diff(np.sort(np.hstack([first[unsure], second[unsure]]))), axis=1)
+        is_similar = (sizes - union) / union >= self.threshold
         ours, theirs, ends = ours[is_similar], theirs[is_similar], []
         for passages, others in (ours, theirs), (theirs, ours):
             for end, step in (passages.copy(), 1), (passages + self.width - 1, -1):

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import GOLDEN, depth, group_starts, mix, offsets_of, owners, ranges
+from tillsight.llm.arrays import GOLDEN, depth, group_starts, mix, offsets_of, owners, ranges, ranked
 from tillsight.llm.batches import byte_strings, map_groups, map_texts, numbers, raw_bytes
-from tillsight.llm.compact_windows import CompactWindows, compact_windows, recurs_nearby
+from tillsight.llm.compact_windows import CompactWindows, compact_windows, recurs_nearby, stretch_starts, window_centres
 from tillsight.llm.frames import merge_spans, one_per_id, span_list, stored, texts_of
 from tillsight.llm.passage_search import similar_spans
 from tillsight.llm.words import shingles, split_words
@@ -91,7 +91,10 @@ def _colliding_windows(texts: DataFrame, shingle_words: int, width: int, gap: in
         return CompactWindows(*(np.concatenate(column) for column in zip(*trees)))
 
     def signatures(batch: pa.RecordBatch) -> Sequence:
-        return np.unique(nodes(*shingles(split_words(batch["text"]), shingle_words)).signature, return_counts=True)
+        tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
+        starts, hashed = stretch_starts(offsets, width), (tokens * multiplier for multiplier in multipliers)
+        smallest = [hashes[window_centres(ranked(hashes), starts, width)] for hashes in hashed]
+        return np.unique(np.concatenate(smallest).view(np.int64), return_counts=True)
 
     def windows(batch: pa.RecordBatch) -> Sequence:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
@@ -173,6 +176,17 @@ def _along_alignments(matches: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _distinct_searches(windows: DataFrame) -> DataFrame:
+    """One ``signature`` for each set of two or more windows, with their ``count``.
+
+    Repetitive text has so few shingles that several hash functions cut it into the very same windows. A search
+    sees only the windows, so it would find the same matches under each of them.
+    """
+    members = F.bit_xor(F.xxhash64("doc_id", "start", "end")).alias("members")
+    shared = windows.groupBy("signature").agg(F.count("*").alias("count"), members).where("count > 1")
+    return shared.groupBy("count", "members").agg(F.min("signature").alias("signature"))
+
+
 def _tiles(windows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """The windows with their ``tokens``, dealt out so that any two of one signature share a ``tile``."""
 
@@ -185,7 +199,7 @@ def _tiles(windows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
         return signature, n_blocks, batch["doc_id"].to_numpy()[text], start, packed
 
     n_blocks = F.greatest(F.ceil(F.col("count") / BLOCK_WINDOWS), F.lit(2)).alias("n_blocks")
-    sizes = stored(windows.groupBy("signature").count().where("count > 1").select("signature", n_blocks))
+    sizes = stored(_distinct_searches(windows).select("signature", n_blocks))
     listed = F.collect_list(F.struct("start", "end", "signature", "n_blocks")).alias("windows")
     held = texts.join(windows.join(sizes, "signature").groupBy("doc_id").agg(listed), "doc_id")
     packed = stored(map_texts(held, cut, "signature long, n_blocks long, doc_id long, start int, tokens binary"))
