@@ -82,12 +82,12 @@ def test_anomaly_features_take_more_tasks_for_more_lines(spark, odd, monkeypatch
 )
 def test_both_datasets_are_stored_before_their_models_start(spark, odd, monkeypatch, job):
     def stop(run, *_):
-        raise InterruptedError(*run.finished_in)
+        raise InterruptedError(set(run.finished_in))
 
     monkeypatch.setattr(Run, "all", stop)
     with pytest.raises(InterruptedError) as stopped:
         job(spark, odd)
-    assert {"delivery_dataset", "review_dataset"} <= set(stopped.value.args)
+    assert {"delivery_dataset", "review_dataset"} <= stopped.value.args[0]
 
 
 def test_only_flagged_orders_are_sorted_for_the_review_queue(spark, plan_of):
