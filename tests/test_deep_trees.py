@@ -90,3 +90,15 @@ def test_large_and_small_nodes_get_the_sums_of_their_own_rows(monkeypatch, class
         for sums, amount in zip(expected, amounts):
             np.add.at(sums, (np.repeat(np.arange(6), counts), codes[column, rows]), amount[rows])
         assert np.array_equal(found[column], expected[:, needs[column]])
+
+
+def test_one_sweep_sums_several_columns_of_a_large_node(monkeypatch):
+    draw, bins, sweeps, count = np.random.default_rng(5), Bins([range(6), range(9)], [3]), [], np.bincount
+    codes = np.array([draw.integers(size, size=2_000, dtype=np.uint8) for size in bins.sizes])
+    sample = Sample(codes, draw.integers(2, size=2_000, dtype=np.int8), draw.integers(1, 4, size=2_000))
+    splitter = Splitter(bins, (1.0, 2.0), 7, 1, 1, seed=1)
+    monkeypatch.setattr(np, "bincount", lambda cells, *rest: sweeps.append(len(cells)) or count(cells, *rest))
+    found = splitter.histograms(sample, np.arange(2_000), np.array([2_000]), np.ones((3, 1), bool))
+    assert sum(sweeps) == 2_000
+    for column, label in np.ndindex(3, 2):
+        assert np.array_equal(found[column][label, 0], count(codes[column], sample.draws * (sample.labels == label)))

@@ -51,9 +51,9 @@ class Bins:
             nodes = 2 * nodes + 1 + goes_right
         return nodes
 
-    def bundles(self, max_bins: int) -> list[list[int]]:
-        """All columns in groups with at most so many combinations of bins. A larger column stands alone."""
-        bundles, left = [], sorted(range(self.width), key=self.sizes.__getitem__)
+    def bundles(self, max_bins: int, columns: Sequence[int] | None = None) -> list[list[int]]:
+        """The columns, by default all, in groups of at most so many combinations of bins. A larger one stands alone."""
+        bundles, left = [], sorted(range(self.width) if columns is None else columns, key=self.sizes.__getitem__)
         while left:
             bundle = [left.pop()]
             while left and math.prod(self.sizes[column] for column in (left[0], *bundle)) <= max_bins:

@@ -18,6 +18,8 @@ PLACE_BITS = 32
 PLACES = (1 << PLACE_BITS) - 1
 # A node with so many rows is summed on its own. Gathering its amounts would cost more than the extra calls.
 LARGE_NODE_ROWS = 500
+# Its columns are summed together while that takes no more cells than it has rows, or than stay in the CPU's cache.
+MAX_JOINT_CELLS = 16_384
 
 # For each column, sums indexed by amount, by the nodes that may use the column, and by bin.
 Histograms = dict[int, np.ndarray]
@@ -87,7 +89,6 @@ class Splitter:
         labels, draws = sample.labels.take(rows), sample.draws.take(rows).astype(float)
         amounts = [draws] if classes else [draws, draws * labels]
         is_large = counts >= LARGE_NODE_ROWS
-        parts = {node: slice(starts[node], starts[node] + counts[node]) for node in np.flatnonzero(is_large).tolist()}
         for column in np.flatnonzero(needs.any(axis=1)).tolist():
             nodes, codes, size = np.flatnonzero(needs[column]), sample.codes[column], self.bins.sizes[column]
             sizes = counts[nodes] * ~is_large[nodes]
@@ -98,17 +99,33 @@ class Splitter:
             if classes:
                 cells += labels.take(at) * np.intp(cell_count)
             tables = [np.bincount(cells, amount.take(at), cell_count * (classes or 1)) for amount in amounts]
-            sums[column] = table = np.concatenate(tables, dtype=float).reshape(-1, len(sizes), size)
-            for place in np.flatnonzero(is_large[nodes]).tolist():
-                part = parts[nodes[place]]
-                cells = codes.take(rows[part]).astype(np.intp)
-                if classes:
-                    cells += labels[part] * np.intp(size)
-                    table[:, place] = np.bincount(cells, draws[part], classes * size).reshape(classes, size)
-                else:
-                    table[0, place], table[1, place] = (np.bincount(cells, amount[part], size) for amount in amounts)
+            sums[column] = np.concatenate(tables, dtype=float).reshape(-1, len(sizes), size)
+        places = needs.cumsum(axis=1) - 1
+        for node in np.flatnonzero(is_large).tolist():
+            part, columns = slice(starts[node], starts[node] + counts[node]), np.flatnonzero(needs[:, node]).tolist()
+            own = rows[part], labels[part], [amount[part] for amount in amounts]
+            for column, table in self._sum_node(sample.codes, columns, *own):
+                sums[column][:, places[column, node]] = table
         return sums
 
+    def _sum_node(
+        self, codes: np.ndarray, columns: list[int], rows: np.ndarray, labels: np.ndarray, amounts: list[np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The sums of one large node. A sweep over its rows sums the combinations of several columns' bins."""
+        classes, sizes = len(self.class_weights), self.bins.sizes
+        kind = np.min_scalar_type(max(MAX_JOINT_CELLS, (classes or 1) * max(sizes)))
+        classed = labels.astype(kind) if classes else kind.type(0)
+        for bundle in self.bins.bundles(min(MAX_JOINT_CELLS, len(rows)) // (classes or 1), columns):
+            cells, cell_count = classed, classes or 1
+            for column in bundle:
+                cells, cell_count = cells * sizes[column] + codes[column].take(rows), cell_count * sizes[column]
+            table = np.concatenate([np.bincount(cells, amount, cell_count) for amount in amounts])
+            for column in bundle[:-1]:
+                table = table.reshape(classes or 2, sizes[column], -1)
+                yield column, np.einsum("abc->ab", table)
+                table = np.einsum("abc->ac", table)
+            yield bundle[-1], table.reshape(classes or 2, -1)
+
     def _measure(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, votes and explained squares of sums that are indexed by amount and node."""
         if len(self.class_weights):
