@@ -24,6 +24,6 @@ def level_number(column: str, levels: Sequence[str]) -> Column:
 
 def one_hot(column: str, levels: Sequence[str]) -> Column:
     """One entry per level: 1 at the value's own and 0 elsewhere, so all zeros for an unknown value."""
-    number, zero = level_number(column, levels), F.lit(0)
-    marked = F.array_insert(F.array_repeat(zero, len(levels) - 1), number, F.lit(1))
-    return F.when(number > 0, marked).otherwise(F.array_repeat(zero, len(levels)))
+    # Cutting from a constant keeps the generated code short. The JVM leaves a long method to its interpreter.
+    ruler = F.array_insert(F.array_repeat(F.lit(0), 2 * len(levels)), len(levels) + 1, F.lit(1))
+    return F.slice(ruler, len(levels) + 2 - level_number(column, levels), len(levels))
