@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+from contextlib import closing
+
 import numpy as np
 import pytest
 
@@ -75,3 +78,10 @@ def test_rows_are_counted_along_with_curvatures_of_any_weight(monkeypatch, weigh
     codes, ones = np.arange(1_000, dtype=np.uint16)[None] % 2, np.ones((1, 1_000))
     sums = sum_by_bin(codes, Bins([[0]], []), np.zeros((1, 1_000), np.uint8), 1, -ones, weight * ones)
     assert sums[:, 0, 0].tolist() == [[-500] * 2, [500 * weight] * 2, [500] * 2]
+
+
+def test_a_pass_neither_unpacks_its_blocks_nor_searches_libraries_for_garbage(spark):
+    blocks = spark.sparkContext.parallelize(range(4), 4)
+    with closing(growth._CachedBlocks(blocks)) as cached:
+        assert cached.sum(lambda block: (block, int(gc.get_freeze_count() > 1_000))) == (6, 4)
+        assert blocks.getStorageLevel().deserialized
