@@ -97,3 +97,13 @@ def test_only_flagged_orders_are_sorted_for_the_review_queue(spark, plan_of):
     queue = outliers.review_queue(scores, dataset, ids.where("order_id > 0").selectExpr("*", "'odd' business_reason"))
     assert plan_of(queue).count("BroadcastHashJoin LeftSemi") == 2
     assert dict(queue.select("order_id", "business_reason").collect()) == {0: outliers.FALLBACK_REASON, 1: "odd"}
+
+
+def test_the_review_split_is_stored_before_the_compared_models_start(spark, odd, monkeypatch):
+    def stop(run, *_):
+        raise InterruptedError(set(run.finished_in))
+
+    monkeypatch.setattr(Run, "all", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        satisfaction.review_model_comparison(spark, odd)
+    assert "review_train_test" in stopped.value.args[0]
