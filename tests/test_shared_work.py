@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows, defined_rows
 from tillsight.operators import orders, outliers, quality, reports
 from tillsight.operators.joins import lookup
 from tillsight.plans import anomalies, insights, loading, order_features, refresh, satisfaction, scoring, serving
+from tillsight.plans.delivery import delivery_baselines
 from tillsight.plans.stages import Run
 from tillsight.sources.store import Store
 from tillsight.warehouse import open_warehouse
@@ -107,3 +109,11 @@ def test_the_review_split_is_stored_before_the_compared_models_start(spark, odd,
     with pytest.raises(InterruptedError) as stopped:
         satisfaction.review_model_comparison(spark, odd)
     assert "review_train_test" in stopped.value.args[0]
+
+
+def test_baselines_take_their_labels_from_stored_datasets(spark, odd, monkeypatch):
+    run = Run(spark)
+    satisfaction.store_both_datasets(spark, odd, run)
+    monkeypatch.setattr(orders, "item_features", lambda *_, **__: pytest.fail("The lines were joined again"))
+    for baseline in (delivery_baselines, satisfaction.review_baseline):
+        assert_same_rows(baseline(spark, odd, run), defined_rows(odd, baseline.__name__))
