@@ -12,7 +12,7 @@ from tests.test_learners import GRADE, planted
 from tillsight.ml import growth, layout
 from tillsight.ml.base import Features, Problem
 from tillsight.ml.boosting import BoostedClassifier, BoostedRegressor
-from tillsight.ml.histograms import Bins, sum_by_bin
+from tillsight.ml.histograms import Bins, Trees, sum_by_bin
 from tillsight.ml.losses import RESIDUAL_STEPS, RegressionLoss
 
 
@@ -85,3 +85,13 @@ def test_a_pass_neither_unpacks_its_blocks_nor_searches_libraries_for_garbage(sp
     with closing(growth._CachedBlocks(blocks)) as cached:
         assert cached.sum(lambda block: (block, int(gc.get_freeze_count() > 1_000))) == (6, 4)
         assert blocks.getStorageLevel().deserialized
+
+
+def test_rows_that_a_tree_does_not_draw_are_not_summed(monkeypatch):
+    swept, bins, hashes = [], Bins([[0]], []), np.random.default_rng(6).integers(-(2**63), 2**63, 1_000)
+    monkeypatch.setattr(growth, "sum_by_bin", lambda codes, *rest: swept.append(codes.size) or sum_by_bin(codes, *rest))
+    no_trees = Trees(np.zeros((0, 1, 1), int), np.zeros((0, 1, 2)))
+    work = growth._Pass(bins, RegressionLoss(2.0, None), no_trees, np.zeros((1, 1), int), 0, 0.5, np.arange(1))
+    sums, tally = work((np.zeros((1, 1_000), np.uint8), np.ones(1_000), np.ones(1_000), hashes, 0.0))
+    assert 400 < swept[0] < 600
+    assert (sums[:, 0, 0].tolist(), tally.sum()) == ([[swept[0], 0]] * 3, 1_000)
