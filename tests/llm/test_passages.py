@@ -10,8 +10,9 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, edited, prose, rows_of, split
 from tillsight.llm import passage_search
+from tillsight.llm.batches import map_groups
 from tillsight.llm.compact_windows import compact_windows
-from tillsight.llm.passages import find_passages, remove_passages
+from tillsight.llm.passages import _repeated_signatures, find_passages, remove_passages
 from tillsight.llm.queries import near_duplicate_passages, read_table
 
 
@@ -173,3 +174,33 @@ def test_passages_that_their_sketches_rule_out_are_not_indexed(monkeypatch):
     tokens = np.array([[own] + [99] * 45 for own in (1, 2, 3, 3)], np.uint32).ravel()
     spans = passage_search.similar_spans(tokens, np.arange(5) * 46, np.ones(4, int), np.arange(4) * 100, 46, 50, 0.8)
     assert spans.T.tolist() == [[300, 346, 200, 246]]
+
+
+def test_signatures_are_counted_in_bulk_wherever_their_copies_lie(spark, monkeypatch):
+    def count_rows(frame, *arguments, **options):
+        shuffled.append(frame.count())
+        return map_groups(frame, *arguments, **options)
+
+    def signatures(batch):
+        return np.array(" ".join(batch["text"].to_pylist()).split(), np.int64).view(np.uint64)
+
+    shuffled, held = [], [range(-2_000, 2_000), [-2_000, 0, 5_000, 5_000], [6_000] * 9, [], [1_999, 7_000]]
+    monkeypatch.setattr("tillsight.llm.passages.map_groups", count_rows)
+    texts = documents(spark, [" ".join(map(str, values)) for values in held]).repartition(5)
+    found = _repeated_signatures(texts, signatures).collect()
+    assert sorted(row.signature for row in found) == [-2_000, 0, 1_999, 5_000, 6_000]
+    assert shuffled[0] < 100
+
+
+def test_only_the_sources_of_kept_matches_are_trimmed(monkeypatch):
+    def count_sources(self, ours, others):
+        sources.extend(ours[ours < others])
+        return trimmed(self, ours, others)
+
+    sources, trimmed = [], passage_search._Search._trimmed
+    monkeypatch.setattr(passage_search._Search, "_trimmed", count_sources)
+    tokens = np.array([*[98] * 9, *range(60), *[99] * 9, *range(60)], np.uint32)
+    search = passage_search._Search(tokens, np.array([0, 69, 138]), np.ones(2, int), np.array([0, 100]), 46, 50, 0.8)
+    spans = search.run(passage_search.EARLIER)
+    assert spans.T.tolist() == [[78, 114, 9, 45], [92, 137, 23, 68]]
+    assert len(sources) == 2

@@ -24,7 +24,9 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of consecutive groups with the given sizes."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    offsets = np.empty(len(counts) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, counts
+    return offsets.cumsum(out=offsets)
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -35,13 +37,17 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``range(start, start + count)`` for each pair, end to end."""
     offsets = offsets_of(counts)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+    positions = np.repeat(starts - offsets[:-1], counts)
+    positions += np.arange(offsets[-1])
+    return positions
 
 
 def group_starts(*keys: np.ndarray) -> np.ndarray:
     """True where any key differs from the element before."""
-    starts = np.ones(len(keys[0]), bool)
-    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    starts = np.zeros(len(keys[0]), bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= key[1:] != key[:-1]
     return starts
 
 

@@ -6,6 +6,9 @@ a window is therefore one span, and a passage needs partners only as long as it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -15,6 +18,8 @@ EARLIER, LATER = 1, -1
 SKETCH_WORDS = 2
 FILTERED_PAIRS = 1 << 17
 VERIFIED_PAIRS = 1 << 12
+# Few matches begin or end with more tokens than this that the other side lacks.
+USUAL_TRIM = 5
 # Comparing a passage's sketch with so many others costs less than looking it up in the index.
 SCANNED_PARTNERS = 256
 # Filters err by this much on the side of keeping a pair, so that rounding loses none.
@@ -85,34 +90,37 @@ class _Search:
         self.since = {EARLIER: np.minimum.reduceat(held_at, opens), LATER: -np.maximum.reduceat(held_at, opens)}
         self.is_shared = {way: since[self.ids] < way * self.place for way, since in self.since.items()}
         self.n_before = {way: offsets_of(is_shared) for way, is_shared in self.is_shared.items()}
+        self.n_shared = {way: (n[width:] - n[:-width]).take(self.passages) for way, n in self.n_before.items()}
+        self.passage_size = self.size.take(self.passages)
+        self.group_offsets = offsets_of(self.last - self.first + 1)[np.append(group_starts(group), True)]
 
     def cover(self, low: np.ndarray, high: np.ndarray) -> None:
         np.minimum.at(self.low, self.window[low], low)
         np.maximum.at(self.high, self.window[high], high)
 
     def widens(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        window = self.window[low]
-        return (low < self.low[window]) | (high > self.high[window])
+        window = self.window.take(low)
+        return (low < self.low.take(window)) | (high > self.high.take(window))
 
     def run(self, direction: int) -> np.ndarray:
         """Widen each window's span as far as partners in that direction allow. Returns our spans and theirs."""
         time, since = direction * self.place, self.since[direction]
-        partners = self._viable(-direction, self._viable(direction, self.passages))
-        ours = self._viable(direction, partners)
+        is_partner = self._viable(-direction, self._viable(direction, True))
+        partners, ours = self.passages[is_partner], self.passages[self._viable(direction, is_partner)]
         shared, n_before = np.flatnonzero(self.is_shared[direction]), self.n_before[direction]
         self.direction, self.found = direction, [np.zeros((4, 0), np.int64)]
 
         def is_open(passages: np.ndarray) -> np.ndarray:
-            return self.widens(shared[n_before[passages]], shared[n_before[passages + self.width] - 1])
+            return self.widens(shared.take(n_before[passages]), shared.take(n_before[self.width :].take(passages) - 1))
 
         if len(ours := ours[is_open(ours)]):
             guessed, theirs = self._plausible(ours, self._guesses(ours, time, since))
             is_outer = self._is_outer(guessed)
             self._verify(guessed[is_outer], theirs[is_outer])
         if not len(ours := ours[is_open(ours)]) or not len(hopeful := self._hopeful(ours, partners)):
-            return np.hstack(self.found)
+            return self._spans()
 
-        keys, holders = self._index(hopeful, partners)
+        keys, bounds, holders = self._index(hopeful, partners)
         is_hopeful = np.bincount(hopeful, minlength=len(time)) > 0
         while is_hopeful[ours := ours[is_open(ours)]].any():
             # If the outermost passages of a window match, those between them have nothing to add.
@@ -120,7 +128,7 @@ class _Search:
             asking, ours, step = ours[is_outer & is_hopeful[ours]], ours[~is_outer], self.width
             if not len(asking):
                 continue
-            asking, at, stop = self._probes(asking, time, since, keys)
+            asking, at, stop = self._probes(asking, time, since, keys, bounds)
             while (is_live := (at < stop) & is_open(asking)).any():
                 asking, at, stop = asking[is_live], at[is_live], stop[is_live]
                 counts = np.minimum(stop - at, step)
@@ -128,21 +136,18 @@ class _Search:
                     pairs = np.repeat(asking[part], counts[part]), holders[ranges(at[part], counts[part])]
                     self._verify(*self._plausible(*pairs))
                 at, step = at + counts, min(4 * step, FILTERED_PAIRS // self.width + 1)
-        return np.hstack(self.found)
+        return self._spans()
 
     def _is_outer(self, passages: np.ndarray) -> np.ndarray:
         opens = group_starts(self.window[passages])
         return opens | np.roll(opens, -1)
 
-    def _viable(self, direction: int, partners: np.ndarray) -> np.ndarray:
-        """The passages that share enough tokens in that direction for one of the partners."""
-        before = self.n_before[direction]
-        n_shared = before[self.passages + self.width] - before[self.passages]
-        smallest, size = np.full(self.group.max() + 1, self.width), self.size[self.passages]
-        np.minimum.at(smallest, self.group[partners], self.size[partners])
-        other = np.maximum(smallest[self.group[self.passages]], self.threshold * size)
-        is_viable = n_shared * (1 + self.threshold) >= self.threshold * (size + other) - SLACK
-        return self.passages[is_viable & (n_shared > 0)]
+    def _viable(self, direction: int, is_partner: np.ndarray | bool) -> np.ndarray:
+        """Whether each passage shares enough tokens in that direction for one of the partners."""
+        n_shared, size = self.n_shared[direction], self.passage_size
+        smallest = np.minimum.reduceat(np.where(is_partner, size, self.width), self.group_offsets[:-1])
+        other = np.maximum(np.repeat(smallest, np.diff(self.group_offsets)), self.threshold * size)
+        return (n_shared * (1 + self.threshold) >= self.threshold * (size + other) - SLACK) & (n_shared > 0)
 
     def _hopeful(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Our passages, less those whose sketch rules out all of theirs. With too many to scan, a passage stays."""
@@ -161,64 +166,75 @@ class _Search:
 
     def _guesses(self, ours: np.ndarray, time: np.ndarray, since: np.ndarray) -> np.ndarray:
         """A likely partner for each passage: the one in line with it where its rarest shared token is first held."""
-        is_first = ~self.is_shared[self.direction]
-        origin = np.zeros(len(since), np.int64)
-        np.maximum.at(origin, self.ids[is_first], np.flatnonzero(is_first))
-        rarity = np.where(is_first, len(time), self.frequency[self.ids]).astype(np.uint64)
-        rarest = sliding_argmin(ranked(rarity << 32), self.width)[ours]
+        is_first, origin = ~self.is_shared[self.direction], np.zeros(len(since), np.int64)
+        firsts, (positions, starts) = np.flatnonzero(is_first), self._positions(ours)
+        np.maximum.at(origin, self.ids.take(firsts), firsts)
+        rarity = np.where(is_first.take(positions), len(time), self.frequency.take(self.ids.take(positions)))
+        rarest = positions.take(sliding_argmin(ranked(rarity.view(np.uint64) << 32), self.width).take(starts))
         held = origin[self.ids[rarest]]
         return (held - rarest + ours).clip(self.first[self.window[held]], self.last[self.window[held]])
 
-    def _index(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ordered keys of token and set size, and which of ``theirs`` has them, for the tokens of ``ours``."""
+    def _positions(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that ordered passages hold, each once, and where among them each passage starts."""
+        counts = np.minimum(np.diff(passages, append=len(self.ids)), self.width)
+        return ranges(passages, counts), offsets_of(counts)[:-1]
+
+    def _index(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ordered keys of token and set size, for the tokens of ``ours``, and bounds that list ``theirs`` with each."""
         is_wanted = np.zeros(len(self.frequency), bool)
-        is_wanted[self.rows[ours]] = True
+        is_wanted[self.ids.take(self._positions(ours)[0])] = True
         held = np.flatnonzero(is_wanted[self.ids])
-        low = np.searchsorted(theirs, self.counted_from[held])
-        counts = np.searchsorted(theirs, held, "right") - low
-        entries = (self.size[theirs] << 32 | theirs)[ranges(low, counts)]
+        n_below = offsets_of(np.bincount(theirs, minlength=len(self.ids)))
+        low = n_below.take(self.counted_from.take(held))
+        counts = n_below.take(held + 1) - low
+        entries = (self.size.take(theirs) << 32 | theirs).take(ranges(low, counts))
         entries += np.repeat(self.ids[held] * (self.width + 1) << 32, counts)
         entries.sort()
-        return entries >> 32, entries.astype(np.int32)
+        opens = np.flatnonzero(group_starts(entries >> 32))
+        return entries[opens] >> 32, np.append(opens, len(entries)), entries & 0xFFFFFFFF
 
-    def _probes(self, ours: np.ndarray, time: np.ndarray, since: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def _probes(
+        self, ours: np.ndarray, time: np.ndarray, since: np.ndarray, keys: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """Passages, each with ranges of the index that list every partner by which it could widen its span.
 
         Such a partner has one of the passage's rarest tokens, and also one outside the span. Either is enough
         to find it, so the shorter lists are taken.
         """
-        size, ids = self.size[ours, None], self.rows[ours].astype(np.int64)
-        is_held = since[ids] < time[ours, None]
-        by_rarity = np.sort(is_held * self.frequency[ids] << 32 | ids)
-        is_new = np.diff(by_rarity, prepend=-1) > 0
-        # A partner that lacks all rarer tokens has so many in common at most, which bounds its size.
-        common = size - np.cumsum(is_new, axis=1) + 1
-        smallest = np.ceil(self.threshold * size - SLACK).astype(np.int64)
-        largest = np.minimum(common / self.threshold + common - size + SLACK, self.width).astype(np.int64)
-
-        def lists(ids: np.ndarray, largest: np.ndarray, is_asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            row, column = np.nonzero(is_asked & (smallest <= largest))
-            base = ids[row, column] * (self.width + 1)
-            at = np.searchsorted(keys, base + smallest[row, 0])
-            stop = np.searchsorted(keys, base + largest[row, column], "right")
-            return np.array([row, at, stop]), np.bincount(row, stop - at, len(ours))
-
-        positions = ours[:, None] + np.arange(self.width)
-        rare, n_rare = lists(by_rarity & 0xFFFFFFFF, largest, is_new & (by_rarity >> 32 > 0))
-        is_outside = is_held & self.widens(positions, positions) & (n_rare > 0)[:, None]
-        outside, n_outside = lists(ids, np.broadcast_to(largest[:, :1], ids.shape), is_outside)
+        size, ids, window = self.size[ours], self.rows[ours].astype(np.int64), self.window[ours]
+        is_held = since.take(ids) < time[ours, None]
+        by_rarity = np.sort(is_held * self.frequency.take(ids) << 32 | ids)
+        is_new = group_starts(by_rarity.ravel())
+        is_new[:: self.width] = True
+        distinct, smallest = by_rarity.compress(is_new), np.ceil(self.threshold * size - SLACK).astype(np.int64)
+
+        def lists(row: np.ndarray, ids: np.ndarray, n_lacking: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+            # A partner that lacks all rarer tokens has so many in common at most, which bounds its size.
+            common, base = size[row] - n_lacking, ids * (self.width + 1)
+            largest = np.minimum(common / self.threshold + common - size[row] + SLACK, self.width).astype(np.int64)
+            at, stop = bounds[np.searchsorted(keys, np.column_stack([base + smallest[row], base + largest + 1]))].T
+            listed = np.array([row, at, stop]).compress(at < stop, axis=1)
+            return listed, np.bincount(listed[0], listed[2] - listed[1], len(ours))
+
+        row = owners(offsets_of(n_asked := np.minimum(size - smallest + 1, size)))
+        rarest = distinct[offsets_of(size)[row] + (n_rarer := ranges(np.zeros_like(size), n_asked))]
+        asked = np.flatnonzero(rarest >> 32 > 0)
+        rare, n_rare = lists(row[asked], rarest[asked] & 0xFFFFFFFF, n_rarer[asked])
+        low, high, columns = self.low[window] - ours, self.high[window] - ours, np.arange(self.width)
+        asked = np.flatnonzero(is_held & ((columns < low[:, None]) | (columns > high[:, None])) & (n_rare > 0)[:, None])
+        outside, n_outside = lists(asked // self.width, ids.take(asked), 0)
         by_rare = n_rare <= n_outside
-        probes = np.hstack([rare[:, by_rare[rare[0]]], outside[:, ~by_rare[outside[0]]]])
+        probes = np.hstack([rare.compress(by_rare[rare[0]], axis=1), outside.compress(~by_rare[outside[0]], axis=1)])
         probes[0] = ours[probes[0]]
-        return probes[:, np.argsort(probes[0], kind="stable")]
+        return probes.take(np.argsort(probes[0], kind="stable"), axis=1)
 
     def _plausible(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that lie far enough apart and whose sketches do not prove them too different."""
         differing = self._differing(ours, theirs)
-        is_close = differing <= int(2 * self.width * (1 - self.threshold) / (1 + self.threshold) + SLACK)
-        ours, theirs = ours[is_close], theirs[is_close]
-        is_apart = self.direction * (self.place[ours] - self.place[theirs]) >= self.gap
-        return ours[is_apart], theirs[is_apart]
+        close = np.flatnonzero(differing <= int(2 * self.width * (1 - self.threshold) / (1 + self.threshold) + SLACK))
+        ours, theirs = ours.take(close), theirs.take(close)
+        apart = np.flatnonzero(self.direction * (self.place.take(ours) - self.place.take(theirs)) >= self.gap)
+        return ours.take(apart), theirs.take(apart)
 
     def _close_for_their_size(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose sketches also agree as well as sets of their sizes must. Repetitive text has small sets."""
@@ -235,31 +251,49 @@ class _Search:
         if not len(ours):
             return
         pairs = np.sort(ours << 32 | theirs)
-        pairs = pairs[group_starts(pairs)]
-        parts = np.split(pairs, range(VERIFIED_PAIRS, len(pairs), VERIFIED_PAIRS))
-        spans = np.hstack([self._compare(part >> 32, part & 0xFFFFFFFF) for part in parts])
-        window = self.window[spans[0]]
-        for order in np.lexsort((-spans[1], spans[0])), np.lexsort((spans[0], -spans[1])):
-            widest = spans[:, order[group_starts(window[order])]]
-            self.found.append(widest[:, self.widens(*widest[:2])])
-            self.cover(*widest[:2])
+        pairs = pairs.compress(group_starts(pairs))
+        pairs = pairs.compress(_in_parts(self._compare, pairs >> 32, pairs & 0xFFFFFFFF))
+        ours, theirs = pairs >> 32, pairs & 0xFFFFFFFF
+        (low, high), opens = _in_parts(self._trimmed, ours, theirs), group_starts(self.window[ours])
+        firsts, window = np.flatnonzero(opens), np.cumsum(opens) - 1
+        for rank in (low << 32) - high, low - (high << 32):
+            widest = np.flatnonzero(rank == np.minimum.reduceat(rank, firsts)[window])
+            widest = widest[group_starts(window[widest])]
+            widest = widest[self.widens(low[widest], high[widest])]
+            self.found.append(np.array([low[widest], high[widest], theirs[widest], ours[widest]]))
+            self.cover(low[widest], high[widest])
+
+    def _spans(self) -> np.ndarray:
+        """Our span and theirs for each match that was kept."""
+        low, high, theirs, ours = np.hstack(self.found)
+        return np.array([low, high, *_in_parts(self._trimmed, theirs, ours)])
 
     def _compare(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """Our span and theirs for each pair that is similar."""
+        """Whether each pair is similar."""
         first, second, sizes = self.rows[ours], self.rows[theirs], self.size[ours] + self.size[theirs]
         # Only where two passages differ can one add a token to the other. For most matches that bound is enough.
         union = np.minimum(self.size[ours], self.size[theirs]) + np.count_nonzero(first != second, axis=1)
         unsure = np.flatnonzero((sizes - union) / union < self.threshold)
         union[unsure] = 1 + np.count_nonzero(np.diff(np.sort(np.hstack([first[unsure], second[unsure]]))), axis=1)
-        is_similar = (sizes - union) / union >= self.threshold
-        ours, theirs, ends = ours[is_similar], theirs[is_similar], []
-        for passages, others in (ours, theirs), (theirs, ours):
-            for end, step in (passages.copy(), 1), (passages + self.width - 1, -1):
-                moving = np.arange(len(end))
-                while len(moving := moving[(self.rows[others[moving]] != self.ids[end[moving], None]).all(axis=1)]):
-                    end[moving] += step
-                ends.append(end)
-        return np.array(ends)
+        return (sizes - union) / union >= self.threshold
+
+    def _trimmed(self, passages: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The first and last position of each passage whose token the other, similar passage has too."""
+        first, second, lacking = self.rows[passages], self.rows[others], np.zeros((2, len(passages)), np.int64)
+        for count, ours, theirs in zip(lacking, (first, first[:, ::-1]), (second[:, 0], second[:, -1])):
+            moving = np.flatnonzero(ours[:, 0] != theirs)
+            for reach in USUAL_TRIM + 1, self.width:
+                if len(moving):
+                    is_equal = (ours[moving, :reach, None] == second[moving, None]).reshape(len(moving), -1)
+                    at = is_equal.argmax(axis=1)
+                    count[moving], moving = at // self.width, moving[(at == 0) & ~is_equal[:, 0]]
+        return np.array([passages + lacking[0], passages + self.width - 1 - lacking[1]])
+
+
+def _in_parts(function: Callable[..., np.ndarray], ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Apply a function to ``VERIFIED_PAIRS`` pairs at a time."""
+    parts = (slice(start, start + VERIFIED_PAIRS) for start in range(0, len(ours) or 1, VERIFIED_PAIRS))
+    return np.concatenate([function(ours[part], theirs[part]) for part in parts], axis=-1)
 
 
 def _sketches(tokens: np.ndarray, width: int) -> list[np.ndarray]:
@@ -274,7 +308,10 @@ def _sketches(tokens: np.ndarray, width: int) -> list[np.ndarray]:
     return sketches
 
 
-def _parts(counts: np.ndarray, window: np.ndarray) -> list[np.ndarray]:
+def _parts(counts: np.ndarray, window: np.ndarray) -> list[slice]:
     """Split probes, between windows, into parts of about ``FILTERED_PAIRS`` pairs."""
+    if counts.sum() < FILTERED_PAIRS:
+        return [slice(None)]
     opens = np.flatnonzero(group_starts(window))
-    return np.split(np.arange(len(counts)), opens[group_starts(offsets_of(counts)[opens] // FILTERED_PAIRS)][1:])
+    cuts = opens[group_starts(offsets_of(counts)[opens] // FILTERED_PAIRS)]
+    return [slice(start, end) for start, end in pairwise([*cuts, len(counts)])]

@@ -10,7 +10,7 @@ distinct holders of a common signature are split into blocks, and every two bloc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import GOLDEN, depth, group_starts, mix, offsets_of, owners, ranges, ranked
 from tillsight.llm.batches import byte_strings, map_groups, map_texts, numbers, raw_bytes
 from tillsight.llm.compact_windows import CompactWindows, compact_windows, recurs_nearby, stretch_starts, window_centres
-from tillsight.llm.frames import merge_spans, one_per_id, span_list, stored, texts_of
+from tillsight.llm.frames import freeing_shuffles, merge_spans, one_per_id, span_list, stored, texts_of
 from tillsight.llm.passage_search import similar_spans
 from tillsight.llm.words import shingles, split_words
+from tillsight.session import shuffle_partitions
 from tillsight.sources.scratch import materialize_only
 
 TOKEN_BYTES = 4
 BLOCK_WINDOWS = 4096
+# A search takes many short steps however few its windows are, so it gets this many at once.
+BATCH_WINDOWS = 8192
+# Signatures are counted in buckets: one for so much text, and at least so many for each task.
+BUCKET_TEXT_BYTES = 16 << 20
+TASK_BUCKETS = 8
 MATCH_COLUMNS = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -59,7 +65,7 @@ def find_passages(
         windows = _with_holders(_colliding_windows(texts, shingle_words, width, gap, n_hashes))
         join_intervals = partial(_collapse_copies, width=width, gap=gap, min_collisions=min_collisions)
         columns = f"{MATCH_COLUMNS}, signature long, is_copy boolean"
-        return stored(map_groups(windows, ["doc_id"], join_intervals, columns))
+        return map_groups(windows, ["doc_id"], join_intervals, columns, BATCH_WINDOWS)
 
     def search(batch: pa.RecordBatch) -> Sequence:
         keys = "signature", "tile", "doc_id", "start"
@@ -70,9 +76,10 @@ def find_passages(
         text, at = np.divmod(similar_spans(*windows, width, gap, threshold), 1 << 32)
         return ids[text[0]], at[0], at[1], ids[text[2]], at[2], at[3]
 
-    collapsed = materialize_only(docs.sparkSession, collapse)
+    with freeing_shuffles(docs.sparkSession):
+        collapsed = materialize_only(docs.sparkSession, collapse)
     tiles = _tiles(collapsed.where("NOT is_copy"), texts, shingle_words)
-    similar = map_groups(tiles, ["signature", "tile"], search, MATCH_COLUMNS)
+    similar = map_groups(tiles, ["signature", "tile"], search, MATCH_COLUMNS, BATCH_WINDOWS)
     matches = collapsed.where("is_copy").select(*similar.columns).union(similar)
     return matches.withColumns({name: F.col(name) + shingle_words - 1 for name in ("end", "source_end")})
 
@@ -90,11 +97,11 @@ def _colliding_windows(texts: DataFrame, shingle_words: int, width: int, gap: in
         trees = [compact_windows(tokens * multiplier, offsets, width) for multiplier in multipliers]
         return CompactWindows(*(np.concatenate(column) for column in zip(*trees)))
 
-    def signatures(batch: pa.RecordBatch) -> Sequence:
+    def signatures(batch: pa.RecordBatch) -> np.ndarray:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
         starts, hashed = stretch_starts(offsets, width), (tokens * multiplier for multiplier in multipliers)
         smallest = [hashes[window_centres(ranked(hashes), starts, width)] for hashes in hashed]
-        return np.unique(np.concatenate(smallest).view(np.int64), return_counts=True)
+        return np.concatenate(smallest)
 
     def windows(batch: pa.RecordBatch) -> Sequence:
         tokens, offsets = shingles(split_words(batch["text"]), shingle_words)
@@ -111,12 +118,33 @@ def _colliding_windows(texts: DataFrame, shingle_words: int, width: int, gap: in
         doc_id = batch["doc_id"].to_numpy()[text[opens]]
         return signature[opens], content[opens], doc_id, first[opens], n_passages, n_periods, echoes
 
-    counts = map_texts(texts, signatures, "signature long, n long").groupBy("signature").agg(F.sum("n").alias("n"))
-    shared = stored(counts.where("n > 1").select("signature"))
+    shared = stored(_repeated_signatures(texts, signatures))
     columns = "signature long, content long, doc_id long, first int, n_passages int, n_periods int, echoes boolean"
     return stored(map_texts(texts, windows, columns).join(shared.hint("shuffle_hash"), "signature"))
 
 
+def _repeated_signatures(texts: DataFrame, signatures: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Each ``signature`` that the texts give more than once. Few do, so they are shuffled in bulk and not as rows."""
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, TASK_BUCKETS * shuffle_partitions(texts.sparkSession))
+
+    def deal(batch: pa.RecordBatch) -> Sequence:
+        # Min-hashes are small, so their low bytes choose the bucket. A third copy of one would tell nothing new.
+        values = np.sort(signatures(batch).byteswap())
+        values = np.delete(values, np.flatnonzero(values[2:] == values[:-2]))
+        bucket = ((values >> 32) * n_buckets >> 32).view(np.int64)
+        opens = np.flatnonzero(group_starts(bucket))
+        return bucket[opens], byte_strings(values.view(np.uint8), np.append(opens, len(values)) * values.itemsize)
+
+    def repeated(batch: pa.RecordBatch) -> Sequence:
+        values = np.sort(raw_bytes(batch["values"])[0].view(np.uint64))
+        again = values[~group_starts(values)]
+        return [again[group_starts(again)].byteswap().view(np.int64)]
+
+    dealt = map_texts(texts, deal, "bucket long, values binary")
+    return map_groups(dealt, ["bucket"], repeated, "signature long", batch_rows=1)
+
+
 def _with_holders(windows: DataFrame) -> DataFrame:
     """Add the first holder of each window's content as its source, and whether the window ``answers`` an echo.
 
@@ -126,8 +154,8 @@ def _with_holders(windows: DataFrame) -> DataFrame:
     holder = F.struct("doc_id", "first")
     ends = F.min(holder).alias("source"), F.max(holder).alias("latest"), F.max("echoes").alias("echoed")
     repeated = windows.groupBy("content").count().where("count > 1").select("content")
-    holders = stored(windows.join(stored(repeated), "content").groupBy("content").agg(*ends))
-    return windows.join(holders, "content", "left").select(
+    holders = stored(windows.join(stored(repeated).hint("shuffle_hash"), "content").groupBy("content").agg(*ends))
+    return windows.join(holders.hint("shuffle_hash"), "content", "left").select(
         *windows.drop("content", "echoes").columns,
         F.coalesce("source.doc_id", "doc_id").alias("source_id"),
         F.coalesce("source.first", "first").alias("source_first"),
@@ -199,7 +227,7 @@ def _tiles(windows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
         return signature, n_blocks, batch["doc_id"].to_numpy()[text], start, packed
 
     n_blocks = F.greatest(F.ceil(F.col("count") / BLOCK_WINDOWS), F.lit(2)).alias("n_blocks")
-    sizes = stored(_distinct_searches(windows).select("signature", n_blocks))
+    sizes = stored(_distinct_searches(windows).select("signature", n_blocks)).hint("shuffle_hash")
     listed = F.collect_list(F.struct("start", "end", "signature", "n_blocks")).alias("windows")
     held = texts.join(windows.join(sizes, "signature").groupBy("doc_id").agg(listed), "doc_id")
     packed = stored(map_texts(held, cut, "signature long, n_blocks long, doc_id long, start int, tokens binary"))
